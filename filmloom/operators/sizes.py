@@ -1,0 +1,18 @@
+"""Size checks that choose between a plan for small inputs and one for large inputs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate. It starts from file sizes and does not count on filters."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is within the session's limit for broadcasts, and so fits one task."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,254 @@
+"""From dumps to the cleaned catalogue: ingestion, profiling, checks, cleaning and its audit."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from filmloom.operators.cleaning import clean, repair
+from filmloom.operators.quality import Check, declared_checks, id_usage, linked_ids, missing_profile, run_checks
+from filmloom.operators.reshape import aggregate_rows, union_all
+from filmloom.plans.workspace import Workspace
+from filmloom.sources import files
+from filmloom.sources.dumps import find_dump, land_lines, read_dump
+from filmloom.sources.layers import Layer, best_layer
+from filmloom.sources.results import read_csv_numbered
+from filmloom.sources.tables import CATALOG, CREDITS, DUMP_LINES, LAST_RELEASED_YEAR, TITLES, Remedy, Table
+
+CHECKS = {str(check): check for check in declared_checks(CATALOG.values())}
+CHECK_RESULT = "table_name string, check_kind string, subject string, n_issues bigint"
+
+
+def _column_total(name: str, data_type: str) -> Column:
+    amount = {"string": F.length(name), "boolean": F.col(name).cast("int")}.get(data_type, F.col(name))
+    return F.coalesce(F.sum(amount), F.lit(0)).cast("double")
+
+
+def control_totals(df: DataFrame, table: Table) -> DataFrame:
+    """Per column: rows, nulls and a total (sum, trues or characters) to reconcile a copy against."""
+    return aggregate_rows(
+        df,
+        (
+            {
+                "table_name": F.lit(table.name),
+                "column_name": F.lit(name),
+                "n_rows": F.count("*"),
+                "n_null": F.count("*") - F.count(name),
+                "total": _column_total(name, data_type),
+            }
+            for name, data_type in table.columns.items()
+        ),
+    )
+
+
+def _dumps(ws: Workspace, tables: list[Table]) -> list[DataFrame]:
+    """The tables' typed dump rows. A delivery that came as a log of lines is landed as files first."""
+    landing = ws.has_source(DUMP_LINES)
+    folder = ws.path("dumps") if landing else ws.data_dir
+    if landing:
+        land_lines(ws.source(DUMP_LINES), tables, folder)
+    paths = [find_dump(ws.spark, folder, table.name) for table in tables]
+    if not landing and (missing := [table.name for table, found in zip(tables, paths) if not found]):
+        raise FileNotFoundError(f"no dump of {', '.join(missing)} in {folder}")
+    return [read_dump(ws.spark, found, table) for table, found in zip(tables, paths)]
+
+
+def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the seven dumps to the raw Parquet layer and return its control totals.
+
+    Gzip cannot be split or pruned, so converting once makes every later job parallel and columnar.
+    """
+    ws = Workspace(spark, data_dir, out_dir)
+    tables = list(CATALOG.values())
+    written = ws.together(*(partial(ws.raw.write, df, table.name) for df, table in zip(_dumps(ws, tables), tables)))
+    return union_all(control_totals(df, table) for df, table in zip(written, tables))
+
+
+def scan_title_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the title dump as typed rows, with bad cells as nulls, to inspect it before converting."""
+    return _dumps(Workspace(spark, data_dir, out_dir), [TITLES])[0]
+
+
+def layer_inventory(spark: SparkSession, layers: Sequence[Layer], tables: Sequence[str], id_column: str) -> DataFrame:
+    """For each table, the first layer that holds it, with its rows and distinct ids there.
+
+    A table that no layer holds is ``absent``, with null counts.
+    """
+
+    def describe(name: str) -> DataFrame:
+        layer = best_layer(spark, layers, name)
+        label = [F.lit(name).alias("table_name"), F.lit(layer.name if layer else "absent").alias("layer")]
+        if layer is None:
+            return spark.range(1).select(*label, *(F.lit(None).cast("long").alias(n) for n in ("n_rows", "n_ids")))
+        rows = layer.read(spark, name, CATALOG[name].schema if name in CATALOG else None)
+        return rows.agg(*label, F.count("*").alias("n_rows"), F.count_distinct(id_column).alias("n_ids"))
+
+    return union_all(map(describe, tables))
+
+
+def profile_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count nulls and blanks in every raw column and mark the five emptiest columns."""
+    ws = Workspace(spark, data_dir, out_dir)
+    columns = union_all(
+        missing_profile(ws.source(table)).select(F.lit(table.name).alias("table_name"), "*")
+        for table in CATALOG.values()
+    )
+    emptiest_first = [F.desc_nulls_last("missing_pct"), "table_name", "column_name"]
+    top_five = F.row_number().over(Window.orderBy(*emptiest_first)) <= 5
+    places = dict.fromkeys(("null_pct", "empty_pct", "missing_pct"), 3)
+    profile = ws.store("profile_missing", columns.withColumn("in_top_five", top_five))
+    ws.together(
+        lambda: ws.publish("profile_missing", profile, ["table_name", "column_name"], places),
+        lambda: ws.publish("emptiest_columns", profile.where("in_top_five"), emptiest_first, places),
+    )
+    return profile
+
+
+def quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, check: str | None = None
+) -> DataFrame:
+    """Count missing parents, duplicate keys and impossible values in the raw catalogue.
+
+    ``check`` runs one check alone, such as ``title_crew.orphan.writers``. Each check's result is
+    stored separately, and the report merges the latest result of every check that has run.
+    """
+    if check is not None and check not in CHECKS:
+        raise ValueError(f"unknown check {check}; choose from {', '.join(CHECKS)}")
+    ws = Workspace(spark, data_dir, out_dir)
+    chosen = list(CHECKS.values()) if check is None else [CHECKS[check]]
+    counts = run_checks({name: ws.source(table) for name, table in CATALOG.items()}, CATALOG, chosen)
+    (
+        counts.withColumn("check", F.concat_ws(".", *Check._fields))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("check")
+        .json(ws.path("checks"))
+    )
+    return ws.run(merge_quality_checks)
+
+
+def merge_quality_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the stored results of quality checks into one published report."""
+    ws = Workspace(spark, data_dir, out_dir)
+    if not files.exists(spark, ws.path("checks")):
+        raise FileNotFoundError(f"no check has stored a result in {ws.out_dir}")
+    report = spark.read.schema(CHECK_RESULT).json(ws.path("checks")).drop("check")
+    ws.publish("quality_report", report, Check._fields)
+    return report
+
+
+def orphan_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the ids behind the orphan counts, with the column that uses each, so they can be traced."""
+    ws = Workspace(spark, data_dir, out_dir)
+    lists = []
+    for parent in CATALOG.values():
+        uses = [(child, link) for child in CATALOG.values() for link in child.links if link.parent == parent.name]
+        if not uses:
+            continue
+        orphans = id_usage(
+            ws.source(parent).select(*parent.key), [linked_ids(ws.source(child), link) for child, link in uses]
+        )
+        users = [F.struct(F.lit(c.name).alias("table_name"), F.lit(k.column).alias("column_name")) for c, k in uses]
+        in_use = F.filter(F.array(*users), lambda _, bit: F.bit_get("used_by", bit) == 1)
+        lists.append(
+            orphans.select(F.inline(in_use), F.lit(parent.name).alias("parent_table"), F.col("id").alias("orphan_id"))
+        )
+    return union_all(lists)
+
+
+def write_clean(ws: Workspace, table: Table) -> DataFrame:
+    """Clean one table into the clean layer and return it as written."""
+
+    def parent_ids(name: str) -> DataFrame:
+        return repair(ws.source(CATALOG[name]), CATALOG[name]).select(*CATALOG[name].key)
+
+    return ws.clean.write(clean(ws.source(table), table, parent_ids), table.name)
+
+
+def ensure_clean(ws: Workspace) -> None:
+    """Write the cleaned tables that are not stored yet."""
+    missing = [table for table in CATALOG.values() if not ws.clean.holds(ws.spark, table.name)]
+    ws.together(*(partial(write_clean, ws, table) for table in missing))
+
+
+def clean_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned titles: one row each, with blanks and impossible values as null."""
+    return write_clean(Workspace(spark, data_dir, out_dir), TITLES)
+
+
+def clean_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned credits: one row each, and only those whose title and person exist."""
+    return write_clean(Workspace(spark, data_dir, out_dir), CREDITS)
+
+
+def cleaning_account(ws: Workspace) -> DataFrame:
+    """Per table: the rows before and after cleaning, and the nulls that the clean layer holds."""
+    counts = []
+    for table in CATALOG.values():
+        name = F.lit(table.name).alias("table_name")
+        nulls = F.expr(f"count(*) * {len(table.columns)} - " + " - ".join(f"count({c})" for c in table.columns))
+        counts.append(ws.source(table).agg(name, F.count("*").alias("rows_before")))
+        counts.append(ws.stored_clean(table).agg(name, F.count("*").alias("rows_after"), nulls.alias("null_cells")))
+    before, after = F.max("rows_before"), F.max("rows_after")
+    return (
+        union_all(counts)
+        .groupBy("table_name")
+        .agg(
+            before.alias("rows_before"),
+            after.alias("rows_after"),
+            (before - after).alias("rows_removed"),
+            F.max("null_cells").alias("null_cells"),
+        )
+    )
+
+
+def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all seven cleaned tables, which later jobs then read, and account for the removed rows."""
+    ws = Workspace(spark, data_dir, out_dir)
+    ws.together(*(partial(write_clean, ws, table) for table in CATALOG.values()))
+    return cleaning_account(ws)
+
+
+def audit_rows_removed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for the rows that the stored clean layer lacks; only missing tables are cleaned anew."""
+    ws = Workspace(spark, data_dir, out_dir)
+    ensure_clean(ws)
+    return cleaning_account(ws).drop("null_cells")
+
+
+def audit_values_nulled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the runtimes, end years and death years that cleaning removed, repeated rows included."""
+    ws = Workspace(spark, data_dir, out_dir)
+    counts = [
+        aggregate_rows(
+            df, ({"table_name": F.lit(table.name), "column_name": F.lit(c), stage: F.count(c)} for c in cleared)
+        )
+        for table in CATALOG.values()
+        if (cleared := [rule.column for rule in table.rules if rule.remedy is Remedy.CLEAR])
+        for stage, df in (("before", ws.source(table)), ("after", ws.catalog.unique(table)))
+    ]
+    return (
+        union_all(counts)
+        .groupBy("table_name", "column_name")
+        .agg(F.max("before").alias("values_before"), F.max("after").alias("values_after"))
+        .withColumn("values_set_to_null", F.col("values_before") - F.col("values_after"))
+    )
+
+
+def audit_future_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the announced titles that cleaning keeps, and give the latest year of any title."""
+    titles = Workspace(spark, data_dir, out_dir).catalog.rows(TITLES)
+    future_id = F.when(F.col("start_year") > LAST_RELEASED_YEAR, F.struct("tconst"))
+    return titles.agg(F.count_distinct(future_id).alias("n_future"), F.max("start_year").alias("latest_year"))
+
+
+def result_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the rated feature films as CSV, most-voted first, and return the export as it reads back."""
+    ws = Workspace(spark, data_dir, out_dir)
+    films = ws.catalog.rated_films().select(
+        "tconst", "primary_title", "start_year", "runtime_minutes", "genres", "average_rating", "num_votes"
+    )
+    ws.deliver("rated_films", films, [F.desc("num_votes"), "tconst"])
+    exported = read_csv_numbered(spark, ws.result_folder("rated_films"), films.schema, "row_no")
+    return exported.select("tconst", "row_no", *films.columns[1:])
