@@ -36,7 +36,7 @@ def stream_broker_consume(
     min_matches: int = Windowing.min_matches,
     window_mode: str = "append",
     console: bool = False,
-    trigger_seconds: float = TRIGGER_SECONDS,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
     timeout: float | None = None,
 ) -> DataFrame:
     """Match live edits and flag bursts until a stream ends or ``timeout`` passes; return the stored matches.
