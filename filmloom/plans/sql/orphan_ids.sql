@@ -1,11 +1,13 @@
 -- uses: catalog_links, catalog_cells
-SELECT DISTINCT table_name, column_name, parent_table, orphan_id
-FROM (
-    SELECT *, unnest(CASE WHEN is_list THEN string_split(cell, ',') ELSE [cell] END) AS orphan_id
+WITH used AS MATERIALIZED (
+    SELECT DISTINCT table_name, column_name, parent_table, is_list,
+           unnest(CASE WHEN is_list THEN string_split(cell, ',') ELSE [cell] END) AS orphan_id
     FROM catalog_links JOIN catalog_cells USING (table_name, column_name)
-)
-ANTI JOIN (
+),
+known AS (
     SELECT 'title_basics' AS parent_table, tconst AS orphan_id FROM title_basics
     UNION SELECT 'name_basics', nconst FROM name_basics
-) USING (parent_table, orphan_id)
+)
+SELECT table_name, column_name, parent_table, orphan_id
+FROM used ANTI JOIN known USING (parent_table, orphan_id)
 WHERE orphan_id IS NOT NULL AND NOT (is_list AND trim(orphan_id, ' ') = '')
