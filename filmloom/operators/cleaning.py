@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.joins import keep_known
+from filmloom.operators.ranking import one_per_key
+from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import Remedy, Table
 
 
 def repair(df: DataFrame, table: Table) -> DataFrame:
-    """Null blank strings and impossible values, and drop the rows that a rule rejects. No shuffle."""
-    invalid = {name: f"trim({name}) = ''" for name, data_type in table.columns.items() if data_type == "string"}
+    """Null blank strings and impossible values, and drop the rows that a rule rejects. No shuffle.
+
+    References to a parent are left alone: a blank one meets no repaired parent, so its row goes anyway.
+    """
+    references = {link.column for link in table.parents}
+    texts = [name for name, data_type in table.columns.items() if data_type == "string" and name not in references]
+    invalid = {name: f"trim({name}) = ''" for name in texts}
     for rule in table.rules:
         if rule.remedy is Remedy.CLEAR:
             invalid[rule.column] = rule.violation
@@ -25,11 +32,15 @@ def repair(df: DataFrame, table: Table) -> DataFrame:
 def clean(df: DataFrame, table: Table, parent_ids: Callable[[str], DataFrame]) -> DataFrame:
     """The repaired table with one row per key and only rows whose parents exist.
 
-    ``parent_ids`` gives the ids of a parent table by name. Unknown ids inside lists stay.
+    ``parent_ids`` gives the repaired ids of a parent table by name. Unknown ids inside lists stay.
     """
     repaired = repair(df, table)
-    rows = repaired.dropDuplicates(list(table.key))
-    for link in table.links:
-        if not link.is_list:
-            rows = keep_known(rows, link.column, parent_ids(link.parent), source=repaired, spread=table.key)
+    rows = one_per_key(repaired, table.key)
+    for link in table.parents:
+        known = parent_ids(link.parent).toDF(link.column)
+        if table.key == (link.column,) and not is_small(known):
+            # The rows are already partitioned by this column and unique in it, so the join is free of skew.
+            rows = rows.join(known.distinct(), link.column, "left_semi")
+        else:
+            rows = keep_known(rows, link.column, known, spread=table.key, source=repaired)
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.joins import hot_keys, lookup, salted_join
-from filmloom.operators.sizes import is_small
+from filmloom.sources.sizes import is_small
 from filmloom.sources.scratch import IterationState, materialize
 
 

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
 downstream reuses the partitioning, which rules out most joins against an aggregate. These operators
-salt the hot keys instead. Which keys are treated as hot never changes a result.
+salt the hot keys instead, or aggregate in place of joining. Which keys are treated as hot never changes
+a result. Nothing is broadcast by a hint: Spark decides that from the size of the inputs.
 """
 
 from collections.abc import Sequence
@@ -10,27 +11,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.sizes import estimated_bytes, is_small, shuffle_partitions
+from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
+from filmloom.sources.sizes import estimated_bytes, is_small, shuffle_partitions
 
+# Beyond this many hot keys, none of the others can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-SAMPLE_BYTES = 16 << 20
+MIN_SAMPLE_BYTES = 256 << 10
+SAMPLE_BYTES_PER_PARTITION = 4 << 10
 SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key`` that would fill half a shuffle partition alone, judged from a sample.
+    """The values of ``key``, null too, that would fill half a shuffle partition, judged from a sample.
 
     This scans the column, so ``df`` should be a stored table. A small one is not scanned.
     """
-    values = df.select(key).where(F.col(key).isNotNull())
+    values = df.select(key)
     if is_small(values):
         return []
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(values), 1))
-    # The rollup adds the size of the sample as a row with a null key, which sorts first.
-    counts = values.sample(fraction, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(MAX_HOT_KEYS + 1).collect()
     partitions = shuffle_partitions(df.sparkSession)
+    sample_bytes = max(MIN_SAMPLE_BYTES, SAMPLE_BYTES_PER_PARTITION * partitions)
+    sample = values.sample(min(1.0, sample_bytes / max(estimated_bytes(values), 1)), seed=0)
+    # The rollup adds the size of the sample as a row with a null key, which sorts first.
+    counts = sample.rollup(key).count().orderBy(F.desc("count"), F.asc_nulls_first(key))
+    largest = counts.limit(MAX_HOT_KEYS + 1).collect()
     return [value for value, count in largest[1:] if 2 * partitions * count > largest[0]["count"]]
 
 
@@ -52,17 +57,19 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     if not hot:
         return rows.join(other, keys, how)
-    spread = [spread] if isinstance(spread, str) else spread
-    ways = F.when(F.col(keys[0]).isin(list(hot)), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn(SALT, F.pmod(F.hash(*spread), ways))
-    copied = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    key, ways = F.col(keys[0]), shuffle_partitions(rows.sparkSession)
+    is_hot = key.isin([value for value in hot if value is not None])
+    place = F.pmod(F.xxhash64(*([spread] if isinstance(spread, str) else spread)), F.lit(ways)).cast("int")
+    # A null key has no partner, so its rows are dealt out without anything being copied for them.
+    dealt = rows.withColumn(SALT, F.when(is_hot | key.isNull(), place).otherwise(0))
+    copied = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def lookup(
     rows: DataFrame,
     other: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     how: str = "inner",
     *,
     spread: str | Sequence[str],
@@ -72,22 +79,67 @@ def lookup(
 
     It scans ``rows`` for them, or ``probe``, the stored table that the rows derive from.
     """
-    hot = [] if is_small(other) else hot_keys(rows if probe is None else probe, on)
+    first_key = on if isinstance(on, str) else on[0]
+    hot = [] if is_small(other) else hot_keys(rows if probe is None else probe, first_key)
     return salted_join(rows, other, on, how, hot=hot, spread=spread)
 
 
+def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` is not ``wanted`` if that takes no shuffle, and else keep them all.
+
+    This goes before an aggregate that is joined to ``wanted`` anyway, to spare it most of its input.
+    """
+    keys = wanted.select(key)
+    worthwhile = is_small(keys) and not is_small(df)
+    return df.join(keys, key, "left_semi").select(*df.columns) if worthwhile else df
+
+
+def join_copies(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` that both tables have, where a table's rows with the same key are copies.
+
+    Stacking the tables and aggregating them removes the copies and joins in a single shuffle.
+    """
+    values = [name for name in (*left.columns, *right.columns) if name != key]
+    return (
+        union_all([left.withColumn("_sides", F.lit(1)), right.withColumn("_sides", F.lit(2))])
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.bit_or("_sides").alias("_sides"), *(F.max(name).alias(name) for name in values))
+        .where(F.col("_sides") == 3)
+        .drop("_sides")
+    )
+
+
+def missing_ids(known: DataFrame, references: Sequence[DataFrame]) -> DataFrame:
+    """Each ``id`` of the one-column ``references`` that is not ``known``, and which of them hold it.
+
+    Bit ``i`` of ``used_by`` stands for reference ``i``. One aggregate serves all references, so the
+    known ids are read once and an id's repeats are combined before the shuffle.
+    """
+    tagged = [
+        ids.toDF("id").withColumn("used_by", F.lit(1 << bit).cast("long"))
+        for bit, ids in enumerate([*references, known])
+    ]
+    usage = union_all(tagged).groupBy("id").agg(F.bit_or("used_by").alias("used_by"))
+    return usage.where(F.col("used_by") < (1 << len(references)))
+
+
 def keep_known(
-    rows: DataFrame, key: str, known: DataFrame, *, source: DataFrame, spread: str | Sequence[str]
+    rows: DataFrame, key: str, known: DataFrame, *, spread: str | Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     """The rows whose ``key`` is among the values of the one-column table ``known``.
 
-    Known ids that are too many to broadcast are not joined to the rows. The few ids of ``source``,
-    the stored table that the rows come from, which are *not* known are found first; Spark broadcasts
-    these if they fit, so the rows usually pass without a shuffle.
+    Known ids that are too many to broadcast are not joined to the rows. The few ids that are *not*
+    known are found first; Spark broadcasts these if they fit, so the rows usually pass without a
+    shuffle. They are sought in ``source``, the stored table that the rows come from; without one, the
+    rows are stored first.
     """
     known = known.toDF(key)
     if is_small(known):
         return rows.join(known, key, "left_semi").select(*rows.columns)
-    unknown = materialize(source.select(key).distinct().join(known.distinct(), key, "left_anti"), "orphans")
+    if source is None:
+        rows = source = materialize(rows, "children")
+    orphans = missing_ids(narrow_to(known, source, key), [source.select(key)])
+    orphans = materialize(orphans.select(F.col("id").alias(key)), "orphans")
     named = rows.where(F.col(key).isNotNull())
-    return lookup(named, unknown, key, "left_anti", spread=spread, probe=source).select(*rows.columns)
+    return lookup(named, orphans, key, "left_anti", spread=spread, probe=source).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import WIDE_INTEGER, ratio
 from filmloom.operators.distributions import lower_quantile, with_positions
 from filmloom.operators.joins import salted_join
-from filmloom.operators.sizes import is_small
+from filmloom.sources.sizes import is_small
 
 FENCE_WIDTH = 1.5
 MAX_SALTED_GROUPS = 1_000

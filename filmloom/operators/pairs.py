@@ -53,25 +53,31 @@ def _crowded_meetings(
     return union_all([regulars, others]).select(*ordinary.columns)
 
 
+def member_totals(members: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
+    """Per member, side and stratum: the number ``n`` of their items and the ``total`` of the scores."""
+    return members.groupBy("member", "is_left", *strata).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+
+
 def recurring_pairs(
     members: DataFrame,
+    totals: DataFrame,
     min_joint: int,
-    min_own: int = 0,
     strata: Sequence[str] = (),
     allow_self: bool = False,
     crowd_limit: int = CROWD_LIMIT,
 ) -> DataFrame:
-    """Per stratum, the pairs with ``min_joint`` shared items whose members have ``min_own`` items each.
+    """Per stratum, the pairs with ``min_joint`` shared items among the members that ``totals`` lists.
+
+    ``totals`` is ``member_totals``, less anyone who may not form a pair. They and all members with too
+    few items are dropped before any pair is formed.
 
     Returns ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and ``last_period``, and
     for each side ``SIDE_n_apart`` and ``SIDE_total_apart``: the member's other items, which follow by
-    subtraction from their totals. Members with too few items are dropped before any pair is formed.
+    subtraction from their totals.
     """
-    member = ["member", "is_left", *strata]
-    totals = members.groupBy(*member).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     hot_members = hot_keys(members, "member")
     eligible = salted_join(
-        members, totals.where(F.col("n") >= max(min_joint, min_own)), member, hot=hot_members, spread="item"
+        members, totals.where(F.col("n") >= min_joint), ["member", "is_left", *strata], hot=hot_members, spread="item"
     )
 
     crowded = _crowded_items(members, strata, crowd_limit)

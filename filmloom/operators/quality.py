@@ -64,21 +64,8 @@ def linked_ids(df: DataFrame, link: Link) -> DataFrame:
     return df.select(F.col(link.column).alias("id")).where(F.col("id").isNotNull())
 
 
-def id_usage(parent_ids: DataFrame, references: Sequence[DataFrame]) -> DataFrame:
-    """The ids that no parent has, with ``used_by``: bit ``i`` is set if reference ``i`` holds the id.
-
-    One shuffle serves all references to a parent, and the parent is read once.
-    """
-    known = 1 << len(references)
-    tagged = [
-        ids.toDF("id").withColumn("used_by", F.lit(1 << bit).cast("long"))
-        for bit, ids in enumerate([*references, parent_ids])
-    ]
-    return union_all(tagged).groupBy("id").agg(F.bit_or("used_by").alias("used_by")).where(F.col("used_by") < known)
-
-
 def _orphan_counts(parent_ids: DataFrame, references: Mapping[Check, DataFrame]) -> DataFrame:
-    orphans = id_usage(parent_ids, list(references.values()))
+    orphans = missing_ids(parent_ids, list(references.values()))
     return aggregate_rows(
         orphans,
         (check.row(F.count_if(F.bit_get("used_by", F.lit(bit)) == 1)) for bit, check in enumerate(references)),
@@ -92,9 +79,7 @@ def _row_counts(df: DataFrame, table: Table, checks: Sequence[Check]) -> DataFra
     if all(check in rules for check in checks):
         return aggregate_rows(df, (check.row(count) for check, count in counts.items()))
     per_key = df.groupBy(*table.key).agg(*(count.alias(f"_{n}") for n, count in enumerate(counts.values())))
-    return aggregate_rows(
-        per_key, (check.row(F.coalesce(F.sum(f"_{n}"), F.lit(0))) for n, check in enumerate(counts))
-    )
+    return aggregate_rows(per_key, (check.row(F.coalesce(F.sum(f"_{n}"), F.lit(0))) for n, check in enumerate(counts)))
 
 
 def run_checks(data: Mapping[str, DataFrame], tables: Mapping[str, Table], checks: Sequence[Check]) -> DataFrame:

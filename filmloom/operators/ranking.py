@@ -31,6 +31,11 @@ def top_per_group(
     return first_rows(df, group)
 
 
+def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key, null being a value. Of rows that differ the smallest stays, on every run."""
+    return top_per_group(df, key, [name for name in df.columns if name not in key], 1, "_rank").drop("_rank")
+
+
 def latest(df: DataFrame, key: str | Sequence[str], position: str) -> DataFrame:
     """For each key, the row with the highest value of the unique column ``position``."""
     keys = [key] if isinstance(key, str) else list(key)

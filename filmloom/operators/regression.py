@@ -7,53 +7,100 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.text import recode
 from filmloom.operators.joins import hot_keys, lookup, salted_join
+from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import IterationState, materialize
 
 MAX_ITERATIONS = 1_000
 NEGLIGIBLE_LOSS = 1e-18
 
 
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """The rows with a unique whole number each, stored so that the numbers stay the same."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()), name)
+
+
 class _Design:
     """The design matrix X, held as blocks and never expanded into observations.
 
-    A level occurs in ``weight`` observations of a block. Their mean prediction is the level's own
-    effect plus the block's mean effect of each other factor, so X'X times a vector takes two passes.
+    ``terms`` numbers the levels, and ``slots`` has a row for each term of a block. The term occurs in
+    ``weight`` of the block's observations. Their mean prediction is the term's own effect plus the
+    block's mean effect of each other factor, so X'X times a vector takes two passes over the slots.
     """
 
     def __init__(self, blocks: DataFrame, factors: Sequence[str]):
-        self.factors = factors
-        sizes = blocks.groupBy("block").agg(*(F.count_if(F.col("factor") == name).alias(name) for name in factors))
-        n = reduce(mul, map(F.col, factors))
-        self.slots = materialize(
-            lookup(blocks, sizes.where(n > 0), "block", spread="level").select(
-                "block",
-                "factor",
-                F.concat_ws(":", "factor", "level").alias("term"),
-                "response",
-                self._own_factor().alias("peers"),
-                (F.col("sign") * n / self._own_factor()).alias("weight"),
-            ),
-            "design",
+        self._factors = factors
+        self.terms = _numbered(blocks.select("level", "factor").distinct(), "term")
+        levels = [F.count_if(F.col("factor") == name).alias(name) for name in factors]
+        observations = reduce(mul, map(F.col, factors))
+        sizes = _numbered(blocks.groupBy("block").agg(*levels).where(observations > 0), "block_no")
+
+        slots = lookup(blocks, sizes, "block", spread="level")
+        slots = lookup(slots, self.terms, ["level", "factor"], spread="block_no", probe=blocks)
+        factor_no = recode("factor", {name: number for number, name in enumerate(factors)}, F.lit(None))
+        slots = slots.withColumn("factor_no", factor_no).select(
+            "block_no",
+            "factor_no",
+            "term",
+            "response",
+            self._of_own_factor().alias("peers"),
+            (F.col("sign") * observations / self._of_own_factor()).alias("weight"),
         )
-        self._hot_terms, self._hot_blocks = hot_keys(self.slots, "term"), hot_keys(self.slots, "block")
+        self.slots = materialize(slots, "design")
+        self._hot_terms, self._hot_blocks = hot_keys(self.slots, "term"), hot_keys(self.slots, "block_no")
 
-    def _own_factor(self) -> Column:
+    def _of_own_factor(self) -> Column:
         """Of the columns named after the factors, the one of the row's own factor."""
-        return F.coalesce(*(F.when(F.col("factor") == name, F.col(name)) for name in self.factors))
+        return F.coalesce(*(F.when(F.col("factor_no") == n, F.col(name)) for n, name in enumerate(self._factors)))
 
     def off_diagonal(self, vector: DataFrame) -> DataFrame:
-        """X'X without its diagonal, times the column ``u`` of a table keyed by ``term``."""
-        valued = salted_join(self.slots, vector, "term", hot=self._hot_terms, spread="block")
-        means = valued.groupBy("block").agg(
-            *(F.sum(F.when(F.col("factor") == name, F.col("u") / F.col("peers"))).alias(name) for name in self.factors)
-        )
-        others = reduce(add, map(F.col, self.factors)) - self._own_factor()
-        return (
-            salted_join(self.slots, means, "block", hot=self._hot_blocks, spread="term")
-            .groupBy("term")
-            .agg(F.sum(F.col("weight") * others).alias("coupled"))
+        """Rows of ``term`` and ``coupled`` that sum to X'X, without its diagonal, times the column ``u``."""
+        share = F.col("u") / F.col("peers")
+        means = (
+            salted_join(self.slots, vector, "term", hot=self._hot_terms, spread="block_no")
+            .groupBy("block_no")
+            .agg(*(F.sum(F.when(F.col("factor_no") == n, share)).alias(name) for n, name in enumerate(self._factors)))
         )
+        of_other_factors = reduce(add, map(F.col, self._factors)) - self._of_own_factor()
+        with_means = salted_join(self.slots, means, "block_no", hot=self._hot_blocks, spread="term")
+        return with_means.select("term", (F.col("weight") * of_other_factors).alias("coupled"))
+
+
+def _conjugate_gradients(
+    design: _Design, equations: DataFrame, penalty: float, loss_at_zero: float, tolerance: float
+) -> DataFrame:
+    """Solve the normal equations, given each ``term`` with its ``diagonal`` and right-hand side ``b``.
+
+    This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner, which needs one
+    product and one reduction per step. The loss exceeds its minimum by at most the squared residual
+    over ``penalty``, so the returned ``x`` is proven to be within ``tolerance`` of it.
+    """
+    # x: solution; r: residual; p: search direction; s: the matrix times p.
+    x, r, p, s = map(F.col, "xrps")
+    # u: the preconditioned residual; w: the matrix times u.
+    u, w = r / F.col("diagonal"), r + F.col("coupled")
+
+    def with_product(vectors: DataFrame) -> DataFrame:
+        parts = union_all([vectors, design.off_diagonal(vectors.select("term", u.alias("u")))])
+        return parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in parts.columns if name != "term"))
+
+    start = equations.withColumns({"r": F.col("b")} | dict.fromkeys("xps", F.lit(0.0)))
+    state = IterationState(with_product(start), "effects")
+    step = previous_progress = None
+    for _ in range(MAX_ITERATIONS):
+        sums = state.table.agg(F.sum(r * u), F.sum(w * u), F.sum(r * r), F.sum(x * (F.col("b") + r))).first()
+        progress, curvature, squared_residual, explained = (value or 0.0 for value in sums)
+        largest_excess = squared_residual / penalty
+        lowest_loss = loss_at_zero - explained - largest_excess
+        if largest_excess <= max(tolerance * lowest_loss, NEGLIGIBLE_LOSS):
+            return state.table
+        carry = 0.0 if previous_progress is None else progress / previous_progress
+        step = progress / (curvature - (carry * progress / step if carry else 0.0))
+        previous_progress = progress
+        turned = state.table.withColumns({"p": u + p * carry, "s": w + s * carry}).drop("coupled")
+        state.update(with_product(turned.withColumns({"x": x + p * step, "r": r - s * step})))
+    raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
 
 
 def fit_additive_effects(
@@ -61,51 +108,26 @@ def fit_additive_effects(
 ) -> DataFrame:
     """Fit ``response = mean + one effect per factor``, minimising squared errors plus ``penalty`` x effects².
 
-    ``blocks`` is a stored table of ``block``, ``factor``, ``level``, ``response`` and ``sign``. A block
-    stands for one observation per combination of its levels, all with the block's response; a block
-    with sign -1 takes such observations away again. Returns ``factor``, ``level``, ``n_observations``
-    and ``effect``.
-
-    Solved by conjugate gradients with a diagonal preconditioner, in the form of Chronopoulos and Gear
-    (1989) that needs one product and one reduction per step. The loss exceeds its minimum by at most
-    the squared residual over ``penalty``, so the result is proven to be within ``tolerance`` of it.
+    ``blocks`` holds ``block``, ``factor``, ``level``, ``response`` and ``sign``, and is read several
+    times. A block stands for one observation per combination of its levels, all with the block's
+    response; a block with sign -1 takes such observations away again. Returns ``factor``, ``level``,
+    ``n_observations`` and ``effect``, with a loss within ``tolerance`` of the lowest possible.
     """
     design = _Design(blocks, factors)
     weight, response = F.col("weight"), F.col("response")
     n, total, squares = (
-        design.slots.where(F.col("factor") == factors[0])
+        design.slots.where(F.col("factor_no") == 0)
         .agg(F.sum(weight), F.sum(weight * response), F.sum(weight * response * response))
         .first()
     )
     mean = total / n if n else 0.0
-    unexplained = squares - n * mean**2 if n else 0.0
-
-    # x: effects; r: residual of the normal equations; p: search direction; s: the matrix times p.
-    x, r, p, s, diagonal = map(F.col, ("x", "r", "p", "s", "diagonal"))
-    u = r / diagonal
-    w = r + F.col("coupled")
-
-    def with_product(vectors: DataFrame) -> DataFrame:
-        return vectors.join(design.off_diagonal(vectors.select("term", u.alias("u"))), "term")
+    loss_at_zero = squares - n * mean**2 if n else 0.0
 
-    terms = design.slots.groupBy("term").agg(F.sum(weight).alias("n"), F.sum(weight * (response - mean)).alias("b"))
-    start = terms.withColumns({"diagonal": F.col("n") + penalty, "r": F.col("b")} | dict.fromkeys("xps", F.lit(0.0)))
-    state = IterationState(with_product(materialize(start, "terms")), "effects")
-    step = previous = None
-    for _ in range(MAX_ITERATIONS):
-        sums = state.table.agg(F.sum(r * u), F.sum(w * u), F.sum(r * r), F.sum(x * (F.col("b") + r))).first()
-        progress, curvature, residual, explained = (value or 0.0 for value in sums)
-        excess = residual / penalty
-        if excess <= max(tolerance * (unexplained - explained - excess), NEGLIGIBLE_LOSS):
-            return state.table.where(F.col("n") > 0).select(
-                F.substring_index("term", ":", 1).alias("factor"),
-                F.get(F.split("term", ":", 2), 1).alias("level"),
-                F.col("n").cast("long").alias("n_observations"),
-                x.alias("effect"),
-            )
-        carry = 0.0 if previous is None else progress / previous
-        step = progress / (curvature - (carry * progress / step if carry else 0.0))
-        previous = progress
-        turned = state.table.withColumns({"p": u + p * carry, "s": w + s * carry}).drop("coupled")
-        state.update(with_product(turned.withColumns({"x": x + p * step, "r": r - s * step})))
-    raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
+    equations = design.slots.groupBy("term").agg(
+        F.sum(weight).cast("long").alias("n_observations"),
+        (F.sum(weight) + penalty).alias("diagonal"),
+        F.sum(weight * (response - mean)).alias("b"),
+    )
+    solved = _conjugate_gradients(design, materialize(equations, "equations"), penalty, loss_at_zero, tolerance)
+    observed = solved.where(F.col("n_observations") > 0).join(design.terms, "term")
+    return observed.select("factor", "level", "n_observations", F.col("x").alias("effect"))

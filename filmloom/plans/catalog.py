@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import tenths
 from filmloom.functions.text import entries
 from filmloom.operators.cleaning import repair
-from filmloom.operators.joins import hot_keys, keep_known, salted_join
-from filmloom.operators.sizes import is_small
+from filmloom.operators.joins import hot_keys, join_copies, keep_known, narrow_to, salted_join
+from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import CREDITS, CREW, PEOPLE, RATINGS, TITLES, Table
 
 # A feature film runs for over 40 minutes; cleaning treats more than 1,000 as an error.
 FEATURE_RUNTIME = (41, 1000)
 ACTING = ("actor", "actress")
 ACTING_OR_DIRECTING = ("actor", "actress", "director")
+# The crew list that names the people of a credit category.
+CREW_LISTS = {"director": "directors", "writer": "writers"}
 
 
 def is_dated_movie() -> Column:
@@ -36,11 +38,17 @@ class Catalog:
     stored values, where they reach the Parquet scan, so they must not admit values that cleaning nulls.
     """
 
-    def __init__(self, raw: Callable[[Table], DataFrame], stored_clean: Callable[[Table], DataFrame | None]):
+    def __init__(
+        self,
+        raw: Callable[[Table], DataFrame],
+        stored_clean: Callable[[Table], DataFrame | None],
+        repair_values: bool = True,
+    ):
         self._raw = raw
         self._stored_clean = stored_clean
+        self._repair_values = repair_values
         self._scans: dict[str, tuple[DataFrame, bool]] = {}
-        self._hot: dict[tuple[str, str], list] = {}
+        self._hot_titles: dict[str, list] = {}
 
     def _scan(self, table: Table) -> tuple[DataFrame, bool]:
         """The table's best layer, and whether that is the clean one."""
@@ -54,98 +62,93 @@ class Catalog:
 
     def as_delivered(self) -> "Catalog":
         """The same views over the raw tables, with no value repaired; repeats still count once."""
-        return _DeliveredCatalog(self._raw, lambda table: None)
-
-    def _repair(self, df: DataFrame, table: Table) -> DataFrame:
-        return repair(df, table)
+        return Catalog(self._raw, lambda table: None, repair_values=False)
 
     def rows(self, table: Table, where: Column | None = None) -> DataFrame:
         """Rows with repaired values, which may still be repeated or lack their parents."""
         df, is_clean = self._scan(table)
         df = df if where is None else df.where(where)
-        return df if is_clean else self._repair(df, table)
+        return repair(df, table) if self._repair_values and not is_clean else df
 
     def unique(self, table: Table, where: Column | None = None) -> DataFrame:
         """Rows with repaired values, one per key."""
-        rows = self.rows(table, where)
-        return rows if self.is_clean(table) else rows.dropDuplicates(list(table.key))
+        return self._without_copies(self.rows(table, where), table)
 
-    def hot(self, table: Table, column: str) -> list:
-        """The hot values of a column, probed once."""
-        if (table.name, column) not in self._hot:
-            self._hot[table.name, column] = hot_keys(self._scan(table)[0], column)
-        return self._hot[table.name, column]
+    def _without_copies(self, rows: DataFrame, table: Table) -> DataFrame:
+        return rows if self.is_clean(table) else rows.dropDuplicates(list(table.key))
 
     def feature_films(self) -> DataFrame:
         return self.unique(TITLES, is_feature_film())
 
-    def ratings(self, min_votes: int = 0, min_rating: float | None = None) -> DataFrame:
-        """Ratings with enough votes, and with ``score``: the rating in tenths."""
-        enough = F.col("num_votes") >= min_votes
-        if min_rating is not None:
-            enough &= F.col("average_rating") >= min_rating
-        return self.unique(RATINGS, enough).withColumn("score", tenths("average_rating"))
+    def rated_titles(self, titles_where: Column, ratings_where: Column | None = None) -> DataFrame:
+        """One row per title with its rating, and with ``score``: the rating in tenths."""
+        rated = join_copies(self.rows(TITLES, titles_where), self.rows(RATINGS, ratings_where), "tconst")
+        return rated.withColumn("score", tenths("average_rating"))
 
     def rated_films(
         self, min_votes: int = 0, min_rating: float | None = None, years: tuple[int, int] | None = None
     ) -> DataFrame:
-        """Feature films with their ratings, optionally of a range of years."""
-        wanted = is_feature_film() & F.col("start_year").between(*years) if years else is_feature_film()
-        return self.unique(TITLES, wanted).join(self.ratings(min_votes, min_rating), "tconst")
+        """Feature films with their ratings, optionally from a rating upwards or of a range of years."""
+        wanted, enough = is_feature_film(), F.col("num_votes") >= min_votes
+        if years is not None:
+            wanted &= F.col("start_year").between(*years)
+        if min_rating is not None:
+            enough &= F.col("average_rating") >= min_rating
+        return self.rated_titles(wanted, enough)
 
     def rated_movies(self, min_votes: int) -> DataFrame:
         """Dated movies of any length and audience, with their ratings."""
-        return self.unique(TITLES, is_dated_movie()).join(self.ratings(min_votes), "tconst")
+        return self.rated_titles(is_dated_movie(), F.col("num_votes") >= min_votes)
 
     def on_titles(self, table: Table, rows: DataFrame, titles: DataFrame) -> DataFrame:
-        """Join narrow ``rows`` of a child table, keyed by ``tconst``, to the stored table ``titles``.
+        """Join narrow ``rows`` of a child table, keyed by ``tconst``, to ``titles``. Repeated rows may stay.
 
-        Stored titles have a known size: if they fit, Spark broadcasts them and the child table is
-        filtered where it is read. Repeated rows may stay.
+        ``titles`` should be ``sized``: if they fit, Spark broadcasts them and the child table is
+        filtered where it is read. Otherwise its hot titles are probed, once, and salted.
         """
-        hot = [] if is_small(titles) else self.hot(table, table.key[0])
+        if is_small(titles):
+            return rows.join(titles, "tconst")
+        if table.name not in self._hot_titles:
+            self._hot_titles[table.name] = hot_keys(self._scan(table)[0], table.key[0])
+        hot = self._hot_titles[table.name]
         # Salt cannot part the copies of one row, so with a hot title they are collapsed first.
         return salted_join(rows.distinct() if hot else rows, titles, "tconst", hot=hot, spread=rows.columns)
 
-    def crew(self, titles: DataFrame, column: str) -> DataFrame:
-        """The stored ``titles`` once per ``nconst`` in their list of ``directors`` or ``writers``.
-
-        Rows may repeat.
-        """
-        lists = self.rows(CREW, F.col(column).isNotNull()).select("tconst", column)
-        return self.on_titles(CREW, lists, titles).withColumn("nconst", F.explode(entries(column))).drop(column)
-
     def credits(self, titles: DataFrame, categories: Sequence[str] | None, *columns: str) -> DataFrame:
-        """The stored ``titles`` joined to the ``nconst`` and further ``columns`` of their credits.
+        """The sized ``titles`` joined to the ``nconst`` and further ``columns`` of their credits.
 
-        Rows may repeat and name unknown people; see ``of_known_people``.
+        Rows may repeat and name unknown people; see ``of_known_people`` and ``known_people``.
         """
         wanted = F.col("category").isin(*categories) if categories else None
         return self.on_titles(CREDITS, self.rows(CREDITS, wanted).select("tconst", "nconst", *columns), titles)
 
-    def of_known_people(self, credits: DataFrame) -> DataFrame:
-        """The rows, derived from ``credits``, whose ``nconst`` the catalogue lists."""
-        if self.is_clean(CREDITS):
-            return credits
-        known = self.rows(PEOPLE).select("nconst")
-        return keep_known(credits, "nconst", known, source=self.rows(CREDITS), spread="tconst")
+    def crew(self, titles: DataFrame, categories: Sequence[str]) -> DataFrame:
+        """The sized ``titles`` once per ``nconst`` in the crew list of each ``category``. Rows may repeat."""
+        lists = self.rows(CREW).select("tconst", *(F.col(CREW_LISTS[name]).alias(name) for name in categories))
+        per_list = self.on_titles(CREW, lists, titles).unpivot(titles.columns, list(categories), "category", "ids")
+        return per_list.withColumn("nconst", F.explode(entries("ids"))).drop("ids")
 
-    def people(self, among: DataFrame | None = None) -> DataFrame:
-        """One row per person, optionally only for the ``nconst`` values of ``among``.
+    def of_known_people(self, credits: DataFrame, few: bool = False) -> DataFrame:
+        """The rows from ``credits`` whose ``nconst`` the catalogue lists, however many one person has.
 
-        If those are few, Spark broadcasts them and the table is filtered before its shuffle.
+        ``few`` says that they are a small part of all credits, and so cheaper to store than to rescan.
         """
-        if among is None:
-            return self.unique(PEOPLE)
-        ids = among.select("nconst")
-        if not is_small(ids):
-            return self.unique(PEOPLE).join(ids.distinct(), "nconst", "left_semi")
-        return self.rows(PEOPLE).join(ids, "nconst", "left_semi").dropDuplicates(["nconst"])
+        if self.is_clean(CREDITS):
+            return credits
+        known = self.rows(PEOPLE).select("nconst")
+        return keep_known(credits, "nconst", known, spread=credits.columns, source=None if few else self.rows(CREDITS))
 
-    def names(self, among: DataFrame | None = None) -> DataFrame:
-        return self.people(among).select("nconst", "primary_name")
+    def known_people(self, totals: DataFrame, person: str) -> DataFrame:
+        """``of_known_people`` for credits that are already aggregated to a few rows per ``person``."""
+        if self.is_clean(CREDITS):
+            return totals
+        known = self.rows(PEOPLE).select(F.col("nconst").alias(person))
+        return totals.join(known if is_small(known) else known.distinct(), person, "left_semi")
 
+    def people(self, for_ids: DataFrame | None = None) -> DataFrame:
+        """One row per person. People who are not among the ``nconst`` of ``for_ids`` may be left out."""
+        rows = self.rows(PEOPLE)
+        return self._without_copies(rows if for_ids is None else narrow_to(rows, for_ids, "nconst"), PEOPLE)
 
-class _DeliveredCatalog(Catalog):
-    def _repair(self, df: DataFrame, table: Table) -> DataFrame:
-        return df
+    def names(self, for_ids: DataFrame | None = None) -> DataFrame:
+        return self.people(for_ids).select("nconst", "primary_name")

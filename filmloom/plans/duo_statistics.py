@@ -104,6 +104,5 @@ def directors_with_most_duos(
     """Find the ``n`` directors with the most recurring actors. Namesakes stay apart."""
     ws = Workspace(spark, data_dir, out_dir)
     counts = stored_duos(ws).groupBy("director").agg(F.count("*").alias("n_duos"))
-    names = ws.catalog.names().toDF("director", "director_name")
-    leaders = top_rows(counts, [F.desc("n_duos"), "director"], n)
-    return leaders.join(names, "director", "left").select("place", "director", "director_name", "n_duos")
+    leaders = materialize(top_rows(counts, [F.desc("n_duos"), "director"], n), "leaders")
+    return with_names(leaders, ws.catalog, "director").select("place", "director", "director_name", "n_duos")

@@ -22,7 +22,7 @@ MIN_FILMS = 3
 MIN_JOINT = 2
 MIN_APART = 2
 DUO_MEASURES = ("duo_avg", "director_other_avg", "actor_other_avg", "baseline", "lift")
-AS_MEMBERS = {"tconst": "item", "nconst": "member", "start_year": "period"}
+EFFECT_PLACES = {"mean_effect": 3, "median_effect": 3, "share_positive": 3, "avg_joint_films": 2}
 
 
 def _mean_ratings() -> tuple[MeanRating, MeanRating, MeanRating]:
@@ -34,18 +34,27 @@ def _mean_ratings() -> tuple[MeanRating, MeanRating, MeanRating]:
     )
 
 
+def _as_members(credits: DataFrame) -> DataFrame:
+    """Credits as the stored input of ``recurring_pairs``: directors on the left, each once per film."""
+    sides = credits.withColumn("is_left", F.col("category") == "director").drop("category").distinct()
+    members = sides.withColumnsRenamed({"tconst": "item", "nconst": "member", "start_year": "period"})
+    return materialize(members, "members")
+
+
 def career_duos(catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = MIN_VOTES) -> DataFrame:
     """The lift of each crew-listed director and different actor with ``min_films`` joint feature films."""
-    films = materialize(catalog.rated_films(min_votes).select("tconst", "score", "start_year"), "films")
-    directed = catalog.crew(films, "directors").withColumn("is_left", F.lit(True))
-    acted = catalog.of_known_people(catalog.credits(films, ACTING)).withColumn("is_left", F.lit(False))
-    members = materialize(directed.unionByName(acted).distinct().withColumnsRenamed(AS_MEMBERS), "members")
+    films = sized(catalog.rated_films(min_votes).select("tconst", "score", "start_year"), "films")
+    members = _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
+    experienced = member_totals(members).where(F.col("n") >= min_films + MIN_APART)
+    # Cleaning removes the credits of unknown people but leaves them in the crew lists.
+    actors = catalog.known_people(experienced.where(~F.col("is_left")), "member")
+    partners = experienced.where("is_left").unionByName(actors)
 
     together, director, actor = _mean_ratings()
     baseline = director.midpoint(actor)
     means = (together, director, actor, baseline, together.minus(baseline))
     return (
-        recurring_pairs(members, min_films, min_own=min_films + MIN_APART)
+        recurring_pairs(members, partners, min_films)
         .where(F.least("left_n_apart", "right_n_apart") >= MIN_APART)
         .select(
             F.col("left").alias("director"),
@@ -70,10 +79,10 @@ def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
 
 def with_names(duos: DataFrame, catalog: Catalog, *roles: str) -> DataFrame:
     """Add ``ROLE_name`` for each id column in ``roles`` of stored duos. Unknown people get null."""
+    names = catalog.names(duos.select(F.explode(F.array(*roles)).alias("nconst")))
     named = duos
     for role in roles:
-        names = catalog.names().toDF(role, f"{role}_name")
-        named = lookup(named, names, role, "left", spread=roles, probe=duos)
+        named = lookup(named, names.toDF(role, f"{role}_name"), role, "left", spread=roles, probe=duos)
     return named
 
 
@@ -122,19 +131,18 @@ def duo_lift_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _by_size(stored_duos(Workspace(spark, data_dir, out_dir)))
 
 
-def _credited_members(catalog: Catalog, min_votes: int, *columns: str) -> DataFrame:
-    """Directors and actors by their credits, once per rated movie and side, as a stored table."""
-    movies = materialize(catalog.rated_movies(min_votes).select("tconst", "score", "start_year", *columns), "films")
-    credits = catalog.of_known_people(catalog.credits(movies, ACTING_OR_DIRECTING, "category"))
-    members = credits.withColumn("is_left", F.col("category") == "director").drop("category").distinct()
-    return materialize(members.withColumnsRenamed(AS_MEMBERS), "members")
+def movie_credits(catalog: Catalog, min_votes: int, *columns: str) -> DataFrame:
+    """The directing and acting credits of rated movies, with further ``columns`` of the movie."""
+    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year", *columns), "films")
+    return catalog.credits(movies, ACTING_OR_DIRECTING, "category")
 
 
-def stratum_effects(members: DataFrame, stratum: str, min_joint: int, min_apart: int) -> DataFrame:
+def stratum_effects(catalog: Catalog, members: DataFrame, stratum: str, min_joint: int, min_apart: int) -> DataFrame:
     """Per stratum: how many duos it has, and their joint mean rating minus their pooled mean apart."""
+    partners = catalog.known_people(member_totals(members, [stratum]), "member")
     together, director, actor = _mean_ratings()
     return (
-        recurring_pairs(members, min_joint, strata=[stratum], allow_self=True)
+        recurring_pairs(members, partners, min_joint, [stratum], allow_self=True)
         .where(F.col("left_n_apart") + F.col("right_n_apart") >= max(min_apart, 1))
         .withColumn("effect", together.minus(director.pooled_with(actor)).value())
         .groupBy(stratum)
@@ -148,9 +156,6 @@ def stratum_effects(members: DataFrame, stratum: str, min_joint: int, min_apart:
     )
 
 
-EFFECT_PLACES = {"mean_effect": 3, "median_effect": 3, "share_positive": 3, "avg_joint_films": 2}
-
-
 def duo_effect_by_decade(
     spark: SparkSession,
     data_dir: str,
@@ -165,8 +170,8 @@ def duo_effect_by_decade(
     All dated movies with ``min_votes`` votes count, and people who direct themselves form a duo.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    members = _credited_members(ws.catalog, min_votes).withColumn("decade", decade("period"))
-    effects = stratum_effects(members, "decade", min_joint, min_apart)
+    members = _as_members(movie_credits(ws.catalog, min_votes)).withColumn("decade", decade("period"))
+    effects = stratum_effects(ws.catalog, members, "decade", min_joint, min_apart)
     return ws.deliver("duo_effect_by_decade", effects, ["decade"], EFFECT_PLACES)
 
 
@@ -181,8 +186,9 @@ def duo_effect_by_genre(
 ) -> DataFrame:
     """Show how the duo effect differs between genres. A movie counts in each of its genres."""
     ws = Workspace(spark, data_dir, out_dir)
-    members = _credited_members(ws.catalog, min_votes, "genres").withColumn("genre", F.explode(entries("genres")))
-    effects = stratum_effects(members.drop("genres"), "genre", min_joint, min_apart)
+    members = _as_members(movie_credits(ws.catalog, min_votes, "genres"))
+    members = members.withColumn("genre", F.explode(entries("genres"))).drop("genres")
+    effects = stratum_effects(ws.catalog, members, "genre", min_joint, min_apart)
     return ws.deliver("duo_effect_by_genre", effects, [F.desc("n_duos"), "genre"], EFFECT_PLACES)
 
 
@@ -195,40 +201,3 @@ def duo_circles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.col("size").alias("circle_size"),
         F.col("degree").alias("n_partners"),
     )
-
-
-def rating_blocks(members: DataFrame) -> DataFrame:
-    """Each movie as a block of directors x actors x its decade, less one block per person in both."""
-    role = F.when(F.col("is_left"), "director").otherwise("actor")
-    context = [(F.col("score") / 10).alias("response"), decade("period").cast("string").alias("decade")]
-    whole = members.select(
-        F.concat(F.lit("+"), "item").alias("block"), role.alias("factor"), F.col("member").alias("level"), *context
-    )
-    self_pairs = members.groupBy("item", "member", "score", "period").count().where(F.col("count") == 2).select(
-        F.concat(F.lit("-"), F.to_json(F.array("item", "member"))).alias("block"),
-        F.explode(F.lit(["director", "actor"])).alias("factor"),
-        F.col("member").alias("level"),
-        *context,
-    )
-    people = whole.withColumn("sign", F.lit(1)).unionByName(self_pairs.withColumn("sign", F.lit(-1)))
-    decades = people.where(F.col("factor") == "director").withColumns({"factor": F.lit("decade"), "level": F.col("decade")})
-    return people.unionByName(decades.distinct()).drop("decade")
-
-
-def person_rating_effects(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    min_votes: int = MIN_VOTES,
-    tolerance: float = 0.01,
-) -> DataFrame:
-    """Fit one rating effect per director, actor and decade, to tell people from their partners and time.
-
-    Each film, director and different actor is one observation of a ridge regression, whose loss ends
-    within ``tolerance`` of the lowest possible.
-    """
-    members = _credited_members(Workspace(spark, data_dir, out_dir).catalog, min_votes)
-    blocks = materialize(rating_blocks(members), "blocks")
-    effects = fit_additive_effects(blocks, ("director", "actor", "decade"), tolerance=tolerance)
-    return effects.withColumnRenamed("level", "factor_level")

@@ -8,7 +8,7 @@ from filmloom.functions.text import tidy
 from filmloom.operators.graphs import chain_ends, follow_pointers
 from filmloom.operators.joins import lookup
 from filmloom.operators.ranking import latest
-from filmloom.operators.sizes import is_small
+from filmloom.sources.sizes import is_small
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize
 from filmloom.sources.tables import ARTICLE_LINKS, PAGES

@@ -138,23 +138,22 @@ def merge_quality_checks(spark: SparkSession, data_dir: str, out_dir: str | None
     return report
 
 
+def _orphans_of(ws: Workspace, parent: Table) -> DataFrame:
+    uses = [(child, link) for child in CATALOG.values() for link in child.links if link.parent == parent.name]
+    references = [linked_ids(ws.source(child), link) for child, link in uses]
+    columns = [
+        F.struct(F.lit(child.name).alias("table_name"), F.lit(link.column).alias("column_name")) for child, link in uses
+    ]
+    columns_with_id = F.filter(F.array(*columns), lambda _, bit: F.bit_get("used_by", bit) == 1)
+    return missing_ids(ws.source(parent).select(*parent.key), references).select(
+        F.inline(columns_with_id), F.lit(parent.name).alias("parent_table"), F.col("id").alias("orphan_id")
+    )
+
+
 def orphan_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the ids behind the orphan counts, with the column that uses each, so they can be traced."""
     ws = Workspace(spark, data_dir, out_dir)
-    lists = []
-    for parent in CATALOG.values():
-        uses = [(child, link) for child in CATALOG.values() for link in child.links if link.parent == parent.name]
-        if not uses:
-            continue
-        orphans = id_usage(
-            ws.source(parent).select(*parent.key), [linked_ids(ws.source(child), link) for child, link in uses]
-        )
-        users = [F.struct(F.lit(c.name).alias("table_name"), F.lit(k.column).alias("column_name")) for c, k in uses]
-        in_use = F.filter(F.array(*users), lambda _, bit: F.bit_get("used_by", bit) == 1)
-        lists.append(
-            orphans.select(F.inline(in_use), F.lit(parent.name).alias("parent_table"), F.col("id").alias("orphan_id"))
-        )
-    return union_all(lists)
+    return union_all(_orphans_of(ws, parent) for parent in (TITLES, PEOPLE))
 
 
 def write_clean(ws: Workspace, table: Table) -> DataFrame:

@@ -1,12 +1,12 @@
 SELECT * FROM (VALUES
-    ('title_akas', 'title_id', 'title_basics', false),
-    ('title_crew', 'tconst', 'title_basics', false),
-    ('title_crew', 'directors', 'name_basics', true),
-    ('title_crew', 'writers', 'name_basics', true),
-    ('title_episode', 'tconst', 'title_basics', false),
-    ('title_episode', 'parent_tconst', 'title_basics', false),
-    ('title_principals', 'tconst', 'title_basics', false),
-    ('title_principals', 'nconst', 'name_basics', false),
-    ('title_ratings', 'tconst', 'title_basics', false),
-    ('name_basics', 'known_for_titles', 'title_basics', true)
-) AS t(table_name, column_name, parent_table, is_list)
+    ('title_akas', 'title_id'),
+    ('title_crew', 'tconst'),
+    ('title_crew', 'directors'),
+    ('title_crew', 'writers'),
+    ('title_episode', 'tconst'),
+    ('title_episode', 'parent_tconst'),
+    ('title_principals', 'tconst'),
+    ('title_principals', 'nconst'),
+    ('title_ratings', 'tconst'),
+    ('name_basics', 'known_for_titles')
+) AS t(table_name, column_name)

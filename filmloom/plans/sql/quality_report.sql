@@ -1,4 +1,4 @@
--- uses: orphan_ids
+-- uses: catalog_links, orphan_ids
 SELECT table_name, 'orphan' AS check_kind, column_name AS subject, count(orphan_id) AS n_issues
 FROM catalog_links LEFT JOIN orphan_ids USING (table_name, column_name) GROUP BY ALL
 UNION ALL SELECT 'title_basics', 'duplicate', 'key', count(*) - count(DISTINCT tconst) FROM title_basics

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmloom.functions.text import ColumnOrName
-from filmloom.operators.sizes import is_small
+from filmloom.sources.sizes import is_small
 from filmloom.sources import files
 
 CSV_FORMAT = {
@@ -19,7 +19,8 @@ CSV_FORMAT = {
     "timeZone": "UTC",
 }
 # A file with quoted line breaks is read by one task, which this keeps short.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
+SINGLE_FILE_BYTES = 2 << 20
 PART_FILE = r"^part-(\d+)-.*c(\d+)\.csv"
 
 
@@ -34,7 +35,7 @@ def write_csv(
 
     A small result becomes one file; a large one is sorted in parallel into files in order of name.
     """
-    if is_small(df):
+    if is_small(df, SINGLE_FILE_BYTES):
         df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
     elif order:
         df = df.orderBy(*order)

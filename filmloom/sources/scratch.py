@@ -52,6 +52,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _write(df, new_folder(df.sparkSession, label))
 
 
+def sized(df: DataFrame, label: str) -> DataFrame:
+    """``df`` with a size that joins can rely on: as it is if its inputs prove it small, else materialized."""
+    return df if is_small(df) else materialize(df, label)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove every scratch table that this process wrote. DataFrames that read them become invalid."""
     _remove(spark, _run_folder(spark))

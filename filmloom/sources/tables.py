@@ -45,6 +45,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def parents(self) -> list[Link]:
+        """The links without whose parent a row is an orphan; ids inside lists are only checked."""
+        return [link for link in self.links if not link.is_list]
+
 
 TITLES = Table(
     "title_basics",
@@ -133,9 +138,7 @@ ALTERNATIVE_TITLES = Table(
     links=(Link("title_id", "title_basics"),),
 )
 
-CATALOG = {
-    table.name: table for table in (TITLES, PEOPLE, RATINGS, CREW, EPISODES, CREDITS, ALTERNATIVE_TITLES)
-}
+CATALOG = {table.name: table for table in (TITLES, PEOPLE, RATINGS, CREW, EPISODES, CREDITS, ALTERNATIVE_TITLES)}
 
 # Append-only logs of landed files and answers. The key is the position in the log.
 DUMP_LINES = Table(

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.operators.sizes import shuffle_partitions
+from filmloom.sources.sizes import shuffle_partitions
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.tables import CHANGE_FEED

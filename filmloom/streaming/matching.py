@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.text import match_key, mentions, qualifier
 from filmloom.operators.joins import hot_keys, salted_join
-from filmloom.operators.sizes import is_small
+from filmloom.sources.sizes import is_small
 
 # A qualified page title matches an entity only if the qualifier holds one of its kind's words.
 KIND_QUALIFIERS = {
