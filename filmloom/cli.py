@@ -17,6 +17,7 @@ from filmloom.plans import (
     directors,
     duo_statistics,
     duos,
+    effects,
     enrichment,
     genres,
     languages,
@@ -38,7 +39,7 @@ from filmloom.streaming import jobs, live, upsert
 
 JOB_MODULES = (
     *(preparation, runtimes, genres, directors, series, claims, languages, careers, roles),
-    *(duos, duo_statistics, selection, pages, linking, enrichment, coverage, report, pipeline),
+    *(duos, duo_statistics, effects, selection, pages, linking, enrichment, coverage, report, pipeline),
     *(jobs, live, upsert),
 )
 JOB_PARAMETERS = ["spark", "data_dir", "out_dir"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import percent
 from filmloom.functions.text import entries, is_blank
+from filmloom.operators.joins import missing_ids
 from filmloom.operators.reshape import aggregate_rows, union_all
 from filmloom.sources.tables import Link, Table
 

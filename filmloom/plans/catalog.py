@@ -80,6 +80,10 @@ class Catalog:
     def feature_films(self) -> DataFrame:
         return self.unique(TITLES, is_feature_film())
 
+    def ratings(self, min_votes: int) -> DataFrame:
+        """Ratings with enough votes, and with ``score``: the rating in tenths."""
+        return self.unique(RATINGS, F.col("num_votes") >= min_votes).withColumn("score", tenths("average_rating"))
+
     def rated_titles(self, titles_where: Column, ratings_where: Column | None = None) -> DataFrame:
         """One row per title with its rating, and with ``score``: the rating in tenths."""
         rated = join_copies(self.rows(TITLES, titles_where), self.rows(RATINGS, ratings_where), "tconst")

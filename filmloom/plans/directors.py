@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import sized
 from filmloom.sources.tables import LAST_RELEASED_YEAR
 
 MIN_VOTES = 100
@@ -51,7 +51,7 @@ def _directed(ws: Workspace, min_votes: int = MIN_VOTES) -> DataFrame:
     # Only a hit's title is ever shown, so the others are not carried through the shuffles.
     title = F.when(F.col("average_rating") >= HIT_RATING, F.col("primary_title"))
     films = ws.catalog.rated_films(min_votes).withColumn("primary_title", title)
-    return ws.catalog.crew(materialize(films.select("tconst", "score", *HIT_COLUMNS), "films"), "directors").distinct()
+    return ws.catalog.crew(sized(films.select("tconst", "score", *HIT_COLUMNS), "films"), ["director"]).distinct()
 
 
 def one_hit_directors(

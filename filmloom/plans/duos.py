@@ -11,11 +11,10 @@ from filmloom.functions.numbers import MeanRating, decade, near_median, percent_
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
 from filmloom.operators.joins import lookup
-from filmloom.operators.pairs import recurring_pairs
-from filmloom.operators.regression import fit_additive_effects
+from filmloom.operators.pairs import member_totals, recurring_pairs
 from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, Catalog
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, sized
 
 MIN_VOTES = 1_000
 MIN_FILMS = 3

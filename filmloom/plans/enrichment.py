@@ -144,7 +144,7 @@ def enrich_people(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     ws = Workspace(spark, data_dir, out_dir)
     selection = ws.result_of(select_people)
-    lives = ws.catalog.people(among=selection).select("nconst", "primary_name", "birth_year", "death_year")
+    lives = ws.catalog.people(selection).select("nconst", "primary_name", "birth_year", "death_year")
     people = ws.store("enrich_people", _with_texts(ws, PEOPLE, selection, lives))
     ws.publish("people_coverage", distinct_people_by_status(people), [F.desc("n"), "status"])
     return people

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.operators.cleaning import clean, repair
-from filmloom.operators.quality import Check, declared_checks, id_usage, linked_ids, missing_profile, run_checks
+from filmloom.operators.joins import missing_ids
+from filmloom.operators.quality import Check, declared_checks, linked_ids, missing_profile, run_checks
 from filmloom.operators.reshape import aggregate_rows, union_all
 from filmloom.plans.workspace import Workspace
 from filmloom.sources import files
 from filmloom.sources.dumps import find_dump, land_lines, read_dump
 from filmloom.sources.layers import Layer, best_layer
 from filmloom.sources.results import read_csv_numbered
-from filmloom.sources.tables import CATALOG, CREDITS, DUMP_LINES, LAST_RELEASED_YEAR, TITLES, Remedy, Table
+from filmloom.sources.tables import CATALOG, CREDITS, DUMP_LINES, LAST_RELEASED_YEAR, PEOPLE, TITLES, Remedy, Table
 
 CHECKS = {str(check): check for check in declared_checks(CATALOG.values())}
 CHECK_RESULT = "table_name string, check_kind string, subject string, n_issues bigint"

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating, percent_where, ratio
 from filmloom.functions.text import recode
 from filmloom.operators.distributions import lower_quantile, with_positions
-from filmloom.operators.reshape import union_all
-from filmloom.plans.catalog import Catalog
+from filmloom.plans.catalog import CREW_LISTS, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize
 
 MIN_VOTES = 100
 MIN_FILMS_PER_ROLE = 3
 ROLE_BITS = {"act": 1, "direct": 2, "write": 4}
-# The role that each credit category and each crew list stands for.
+# The role that each credit category stands for.
 CATEGORY_ROLES = {"actor": "act", "actress": "act", "self": "act", "director": "direct", "writer": "write"}
-CREW_ROLES = {"directors": "direct", "writers": "write"}
 GAIN_PLACES = dict.fromkeys(("avg_rating_multi", "avg_rating_single", "rating_gain"), 2)
 
 
@@ -44,9 +42,8 @@ def role_sets(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     films = materialize(catalog.rated_films(min_votes).select("tconst", "score", "num_votes"), "films")
     bit = recode("category", {category: ROLE_BITS[role] for category, role in CATEGORY_ROLES.items()}, F.lit(0))
     credited = catalog.of_known_people(catalog.credits(films, list(CATEGORY_ROLES), "category"))
-    sources = [credited.withColumn("mask", bit).drop("category")]
-    sources += [catalog.crew(films, name).withColumn("mask", F.lit(ROLE_BITS[r])) for name, r in CREW_ROLES.items()]
-    return union_all(sources).groupBy("nconst", *films.columns).agg(F.bit_or("mask").alias("mask"))
+    held = credited.unionByName(catalog.crew(films, list(CREW_LISTS)))
+    return held.groupBy("nconst", *films.columns).agg(F.bit_or(bit).alias("mask"))
 
 
 def role_tallies(sets: DataFrame) -> DataFrame:

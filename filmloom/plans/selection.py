@@ -92,7 +92,7 @@ def top_entities(
 
     credits = catalog.credits(titles.select("tconst"), ACTING_OR_DIRECTING, "ordering").distinct()
     most_credited = credits.groupBy("nconst").count().orderBy(F.desc("count"), "nconst").limit(n_people)
-    people = catalog.names(among=most_credited)
+    people = catalog.names(most_credited).join(most_credited, "nconst", "left_semi")
     return union_all(
         [
             _as_entities(titles, "title", "tconst", "primary_title", "start_year"),

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from filmloom.plans import duo_statistics, duos
+from filmloom.plans.effects import person_rating_effects
 from tests.builders import cast, film, person
 from tests.support import read_result, records, rows, sample_dir, stated
 
@@ -59,7 +60,7 @@ def test_effect_pools_the_films_apart_within_a_stratum(spark, inputs, out):
 def test_rating_effects_are_within_one_percent_of_the_best_fit(spark):
     data = sample_dir("sf0.001")
     observations = records(stated(data, "rating_observations"))
-    fit = records(duos.person_rating_effects(spark, data))
+    fit = records(person_rating_effects(spark, data))
     design = np.array([[seen[row["factor"]] == row["factor_level"] for row in fit] for seen in observations], dtype=float)
     assert set(design.sum(axis=1)) == {3.0}
     assert list(design.sum(axis=0)) == [row["n_observations"] for row in fit] and design.sum(axis=0).min() > 0

@@ -13,7 +13,7 @@ from filmloom.operators.distributions import Bin, histogram, interpolated_quanti
 from filmloom.operators.graphs import chain_ends, connected_components, follow_pointers, undirected_links
 from filmloom.operators.joins import hot_keys, keep_known, salted_join
 from filmloom.operators.outliers import flag_outliers, group_statistics
-from filmloom.operators.pairs import recurring_pairs
+from filmloom.operators.pairs import member_totals, recurring_pairs
 from filmloom.operators.regression import fit_additive_effects
 from filmloom.sources.scratch import materialize
 from tests.support import records, rows, table
@@ -128,7 +128,8 @@ def test_recurring_pairs_with_and_without_crowded_items(large_scale, min_joint,
         for stratum in range(item % 2 + 1)
     ]
     stored = materialize(table(large_scale, MEMBERS, members), "members")
-    pairs = recurring_pairs(stored, min_joint, strata=["stratum"], allow_self=allow_self, crowd_limit=crowd_limit)
+    totals = member_totals(stored, ["stratum"])
+    pairs = recurring_pairs(stored, totals, min_joint, ["stratum"], allow_self, crowd_limit)
     expected = brute_force_pairs(members, min_joint, allow_self)
     assert expected and sorted(rows(pairs)) == expected
 
@@ -139,7 +140,8 @@ def test_one_giant_item_is_not_expanded(spark):
     members = people.withColumns({"score": F.lit(50), "period": F.lit(2000)})
     own_item = F.when(F.col("member").isin("0", "1"), "shared").otherwise(F.col("member"))
     members = members.withColumn("item", F.explode(F.array(F.lit("giant"), own_item)))
-    assert rows(recurring_pairs(materialize(members, "members"), 2), "left", "right", "n_joint") == [("0", "1", 2)]
+    stored = materialize(members, "members")
+    assert rows(recurring_pairs(stored, member_totals(stored), 2), "left", "right", "n_joint") == [("0", "1", 2)]
 
 
 def walk(pointers, node, limit):
