@@ -13,35 +13,40 @@ from collections.abc import Sequence
 from filmloom.plans import (
     careers,
     claims,
+    cleaning,
     coverage,
     directors,
     duo_statistics,
     duos,
     effects,
     enrichment,
+    exports,
     genres,
+    ingestion,
     languages,
     linking,
     pages,
     pipeline,
-    preparation,
     report,
     roles,
     runtimes,
     selection,
     series,
+    validation,
 )
 from filmloom.plans.workspace import Job
 from filmloom.session import build_session
 from filmloom.sources.results import write_csv
 from filmloom.sources.scratch import clear_scratch
-from filmloom.streaming import jobs, live, upsert
-
-JOB_MODULES = (
-    *(preparation, runtimes, genres, directors, series, claims, languages, careers, roles),
-    *(duos, duo_statistics, effects, selection, pages, linking, enrichment, coverage, report, pipeline),
-    *(jobs, live, upsert),
-)
+from filmloom.streaming import feed_health, jobs, live, upsert
+
+PREPARATION = (ingestion, validation, cleaning, exports)
+QUESTIONS = (runtimes, genres, directors, series, claims, languages, careers, roles)
+COLLABORATION = (duos, duo_statistics, effects)
+ENRICHMENT = (selection, pages, linking, enrichment, coverage)
+REPORTING = (report, pipeline)
+STREAMING = (jobs, live, upsert, feed_health)
+JOB_MODULES = PREPARATION + QUESTIONS + COLLABORATION + ENRICHMENT + REPORTING + STREAMING
 JOB_PARAMETERS = ["spark", "data_dir", "out_dir"]
 
 

@@ -24,18 +24,19 @@ def parse_cell(cell: ColumnOrName, data_type: str) -> Column:
 
 
 def json_objects(text: ColumnOrName, schema: str) -> Column:
-    """Generator: one row with the fields of ``schema`` if the text is exactly one JSON object.
+    """Generator: one row with the fields of ``schema``, all null unless the text is exactly one JSON object.
 
-    Any other text gives no row, or a row of nulls.
+    Unlike a plain expression, a generator is not copied into the filters on its fields, so each text is
+    parsed once.
     """
     # from_json stops after the first value. Inside an array, whatever follows it is an error, and the
     # closing null shows that the array was read to its end.
     wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
-    values = F.array(F.from_json(wrapped, f"array<struct<{schema}>>", STANDARD_JSON))
-    complete = F.filter(values, lambda parsed: F.size(parsed) == 2)
-    return F.inline(F.transform(complete, lambda parsed: F.get(parsed, 0)))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", STANDARD_JSON)
+    return F.inline(F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, F.get(values, 0))))
 
 
 def parse_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
     seconds = column(seconds)
     return F.timestamp_seconds(F.when(seconds.between(*EPOCH_SECONDS_RANGE), seconds))

@@ -19,6 +19,7 @@ FOOTNOTE_MARK = r"\[[0-9]+\]"
 
 
 def column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -27,12 +28,8 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.trim(text) == ""
 
 
-def blank_to_null(text: ColumnOrName) -> Column:
-    """Null for a blank string; any other keeps its padding."""
-    return F.when(~is_blank(text), column(text))
-
-
 def empty_to_null(text: ColumnOrName) -> Column:
+    """Null for the empty string; a string of spaces stays."""
     return F.nullif(column(text), F.lit(""))
 
 
@@ -54,7 +51,7 @@ def strip(text: ColumnOrName) -> Column:
 def tidy(text: ColumnOrName) -> Column:
     """Prose on one line: white space collapsed, then footnote marks removed; null if nothing is left."""
     # A lone space is already in its final form, so the pattern passes over it.
-    one_line = F.regexp_replace(text, r"\s{2,}|[\s&&[^ ]]", " ")
+    one_line = F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
     return empty_to_null(F.trim(F.regexp_replace(one_line, FOOTNOTE_MARK, "")))
 
 
@@ -65,7 +62,9 @@ def word_count(text: ColumnOrName) -> Column:
 
 def match_key(name: ColumnOrName) -> Column:
     """The folded name without its trailing qualifier, on which page titles meet catalogue names."""
-    return fold(F.regexp_replace(name, QUALIFIER, ""))
+    name = column(name)
+    # Most names have no bracket, which is much cheaper to see than to run the pattern.
+    return fold(F.when(name.contains("("), F.regexp_replace(name, QUALIFIER, "")).otherwise(name))
 
 
 def qualifier(name: ColumnOrName) -> Column:

@@ -1,4 +1,8 @@
-"""Cleaning by a table's declaration: repair values, keep one row per key, drop orphans."""
+"""Cleaning by a table's declaration: repair values, keep one row per key, drop orphans.
+
+Cleaning removes few rows. Large tables are therefore searched for them on their key columns alone, and the
+wide rows are shuffled only if what was found is too large to broadcast.
+"""
 
 from collections.abc import Callable
 
@@ -6,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.joins import keep_known
+from filmloom.operators.quality import key_groups
 from filmloom.operators.ranking import one_per_key
+from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import Remedy, Table
 
@@ -23,24 +29,41 @@ def repair(df: DataFrame, table: Table) -> DataFrame:
         if rule.remedy is Remedy.CLEAR:
             invalid[rule.column] = rule.violation
         elif rule.remedy is Remedy.DROP:
-            df = df.where(~F.expr(rule.violation))
+            df = df.where(f"NOT ({rule.violation})")
     return df.selectExpr(
         *(f"IF({invalid[name]}, NULL, {name}) AS {name}" if name in invalid else name for name in table.columns)
     )
 
 
+def without_repeats(df: DataFrame, table: Table) -> DataFrame:
+    """One row per key of a stored table.
+
+    Numbered rows can be searched for repeats cheaply. If few ids have any, only the rows of these ids are
+    shuffled, and the others pass through in their stored order.
+    """
+    if not table.is_numbered or is_small(df):
+        return one_per_key(df, table.key)
+    owner = F.col(table.key[0])
+    affected = materialize(key_groups(df, table).where(F.col("surplus") > 0).select(owner.alias("_id")), "repeats")
+    if not is_small(affected):
+        return one_per_key(df, table.key)
+    is_affected = owner.eqNullSafe(F.col("_id"))
+    untouched = df.join(affected, is_affected, "left_anti")
+    return untouched.unionByName(one_per_key(df.join(affected, is_affected, "left_semi"), table.key))
+
+
 def clean(df: DataFrame, table: Table, parent_ids: Callable[[str], DataFrame]) -> DataFrame:
     """The repaired table with one row per key and only rows whose parents exist.
 
     ``parent_ids`` gives the repaired ids of a parent table by name. Unknown ids inside lists stay.
     """
     repaired = repair(df, table)
-    rows = one_per_key(repaired, table.key)
+    rows = without_repeats(repaired, table)
     for link in table.parents:
         known = parent_ids(link.parent).toDF(link.column)
         if table.key == (link.column,) and not is_small(known):
             # The rows are already partitioned by this column and unique in it, so the join is free of skew.
             rows = rows.join(known.distinct(), link.column, "left_semi")
         else:
-            rows = keep_known(rows, link.column, known, spread=table.key, source=repaired)
+            rows = keep_known(rows, link.column, known, source=repaired)
     return rows

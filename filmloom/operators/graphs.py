@@ -1,36 +1,41 @@
-"""Chains and connected components, in a number of rounds that grows with the logarithm of their size.
+"""Chains and connected components, in a number of passes that grows with the logarithm of their size.
 
-Every round is written to the shared scratch folder, so a lost executor costs at most one round.
+Every pass is written to the shared scratch folder, so a lost executor costs at most one pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import hot_keys, lookup, salted_join
-from filmloom.sources.sizes import is_small
+from filmloom.operators.joins import attach, hot_keys, lookup, salted_join
 from filmloom.sources.scratch import IterationState, materialize
+from filmloom.sources.sizes import is_small
 
 
-def follow_pointers(nodes: DataFrame, node: str, pointer: str, max_hops: int) -> DataFrame:
-    """Step from each row of the stored table ``nodes`` along ``pointer``, at most ``max_hops`` times.
+def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
+    """Follow each ``node`` to its ``target`` and on while that is a node too, at most ``max_hops`` times.
 
-    Returns ``start``, ``hops`` and the columns of the row reached. If the name reached has no row,
-    only ``node`` is set.
+    Returns ``node``, the ``target`` reached and the number of ``hops``.
     """
-    details = [name for name in nodes.columns if name != node]
-    here = nodes.select(F.col(node).alias("start"), F.lit(0).alias("hops"), node, *details)
-    stepping = nodes.where(F.col(pointer).isNotNull()).select(F.col(node).alias("_from"), F.col(pointer).alias("start"))
-    reached = here
-    # Results grow from the far end, so every join meets only the pointers' own skew, which is probed.
-    for _ in range(max_hops):
-        stepped = lookup(stepping, reached, "start", "left", spread="_from").select(
-            F.col("_from").alias("start"),
-            (F.coalesce("hops", F.lit(0)) + 1).alias("hops"),
-            F.coalesce(node, "start").alias(node),
-            *details,
+    onward = pointers.select(F.col("node").alias("target"), F.col("target").alias("next"))
+    routes = pointers.select("node", "target", F.lit(1).alias("hops"))
+    for _ in range(max_hops - 1):
+        routes = attach(routes, onward, "target", "left").select(
+            "node",
+            F.coalesce("next", "target").alias("target"),
+            (F.col("hops") + F.col("next").isNotNull().cast("int")).alias("hops"),
         )
-        reached = here.where(F.col(pointer).isNull()).unionByName(stepped)
-    return reached
+    return routes
+
+
+def _doubled(chains: DataFrame) -> DataFrame:
+    """The open chains, each extended by the chain that starts at its target."""
+    onward = chains.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
+    return lookup(chains.where(~F.col("ended")), onward, "target", "left").select(
+        "node",
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
+        F.coalesce("next.ended", F.lit(True)).alias("ended"),
+    )
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -42,42 +47,33 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     start = pointers.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
     state = IterationState(start, "chains")
     previously_open = None
-    # Round r ends all chains of under 2^r hops. If it ends none, there are no longer ones either.
+    # Pass p ends all chains of under 2^p hops. If it ends none, there are no longer ones either.
     while (still_open := state.table.where(~F.col("ended")).count()) not in (0, previously_open):
-        previously_open, chains = still_open, state.table
-        onward = chains.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
-        doubled = lookup(chains.where(~F.col("ended")), onward, "target", "left", spread="node").select(
-            "node",
-            F.coalesce("next.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
-            F.coalesce("next.ended", F.lit(True)).alias("ended"),
-        )
-        state.update(chains.where("ended").unionByName(doubled))
+        previously_open = still_open
+        state.update(state.table.where("ended").unionByName(_doubled(state.table)))
     return state.table.select("node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def undirected_links(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Each edge between different nodes once in each direction, as ``node`` and ``neighbour``."""
-    both_ways = F.array(
-        *(F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ((a, b), (b, a)))
-    )
-    return edges.where(F.col(a) != F.col(b)).select(F.inline(both_ways)).distinct()
+    forward = F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour"))
+    backward = F.struct(F.col(b).alias("node"), F.col(a).alias("neighbour"))
+    return edges.where(F.col(a) != F.col(b)).select(F.inline(F.array(forward, backward))).distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Per node, its ``degree`` and its ``leader``: the lowest-hashing among it and its neighbours."""
-    own, other = (F.struct(F.xxhash64(name, F.lit(seed)), F.col(name).alias("id")) for name in links.columns)
+    own, other = (F.struct(F.xxhash64(name, F.lit(seed)), F.col(name).alias("id")) for name in ("node", "neighbour"))
     return links.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("leader"), F.count("*").alias("degree"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links between leaders. The table is symmetric, so one probe serves both ends."""
+    """The links between leaders. The table is symmetric, so one search for hubs serves both ends."""
     hubs = [] if is_small(leaders) else hot_keys(links, "node")
-    leaders = leaders.drop("degree")
-    once = links.where(F.col("node") < F.col("neighbour"))
-    turned = salted_join(once, leaders, "node", hot=hubs, spread="neighbour").toDF("origin", "node", "origin_leader")
-    both = salted_join(turned, leaders, "node", hot=hubs, spread="origin")
-    return undirected_links(both, "origin_leader", "leader")
+    edges = links.where(F.col("node") < F.col("neighbour"))
+    for end in ("node", "neighbour"):
+        edges = salted_join(edges, leaders.select("node", "leader").toDF(end, f"{end}_leader"), end, hot=hubs)
+    return undirected_links(edges, "node_leader", "neighbour_leader")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -87,18 +83,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     2020) merges every node into its leader, which shrinks any graph by a constant factor on average.
     """
     graph = IterationState(links, "graph")
-    rounds = []
-    while not rounds or not graph.table.isEmpty():
-        rounds.append(materialize(_leaders(graph.table, seed=len(rounds)), "leaders"))
-        graph.update(_contract(graph.table, rounds[-1]))
-
-    # Composing the renamings from the last round back keeps all but the final join small.
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    renamings = []
+    while not renamings or not graph.table.isEmpty():
+        renamings.append(materialize(_leaders(graph.table, seed=len(renamings)), "leaders"))
+        graph.update(_contract(graph.table, renamings[-1]))
+
+    # Composing the renamings from the last pass back keeps all but the final join small.
+    labels = renamings.pop()
+    for earlier in reversed(renamings):
         later = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = lookup(earlier, later, "leader", "left", spread="node").select(
-            "node", F.coalesce("final", "leader").alias("leader"), "degree"
-        )
-    labels = materialize(labels, "labels")
+        renamed = lookup(earlier, later, "leader", "left")
+        labels = materialize(renamed.select("node", F.coalesce("final", "leader").alias("leader"), "degree"), "labels")
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, "leader", spread="node").drop("leader")
+    return lookup(labels, components, "leader").drop("leader")

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.reshape import union_all
+from filmloom.operators.reshape import as_list, union_all
 from filmloom.sources.scratch import materialize
-from filmloom.sources.sizes import estimated_bytes, is_small, shuffle_partitions
+from filmloom.sources.sizes import estimated_bytes, hash_side, is_small, shuffle_partitions
 
 # Beyond this many hot keys, none of the others can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -40,26 +40,20 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    hot: Sequence,
-    spread: str | Sequence[str],
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, hot: Sequence
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that deals the rows of hot keys out over all partitions.
 
-    ``hot`` holds values of the first join column. Their rows are placed by a hash of the ``spread``
-    columns, so a retried task places them alike, and their partners in ``other`` are copied to every
-    place. Without hot keys this is a plain join.
+    ``hot`` holds values of the first join column. Their rows are placed by a hash of the whole row, so
+    a retried task places them alike, and their partners in ``other`` are copied to every place. Without
+    hot keys this is a plain join.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = as_list(on)
     if not hot:
         return rows.join(other, keys, how)
     key, ways = F.col(keys[0]), shuffle_partitions(rows.sparkSession)
     is_hot = key.isin([value for value in hot if value is not None])
-    place = F.pmod(F.xxhash64(*([spread] if isinstance(spread, str) else spread)), F.lit(ways)).cast("int")
+    place = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int")
     # A null key has no partner, so its rows are dealt out without anything being copied for them.
     dealt = rows.withColumn(SALT, F.when(is_hot | key.isNull(), place).otherwise(0))
     copied = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
@@ -67,46 +61,43 @@ def salted_join(
 
 
 def lookup(
-    rows: DataFrame,
-    other: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    spread: str | Sequence[str],
-    probe: DataFrame | None = None,
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, source: DataFrame | None = None
 ) -> DataFrame:
-    """``salted_join`` that finds the hot keys itself, unless ``other`` is small enough to broadcast.
+    """Join ``rows`` to ``other``, which has few rows per key, by the cheapest plan that their sizes allow.
 
-    It scans ``rows`` for them, or ``probe``, the stored table that the rows derive from.
+    A small ``other`` is broadcast. Failing that, if the keys of ``rows`` are few, they are broadcast to
+    filter ``other`` where it is read, before any aggregate in it. Two large tables are shuffled, with the
+    hot keys salted. The keys are read from ``rows``, which should be a stored table, or from ``source``,
+    the stored table that they derive from.
     """
-    first_key = on if isinstance(on, str) else on[0]
-    hot = [] if is_small(other) else hot_keys(rows if probe is None else probe, first_key)
-    return salted_join(rows, other, on, how, hot=hot, spread=spread)
+    if is_small(other):
+        return rows.join(other, as_list(on), how)
+    key = as_list(on)[0]
+    wanted = (rows if source is None else source).select(key)
+    if is_small(wanted):
+        return rows.join(other.join(wanted, key, "left_semi"), as_list(on), how)
+    return salted_join(rows, hash_side(other), on, how, hot=hot_keys(wanted, key))
 
 
-def narrow_to(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` is not ``wanted`` if that takes no shuffle, and else keep them all.
-
-    This goes before an aggregate that is joined to ``wanted`` anyway, to spare it most of its input.
-    """
-    keys = wanted.select(key)
-    worthwhile = is_small(keys) and not is_small(df)
-    return df.join(keys, key, "left_semi").select(*df.columns) if worthwhile else df
+def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for computed ``rows``. Unless ``other`` is small, they are stored first to learn their size."""
+    return lookup(rows if is_small(other) else materialize(rows, "rows"), other, on, how)
 
 
-def join_copies(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` that both tables have, where a table's rows with the same key are copies.
+def merge_on(key: str, required: Sequence[DataFrame], optional: Sequence[DataFrame] = ()) -> DataFrame:
+    """One row per non-null ``key`` that all ``required`` tables have, with the columns of all tables.
 
-    Stacking the tables and aggregating them removes the copies and joins in a single shuffle.
+    Stacking the tables and aggregating them removes repeats and joins in a single shuffle, before which
+    every task combines its rows of a hot key. Where a key's rows differ, a column gets its largest value.
     """
-    values = [name for name in (*left.columns, *right.columns) if name != key]
+    marked = [df.withColumn("_found_in", F.lit(1 << number)) for number, df in enumerate(required)]
+    stacked = union_all([*marked, *optional]).where(F.col(key).isNotNull())
+    values = [F.max(name).alias(name) for name in stacked.columns if name not in (key, "_found_in")]
     return (
-        union_all([left.withColumn("_sides", F.lit(1)), right.withColumn("_sides", F.lit(2))])
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.bit_or("_sides").alias("_sides"), *(F.max(name).alias(name) for name in values))
-        .where(F.col("_sides") == 3)
-        .drop("_sides")
+        stacked.groupBy(key)
+        .agg(F.bit_or("_found_in").alias("_found_in"), *values)
+        .where(F.bit_count("_found_in") == len(required))
+        .drop("_found_in")
     )
 
 
@@ -124,22 +115,16 @@ def missing_ids(known: DataFrame, references: Sequence[DataFrame]) -> DataFrame:
     return usage.where(F.col("used_by") < (1 << len(references)))
 
 
-def keep_known(
-    rows: DataFrame, key: str, known: DataFrame, *, spread: str | Sequence[str], source: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose ``key`` is among the values of the one-column table ``known``.
+def keep_known(rows: DataFrame, key: str, known: DataFrame, *, source: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among the values of the one-column table ``known``, where nearly all are.
 
     Known ids that are too many to broadcast are not joined to the rows. The few ids that are *not*
-    known are found first; Spark broadcasts these if they fit, so the rows usually pass without a
-    shuffle. They are sought in ``source``, the stored table that the rows come from; without one, the
-    rows are stored first.
+    known are found first, in the stored table ``source`` that the rows derive from. Spark broadcasts
+    these if they fit, so the rows usually pass without a shuffle.
     """
     known = known.toDF(key)
     if is_small(known):
         return rows.join(known, key, "left_semi").select(*rows.columns)
-    if source is None:
-        rows = source = materialize(rows, "children")
-    orphans = missing_ids(narrow_to(known, source, key), [source.select(key)])
-    orphans = materialize(orphans.select(F.col("id").alias(key)), "orphans")
+    orphans = materialize(missing_ids(known, [source.select(key)]).select(F.col("id").alias(key)), "orphans")
     named = rows.where(F.col(key).isNotNull())
-    return lookup(named, orphans, key, "left_anti", spread=spread, probe=source).select(*rows.columns)
+    return lookup(named, orphans, key, "left_anti", source=source).select(*rows.columns)

@@ -45,13 +45,13 @@ def group_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def flag_outliers(df: DataFrame, statistics: DataFrame, group: str, value: str, row_id: str, z: float) -> DataFrame:
+def flag_outliers(df: DataFrame, statistics: DataFrame, group: str, value: str, z: float) -> DataFrame:
     """The rows beyond ``z`` deviations or outside the fences, given their stored ``group_statistics``.
 
     Adds the statistics, ``z_score``, ``z_outlier``, ``iqr_outlier`` and ``above_median``.
     """
     largest = [] if is_small(statistics) else statistics.orderBy(F.desc("n")).limit(MAX_SALTED_GROUPS).collect()
-    joined = salted_join(df, statistics, group, hot=[row[group] for row in largest], spread=row_id)
+    joined = salted_join(df, statistics, group, hot=[row[group] for row in largest])
     number, n = F.col(value), F.col("n").cast("double")
     gap = n * number - F.col("sum")
     return joined.withColumns(

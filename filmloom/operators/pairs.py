@@ -1,100 +1,99 @@
 """Recurring pairs: two members, one of each side, that share several scored items.
 
-The input is a stored table with one row per ``item``, ``member`` and side (``is_left``), holding the
-item's whole-number ``score``, its ``period`` and any stratum columns.
+The input is a stored table with one row per ``item``, ``member`` and side (``is_left``). Its other columns
+describe the item: a whole-number ``score``, a ``period`` and whatever the strata are derived from.
+
+Only opposite sides of one item ever meet, and an item with too many combinations is not expanded into
+them. A member with very many items is harmless, since nothing is partitioned by member before it has been
+aggregated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import MAX_HOT_KEYS, hot_keys, salted_join
+from filmloom.operators.joins import MAX_HOT_KEYS, attach, hot_keys, salted_join
 from filmloom.operators.reshape import union_all
+from filmloom.sources.sizes import hash_side, is_small, shuffle_partitions
 
-# An item with more left-right combinations than this is not expanded into all of them.
+# An item with more left-right combinations than this is crowded.
 CROWD_LIMIT = 10_000
 SIDES = ("left", "right")
 
 
-def _side(members: DataFrame, side: str, own: Sequence[str]) -> DataFrame:
-    """One side's rows, with ``member`` and its ``own`` columns named after the side."""
-    rows = members.where(F.col("is_left") == (side == "left")).drop("is_left")
-    rows = rows.withColumnsRenamed({"member": side} | {name: f"{side}_{name}" for name in own})
-    return rows if side == "left" else rows.drop("score", "period")
+def _side(members: DataFrame, side: str) -> DataFrame:
+    """One side's rows, with ``member`` named after the side."""
+    return members.where(F.col("is_left") == (side == "left")).drop("is_left").withColumnRenamed("member", side)
 
 
-def _crowded_items(members: DataFrame, strata: Sequence[str], limit: int) -> list:
-    combinations = F.count_if("is_left") * F.count_if(~F.col("is_left"))
-    sizes = members.groupBy("item", *strata).agg(combinations.alias("size")).where(F.col("size") > limit)
-    largest = sizes.orderBy(F.desc("size"), "item").limit(MAX_HOT_KEYS).collect()
-    return sorted({row["item"] for row in largest})
+def _crowded_items(members: DataFrame, limit: int) -> list:
+    """The most crowded items. Any beyond ``MAX_HOT_KEYS`` are paired like ordinary ones, with the same result."""
+    n_left, n_right = (F.greatest(F.count_if(F.col("is_left") == side), F.lit(1)) for side in (True, False))
+    sizes = members.groupBy("item").agg((n_left * n_right).alias("size")).where(F.col("size") > limit)
+    return [row["item"] for row in sizes.orderBy(F.desc("size"), "item").limit(MAX_HOT_KEYS).collect()]
 
 
-def _crowded_meetings(
-    crowd: DataFrame, ordinary: DataFrame, crowded: list, hot_members: list, strata: Sequence[str], min_joint: int
-) -> DataFrame:
+def _ordinary_meetings(members: DataFrame) -> DataFrame:
+    left = _side(members, "left").select("item", "left")
+    return _side(members, "right").join(left if is_small(left) else hash_side(left), "item")
+
+
+def _crowded_meetings(members: DataFrame, crowded: list, ordinary: DataFrame, min_joint: int) -> DataFrame:
     """The meetings on crowded items that can belong to a recurring pair, and no others.
 
     Either both members are regulars, on ``min_joint`` crowded items each, or the pair must also have
     met on an ordinary item. Only regulars are paired; the other pairs look their crowded items up.
     """
-    member = ["member", "is_left", *strata]
-    visits = crowd.groupBy(*member).agg((F.count("*") >= min_joint).alias("regular"))
+    crowd = members.where(F.col("item").isin(crowded))
+    visits = crowd.groupBy("member", "is_left").agg((F.count("*") >= min_joint).alias("regular"))
     # A member has one row per crowded item at most, so this join has no hot key.
-    left, right = (_side(crowd.join(visits, member), side, ("n", "total", "regular")) for side in SIDES)
-    both_regular = F.col("left_regular") & F.col("right_regular")
-    regulars = salted_join(
-        right.where("right_regular"), left.where("left_regular"), ["item", *strata], hot=crowded, spread="right"
+    crowd = crowd.join(visits, ["member", "is_left"])
+    left = _side(crowd, "left").select("item", "left", F.col("regular").alias("left_regular"))
+    right = _side(crowd, "right").withColumnRenamed("regular", "right_regular")
+
+    # Few rows can form many pairs, so they are spread over all tasks whatever their size.
+    spread_out = right.where("right_regular").repartition(shuffle_partitions(members.sparkSession), "right")
+    regulars = salted_join(spread_out, left.where("left_regular"), "item", hot=crowded)
+    acquainted = ordinary.select(*SIDES).distinct()
+    others = (
+        salted_join(acquainted, left, "left", hot=hot_keys(_side(members, "left"), "left"))
+        .join(right, ["item", "right"])
+        .where(~(F.col("left_regular") & F.col("right_regular")))
     )
-    acquainted = ordinary.select(*SIDES, *strata).distinct()
-    others = salted_join(acquainted, left, ["left", *strata], hot=hot_members, spread="right")
-    others = others.join(right, ["item", "right", *strata]).where(~both_regular)
     return union_all([regulars, others]).select(*ordinary.columns)
 
 
-def member_totals(members: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
-    """Per member, side and stratum: the number ``n`` of their items and the ``total`` of the scores."""
-    return members.groupBy("member", "is_left", *strata).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+def meetings(members: DataFrame, min_joint: int, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
+    """A row for each ``left``, ``right`` and shared item of every pair that may share ``min_joint`` items."""
+    crowded = _crowded_items(members, crowd_limit)
+    if not crowded:
+        return _ordinary_meetings(members)
+    ordinary = _ordinary_meetings(members.where(~F.col("item").isin(crowded)))
+    return ordinary.unionByName(_crowded_meetings(members, crowded, ordinary, min_joint))
 
 
 def recurring_pairs(
     members: DataFrame,
-    totals: DataFrame,
     min_joint: int,
-    strata: Sequence[str] = (),
+    strata: Mapping[str, Column] | None = None,
     allow_self: bool = False,
     crowd_limit: int = CROWD_LIMIT,
 ) -> DataFrame:
-    """Per stratum, the pairs with ``min_joint`` shared items among the members that ``totals`` lists.
-
-    ``totals`` is ``member_totals``, less anyone who may not form a pair. They and all members with too
-    few items are dropped before any pair is formed.
+    """Per stratum, the pairs with at least ``min_joint`` shared items.
 
-    Returns ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and ``last_period``, and
-    for each side ``SIDE_n_apart`` and ``SIDE_total_apart``: the member's other items, which follow by
-    subtraction from their totals.
+    ``strata`` names expressions over an item's columns; with ``explode`` an item is in several strata.
+    Returns them with ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and
+    ``last_period``, and for each side ``SIDE_n_apart`` and ``SIDE_total_apart``: the member's other items
+    in the stratum, which follow by subtraction from their totals.
     """
-    hot_members = hot_keys(members, "member")
-    eligible = salted_join(
-        members, totals.where(F.col("n") >= min_joint), ["member", "is_left", *strata], hot=hot_members, spread="item"
-    )
-
-    crowded = _crowded_items(members, strata, crowd_limit)
-    in_crowd = F.col("item").isin(crowded) if crowded else F.lit(False)
-    left, right = (_side(eligible.where(~in_crowd), side, ("n", "total")) for side in SIDES)
-    meetings = left.join(right, ["item", *strata])
-    if crowded:
-        in_crowds = _crowded_meetings(eligible.where(in_crowd), meetings, crowded, hot_members, strata, min_joint)
-        meetings = meetings.unionByName(in_crowds)
+    strata = dict(strata or {})
+    met = meetings(members, min_joint, crowd_limit)
     if not allow_self:
-        meetings = meetings.where(F.col("left") != F.col("right"))
-
-    own = [f"{side}_{measure}" for side in SIDES for measure in ("n", "total")]
-    apart = {f"{side}_n_apart": F.col(f"{side}_n") - F.col("n_joint") for side in SIDES}
-    apart |= {f"{side}_total_apart": F.col(f"{side}_total") - F.col("joint_total") for side in SIDES}
-    return (
-        meetings.groupBy(*strata, *SIDES, *own)
+        met = met.where(F.col("left") != F.col("right"))
+    pairs = (
+        met.withColumns(strata)
+        .groupBy(*strata, *SIDES)
         .agg(
             F.count("*").alias("n_joint"),
             F.sum("score").alias("joint_total"),
@@ -102,6 +101,18 @@ def recurring_pairs(
             F.max("period").alias("last_period"),
         )
         .where(F.col("n_joint") >= min_joint)
-        .withColumns(apart)
-        .drop(*own)
+    )
+    joint_columns = pairs.columns
+    for side in SIDES:
+        totals = (
+            _side(members, side)
+            .withColumns(strata)
+            .groupBy(side, *strata)
+            .agg(F.count("*").alias(f"{side}_n"), F.sum("score").alias(f"{side}_total"))
+        )
+        pairs = attach(pairs, totals, [side, *strata])
+    return pairs.select(
+        *joint_columns,
+        *((F.col(f"{side}_n") - F.col("n_joint")).alias(f"{side}_n_apart") for side in SIDES),
+        *((F.col(f"{side}_total") - F.col("joint_total")).alias(f"{side}_total_apart") for side in SIDES),
     )

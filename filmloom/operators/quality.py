@@ -24,6 +24,7 @@ class Check(NamedTuple):
         return ".".join(self)
 
     def row(self, n_issues: Column) -> dict[str, Column]:
+        """The check's row of the report, for ``aggregate_rows``."""
         return {name: F.lit(value) for name, value in self._asdict().items()} | {"n_issues": n_issues}
 
 
@@ -73,14 +74,27 @@ def _orphan_counts(parent_ids: DataFrame, references: Mapping[Check, DataFrame])
     )
 
 
+def key_groups(df: DataFrame, table: Table, *aggregates: Column) -> DataFrame:
+    """Groups of keys with the same id, each with ``aggregates`` and its ``surplus``: rows minus distinct keys.
+
+    The numbers of an id's rows are gathered in bitmaps of 64. An id's rows are mostly stored together, so
+    about one row per id is shuffled in place of one per key.
+    """
+    if not table.is_numbered:
+        return df.groupBy(*table.key).agg((F.count("*") - 1).alias("surplus"), *aggregates)
+    owner, number = table.key
+    # A null number gives a null bitmap number, and so a group of its own.
+    bitmap = F.bit_or(F.expr(f"shiftleft(1L, coalesce({number} & 63, 0))"))
+    surplus = F.count("*") - F.bit_count(bitmap)
+    return df.groupBy(owner, F.shiftright(number, 6).alias("bitmap_no")).agg(surplus.alias("surplus"), *aggregates)
+
+
 def _row_counts(df: DataFrame, table: Table, checks: Sequence[Check]) -> DataFrame:
     """A table's duplicate and rule checks in one scan; without the duplicate check, with no shuffle."""
-    rules = {Check(table.name, "rule", rule.column): F.count_if(F.expr(rule.violation)) for rule in table.rules}
-    counts = {check: rules.get(check, F.count("*") - 1) for check in checks}
-    if all(check in rules for check in checks):
-        return aggregate_rows(df, (check.row(count) for check, count in counts.items()))
-    per_key = df.groupBy(*table.key).agg(*(count.alias(f"_{n}") for n, count in enumerate(counts.values())))
-    return aggregate_rows(per_key, (check.row(F.coalesce(F.sum(f"_{n}"), F.lit(0))) for n, check in enumerate(counts)))
+    violations = [F.count_if(F.expr(rule.violation)).alias(f"invalid_{rule.column}") for rule in table.rules]
+    columns = {check: f"invalid_{check.subject}" if check.check_kind == "rule" else "surplus" for check in checks}
+    counts = key_groups(df, table, *violations) if "surplus" in columns.values() else df.agg(*violations)
+    return aggregate_rows(counts, (check.row(F.coalesce(F.sum(name), F.lit(0))) for check, name in columns.items()))
 
 
 def run_checks(data: Mapping[str, DataFrame], tables: Mapping[str, Table], checks: Sequence[Check]) -> DataFrame:

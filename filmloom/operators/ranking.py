@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import ColumnOrName
+from filmloom.operators.reshape import as_list
 
 # Spark cuts each task's rows to a rank limit before the shuffle only up to this limit.
 PUSHED_RANK_LIMIT = 1_000
@@ -38,7 +39,7 @@ def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def latest(df: DataFrame, key: str | Sequence[str], position: str) -> DataFrame:
     """For each key, the row with the highest value of the unique column ``position``."""
-    keys = [key] if isinstance(key, str) else list(key)
+    keys = as_list(key)
     row = F.struct(position, *(name for name in df.columns if name not in (*keys, position)))
     return df.groupBy(*keys).agg(F.max(row).alias("_row")).select(*keys, "_row.*").select(*df.columns)
 

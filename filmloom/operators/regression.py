@@ -36,8 +36,8 @@ class _Design:
         observations = reduce(mul, map(F.col, factors))
         sizes = _numbered(blocks.groupBy("block").agg(*levels).where(observations > 0), "block_no")
 
-        slots = lookup(blocks, sizes, "block", spread="level")
-        slots = lookup(slots, self.terms, ["level", "factor"], spread="block_no", probe=blocks)
+        slots = lookup(blocks, sizes, "block")
+        slots = lookup(slots, self.terms, ["level", "factor"], source=blocks)
         factor_no = recode("factor", {name: number for number, name in enumerate(factors)}, F.lit(None))
         slots = slots.withColumn("factor_no", factor_no).select(
             "block_no",
@@ -58,12 +58,12 @@ class _Design:
         """Rows of ``term`` and ``coupled`` that sum to X'X, without its diagonal, times the column ``u``."""
         share = F.col("u") / F.col("peers")
         means = (
-            salted_join(self.slots, vector, "term", hot=self._hot_terms, spread="block_no")
+            salted_join(self.slots, vector, "term", hot=self._hot_terms)
             .groupBy("block_no")
             .agg(*(F.sum(F.when(F.col("factor_no") == n, share)).alias(name) for n, name in enumerate(self._factors)))
         )
         of_other_factors = reduce(add, map(F.col, self._factors)) - self._of_own_factor()
-        with_means = salted_join(self.slots, means, "block_no", hot=self._hot_blocks, spread="term")
+        with_means = salted_join(self.slots, means, "block_no", hot=self._hot_blocks)
         return with_means.select("term", (F.col("weight") * of_other_factors).alias("coupled"))
 
 
@@ -128,6 +128,7 @@ def fit_additive_effects(
         (F.sum(weight) + penalty).alias("diagonal"),
         F.sum(weight * (response - mean)).alias("b"),
     )
-    solved = _conjugate_gradients(design, materialize(equations, "equations"), penalty, loss_at_zero, tolerance)
+    equations = materialize(equations, "equations")
+    solved = _conjugate_gradients(design, equations, penalty, loss_at_zero, tolerance)
     observed = solved.where(F.col("n_observations") > 0).join(design.terms, "term")
     return observed.select("factor", "level", "n_observations", F.col("x").alias("effect"))

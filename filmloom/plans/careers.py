@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, ranked_values
+from filmloom.operators.joins import attach
 from filmloom.plans.catalog import ACTING, Catalog
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, sized
 
 MIN_VOTES = 100
 MIN_FILMS = 15
 MIN_SPAN_YEARS = 20
+FILM_COLUMNS = ("tconst", "start_year", "score")
 DROP_BINS = (
     Bin("0-0.25", 0, 0.25, "[]"),
     Bin("0.25-0.5", 0.25, 0.5, "(]"),
@@ -21,43 +23,47 @@ DROP_BINS = (
 )
 
 
-def early_peaks(parts: DataFrame) -> DataFrame:
-    """From one row per actor and film: the long careers whose best film and better half came first.
+def career_halves(parts: DataFrame) -> DataFrame:
+    """From one row per actor and film: each career's bounds, ``best`` film and the totals of both halves.
 
     Films are reduced to one row per actor and year first, so the window that finds the middle of a
     career holds only its years, however many films the actor made.
     """
-    best_first = F.struct((-F.col("score")).alias("order"), "start_year", "tconst", "primary_title")
-    years = parts.groupBy("nconst", "start_year").agg(
-        F.count("*").alias("n"), F.sum("score").alias("total"), F.min(best_first).alias("best")
-    )
+    best_first = F.struct((-F.col("score")).alias("order"), "start_year", "tconst")
     career = Window.partitionBy("nconst")
-    years = years.withColumns(
-        {"first_year": F.min("start_year").over(career), "last_year": F.max("start_year").over(career)}
-    )
-    middle = (F.col("first_year").cast("long") + F.col("last_year")) / 2
-    is_early = F.col("start_year") <= middle
-    careers = years.groupBy("nconst", "first_year", "last_year").agg(
-        F.sum("n").alias("n_movies"),
-        F.min("best").alias("best"),
-        *(
-            F.sum(F.when(in_half, F.col(measure))).alias(f"{half}_{measure}")
-            for half, in_half in (("early", is_early), ("late", ~is_early))
-            for measure in ("n", "total")
-        ),
+    early, late = F.col("start_year") <= F.col("middle"), F.col("start_year") > F.col("middle")
+    return (
+        parts.groupBy("nconst", "start_year")
+        .agg(F.count("*").alias("n"), F.sum("score").alias("total"), F.min(best_first).alias("best"))
+        .withColumns({"first_year": F.min("start_year").over(career), "last_year": F.max("start_year").over(career)})
+        .withColumn("middle", (F.col("first_year").cast("long") + F.col("last_year")) / 2)
+        .groupBy("nconst")
+        .agg(
+            *(F.max(name).alias(name) for name in ("first_year", "last_year", "middle")),
+            F.sum("n").alias("n_movies"),
+            F.min("best").alias("best"),
+            F.sum(F.when(early, F.col("n"))).alias("early_n"),
+            F.sum(F.when(early, F.col("total"))).alias("early_total"),
+            F.sum(F.when(late, F.col("n"))).alias("late_n"),
+            F.sum(F.when(late, F.col("total"))).alias("late_total"),
+        )
     )
+
+
+def early_peaks(careers: DataFrame, min_films: int = MIN_FILMS, min_span: int = MIN_SPAN_YEARS) -> DataFrame:
+    """Of ``career_halves``: the long careers whose best film (``tconst``) and better half came first."""
     early, late = MeanRating.of("early_total", "early_n"), MeanRating.of("late_total", "late_n")
     span = F.col("last_year") - F.col("first_year")
     return (
-        careers.where((F.col("n_movies") >= MIN_FILMS) & (span >= MIN_SPAN_YEARS))
-        .where(F.col("best.start_year") <= middle)
+        careers.where((F.col("n_movies") >= min_films) & (span >= min_span))
+        .where(F.col("best.start_year") <= F.col("middle"))
         .select(
             "nconst",
             "n_movies",
             "first_year",
             "last_year",
             span.alias("span_years"),
-            F.col("best.primary_title").alias("best_movie"),
+            "best.tconst",
             F.col("best.start_year").alias("best_year"),
             (F.col("best.order") / -10).alias("best_rating"),
             early.value().alias("early_avg"),
@@ -68,36 +74,51 @@ def early_peaks(parts: DataFrame) -> DataFrame:
     )
 
 
-def _named_early_peaks(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
-    films = catalog.rated_films(min_votes).select("tconst", "primary_title", "start_year", "score")
-    peaks = early_peaks(catalog.credits(materialize(films, "films"), ACTING).distinct())
-    return peaks.join(catalog.names(), "nconst").select("nconst", "primary_name", *peaks.columns[1:])
+def _careers(catalog: Catalog, films: DataFrame) -> DataFrame:
+    return career_halves(catalog.credits(films.select(*FILM_COLUMNS), ACTING).distinct())
+
+
+def _unnamed_peaks(catalog: Catalog) -> DataFrame:
+    films = sized(catalog.rated_films(MIN_VOTES).select(*FILM_COLUMNS), "films")
+    return catalog.of_known_people(early_peaks(_careers(catalog, films)))
 
 
 def early_peak_actors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_votes: int = MIN_VOTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_votes: int = MIN_VOTES,
+    min_films: int = MIN_FILMS,
+    min_span: int = MIN_SPAN_YEARS,
 ) -> DataFrame:
-    """Find actors with 15 films over 20 years whose best film and higher mean lie in the first half.
+    """Find actors with long careers whose best film and higher mean rating lie in the first half.
 
-    Only feature films with ``min_votes`` votes count. Of equally rated films the earlier is the best.
+    A career needs ``min_films`` feature films with ``min_votes`` votes over ``min_span`` years. Of equally
+    rated films the earlier is the best.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    places = dict.fromkeys(("early_avg", "late_avg", "rating_drop"), 2)
-    peaks = _named_early_peaks(ws.catalog, min_votes)
-    return ws.deliver("early_peak_actors", peaks, [F.desc("rating_drop"), "nconst"], places)
+    films = materialize(ws.catalog.rated_films(min_votes).select(*FILM_COLUMNS, "primary_title"), "films")
+    peaks = early_peaks(_careers(ws.catalog, films), min_films, min_span)
+    # Titles are looked up for the few best films and not carried through the shuffles of all credits.
+    titled = attach(peaks, films.select("tconst", F.col("primary_title").alias("best_movie")), "tconst")
+    titled = titled.select(*("best_movie" if name == "tconst" else name for name in peaks.columns))
+    actors = ws.catalog.with_names(titled, how="inner")
+    places = {"early_avg": 2, "late_avg": 2, "rating_drop": 2}
+    return ws.deliver("early_peak_actors", actors, [F.desc("rating_drop"), "nconst"], places)
 
 
 def early_peak_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how far the mean rating of early-peaking actors fell from the first half to the second."""
     ws = Workspace(spark, data_dir, out_dir)
-    peaks = ws.stored_or("early_peak_actors", lambda: _named_early_peaks(ws.catalog))
+    peaks = ws.stored_or("early_peak_actors", lambda: _unnamed_peaks(ws.catalog))
     return histogram(peaks, "rating_drop", DROP_BINS, "n_people")
 
 
 def early_peak_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the median films, span and drop of early-peaking actors, and count those who began on top."""
     ws = Workspace(spark, data_dir, out_dir)
-    peaks = ws.stored_or("early_peak_actors", lambda: materialize(_named_early_peaks(ws.catalog), "peaks"))
+    peaks = ws.stored_or("early_peak_actors", lambda: materialize(_unnamed_peaks(ws.catalog), "peaks"))
     medians = {"n_movies": "median_movies", "span_years": "median_span", "rating_drop": "median_drop"}
     debuted_best = (F.col("best_year") == F.col("first_year")).alias("debuted_best")
     values = peaks.select(debuted_best, *(F.col(name).cast("double") for name in medians)).unpivot(

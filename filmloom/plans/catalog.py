@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import tenths
 from filmloom.functions.text import entries
 from filmloom.operators.cleaning import repair
-from filmloom.operators.joins import hot_keys, join_copies, keep_known, narrow_to, salted_join
-from filmloom.sources.sizes import is_small
+from filmloom.operators.joins import attach, hot_keys, keep_known, merge_on, salted_join
+from filmloom.sources.sizes import hash_side, is_small
 from filmloom.sources.tables import CREDITS, CREW, PEOPLE, RATINGS, TITLES, Table
 
 # A feature film runs for over 40 minutes; cleaning treats more than 1,000 as an error.
@@ -21,6 +21,7 @@ CREW_LISTS = {"director": "directors", "writer": "writers"}
 
 
 def is_dated_movie() -> Column:
+    """A movie, of any length and audience, whose year is known."""
     return (F.col("title_type") == "movie") & F.col("start_year").isNotNull()
 
 
@@ -30,6 +31,19 @@ def is_feature_film() -> Column:
     return is_dated_movie() & not_adult & F.col("runtime_minutes").between(*FEATURE_RUNTIME)
 
 
+def on_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Join a narrow scan of a child table to ``titles`` by ``tconst``. Repeated rows may stay.
+
+    ``titles`` should be ``sized``: if they fit, Spark broadcasts them and the child table is filtered
+    where it is read. Otherwise its hot titles are salted.
+    """
+    if is_small(titles):
+        return rows.join(titles, "tconst")
+    hot = hot_keys(rows, "tconst")
+    # Salt cannot part the copies of one row, so with a hot title they are collapsed first.
+    return salted_join(rows.distinct() if hot else rows, hash_side(titles), "tconst", hot=hot)
+
+
 class Catalog:
     """Cleaned views that read the stored clean layer where it exists and clean on the fly elsewhere.
 
@@ -48,7 +62,6 @@ class Catalog:
         self._stored_clean = stored_clean
         self._repair_values = repair_values
         self._scans: dict[str, tuple[DataFrame, bool]] = {}
-        self._hot_titles: dict[str, list] = {}
 
     def _scan(self, table: Table) -> tuple[DataFrame, bool]:
         """The table's best layer, and whether that is the clean one."""
@@ -58,6 +71,7 @@ class Catalog:
         return self._scans[table.name]
 
     def is_clean(self, table: Table) -> bool:
+        """Whether the table comes from the clean layer, and so has neither repeats nor orphans."""
         return self._scan(table)[1]
 
     def as_delivered(self) -> "Catalog":
@@ -72,21 +86,12 @@ class Catalog:
 
     def unique(self, table: Table, where: Column | None = None) -> DataFrame:
         """Rows with repaired values, one per key."""
-        return self._without_copies(self.rows(table, where), table)
-
-    def _without_copies(self, rows: DataFrame, table: Table) -> DataFrame:
+        rows = self.rows(table, where)
         return rows if self.is_clean(table) else rows.dropDuplicates(list(table.key))
 
-    def feature_films(self) -> DataFrame:
-        return self.unique(TITLES, is_feature_film())
-
-    def ratings(self, min_votes: int) -> DataFrame:
-        """Ratings with enough votes, and with ``score``: the rating in tenths."""
-        return self.unique(RATINGS, F.col("num_votes") >= min_votes).withColumn("score", tenths("average_rating"))
-
     def rated_titles(self, titles_where: Column, ratings_where: Column | None = None) -> DataFrame:
         """One row per title with its rating, and with ``score``: the rating in tenths."""
-        rated = join_copies(self.rows(TITLES, titles_where), self.rows(RATINGS, ratings_where), "tconst")
+        rated = merge_on("tconst", [self.rows(TITLES, titles_where), self.rows(RATINGS, ratings_where)])
         return rated.withColumn("score", tenths("average_rating"))
 
     def rated_films(
@@ -104,55 +109,42 @@ class Catalog:
         """Dated movies of any length and audience, with their ratings."""
         return self.rated_titles(is_dated_movie(), F.col("num_votes") >= min_votes)
 
-    def on_titles(self, table: Table, rows: DataFrame, titles: DataFrame) -> DataFrame:
-        """Join narrow ``rows`` of a child table, keyed by ``tconst``, to ``titles``. Repeated rows may stay.
-
-        ``titles`` should be ``sized``: if they fit, Spark broadcasts them and the child table is
-        filtered where it is read. Otherwise its hot titles are probed, once, and salted.
-        """
-        if is_small(titles):
-            return rows.join(titles, "tconst")
-        if table.name not in self._hot_titles:
-            self._hot_titles[table.name] = hot_keys(self._scan(table)[0], table.key[0])
-        hot = self._hot_titles[table.name]
-        # Salt cannot part the copies of one row, so with a hot title they are collapsed first.
-        return salted_join(rows.distinct() if hot else rows, titles, "tconst", hot=hot, spread=rows.columns)
-
     def credits(self, titles: DataFrame, categories: Sequence[str] | None, *columns: str) -> DataFrame:
         """The sized ``titles`` joined to the ``nconst`` and further ``columns`` of their credits.
 
-        Rows may repeat and name unknown people; see ``of_known_people`` and ``known_people``.
+        Rows may repeat and name unknown people; see ``known_credits`` and ``of_known_people``.
         """
         wanted = F.col("category").isin(*categories) if categories else None
-        return self.on_titles(CREDITS, self.rows(CREDITS, wanted).select("tconst", "nconst", *columns), titles)
-
-    def crew(self, titles: DataFrame, categories: Sequence[str]) -> DataFrame:
-        """The sized ``titles`` once per ``nconst`` in the crew list of each ``category``. Rows may repeat."""
-        lists = self.rows(CREW).select("tconst", *(F.col(CREW_LISTS[name]).alias(name) for name in categories))
-        per_list = self.on_titles(CREW, lists, titles).unpivot(titles.columns, list(categories), "category", "ids")
-        return per_list.withColumn("nconst", F.explode(entries("ids"))).drop("ids")
+        return on_titles(self.rows(CREDITS, wanted).select("tconst", "nconst", *columns), titles)
 
-    def of_known_people(self, credits: DataFrame, few: bool = False) -> DataFrame:
-        """The rows from ``credits`` whose ``nconst`` the catalogue lists, however many one person has.
-
-        ``few`` says that they are a small part of all credits, and so cheaper to store than to rescan.
-        """
+    def known_credits(self, titles: DataFrame, categories: Sequence[str], *columns: str) -> DataFrame:
+        """``credits`` without the people whom the catalogue does not list."""
+        credits = self.credits(titles, categories, *columns)
         if self.is_clean(CREDITS):
             return credits
-        known = self.rows(PEOPLE).select("nconst")
-        return keep_known(credits, "nconst", known, spread=credits.columns, source=None if few else self.rows(CREDITS))
+        source = self.rows(CREDITS, F.col("category").isin(*categories))
+        return keep_known(credits, "nconst", self.rows(PEOPLE).select("nconst"), source=source)
+
+    def of_known_people(self, rows: DataFrame, person: str = "nconst") -> DataFrame:
+        """Those ``rows``, derived from ``credits``, whose ``person`` the catalogue lists.
 
-    def known_people(self, totals: DataFrame, person: str) -> DataFrame:
-        """``of_known_people`` for credits that are already aggregated to a few rows per ``person``."""
+        Where few rows remain of the credits, checking them is much cheaper than ``known_credits``.
+        """
         if self.is_clean(CREDITS):
-            return totals
+            return rows
         known = self.rows(PEOPLE).select(F.col("nconst").alias(person))
-        return totals.join(known if is_small(known) else known.distinct(), person, "left_semi")
+        return attach(rows, known if is_small(known) else known.distinct(), person, "left_semi").select(*rows.columns)
 
-    def people(self, for_ids: DataFrame | None = None) -> DataFrame:
-        """One row per person. People who are not among the ``nconst`` of ``for_ids`` may be left out."""
-        rows = self.rows(PEOPLE)
-        return self._without_copies(rows if for_ids is None else narrow_to(rows, for_ids, "nconst"), PEOPLE)
+    def crew(self, titles: DataFrame, categories: Sequence[str]) -> DataFrame:
+        """The sized ``titles`` once per ``nconst`` in the crew list of each ``category``. Rows may repeat."""
+        lists = self.rows(CREW).select("tconst", *(F.col(CREW_LISTS[name]).alias(name) for name in categories))
+        per_list = on_titles(lists, titles).unpivot(titles.columns, list(categories), "category", "ids")
+        return per_list.withColumn("nconst", F.explode(entries("ids"))).drop("ids")
 
-    def names(self, for_ids: DataFrame | None = None) -> DataFrame:
-        return self.people(for_ids).select("nconst", "primary_name")
+    def with_names(
+        self, rows: DataFrame, person: str = "nconst", name: str = "primary_name", how: str = "left"
+    ) -> DataFrame:
+        """``rows``, led by the ``person`` id and their ``name``. An inner join drops unknown people."""
+        names = self.unique(PEOPLE).select(F.col("nconst").alias(person), F.col("primary_name").alias(name))
+        others = [column for column in rows.columns if column != person]
+        return attach(rows, names, person, how).select(person, name, *others)

@@ -110,21 +110,17 @@ def _length_statistics(rows: DataFrame, entity: str, text: str) -> DataFrame:
 def text_length_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the lengths in words of the synopses and biographies, each film and person counted once."""
     films, people = enriched(Workspace(spark, data_dir, out_dir))
-    return union_all([_length_statistics(films, "tconst", "synopsis"), _length_statistics(people, "nconst", "biography")])
+    synopses = _length_statistics(films, "tconst", "synopsis")
+    return synopses.unionByName(_length_statistics(people, "nconst", "biography"))
 
 
 def lineage_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check how many selected films have a synopsis, and that pages without a plot still name a source."""
+    films = Workspace(spark, data_dir, out_dir).result_of(enrich_films)
+    with_synopsis = F.count_distinct(F.when(F.col("note").isNull(), F.col("tconst")))
     no_plot = F.col("note") == NO_PLOT
-    return (
-        Workspace(spark, data_dir, out_dir)
-        .result_of(enrich_films)
-        .agg(
-            percent(F.count_distinct(F.when(F.col("note").isNull(), F.col("tconst"))), F.count_distinct("tconst")).alias(
-                "pct_films_with_synopsis"
-            ),
-            percent(F.count_if(no_plot & F.col("source_url").isNotNull()), F.count_if(no_plot)).alias(
-                "pct_no_plot_with_url"
-            ),
-        )
+    no_plot_with_url = F.count_if(no_plot & F.col("source_url").isNotNull())
+    return films.agg(
+        percent(with_synopsis, F.count_distinct("tconst")).alias("pct_films_with_synopsis"),
+        percent(no_plot_with_url, F.count_if(no_plot)).alias("pct_no_plot_with_url"),
     )

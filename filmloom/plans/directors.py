@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram
+from filmloom.plans.catalog import Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import sized
 from filmloom.sources.tables import LAST_RELEASED_YEAR
@@ -20,58 +21,66 @@ OTHER_FILM_BINS = (
     Bin("5-9", 4, 9, "(]"),
     Bin("10+", 9, 1_000_000, "(]"),
 )
-HIT_COLUMNS = {
-    "primary_title": "hit_title",
-    "start_year": "hit_year",
-    "average_rating": "hit_rating",
-    "num_votes": "hit_votes",
-}
 
 
-def single_hits(directed: DataFrame, *by: str) -> DataFrame:
-    """From one row per director and film: those with exactly one hit among otherwise weak films."""
-    is_hit = F.col("average_rating") >= HIT_RATING
-    hit = F.struct(*(F.col(name).alias(alias) for name, alias in HIT_COLUMNS.items()))
+def directed_films(catalog: Catalog, min_votes: int = MIN_VOTES, hit_rating: float = HIT_RATING) -> DataFrame:
+    """One row per director and rated feature film. ``hit`` describes the film if it is one, and is else null."""
+    details = F.struct(
+        F.col("primary_title").alias("hit_title"),
+        F.col("start_year").alias("hit_year"),
+        F.col("average_rating").alias("hit_rating"),
+        F.col("num_votes").alias("hit_votes"),
+    )
+    hit = F.when(F.col("average_rating") >= hit_rating, details)
+    films = catalog.rated_films(min_votes).select("tconst", "score", "num_votes", hit.alias("hit"))
+    return catalog.crew(sized(films, "films"), ["director"]).drop("category").distinct()
+
+
+def single_hits(
+    directed: DataFrame, *by: str, weak_rating: float = WEAK_RATING, min_others: int = MIN_OTHER_FILMS
+) -> DataFrame:
+    """Of ``directed_films``, separately for each value of ``by``: those with one hit among weak films."""
+    is_other = F.col("hit").isNull()
     return (
         directed.groupBy("nconst", *by)
         .agg(
-            F.count_if(is_hit).alias("n_hits"),
-            F.max(F.when(is_hit, hit)).alias("hit"),
-            F.count_if(~is_hit).alias("n_others"),
-            F.sum(F.when(~is_hit, F.col("score"))).alias("others_total"),
+            F.count("hit").alias("n_hits"),
+            F.max("hit").alias("hit"),
+            F.count_if(is_other).alias("n_others"),
+            F.sum(F.when(is_other, F.col("score"))).alias("others_total"),
         )
-        .where((F.col("n_hits") == 1) & (F.col("n_others") >= MIN_OTHER_FILMS))
+        .where((F.col("n_hits") == 1) & (F.col("n_others") >= min_others))
         .withColumn("others_avg_rating", MeanRating.of("others_total", "n_others").value())
-        .where(F.col("others_avg_rating") <= WEAK_RATING)
+        .where(F.col("others_avg_rating") <= weak_rating)
         .select("nconst", *by, "hit.*", "n_others", "others_avg_rating")
     )
 
 
-def _directed(ws: Workspace, min_votes: int = MIN_VOTES) -> DataFrame:
-    # Only a hit's title is ever shown, so the others are not carried through the shuffles.
-    title = F.when(F.col("average_rating") >= HIT_RATING, F.col("primary_title"))
-    films = ws.catalog.rated_films(min_votes).withColumn("primary_title", title)
-    return ws.catalog.crew(sized(films.select("tconst", "score", *HIT_COLUMNS), "films"), ["director"]).distinct()
-
-
 def one_hit_directors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_votes: int = MIN_VOTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_votes: int = MIN_VOTES,
+    hit_rating: float = HIT_RATING,
+    weak_rating: float = WEAK_RATING,
+    min_others: int = MIN_OTHER_FILMS,
 ) -> DataFrame:
-    """Find directors with exactly one film rated 8 or more and two or more others averaging 6 or less.
+    """Find directors with exactly one highly rated film and otherwise weak ones.
 
-    Only feature films with ``min_votes`` votes count.
+    A hit is rated ``hit_rating`` or more. At least ``min_others`` other films must average no more than
+    ``weak_rating``. Only feature films with ``min_votes`` votes count.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    directors = single_hits(_directed(ws, min_votes))
-    named = directors.join(ws.catalog.names(), "nconst", "left")
-    named = named.select("nconst", "primary_name", *directors.columns[1:])
-    return ws.deliver("one_hit_directors", named, [F.desc("hit_votes"), "nconst"], {"others_avg_rating": 2})
+    directed = directed_films(ws.catalog, min_votes, hit_rating)
+    directors = ws.catalog.with_names(single_hits(directed, weak_rating=weak_rating, min_others=min_others))
+    return ws.deliver("one_hit_directors", directors, [F.desc("hit_votes"), "nconst"], {"others_avg_rating": 2})
 
 
 def one_hit_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how many other films the one-hit directors made."""
     ws = Workspace(spark, data_dir, out_dir)
-    directors = ws.stored_or("one_hit_directors", lambda: single_hits(_directed(ws)))
+    directors = ws.stored_or("one_hit_directors", lambda: single_hits(directed_films(ws.catalog)))
     return histogram(directors, "n_others", OTHER_FILM_BINS, "n_directors")
 
 
@@ -80,8 +89,8 @@ def one_hit_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Hits with few votes or from the latest year are counted too, as their ratings may not last.
     """
-    thresholds = F.lit([MIN_VOTES, STRICT_MIN_VOTES])
-    directed = _directed(Workspace(spark, data_dir, out_dir)).withColumn("threshold", F.explode(thresholds))
+    directed = directed_films(Workspace(spark, data_dir, out_dir).catalog)
+    directed = directed.withColumn("threshold", F.explode(F.lit([MIN_VOTES, STRICT_MIN_VOTES])))
     lists = single_hits(directed.where(F.col("num_votes") >= F.col("threshold")), "threshold")
     strict, recent = F.col("threshold") == STRICT_MIN_VOTES, F.col("hit_year") == LAST_RELEASED_YEAR
     return lists.agg(

@@ -7,9 +7,8 @@ from filmloom.functions.numbers import correlation, decade, percent_where, ratio
 from filmloom.operators.distributions import Bin, histogram, quantile_bin, ranked_values
 from filmloom.operators.ranking import top_rows
 from filmloom.operators.reshape import union_all
-from filmloom.plans.duos import stored_duos, with_names
+from filmloom.plans.duos import stored_duos, with_both_names
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
 
 Z_95 = 1.96
 MIN_COHORT = 30
@@ -43,6 +42,32 @@ def duo_lift_significance(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def duo_lift_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give 95% intervals for the mean lift that allow for duos sharing a director, or an actor.
+
+    A director's duos rest on the same films, so they are not the independent observations that
+    ``duo_lift_significance`` takes them for. The cluster-robust standard error (Liang and Zeger, 1986)
+    counts each person as one.
+    """
+    duos = stored_duos(Workspace(spark, data_dir, out_dir))
+    clusters = (
+        duos.unpivot("lift", ["director", "actor"], "clustered_by", "person")
+        .groupBy("clustered_by", "person")
+        .agg(F.count("*").cast("double").alias("size"), F.sum("lift").alias("total"))
+    )
+    size, total = F.col("size"), F.col("total")
+    n_clusters, mean = F.count("*"), F.sum(total) / F.sum(size)
+    # The sum over clusters of (total - size * mean)², expanded so that one pass is enough.
+    scatter = F.sum(total * total) - 2 * mean * F.sum(total * size) + mean * mean * F.sum(size * size)
+    std_error = F.sqrt(ratio(n_clusters, n_clusters - 1) * F.greatest(scatter, F.lit(0.0))) / F.sum(size)
+    margin = Z_95 * F.col("std_error")
+    return (
+        clusters.groupBy("clustered_by")
+        .agg(n_clusters.alias("n_clusters"), mean.alias("mean_lift"), std_error.alias("std_error"))
+        .withColumns({"ci_low": F.col("mean_lift") - margin, "ci_high": F.col("mean_lift") + margin})
+    )
+
+
 def duo_lift_robustness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold the lift to stricter tests, and correlate it with the number of films and the baseline."""
     apart = ("director_other_avg", "actor_other_avg")
@@ -93,7 +118,7 @@ def duo_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         top_rows(lasting, [order, "director", "actor"], n).withColumn("side", F.lit(side))
         for side, order in (("highest", F.desc("lift")), ("lowest", F.asc("lift")))
     )
-    return with_names(materialize(extremes, "extremes"), ws.catalog, "director", "actor").select(
+    return with_both_names(ws.catalog, extremes).select(
         "side", "place", "director", "actor", "director_name", "actor_name", "n_films", "lift"
     )
 
@@ -104,5 +129,5 @@ def directors_with_most_duos(
     """Find the ``n`` directors with the most recurring actors. Namesakes stay apart."""
     ws = Workspace(spark, data_dir, out_dir)
     counts = stored_duos(ws).groupBy("director").agg(F.count("*").alias("n_duos"))
-    leaders = materialize(top_rows(counts, [F.desc("n_duos"), "director"], n), "leaders")
-    return with_names(leaders, ws.catalog, "director").select("place", "director", "director_name", "n_duos")
+    leaders = ws.catalog.with_names(top_rows(counts, [F.desc("n_duos"), "director"], n), "director", "director_name")
+    return leaders.select("place", "director", "director_name", "n_duos")

@@ -4,14 +4,13 @@ There are two measures. The *lift* covers whole careers and weighs both partners
 The *effect* is taken within a decade or genre and pools the partners' other films.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating, decade, near_median, percent_where
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
-from filmloom.operators.joins import lookup
-from filmloom.operators.pairs import member_totals, recurring_pairs
+from filmloom.operators.pairs import recurring_pairs
 from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
@@ -20,7 +19,8 @@ MIN_VOTES = 1_000
 MIN_FILMS = 3
 MIN_JOINT = 2
 MIN_APART = 2
-DUO_MEASURES = ("duo_avg", "director_other_avg", "actor_other_avg", "baseline", "lift")
+DUO_PLACES = dict.fromkeys(("duo_avg", "director_other_avg", "actor_other_avg", "baseline", "lift"), 2)
+SIZE_PLACES = {"avg_duo_rating": 2, "avg_baseline": 2, "avg_lift": 3, "median_lift": 3, "pct_duos_better": 1}
 EFFECT_PLACES = {"mean_effect": 3, "median_effect": 3, "share_positive": 3, "avg_joint_films": 2}
 
 
@@ -33,6 +33,10 @@ def _mean_ratings() -> tuple[MeanRating, MeanRating, MeanRating]:
     )
 
 
+def _duo_columns() -> list[Column]:
+    return [F.col("left").alias("director"), F.col("right").alias("actor"), F.col("n_joint").alias("n_films")]
+
+
 def _as_members(credits: DataFrame) -> DataFrame:
     """Credits as the stored input of ``recurring_pairs``: directors on the left, each once per film."""
     sides = credits.withColumn("is_left", F.col("category") == "director").drop("category").distinct()
@@ -44,25 +48,19 @@ def career_duos(catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = M
     """The lift of each crew-listed director and different actor with ``min_films`` joint feature films."""
     films = sized(catalog.rated_films(min_votes).select("tconst", "score", "start_year"), "films")
     members = _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
-    experienced = member_totals(members).where(F.col("n") >= min_films + MIN_APART)
-    # Cleaning removes the credits of unknown people but leaves them in the crew lists.
-    actors = catalog.known_people(experienced.where(~F.col("is_left")), "member")
-    partners = experienced.where("is_left").unionByName(actors)
-
+    pairs = recurring_pairs(members, min_films).where(F.least("left_n_apart", "right_n_apart") >= MIN_APART)
     together, director, actor = _mean_ratings()
     baseline = director.midpoint(actor)
-    means = (together, director, actor, baseline, together.minus(baseline))
-    return (
-        recurring_pairs(members, partners, min_films)
-        .where(F.least("left_n_apart", "right_n_apart") >= MIN_APART)
-        .select(
-            F.col("left").alias("director"),
-            F.col("right").alias("actor"),
-            F.col("n_joint").alias("n_films"),
-            F.col("first_period").alias("first_year"),
-            F.col("last_period").alias("last_year"),
-            *(mean.value().alias(name) for name, mean in zip(DUO_MEASURES, means)),
-        )
+    # Cleaning removes the credits of unknown people but leaves them in the crew lists.
+    return catalog.of_known_people(pairs, "right").select(
+        *_duo_columns(),
+        F.col("first_period").alias("first_year"),
+        F.col("last_period").alias("last_year"),
+        together.value().alias("duo_avg"),
+        director.value().alias("director_other_avg"),
+        actor.value().alias("actor_other_avg"),
+        baseline.value().alias("baseline"),
+        together.minus(baseline).value().alias("lift"),
     )
 
 
@@ -76,13 +74,10 @@ def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
     return ws.stored_or("duo_lift", derive).drop("director_name", "actor_name")
 
 
-def with_names(duos: DataFrame, catalog: Catalog, *roles: str) -> DataFrame:
-    """Add ``ROLE_name`` for each id column in ``roles`` of stored duos. Unknown people get null."""
-    names = catalog.names(duos.select(F.explode(F.array(*roles)).alias("nconst")))
-    named = duos
-    for role in roles:
-        named = lookup(named, names.toDF(role, f"{role}_name"), role, "left", spread=roles, probe=duos)
-    return named
+def with_both_names(catalog: Catalog, duos: DataFrame) -> DataFrame:
+    """The duos, led by both ids and both names. Unknown people get a null name."""
+    named = catalog.with_names(catalog.with_names(duos, "director", "director_name"), "actor", "actor_name")
+    return named.select("director", "actor", "director_name", "actor_name", *duos.drop("director", "actor").columns)
 
 
 def duo_lift(
@@ -99,22 +94,19 @@ def duo_lift(
     each. Also publishes the lift by number of joint films.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    duos = materialize(career_duos(ws.catalog, min_films, min_votes), "duos")
-    named = with_names(duos, ws.catalog, "director", "actor").select(
-        "director", "actor", "director_name", "actor_name", *duos.columns[2:]
-    )
-    order = [F.desc("n_films"), F.desc("lift"), "director", "actor"]
-    size_places = {"avg_duo_rating": 2, "avg_baseline": 2, "avg_lift": 3, "median_lift": 3, "pct_duos_better": 1}
-    listed, _ = ws.together(
-        lambda: ws.deliver("duo_lift", named, order, dict.fromkeys(DUO_MEASURES, 2)),
-        lambda: ws.publish("duo_lift_by_size", _by_size(duos), ["films_together"], size_places),
+    duos = ws.store("duo_lift", with_both_names(ws.catalog, career_duos(ws.catalog, min_films, min_votes)))
+    ws.together(
+        lambda: ws.publish("duo_lift", duos, [F.desc("n_films"), F.desc("lift"), "director", "actor"], DUO_PLACES),
+        lambda: ws.publish("duo_lift_by_size", ws.run(duo_lift_by_size), ["films_together"], SIZE_PLACES),
     )
-    return listed
+    return duos
 
 
-def _by_size(duos: DataFrame) -> DataFrame:
+def duo_lift_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show whether duos with more joint films gain more. The median is approximate."""
     n_films = F.col("n_films")
     size = F.when(n_films >= 6, "6+").when(n_films >= 4, "4-5").otherwise(n_films.cast("string"))
+    duos = stored_duos(Workspace(spark, data_dir, out_dir))
     return duos.groupBy(size.alias("films_together")).agg(
         F.count("*").alias("n_duos"),
         F.avg("duo_avg").alias("avg_duo_rating"),
@@ -125,36 +117,56 @@ def _by_size(duos: DataFrame) -> DataFrame:
     )
 
 
-def duo_lift_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show whether duos with more joint films gain more. The median is approximate."""
-    return _by_size(stored_duos(Workspace(spark, data_dir, out_dir)))
-
+def stratum_duos(
+    catalog: Catalog, stratum: str, min_joint: int = MIN_JOINT, min_apart: int = MIN_APART, min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """Per ``decade`` or ``genre`` and duo: the joint mean rating minus the partners' pooled mean apart.
 
-def movie_credits(catalog: Catalog, min_votes: int, *columns: str) -> DataFrame:
-    """The directing and acting credits of rated movies, with further ``columns`` of the movie."""
-    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year", *columns), "films")
-    return catalog.credits(movies, ACTING_OR_DIRECTING, "category")
+    A duo needs ``min_joint`` joint movies in the stratum and ``min_apart`` other ones between them. All
+    dated movies with ``min_votes`` votes count, and people who direct themselves form a duo.
+    """
+    strata = {"decade": decade("period"), "genre": F.explode(entries("genres"))}
+    details = ["genres"] if stratum == "genre" else []
+    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year", *details), "films")
+    members = _as_members(catalog.credits(movies, ACTING_OR_DIRECTING, "category"))
+    pairs = (
+        recurring_pairs(members, min_joint, {stratum: strata[stratum]}, allow_self=True)
+        .withColumn("n_apart", F.col("left_n_apart") + F.col("right_n_apart"))
+        .where(F.col("n_apart") >= max(min_apart, 1))
+    )
+    together, director, actor = _mean_ratings()
+    apart = director.pooled_with(actor)
+    return catalog.of_known_people(catalog.of_known_people(pairs, "left"), "right").select(
+        stratum,
+        *_duo_columns(),
+        "n_apart",
+        together.value().alias("duo_avg"),
+        apart.value().alias("apart_avg"),
+        together.minus(apart).value().alias("effect"),
+    )
 
 
-def stratum_effects(catalog: Catalog, members: DataFrame, stratum: str, min_joint: int, min_apart: int) -> DataFrame:
-    """Per stratum: how many duos it has, and their joint mean rating minus their pooled mean apart."""
-    partners = catalog.known_people(member_totals(members, [stratum]), "member")
-    together, director, actor = _mean_ratings()
-    return (
-        recurring_pairs(members, partners, min_joint, [stratum], allow_self=True)
-        .where(F.col("left_n_apart") + F.col("right_n_apart") >= max(min_apart, 1))
-        .withColumn("effect", together.minus(director.pooled_with(actor)).value())
-        .groupBy(stratum)
-        .agg(
-            F.count("*").alias("n_duos"),
-            F.avg("effect").alias("mean_effect"),
-            near_median("effect").alias("median_effect"),
-            F.avg((F.col("effect") > 0).cast("int")).alias("share_positive"),
-            F.avg("n_joint").alias("avg_joint_films"),
-        )
+def summarise_effects(duos: DataFrame, stratum: str) -> DataFrame:
+    """Per stratum of ``stratum_duos``: its duos and their typical effect. The median is approximate."""
+    return duos.groupBy(stratum).agg(
+        F.count("*").alias("n_duos"),
+        F.avg("effect").alias("mean_effect"),
+        near_median("effect").alias("median_effect"),
+        F.avg((F.col("effect") > 0).cast("int")).alias("share_positive"),
+        F.avg("n_films").alias("avg_joint_films"),
     )
 
 
+def duos_per_decade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the single duos behind ``duo_effect_by_decade``, each with its own effect."""
+    return stratum_duos(Workspace(spark, data_dir, out_dir).catalog, "decade")
+
+
+def duos_per_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the single duos behind ``duo_effect_by_genre``, each with its own effect."""
+    return stratum_duos(Workspace(spark, data_dir, out_dir).catalog, "genre")
+
+
 def duo_effect_by_decade(
     spark: SparkSession,
     data_dir: str,
@@ -164,13 +176,12 @@ def duo_effect_by_decade(
     min_apart: int = MIN_APART,
     min_votes: int = MIN_VOTES,
 ) -> DataFrame:
-    """Show how the duo effect changes between decades, comparing only films of the same decade.
+    """Show how the duo effect changes between decades, comparing only movies of the same decade.
 
-    All dated movies with ``min_votes`` votes count, and people who direct themselves form a duo.
+    A duo needs ``min_joint`` joint movies with ``min_votes`` votes, and ``min_apart`` others between them.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    members = _as_members(movie_credits(ws.catalog, min_votes)).withColumn("decade", decade("period"))
-    effects = stratum_effects(ws.catalog, members, "decade", min_joint, min_apart)
+    effects = summarise_effects(stratum_duos(ws.catalog, "decade", min_joint, min_apart, min_votes), "decade")
     return ws.deliver("duo_effect_by_decade", effects, ["decade"], EFFECT_PLACES)
 
 
@@ -183,11 +194,12 @@ def duo_effect_by_genre(
     min_apart: int = MIN_APART,
     min_votes: int = MIN_VOTES,
 ) -> DataFrame:
-    """Show how the duo effect differs between genres. A movie counts in each of its genres."""
+    """Show how the duo effect differs between genres. A movie counts in each of its genres.
+
+    A duo needs ``min_joint`` joint movies with ``min_votes`` votes, and ``min_apart`` others between them.
+    """
     ws = Workspace(spark, data_dir, out_dir)
-    members = _as_members(movie_credits(ws.catalog, min_votes, "genres"))
-    members = members.withColumn("genre", F.explode(entries("genres"))).drop("genres")
-    effects = stratum_effects(ws.catalog, members, "genre", min_joint, min_apart)
+    effects = summarise_effects(stratum_duos(ws.catalog, "genre", min_joint, min_apart, min_votes), "genre")
     return ws.deliver("duo_effect_by_genre", effects, [F.desc("n_duos"), "genre"], EFFECT_PLACES)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import decade
 from filmloom.operators.regression import fit_additive_effects
 from filmloom.operators.reshape import union_all
-from filmloom.plans.duos import MIN_VOTES, movie_credits
+from filmloom.plans.catalog import ACTING_OR_DIRECTING
+from filmloom.plans.duos import MIN_VOTES
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, sized
 
 FACTORS = ("director", "actor", "decade")
 
@@ -55,5 +56,6 @@ def person_rating_effects(
     within ``tolerance`` of the lowest possible.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog
-    blocks = rating_blocks(catalog.of_known_people(movie_credits(catalog, min_votes)))
+    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year"), "films")
+    blocks = materialize(rating_blocks(catalog.known_credits(movies, ACTING_OR_DIRECTING, "category")), "blocks")
     return fit_additive_effects(blocks, FACTORS, tolerance=tolerance).withColumnRenamed("level", "factor_level")

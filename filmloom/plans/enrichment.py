@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.pages import introduction, section
 from filmloom.functions.text import tidy
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import attach, lookup
 from filmloom.operators.reshape import union_all
-from filmloom.plans.pages import answer_lookups, page_index, resolve_names
+from filmloom.plans.pages import answer_lookups, destinations, resolve_names
 from filmloom.plans.selection import select_films, select_people
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.scratch import materialize
-from filmloom.sources.tables import ARTICLE_LINKS, PAGES
+from filmloom.sources.tables import ARTICLE_LINKS, PAGES, PEOPLE
 
 # Why a film or person has no text.
 NOT_LOOKED_UP = "not looked up yet"
@@ -23,6 +23,7 @@ NO_PLOT = "article found but no Plot section"
 NO_TEXT = "article found but no usable text"
 ARTICLE_RECORD = "entity_id string, article string"
 TEXT_RECORD = "article string, page_text string, source_url string, retrieved_at string"
+LIFE_COLUMNS = ("primary_name", "birth_year", "death_year")
 PREVIEW_YEAR = 2010
 PREVIEW_CHARACTERS = 300
 
@@ -39,19 +40,18 @@ class Subject:
     no_text_note: str
 
 
-FILMS = Subject("film", select_films, "tconst", section, "synopsis", NO_PLOT)
-PEOPLE = Subject("person", select_people, "nconst", introduction, "biography", NO_TEXT)
+SYNOPSES = Subject("film", select_films, "tconst", section, "synopsis", NO_PLOT)
+BIOGRAPHIES = Subject("person", select_people, "nconst", introduction, "biography", NO_TEXT)
 
 
-def look_up_texts(ws: Workspace, articles: DataFrame, extract: Callable[[str], Column]) -> DataFrame:
+def look_up_texts(articles: DataFrame, pages: DataFrame, extract: Callable[[str], Column]) -> DataFrame:
     """One ``TEXT_RECORD`` per article name; text and time are null if the name leads to no page.
 
-    Names are resolved on the narrow page index and stored, so that Spark can broadcast them to the
-    scan of the bodies.
+    Names are resolved without reading any text, so that only the bodies of the pages reached are cut up.
     """
-    reached = materialize(resolve_names(articles, page_index(ws), spread="article"), "reached")
-    bodies = ws.source(PAGES).select("fetch_id", "body", "retrieved_at")
-    found = lookup(reached, bodies, "fetch_id", spread="article").withColumn("page_text", extract("body"))
+    reached = materialize(resolve_names(articles, destinations(pages)), "reached")
+    bodies = pages.select("fetch_id", "body", "retrieved_at")
+    found = lookup(reached, bodies, "fetch_id").withColumn("page_text", extract("body"))
     records = union_all([found, reached.where(F.col("fetch_id").isNull())])
     return records.select("article", "page_text", "source_url", "retrieved_at")
 
@@ -67,7 +67,7 @@ def collect(ws: Workspace, subject: Subject, selection: DataFrame) -> tuple[Data
     )
     names = articles.select("article").where(F.col("article").isNotNull()).distinct()
     texts = ws.cache(f"{subject.kind}_texts", TEXT_RECORD, ["article"]).fill(
-        names, lambda missing: look_up_texts(ws, missing, subject.extract)
+        names, lambda missing: look_up_texts(missing, ws.source(PAGES), subject.extract)
     )
     return articles, texts
 
@@ -81,38 +81,30 @@ def collect_article_texts(spark: SparkSession, data_dir: str, out_dir: str | Non
         _, texts = collect(ws, subject, ws.result_of(subject.selection))
         return texts.select(F.lit(subject.kind).alias("kind"), "*")
 
-    return union_all(ws.together(lambda: texts_of(FILMS), lambda: texts_of(PEOPLE)))
+    return union_all(ws.together(lambda: texts_of(SYNOPSES), lambda: texts_of(BIOGRAPHIES)))
 
 
-def _with_texts(ws: Workspace, subject: Subject, selection: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """The stored selection with per-id ``details``, the tidied text, its lineage and a ``note``."""
+def _with_texts(ws: Workspace, subject: Subject, selection: DataFrame) -> DataFrame:
+    """The stored selection with the tidied text and its lineage, or a ``note`` on why there is no text."""
     articles, texts = collect(ws, subject, selection)
+    answers = articles.select(F.col("entity_id").alias(subject.id_column), "article", F.lit(True).alias("answered"))
     texts = texts.withColumn(subject.text_column, tidy("page_text")).drop("page_text")
-    with_article = lookup(articles.where(F.col("article").isNotNull()), texts, "article", spread="entity_id")
-    answers = union_all(
-        [
-            with_article.withColumn("note", F.when(F.col(subject.text_column).isNull(), subject.no_text_note)),
-            articles.where(F.col("article").isNull()).withColumn("note", F.lit(NO_ARTICLE)),
-        ]
-    ).withColumnRenamed("entity_id", subject.id_column)
-    if details is not None:
-        answers = details.join(answers, subject.id_column, "left")
-    enriched = lookup(selection, answers, subject.id_column, "left", spread=selection.columns)
-    return enriched.select(
-        *selection.columns,
-        *(details.columns[1:] if details is not None else ()),
-        subject.text_column,
-        "source_url",
-        "retrieved_at",
-        F.when(F.col(subject.text_column).isNull(), F.coalesce("note", F.lit(NOT_LOOKED_UP))).alias("note"),
+    rows = attach(lookup(selection, answers, subject.id_column, "left"), texts, "article", "left")
+    note = (
+        F.when(F.col("answered").isNull(), NOT_LOOKED_UP)
+        .when(F.col("article").isNull(), NO_ARTICLE)
+        .when(F.col(subject.text_column).isNull(), subject.no_text_note)
     )
+    return rows.select(*selection.columns, subject.text_column, "source_url", "retrieved_at", note.alias("note"))
 
 
-def count_by_status(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy(F.coalesce("note", F.lit("ok")).alias("status")).agg(F.count("*").alias("n"))
+def count_by_status(rows: DataFrame) -> DataFrame:
+    """Count enriched rows per note; rows without one are ``ok``."""
+    return rows.groupBy(F.coalesce("note", F.lit("ok")).alias("status")).agg(F.count("*").alias("n"))
 
 
 def distinct_people_by_status(people: DataFrame) -> DataFrame:
+    """``count_by_status`` with each person counted once, however many films they were selected for."""
     return count_by_status(people.select("nconst", "note").distinct())
 
 
@@ -129,7 +121,7 @@ def enrich_films(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Also publishes the counts per status and a preview.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    films = ws.store("enrich_films", _with_texts(ws, FILMS, ws.result_of(select_films)))
+    films = ws.store("enrich_films", _with_texts(ws, SYNOPSES, ws.result_of(select_films)))
     ws.together(
         lambda: ws.publish("film_coverage", count_by_status(films), [F.desc("n"), "status"]),
         lambda: ws.publish("enrichment_preview", preview(films), ["genre"]),
@@ -144,8 +136,9 @@ def enrich_people(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     ws = Workspace(spark, data_dir, out_dir)
     selection = ws.result_of(select_people)
-    lives = ws.catalog.people(selection).select("nconst", "primary_name", "birth_year", "death_year")
-    people = ws.store("enrich_people", _with_texts(ws, PEOPLE, selection, lives))
+    lives = ws.catalog.unique(PEOPLE).select("nconst", *LIFE_COLUMNS)
+    described = lookup(selection, lives, "nconst", "left").select(*selection.columns, *LIFE_COLUMNS)
+    people = ws.store("enrich_people", _with_texts(ws, BIOGRAPHIES, materialize(described, "people")))
     ws.publish("people_coverage", distinct_people_by_status(people), [F.desc("n"), "status"])
     return people
 

@@ -37,16 +37,20 @@ def _vote_measures() -> dict[str, Column]:
     }
 
 
-def leading_genres(popularity: DataFrame) -> DataFrame:
-    return (
-        popularity.where(F.col("rank") <= LEADERS)
-        .withColumns({"genre_rank": F.col("rank")} | _vote_measures())
-        .select("start_year", "genre_rank", "genre", "total_votes", "n_movies", "avg_rating", "vote_share_pct")
-    )
+def ranked_genres(popularity: DataFrame) -> DataFrame:
+    """``genre_popularity`` with each genre's vote-weighted rating and its share of the year's votes."""
+    ranked = popularity.withColumns(_vote_measures()).withColumnRenamed("rank", "genre_rank")
+    return ranked.select("start_year", "genre_rank", "genre", "total_votes", "n_movies", "avg_rating", "vote_share_pct")
+
+
+def leading_genres(popularity: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """The first ``leaders`` of each year's ``ranked_genres``."""
+    return ranked_genres(popularity).where(F.col("genre_rank") <= leaders)
 
 
-def leaders_and_rest(popularity: DataFrame) -> DataFrame:
-    group = F.when(F.col("rank") <= LEADERS, TOP).otherwise(REST).alias("genre_group")
+def leaders_and_rest(popularity: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """Per year, the totals of its first ``leaders`` genres and those of all its others."""
+    group = F.when(F.col("rank") <= leaders, f"top{leaders}").otherwise(REST).alias("genre_group")
     return (
         popularity.groupBy("start_year", group, "group_total")
         .agg(
@@ -80,6 +84,18 @@ def _in_group(group: str, measure: str) -> Column:
     return F.when(F.col("genre_group") == group, F.col(measure))
 
 
+def genre_rankings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Rank all genres of each year by their votes, to follow a genre's rise or fall below the top three."""
+    return ranked_genres(_popularity(Workspace(spark, data_dir, out_dir), first_year, last_year))
+
+
 def top_genres_per_year(
     spark: SparkSession,
     data_dir: str,

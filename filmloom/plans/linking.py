@@ -55,7 +55,7 @@ def first_relevant_pages(entities: DataFrame, pages: DataFrame) -> DataFrame:
     candidates = candidates.where(F.col("title").isNotNull())
     fits_kind = F.when(F.col("kind") == "title", F.col("fits_title")).otherwise(F.col("fits_person"))
     return (
-        lookup(candidates, latest(judged, "title", "fetch_id"), "title", spread="entity_id")
+        lookup(candidates, latest(judged, "title", "fetch_id"), "title")
         .where(fits_kind)
         .groupBy("kind", "entity_id")
         .agg(F.min(F.struct("attempt", "title", "fetch_id")).alias("page"))
@@ -65,11 +65,10 @@ def first_relevant_pages(entities: DataFrame, pages: DataFrame) -> DataFrame:
 
 def look_up_pages(entities: DataFrame, pages: DataFrame) -> DataFrame:
     """One ``LINK_RECORD`` per stored entity, whether a page was found or not."""
-    details = pages.select(
-        "fetch_id", "description", "summary", F.col("content_urls.desktop.page").alias("source_url"), "revision", "edited_at"
-    )
+    url = F.col("content_urls.desktop.page").alias("source_url")
+    details = pages.select("fetch_id", "description", "summary", url, "revision", "edited_at")
     chosen = materialize(first_relevant_pages(entities, pages), "chosen")
-    found = lookup(chosen, details, "fetch_id", spread="entity_id")
+    found = lookup(chosen, details, "fetch_id")
     return entities.join(found, ["kind", "entity_id"], "left").select(
         "entity_id",
         "kind",

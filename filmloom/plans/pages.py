@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from filmloom.functions.pages import introduction, page_url, section
 from filmloom.functions.text import tidy
 from filmloom.operators.graphs import chain_ends, follow_pointers
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import attach, lookup
 from filmloom.operators.ranking import latest
-from filmloom.sources.sizes import is_small
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, sized
 from filmloom.sources.tables import ARTICLE_LINKS, PAGES
 
 # A lookup passes one normalisation of the name and one redirect.
 MAX_HOPS = 2
 
 
-def page_index(ws: Workspace) -> DataFrame:
+def page_index(pages: DataFrame) -> DataFrame:
     """Each title's current ``fetch_id`` and ``alias_of``, stored, so that no text is shuffled to find them."""
-    return materialize(latest(ws.source(PAGES).select("title", "fetch_id", "alias_of"), "title", "fetch_id"), "pages")
+    return materialize(latest(pages.select("title", "fetch_id", "alias_of"), "title", "fetch_id"), "pages")
+
+
+def _aliases(index: DataFrame) -> DataFrame:
+    return index.where(F.col("alias_of").isNotNull()).select("title", "alias_of").toDF("node", "target")
 
 
 def current_links(links: DataFrame) -> DataFrame:
@@ -29,24 +32,33 @@ def current_links(links: DataFrame) -> DataFrame:
 
 def answer_lookups(ids: DataFrame, links: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """The current ``article`` of each distinct ``entity_id``; ids without an answer are left out or null."""
-    if is_small(ids):
-        links = links.join(ids, "entity_id", "left_semi")
-    return ids.join(current_links(links), "entity_id", "left" if keep_unanswered else "inner")
+    return lookup(ids, current_links(links), "entity_id", "left" if keep_unanswered else "inner")
 
 
-def resolve_names(rows: DataFrame, index: DataFrame, spread: str) -> DataFrame:
-    """Follow each stored row's non-null ``article`` through the aliases of the ``page_index``.
+def destinations(pages: DataFrame) -> DataFrame:
+    """For every page's name as ``article``, where a lookup of it ends.
 
-    Adds ``page_title``, ``hops``, ``source_url``, the ``fetch_id`` of that title if it has a page, and
-    ``resolved``: whether that page is no alias.
+    That is the ``page_title`` reached after so many ``hops``, its ``fetch_id`` if it has a page, and
+    ``resolved``: whether that page is no alias. Only the aliases, a small part of all pages, are joined.
     """
-    destinations = follow_pointers(index, "title", "alias_of", MAX_HOPS).withColumnRenamed("start", "article")
-    page_title = F.coalesce("title", "article")
-    return lookup(rows, destinations, "article", "left", spread=spread).select(
+    index = page_index(pages)
+    reached = index.select(F.col("title").alias("page_title"), "fetch_id", F.col("alias_of").isNull().alias("resolved"))
+    direct = reached.where("resolved").withColumns({"article": F.col("page_title"), "hops": F.lit(0)})
+    routes = follow_pointers(_aliases(index), MAX_HOPS).toDF("article", "page_title", "hops")
+    return direct.unionByName(materialize(attach(routes, reached, "page_title", "left"), "routes"))
+
+
+def resolve_names(rows: DataFrame, known_names: DataFrame) -> DataFrame:
+    """Add to each stored row the ``destinations`` of its ``article``, and the ``source_url`` of that page.
+
+    A name without a page stands for itself. A null article is unresolved and has nulls otherwise.
+    """
+    page_title = F.coalesce("page_title", "article")
+    return lookup(rows, known_names, "article", "left").select(
         *rows.columns,
         page_title.alias("page_title"),
-        F.coalesce("hops", F.lit(0)).alias("hops"),
-        (F.col("fetch_id").isNotNull() & F.col("alias_of").isNull()).alias("resolved"),
+        F.when(F.col("article").isNotNull(), F.coalesce("hops", F.lit(0))).alias("hops"),
+        F.coalesce("resolved", F.lit(False)).alias("resolved"),
         page_url(page_title).alias("source_url"),
         "fetch_id",
     )
@@ -55,10 +67,11 @@ def resolve_names(rows: DataFrame, index: DataFrame, spread: str) -> DataFrame:
 def resolve_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tie every looked-up title and person to its current page, through at most two aliases."""
     ws = Workspace(spark, data_dir, out_dir)
-    links, index = ws.together(lambda: materialize(current_links(ws.source(ARTICLE_LINKS)), "links"), lambda: page_index(ws))
-    named = resolve_names(links.where(F.col("article").isNotNull()), index, spread="entity_id").drop("fetch_id")
-    unnamed = links.where(F.col("article").isNull()).withColumn("resolved", F.lit(False))
-    return named.unionByName(unnamed, allowMissingColumns=True)
+    links, known_names = ws.together(
+        lambda: sized(current_links(ws.source(ARTICLE_LINKS)), "links"),
+        lambda: destinations(ws.source(PAGES)),
+    )
+    return resolve_names(links, known_names).drop("fetch_id")
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,13 +88,12 @@ def extract_page_texts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def alias_chain_ends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow every alias to its end, to find the long chains, dead ends and loops that lookups miss."""
-    index = page_index(Workspace(spark, data_dir, out_dir))
-    aliases = index.where(F.col("alias_of").isNotNull())
-    ends = chain_ends(aliases.select(F.col("title").alias("node"), F.col("alias_of").alias("target")))
+    index = page_index(Workspace(spark, data_dir, out_dir).source(PAGES))
     pages = index.select(F.col("title").alias("target"), "fetch_id")
-    status = F.when(F.col("fetch_id").isNull(), "missing").otherwise("resolved")
-    ending = lookup(ends.where(F.col("target").isNotNull()), pages, "target", "left", spread="node")
-    looping = ends.where(F.col("target").isNull()).withColumn("status", F.lit("loop"))
-    return looping.unionByName(ending.withColumn("status", status).drop("fetch_id")).select(
-        F.col("node").alias("title"), F.col("target").alias("final_title"), F.col("hops").cast("int"), "status"
+    status = F.when(F.col("target").isNull(), "loop").when(F.col("fetch_id").isNull(), "missing").otherwise("resolved")
+    return lookup(chain_ends(_aliases(index)), pages, "target", "left").select(
+        F.col("node").alias("title"),
+        F.col("target").alias("final_title"),
+        F.col("hops").cast("int"),
+        status.alias("status"),
     )

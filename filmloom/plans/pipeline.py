@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.plans.careers import early_peak_actors
 from filmloom.plans.claims import language_table
+from filmloom.plans.cleaning import clean_catalog, ensure_clean
 from filmloom.plans.directors import one_hit_directors
 from filmloom.plans.duos import duo_effect_by_decade, duo_effect_by_genre, duo_lift
 from filmloom.plans.enrichment import collect_article_texts, enrich_films, enrich_people
 from filmloom.plans.genres import top_genres_per_year, top_genres_vs_rest
 from filmloom.plans.languages import multilingual_actors
 from filmloom.plans.linking import link_entities_by_name
-from filmloom.plans.preparation import clean_catalog, ensure_clean, quality_report
 from filmloom.plans.report import report_figures
 from filmloom.plans.roles import multi_role_people
 from filmloom.plans.runtimes import runtime_outliers
 from filmloom.plans.selection import entity_dictionary, select_films, select_people
 from filmloom.plans.series import series_decline
+from filmloom.plans.validation import quality_report
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.results import count_records
 from filmloom.sources.tables import LANGUAGE_CLAIMS

@@ -9,6 +9,7 @@ from filmloom.functions.numbers import percent_where
 from filmloom.operators.reshape import named_values, union_all
 from filmloom.plans import (
     careers,
+    cleaning,
     coverage,
     directors,
     duo_statistics,
@@ -16,9 +17,9 @@ from filmloom.plans import (
     enrichment,
     genres,
     languages,
-    preparation,
     roles,
     runtimes,
+    selection,
     series,
 )
 from filmloom.plans.catalog import FEATURE_RUNTIME
@@ -35,7 +36,7 @@ FIGURE_SOURCES = (
     duos.duo_lift,
 )
 SUMMARIES = (
-    preparation.audit_future_titles,
+    cleaning.audit_future_titles,
     genres.top_vs_rest_wins,
     directors.one_hit_sensitivity,
     careers.early_peak_summary,
@@ -52,8 +53,8 @@ TABLE_SOURCES = (
     enrichment.enrich_people,
 )
 DERIVED_TABLES: dict[Job, tuple[str, ...]] = {
-    preparation.audit_rows_removed: ("table_name",),
-    preparation.audit_values_nulled: ("table_name", "column_name"),
+    cleaning.audit_rows_removed: ("table_name",),
+    cleaning.audit_values_nulled: ("table_name", "column_name"),
     runtimes.runtime_outlier_bounds: ("genre",),
     runtimes.runtime_outlier_totals: ("rule_name",),
     runtimes.shortest_outliers: ("place",),
@@ -88,32 +89,32 @@ def _bound_diagnostics(bounds: DataFrame) -> DataFrame:
     )
 
 
+def _as_figures(row: DataFrame, prefix: str = "") -> DataFrame:
+    return named_values(row, "figure", "figure_value", "double", prefix)
+
+
 def report_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gather the report's forty headline figures in one table. Missing results are built first."""
     ws = Workspace(spark, data_dir, out_dir)
     ws.together(*(partial(ws.result_of, job) for job in FIGURE_SOURCES))
     summaries = ws.together(*(partial(ws.run, job) for job in SUMMARIES))
-    counted = [
-        _bound_diagnostics(ws.run(runtimes.runtime_outlier_bounds)),
-        ws.result_of(languages.multilingual_actors).agg(
-            percent_where(languages.works_in_english()).alias("multilingual_pct_with_english")
-        ),
-        ws.result_of(roles.multi_role_people).agg(
-            F.count_if(F.col("n_single_role_movies") > 0).alias("people_with_both")
-        ),
+    figures = [_as_figures(row, prefix=f"{job.__name__}.") for job, row in zip(SUMMARIES, summaries)]
+
+    with_english = percent_where(languages.works_in_english()).alias("multilingual_pct_with_english")
+    with_both = F.count_if(F.col("n_single_role_movies") > 0).alias("people_with_both")
+    figures += [
+        _as_figures(_bound_diagnostics(ws.run(runtimes.runtime_outlier_bounds))),
+        _as_figures(ws.result_of(languages.multilingual_actors).agg(with_english)),
+        _as_figures(ws.result_of(roles.multi_role_people).agg(with_both)),
     ]
-    prefixes = [f"{job.__name__}." for job in SUMMARIES] + [""] * len(counted)
-    figures = union_all(
-        named_values(row, "figure", "figure_value", "double", prefix) for row, prefix in zip(summaries + counted, prefixes)
-    )
-    return ws.deliver("report_figures", figures.repartition(1), ["figure"])
+    return ws.deliver("report_figures", union_all(figures), ["figure"])
 
 
 def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the report's derived tables under ``results/report`` and count the records of each."""
     ws = Workspace(spark, data_dir, out_dir)
-    preparation.ensure_clean(ws)
-    ws.result_of(enrichment.select_films)
+    cleaning.ensure_clean(ws)
+    ws.result_of(selection.select_films)
     ws.together(*(partial(ws.result_of, job) for job in FIGURE_SOURCES + TABLE_SOURCES))
 
     def publish(job: Job) -> str:

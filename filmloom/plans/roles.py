@@ -3,22 +3,23 @@
 A set of roles is a bit mask, so merging credits is a fixed-size aggregate that combines before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.numbers import MeanRating, percent_where, ratio
+from filmloom.functions.numbers import MeanRating, decade, percent_where
 from filmloom.functions.text import recode
-from filmloom.operators.distributions import lower_quantile, with_positions
+from filmloom.operators.joins import lookup
 from filmloom.plans.catalog import CREW_LISTS, Catalog
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
+from filmloom.sources.scratch import materialize, sized
 
 MIN_VOTES = 100
 MIN_FILMS_PER_ROLE = 3
 ROLE_BITS = {"act": 1, "direct": 2, "write": 4}
 # The role that each credit category stands for.
 CATEGORY_ROLES = {"actor": "act", "actress": "act", "self": "act", "director": "direct", "writer": "write"}
-GAIN_PLACES = dict.fromkeys(("avg_rating_multi", "avg_rating_single", "rating_gain"), 2)
+GAIN_PLACES = {"avg_rating_multi": 2, "avg_rating_single": 2, "rating_gain": 2}
+PROFILE_PLACES = {"mean_rating_multi": 2, "mean_rating_single": 2, "mean_rating_gain": 3, "pct_better_when_multi": 1}
 
 
 def _holds(role: str) -> Column:
@@ -33,42 +34,30 @@ def _mask_label() -> Column:
     return _label({role: _holds(role) for role in ROLE_BITS})
 
 
-def _has_several(talents: dict[str, Column]) -> Column:
-    return sum((is_talent.cast("int") for is_talent in talents.values()), F.lit(0)) >= 2
-
-
 def role_sets(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     """One row per person and rated feature film, with the ``mask`` of their roles on it."""
-    films = materialize(catalog.rated_films(min_votes).select("tconst", "score", "num_votes"), "films")
+    films = sized(catalog.rated_films(min_votes).select("tconst", "score", "num_votes"), "films")
+    credited = catalog.known_credits(films, list(CATEGORY_ROLES), "category")
+    listed = catalog.crew(films, list(CREW_LISTS))
     bit = recode("category", {category: ROLE_BITS[role] for category, role in CATEGORY_ROLES.items()}, F.lit(0))
-    credited = catalog.of_known_people(catalog.credits(films, list(CATEGORY_ROLES), "category"))
-    held = credited.unionByName(catalog.crew(films, list(CREW_LISTS)))
-    return held.groupBy("nconst", *films.columns).agg(F.bit_or(bit).alias("mask"))
-
-
-def role_tallies(sets: DataFrame) -> DataFrame:
-    """Films and votes per person, role set and rating: at most 7 x 91 rows for anyone."""
-    return sets.groupBy("nconst", "mask", "score").agg(F.count("*").alias("n"), F.sum("num_votes").alias("votes"))
+    return credited.unionByName(listed).groupBy("nconst", *films.columns).agg(F.bit_or(bit).alias("mask"))
 
 
-def talented_people(tallies: DataFrame, min_per_role: int = MIN_FILMS_PER_ROLE) -> DataFrame:
-    """People with two or more talents, and how their multi-role and one-role films are rated."""
+def talented_people(sets: DataFrame, min_per_role: int = MIN_FILMS_PER_ROLE) -> DataFrame:
+    """Of ``role_sets``: people with two or more talents, and how their multi-role and one-role films are rated."""
     is_multi = F.bit_count("mask") > 1
-
-    def films_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    people = tallies.groupBy("nconst").agg(
-        *(films_where(_holds(role)).alias(f"n_{role}") for role in ROLE_BITS),
-        films_where(is_multi).alias("n_multi_role_movies"),
-        films_where(~is_multi).alias("n_single_role_movies"),
-        F.sum(F.when(is_multi, F.col("n") * F.col("score"))).alias("multi_total"),
-        F.sum(F.when(~is_multi, F.col("n") * F.col("score"))).alias("single_total"),
+    people = sets.groupBy("nconst").agg(
+        *(F.count_if(_holds(role)).alias(f"n_{role}") for role in ROLE_BITS),
+        F.count_if(is_multi).alias("n_multi_role_movies"),
+        F.count_if(~is_multi).alias("n_single_role_movies"),
+        F.sum(F.when(is_multi, F.col("score"))).alias("multi_total"),
+        F.sum(F.when(~is_multi, F.col("score"))).alias("single_total"),
     )
     talents = {role: F.col(f"n_{role}") >= min_per_role for role in ROLE_BITS}
+    n_talents = sum(is_talent.cast("int") for is_talent in talents.values())
     multi = MeanRating.of("multi_total", "n_multi_role_movies")
     single = MeanRating.of("single_total", "n_single_role_movies")
-    return people.where(_has_several(talents)).select(
+    return people.where(n_talents >= 2).select(
         "nconst",
         _label(talents).alias("talents"),
         *(F.when(is_talent, F.col(f"n_{role}")).alias(f"n_{role}") for role, is_talent in talents.items()),
@@ -80,36 +69,25 @@ def talented_people(tallies: DataFrame, min_per_role: int = MIN_FILMS_PER_ROLE)
     )
 
 
-def combination_ratings(tallies: DataFrame, min_per_role: int = MIN_FILMS_PER_ROLE) -> DataFrame:
-    """Per exact role set, the films of people with two or more talents. The median is the exact lower one."""
-    person = Window.partitionBy("nconst")
-    talents = {role: F.sum(F.when(_holds(role), F.col("n")).otherwise(0)).over(person) >= min_per_role for role in ROLE_BITS}
-    is_first = F.col("score") == F.min("score").over(Window.partitionBy("nconst", "mask"))
-    by_rating = (
-        tallies.withColumns({"talented": _has_several(talents), "is_first": is_first})
-        .where("talented")
-        .groupBy("mask", "score")
-        .agg(F.sum("n").alias("n"), F.sum("votes").alias("votes"), F.count_if("is_first").alias("people"))
+def combination_ratings(sets: DataFrame, people: DataFrame) -> DataFrame:
+    """Per exact role set, the films that ``people`` have in ``sets``. Both should be stored tables."""
+    by_roles = lookup(sets, people.select("nconst"), "nconst", "left_semi").groupBy("mask")
+    # The exact lower median keeps one counter per distinct score, and there are only 91.
+    median_score = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY score)")
+    films = by_roles.agg(
+        F.count("*").alias("n_credits"),
+        MeanRating.of(F.sum("score"), F.count("*")).value().alias("avg_rating"),
+        (median_score / 10).alias("median_rating"),
+        F.avg("num_votes").alias("avg_votes"),
     )
-    return (
-        with_positions(by_rating, ["mask"], "score")
-        .groupBy("mask")
-        .agg(
-            _mask_label().alias("roles_on_movie"),
-            F.sum("n").alias("n_credits"),
-            F.sum("people").alias("n_people"),
-            MeanRating.of(F.sum(F.col("n") * F.col("score")), F.sum("n")).value().alias("avg_rating"),
-            (lower_quantile("score", 0.5) / 10).alias("median_rating"),
-            ratio(F.sum("votes"), F.sum("n")).alias("avg_votes"),
-        )
-        .drop("mask")
+    holders = by_roles.agg(F.count_distinct("nconst").alias("n_people"))
+    return films.join(holders, "mask").select(
+        _mask_label().alias("roles_on_movie"), "n_credits", "n_people", "avg_rating", "median_rating", "avg_votes"
     )
 
 
 def _talented(ws: Workspace) -> DataFrame:
-    return ws.stored_or(
-        "talented_people", lambda: talented_people(role_sets(ws.catalog).withColumn("n", F.lit(1).cast("long")))
-    )
+    return ws.stored_or("talented_people", lambda: talented_people(role_sets(ws.catalog)))
 
 
 def multi_role_people(
@@ -126,28 +104,22 @@ def multi_role_people(
     the ratings per role combination and the summary per talent profile.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    tallies = materialize(role_tallies(role_sets(ws.catalog, min_votes)), "tallies")
-    people = ws.store("talented_people", talented_people(tallies, min_per_role))
-    named = (
-        people.where(F.col("n_multi_role_movies") > 0)
-        .join(ws.catalog.names(), "nconst", "left")
-        .select("nconst", "primary_name", "talents", "n_multi_role_movies", "n_single_role_movies", *GAIN_PLACES)
-    )
-    listed, *_ = ws.together(
-        lambda: ws.deliver("multi_role_people", named, [F.desc("n_multi_role_movies"), "nconst"], GAIN_PLACES),
-        lambda: ws.deliver(
-            "role_combination_ratings",
-            combination_ratings(tallies, min_per_role),
-            [F.desc("avg_rating"), "roles_on_movie"],
-            {"avg_rating": 2, "avg_votes": 0},
-        ),
-        lambda: ws.publish(
-            "talent_profile_summary",
-            ws.run(talent_profile_summary),
-            ["talents"],
-            {"mean_rating_multi": 2, "mean_rating_single": 2, "mean_rating_gain": 3, "pct_better_when_multi": 1},
-        ),
-    )
+    sets = materialize(role_sets(ws.catalog, min_votes).drop("tconst"), "roles")
+    people = ws.store("talented_people", talented_people(sets, min_per_role))
+
+    def list_people() -> DataFrame:
+        combining = people.where(F.col("n_multi_role_movies") > 0).drop(*(f"n_{role}" for role in ROLE_BITS))
+        order = [F.desc("n_multi_role_movies"), "nconst"]
+        return ws.deliver("multi_role_people", ws.catalog.with_names(combining), order, GAIN_PLACES)
+
+    def rate_combinations() -> None:
+        order, places = [F.desc("avg_rating"), "roles_on_movie"], {"avg_rating": 2, "avg_votes": 0}
+        ws.deliver("role_combination_ratings", combination_ratings(sets, people), order, places)
+
+    def summarise_profiles() -> None:
+        ws.publish("talent_profile_summary", ws.run(talent_profile_summary), ["talents"], PROFILE_PLACES)
+
+    listed, _, _ = ws.together(list_people, rate_combinations, summarise_profiles)
     return listed
 
 
@@ -169,7 +141,12 @@ def talent_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def role_combination_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate the films of multi-talented people by the exact combination of roles they held."""
     ws = Workspace(spark, data_dir, out_dir)
-    return ws.stored_or("role_combination_ratings", lambda: combination_ratings(role_tallies(role_sets(ws.catalog))))
+
+    def derive() -> DataFrame:
+        sets = materialize(role_sets(ws.catalog).drop("tconst"), "roles")
+        return combination_ratings(sets, sized(talented_people(sets).select("nconst"), "people"))
+
+    return ws.stored_or("role_combination_ratings", derive)
 
 
 def talent_profile_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,3 +163,30 @@ def talent_profile_summary(spark: SparkSession, data_dir: str, out_dir: str | No
             percent_where(F.col("rating_gain") > 0).alias("pct_better_when_multi"),
         )
     )
+
+
+def crew_credit_agreement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """Count per decade the directors and writers of films that the crew lists, the credits or both name.
+
+    The duo lift takes its directors from the lists and the duo effect from the credits, so this shows how
+    far the two can differ for that reason alone. Feature films with ``min_votes`` votes count.
+    """
+    catalog = Workspace(spark, data_dir, out_dir).catalog
+    films = sized(catalog.rated_films(min_votes).select("tconst", decade("start_year").alias("decade")), "films")
+    listed = catalog.crew(films, list(CREW_LISTS)).withColumn("from_crew", F.lit(True))
+    credited = catalog.known_credits(films, list(CREW_LISTS), "category").withColumn("from_crew", F.lit(False))
+    in_crew, in_credits = F.col("in_crew"), F.col("in_credits")
+    return (
+        listed.unionByName(credited)
+        .groupBy("decade", "category", "tconst", "nconst")
+        .agg(F.bool_or("from_crew").alias("in_crew"), F.bool_or(~F.col("from_crew")).alias("in_credits"))
+        .groupBy("decade", "category")
+        .agg(
+            F.count_if(in_crew & in_credits).alias("in_both"),
+            F.count_if(~in_credits).alias("crew_only"),
+            F.count_if(~in_crew).alias("credits_only"),
+            percent_where(in_crew & in_credits).alias("pct_in_both"),
+        )
+    )

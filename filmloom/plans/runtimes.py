@@ -7,18 +7,20 @@ from filmloom.functions.text import entries
 from filmloom.operators.outliers import flag_outliers, group_statistics
 from filmloom.operators.ranking import top_rows
 from filmloom.operators.reshape import aggregate_rows
+from filmloom.plans.catalog import is_feature_film
 from filmloom.plans.workspace import Workspace
+from filmloom.sources.tables import TITLES
 
 Z_LIMIT = 3.0
 STATISTICS = "runtime_statistics"
 
 
-def _films_by_genre(ws: Workspace) -> DataFrame:
-    return ws.catalog.feature_films().withColumn("genre", F.explode(entries("genres")))
+def _by_genre(films: DataFrame) -> DataFrame:
+    return films.withColumn("genre", F.explode(entries("genres")))
 
 
 def _derive_statistics(ws: Workspace) -> DataFrame:
-    return group_statistics(_films_by_genre(ws), "genre", "runtime_minutes")
+    return group_statistics(_by_genre(ws.catalog.unique(TITLES, is_feature_film())), "genre", "runtime_minutes")
 
 
 def _statistics(ws: Workspace) -> DataFrame:
@@ -27,7 +29,10 @@ def _statistics(ws: Workspace) -> DataFrame:
 
 def _derive_outliers(ws: Workspace, z: float = Z_LIMIT) -> DataFrame:
     statistics = ws.store(STATISTICS, _derive_statistics(ws))
-    return flag_outliers(_films_by_genre(ws), statistics, "genre", "runtime_minutes", "tconst", z).select(
+    films = _by_genre(ws.catalog.rows(TITLES, is_feature_film()))
+    # Repeats are removed after flagging, so only the outliers are shuffled.
+    outliers = flag_outliers(films, statistics, "genre", "runtime_minutes", z).dropDuplicates(["genre", "tconst"])
+    return outliers.select(
         "genre",
         "tconst",
         "primary_title",

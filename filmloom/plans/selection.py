@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import entries, match_key
+from filmloom.operators.joins import merge_on
 from filmloom.operators.ranking import top_per_group
 from filmloom.operators.reshape import union_all
 from filmloom.plans.catalog import ACTING_OR_DIRECTING, Catalog
 from filmloom.plans.genres import FIRST_YEAR, LAST_YEAR
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.scratch import materialize
-from filmloom.sources.tables import RATINGS, TITLES
+from filmloom.sources.scratch import materialize, sized
+from filmloom.sources.tables import PEOPLE, RATINGS
 
 log = logging.getLogger(__name__)
 
@@ -86,13 +87,13 @@ def top_entities(
     This reads the tables as delivered, so names keep their spelling, even blank ones.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog.as_delivered()
-    rated = catalog.unique(TITLES, F.col("title_type").isin(*TOP_TITLE_TYPES)).join(catalog.unique(RATINGS), "tconst")
+    rated = catalog.rated_titles(F.col("title_type").isin(*TOP_TITLE_TYPES))
     most_voted = rated.orderBy(F.desc_nulls_last("num_votes"), "tconst").limit(n_titles)
     titles = materialize(most_voted.select("tconst", "primary_title", "start_year"), "titles")
 
     credits = catalog.credits(titles.select("tconst"), ACTING_OR_DIRECTING, "ordering").distinct()
     most_credited = credits.groupBy("nconst").count().orderBy(F.desc("count"), "nconst").limit(n_people)
-    people = catalog.names(most_credited).join(most_credited, "nconst", "left_semi")
+    people = catalog.with_names(most_credited, how="inner")
     return union_all(
         [
             _as_entities(titles, "title", "tconst", "primary_title", "start_year"),
@@ -106,21 +107,19 @@ def popular_entities(
 ) -> DataFrame:
     """Popular titles, and the actors and directors of very popular ones, with a usable ``match_key``."""
     catalog = catalog.as_delivered()
-    votes = catalog.ratings(min(min_title_votes, min_person_votes)).select("tconst", "num_votes")
-    votes = materialize(votes.toDF("tconst", "votes").withColumn("votes", F.col("votes").cast("long")), "votes")
-    watched = catalog.rows(TITLES, F.col("title_type").isin(*WATCHED_TITLE_TYPES))
-    titles = catalog.on_titles(
-        TITLES, watched.select("tconst", "primary_title", "start_year"), votes.where(F.col("votes") >= min_title_votes)
-    ).dropDuplicates(["tconst"])
-    credits = catalog.credits(votes.where(F.col("votes") >= min_person_votes), ACTING_OR_DIRECTING)
-    people = credits.groupBy("nconst").agg(F.max("votes").alias("votes")).join(catalog.names(), "nconst")
+    titles = catalog.rated_titles(F.col("title_type").isin(*WATCHED_TITLE_TYPES), F.col("num_votes") >= min_title_votes)
+    hits = sized(catalog.unique(RATINGS, F.col("num_votes") >= min_person_votes).select("tconst", "num_votes"), "hits")
+    credits = catalog.credits(hits, ACTING_OR_DIRECTING).drop("tconst")
+    # Merging keeps the largest of a person's votes.
+    people = merge_on("nconst", [credits, catalog.rows(PEOPLE)])
     entities = union_all(
         [
-            _as_entities(titles, "title", "tconst", "primary_title", "votes", "start_year"),
-            _as_entities(people, "person", "nconst", "primary_name", "votes"),
+            _as_entities(titles, "title", "tconst", "primary_title", "num_votes", "start_year"),
+            _as_entities(people, "person", "nconst", "primary_name", "num_votes"),
         ]
     )
-    return entities.withColumn("match_key", match_key("entity_name")).where(F.length("match_key") >= MIN_KEY_LENGTH)
+    keyed = entities.withColumns({"match_key": match_key("entity_name"), "votes": F.col("num_votes").cast("long")})
+    return keyed.where(F.length("match_key") >= MIN_KEY_LENGTH).drop("num_votes")
 
 
 def entity_dictionary(
@@ -137,6 +136,7 @@ def entity_dictionary(
     """
     ws = Workspace(spark, data_dir, out_dir)
     entities = popular_entities(ws.catalog, min_title_votes, min_person_votes)
-    dictionary = ws.store("entity_dictionary", entities.select("kind", "entity_id", "match_key", "entity_name", "votes"))
+    entities = entities.select("kind", "entity_id", "match_key", "entity_name", "votes")
+    dictionary = ws.store("entity_dictionary", entities)
     ws.publish("dictionary_entries", dictionary.groupBy("kind").agg(F.count("*").alias("n")), ["kind"])
     return dictionary

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.numbers import tenths
+from filmloom.functions.numbers import MeanRating, tenths
+from filmloom.operators.joins import attach, merge_on
 from filmloom.plans.catalog import Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.tables import EPISODES, RATINGS, TITLES
@@ -13,6 +14,7 @@ MIN_VOTES = 20
 MIN_SEASONS = 3
 MIN_EPISODES = 10
 LAST_EARLY_SEASON = 2
+# What is reported of the best and the worst episode, and the column that each field comes from.
 EPISODE_COLUMNS = {
     "episode": "tconst",
     "season": "season_number",
@@ -21,6 +23,15 @@ EPISODE_COLUMNS = {
 }
 
 
+def numbered_episodes(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
+    """One row per listed episode with a season. Its rating and ``score`` are null without ``min_votes`` votes."""
+    required = [catalog.rows(EPISODES, F.col("season_number").isNotNull())]
+    if not catalog.is_clean(EPISODES):
+        required.append(catalog.rows(TITLES).select("tconst"))
+    ratings = catalog.rows(RATINGS, F.col("num_votes") >= min_votes)
+    return merge_on("tconst", required, optional=[ratings]).withColumn("score", tenths("average_rating"))
+
+
 def _first_rated_episode(score_order: Column) -> Column:
     """Aggregate: the rated episode that sorts first; ties go to more votes, then the smaller id."""
     episode = F.struct(
@@ -31,8 +42,8 @@ def _first_rated_episode(score_order: Column) -> Column:
     return F.min(F.when(F.col("score").isNotNull(), episode))
 
 
-def declining_runs(episodes: DataFrame) -> DataFrame:
-    """From one row per numbered episode, rated or not: the series whose best came early and worst last.
+def declining_runs(episodes: DataFrame, min_seasons: int = MIN_SEASONS, min_episodes: int = MIN_EPISODES) -> DataFrame:
+    """Of ``numbered_episodes``: the long series whose best episode came early and whose worst came last.
 
     Episodes are reduced per season before they meet per series, so a series may have any number.
     """
@@ -46,54 +57,98 @@ def declining_runs(episodes: DataFrame) -> DataFrame:
         seasons.groupBy("parent_tconst")
         .agg(
             F.max("season_number").alias("last_season"),
-            F.count_if(F.col("n_episodes") >= MIN_EPISODES).alias("n_big_seasons"),
+            F.count_if(F.col("n_episodes") >= min_episodes).alias("n_big_seasons"),
             F.min("best").alias("best"),
             F.min("worst").alias("worst"),
         )
         .select("parent_tconst", "last_season", "n_big_seasons", *ends)
-        .where(F.col("n_big_seasons") >= MIN_SEASONS)
+        .where(F.col("n_big_seasons") >= min_seasons)
         .where((F.col("best_season") <= LAST_EARLY_SEASON) & (F.col("worst_season") == F.col("last_season")))
     )
 
 
-def _declining_series(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
-    episodes = catalog.unique(EPISODES, F.col("season_number").isNotNull())
-    if not catalog.is_clean(EPISODES):
-        episodes = episodes.join(catalog.unique(TITLES).select("tconst"), "tconst", "left_semi")
-    runs = declining_runs(episodes.join(catalog.ratings(min_votes), "tconst", "left"))
-    series = (
-        catalog.unique(TITLES, F.col("title_type").isin(*SERIES_TYPES))
-        .join(catalog.unique(RATINGS), "tconst", "left")
-        .withColumnsRenamed({"tconst": "parent_tconst", "average_rating": "series_rating", "num_votes": "series_votes"})
+def _with_series(catalog: Catalog, runs: DataFrame) -> DataFrame:
+    """The runs whose parent is a series, with its title and years after its id."""
+    series = catalog.unique(TITLES, F.col("title_type").isin(*SERIES_TYPES)).select(
+        F.col("tconst").alias("parent_tconst"), "primary_title", "start_year", "end_year"
     )
-    return runs.join(series, "parent_tconst").select(
-        "parent_tconst", "primary_title", "start_year", "end_year", *runs.columns[1:], "series_rating", "series_votes"
+    return attach(runs, series, "parent_tconst").select(*series.columns, *runs.columns[1:])
+
+
+def _described(catalog: Catalog, runs: DataFrame) -> DataFrame:
+    ratings = catalog.unique(RATINGS).select(
+        F.col("tconst").alias("parent_tconst"),
+        F.col("average_rating").alias("series_rating"),
+        F.col("num_votes").alias("series_votes"),
     )
+    return attach(_with_series(catalog, runs), ratings, "parent_tconst", "left")
 
 
 def series_decline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_votes: int = MIN_VOTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_votes: int = MIN_VOTES,
+    min_seasons: int = MIN_SEASONS,
+    min_episodes: int = MIN_EPISODES,
 ) -> DataFrame:
-    """Find series of three or more full seasons with the best episode by season 2 and the worst last.
+    """Find long series whose best episode came by season 2 and whose worst came in the last season.
 
-    Only episodes with ``min_votes`` votes can be best or worst, but all count towards the seasons, so
-    a series whose last season is unrated is left out.
+    A series needs ``min_seasons`` seasons of ``min_episodes`` episodes. Only episodes with ``min_votes``
+    votes can be best or worst, but all count towards the seasons, so a series whose last season is
+    unrated is left out.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    order = [F.desc_nulls_last("series_votes"), "parent_tconst"]
-    return ws.deliver("series_decline", _declining_series(ws.catalog, min_votes), order)
+    runs = declining_runs(numbered_episodes(ws.catalog, min_votes), min_seasons, min_episodes)
+    most_voted_first = [F.desc_nulls_last("series_votes"), "parent_tconst"]
+    return ws.deliver("series_decline", _described(ws.catalog, runs), most_voted_first)
 
 
 def series_decline_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summarise when the declining series peaked, how far they fell and how many have not ended."""
     ws = Workspace(spark, data_dir, out_dir)
+    declining = ws.stored_or(
+        "series_decline", lambda: _with_series(ws.catalog, declining_runs(numbered_episodes(ws.catalog)))
+    )
     best, worst = tenths("best_rating"), tenths("worst_rating")
     # median keeps one counter per distinct value, and there are only 91 ratings.
-    return ws.stored_or("series_decline", lambda: _declining_series(ws.catalog)).agg(
+    return declining.agg(
         F.count("*").alias("n_series"),
-        *(F.count_if(F.col("best_season") == season).alias(f"best_in_season_{season}") for season in (1, 2)),
+        F.count_if(F.col("best_season") == 1).alias("best_in_season_1"),
+        F.count_if(F.col("best_season") == 2).alias("best_in_season_2"),
         (F.median(best) / 10).alias("median_best"),
         (F.median(worst) / 10).alias("median_worst"),
         (F.median(best - worst) / 10).alias("median_gap"),
         F.count_if(F.col("end_year").isNull()).alias("no_end_year"),
     )
+
+
+def series_trends(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_votes: int = MIN_VOTES,
+    min_seasons: int = MIN_SEASONS,
+) -> DataFrame:
+    """Fit the change in rating per season of every series whose rated episodes span ``min_seasons`` seasons.
+
+    One weak finale is enough for ``series_decline``. The least-squares slope over all episodes with
+    ``min_votes`` votes shows whether the series as a whole went down.
+    """
+    catalog = Workspace(spark, data_dir, out_dir).catalog
+    trends = (
+        numbered_episodes(catalog, min_votes)
+        .where(F.col("score").isNotNull())
+        .groupBy("parent_tconst")
+        .agg(
+            F.min("season_number").alias("first_season"),
+            F.max("season_number").alias("last_season"),
+            F.count("*").alias("n_rated"),
+            MeanRating.of(F.sum("score"), F.count("*")).value().alias("avg_rating"),
+            F.regr_slope("average_rating", "season_number").alias("change_per_season"),
+        )
+        .where(F.col("last_season").cast("long") - F.col("first_season") + 1 >= min_seasons)
+    )
+    return _with_series(catalog, trends)

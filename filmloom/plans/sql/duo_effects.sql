@@ -1,20 +1,6 @@
--- uses: credited_movies
-WITH parts AS (
-    SELECT *, count(*) OVER own AS n, sum(tenths) OVER own AS total
-    FROM (
-        SELECT *, 'decade' AS split, CAST(decade AS VARCHAR) AS stratum FROM credited_movies
-        UNION ALL SELECT *, 'genre', unnest(string_split(genres, ',')) FROM credited_movies
-    )
-    WINDOW own AS (PARTITION BY split, stratum, nconst, directs)
-),
-duos AS (
-    SELECT split, stratum, count(*) AS j_n, sum(d.tenths) AS j_sum,
-           max(d.n + a.n) - 2 * j_n AS o_n, max(d.total + a.total) - 2 * j_sum AS o_sum,
-           (j_sum * o_n - o_sum * j_n) / (10 * j_n * o_n) AS effect
-    FROM parts d JOIN parts a USING (split, stratum, tconst)
-    WHERE d.directs AND NOT a.directs
-    GROUP BY split, stratum, d.nconst, a.nconst HAVING j_n >= 2 AND o_n >= 2
-)
-SELECT split, stratum, count(*) AS n_duos, avg(effect) AS mean_effect, list_sort(list(effect))[(count(*) + 1) // 2] AS median_effect,
-       count(*) FILTER (effect > 0) / count(*) AS share_positive, avg(j_n) AS avg_joint_films
-FROM duos GROUP BY split, stratum
+-- uses: stratum_duos
+SELECT split, stratum, count(*) AS n_duos, avg(effect) AS mean_effect,
+       list_sort(list(effect))[(count(*) + 1) // 2] AS median_effect,
+       count(*) FILTER (effect > 0) / count(*) AS share_positive, avg(n_films) AS avg_joint_films
+FROM stratum_duos
+GROUP BY split, stratum

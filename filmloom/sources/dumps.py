@@ -16,8 +16,8 @@ DUMP_FORMAT = {
     "lineSep": "\n",
     "header": True,
     "nullValue": "\\N",
-    "quote": "",
-    "escape": "",
+    # Quoting cannot be switched off: an empty quote stands for NUL. U+FFFF is no character at all.
+    "quote": "\uffff",
     # Reading by line would also skip a line of empty cells. A gzip file cannot be split either way.
     "multiLine": True,
     "columnNameOfCorruptRecord": SHORT_OR_LONG_LINE,
@@ -38,21 +38,21 @@ def find_dump(spark: SparkSession, folder: str, name: str) -> list[str]:
     return files.glob(spark, files.join(folder, name.replace("_", "[._]") + "*.{tsv,tsv.gz}"))
 
 
+def read_cells(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
+    """The declared columns of a dump as text. Empty and missing cells are null; blank lines are skipped."""
+    schema = ", ".join(f"{name} string" for name in (*table.columns, SHORT_OR_LONG_LINE))
+    lines = spark.read.schema(schema).options(**DUMP_FORMAT).csv(paths) if paths else files.empty_table(spark, schema)
+    only_spaces = is_blank(table.key[0]) & is_blank(SHORT_OR_LONG_LINE)
+    return lines.where(~only_spaces.eqNullSafe(True)).drop(SHORT_OR_LONG_LINE)
+
+
 def read_dump(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """Typed rows of a dump. A bad, empty or missing cell is null and costs the line nothing else."""
-    if not paths:
-        return files.empty_table(spark, table.schema)
-    cells = ", ".join(f"{name} string" for name in (*table.columns, SHORT_OR_LONG_LINE))
-    lines = spark.read.schema(cells).options(**DUMP_FORMAT).csv(paths)
-    only_spaces = is_blank(next(iter(table.columns))) & is_blank(SHORT_OR_LONG_LINE)
-    return lines.where(~only_spaces.eqNullSafe(True)).select(
-        *(parse_cell(name, data_type).alias(name) for name, data_type in table.columns.items())
-    )
+    values = [parse_cell(name, data_type).alias(name) for name, data_type in table.columns.items()]
+    return read_cells(spark, paths, table).select(*values)
 
 
-def land_lines(
-    lines: DataFrame, tables: Iterable[Table], folder: str, lines_per_file: int = LINES_PER_FILE
-) -> None:
+def land_lines(lines: DataFrame, tables: Iterable[Table], folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write a log of delivered lines as gzipped dumps of the given tables, replacing earlier ones.
 
     One task reads a whole gzip file, so a long file is cut into pieces, each with the header.

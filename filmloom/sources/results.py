@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmloom.functions.text import ColumnOrName
-from filmloom.sources.sizes import is_small
 from filmloom.sources import files
+from filmloom.sources.sizes import is_tiny
 
 CSV_FORMAT = {
     "header": True,
@@ -20,7 +20,6 @@ CSV_FORMAT = {
 }
 # A file with quoted line breaks is read by one task, which this keeps short.
 ROWS_PER_FILE = 250_000
-SINGLE_FILE_BYTES = 2 << 20
 PART_FILE = r"^part-(\d+)-.*c(\d+)\.csv"
 
 
@@ -35,7 +34,7 @@ def write_csv(
 
     A small result becomes one file; a large one is sorted in parallel into files in order of name.
     """
-    if is_small(df, SINGLE_FILE_BYTES):
+    if is_tiny(df):
         df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
     elif order:
         df = df.orderBy(*order)

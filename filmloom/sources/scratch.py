@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.sources import files
-from filmloom.sources.sizes import is_small
+from filmloom.sources.sizes import compact, is_small
 
 _RUN_FOLDER = f"filmloom-{uuid.uuid4().hex}"
 
@@ -40,7 +40,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return compact(df.sparkSession.read.schema(df.schema).parquet(folder))
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -72,6 +72,7 @@ class IterationState:
         self.table = _write(initial, self._folder)
 
     def update(self, successor: DataFrame) -> DataFrame:
+        """Write ``successor``, which may read the current table, and make it the current one."""
         spark = successor.sparkSession
         superseded, self._folder = self._folder, new_folder(spark, self._label)
         self.table = _write(successor, self._folder)

@@ -1,20 +1,51 @@
-"""Size checks that choose between a plan for small inputs and one for large inputs."""
+"""Size checks that choose between a plan for small inputs and one for large inputs.
+
+All of them follow ``spark.sql.autoBroadcastJoinThreshold``. Setting it to -1 therefore forces the plans
+for large inputs, which is how the tests reach them with a few rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Below this size, scheduling another stage takes longer than processing the table.
+TINY_BYTES = 2 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It starts from file sizes and does not count on filters."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(df: DataFrame, at_most: float = float("inf")) -> bool:
-    """Whether ``df`` is within the session's limit for broadcasts and within ``at_most`` bytes."""
-    broadcast_limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= min(broadcast_limit, at_most)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` in a join."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
+def is_tiny(df: DataFrame) -> bool:
+    """Whether ``df`` is too small to be worth more than one task."""
+    return estimated_bytes(df) <= min(broadcast_limit(df.sparkSession), TINY_BYTES)
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """A tiny table as one partition, which Spark groups and sorts without a shuffle; any other unchanged."""
+    return df.coalesce(1) if is_tiny(df) else df
+
+
+def hash_side(df: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join, which sorts neither side, if each partition of ``df`` is small.
+
+    ``df`` must have few rows per join key, so that its partitions are of equal size.
+    """
+    spark = df.sparkSession
+    fits = estimated_bytes(df) <= broadcast_limit(spark) * shuffle_partitions(spark)
+    return df.hint("shuffle_hash") if fits else df

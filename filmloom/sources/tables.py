@@ -35,6 +35,8 @@ class Link:
 
 @dataclass(frozen=True)
 class Table:
+    """A table's columns with their SQL types, its key, its links to other tables and its value rules."""
+
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
@@ -43,8 +45,19 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The columns in Spark's DDL form."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def typed_columns(self) -> dict[str, str]:
+        """The columns that are not text, with their types."""
+        return {name: data_type for name, data_type in self.columns.items() if data_type != "string"}
+
+    @property
+    def is_numbered(self) -> bool:
+        """Whether the key is an id and a whole number that tells the id's rows apart."""
+        return len(self.key) == 2 and self.columns[self.key[1]] == "int"
+
     @property
     def parents(self) -> list[Link]:
         """The links without whose parent a row is an orphan; ids inside lists are only checked."""

@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.sources.sizes import shuffle_partitions
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
+from filmloom.sources.sizes import estimated_bytes, shuffle_partitions
 from filmloom.sources.tables import CHANGE_FEED
 from filmloom.streaming.matching import MATCH, busy_keys, match_edits
 from filmloom.streaming.messages import NAMESPACES, WIKIS, decode_messages, edits, encode_changes
@@ -24,6 +24,7 @@ from filmloom.streaming.topics import TOPIC_NAME, FolderTopic, KafkaTopic
 from filmloom.streaming.windows import BURST, WINDOW, Windowing, edit_windows, entity_bursts
 
 DEFAULTS = Windowing()
+INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
 # Published fields whose names are keywords in SQL, as they are called in tables.
 COLUMN_NAMES = {
     "key": "message_key",
@@ -38,13 +39,23 @@ def _publish(
     ws: Workspace,
     topic: FolderTopic | KafkaTopic,
     output: Output,
-    wikis: Sequence[str] | None = WIKIS,
-    namespaces: Sequence[int] | None = NAMESPACES,
+    wikis: Sequence[str] | None,
+    namespaces: Sequence[int] | None,
 ) -> None:
     feed = ws.inputs.read_stream(ws.spark, CHANGE_FEED.name, CHANGE_FEED.schema)
     run_streams(ws.spark, [output.checkpointed(topic.writer(encode_changes(feed, wikis, namespaces)))])
 
 
+def publish_to_folder(
+    ws: Workspace, wikis: Sequence[str] | None = WIKIS, namespaces: Sequence[int] | None = NAMESPACES
+) -> FolderTopic:
+    """Publish what is new in the feed to the workspace's folder topic, and return that topic."""
+    output = Output(ws.path("streams", "changes"), "topic")
+    topic = FolderTopic(output.path)
+    _publish(ws, topic, output, wikis, namespaces)
+    return topic
+
+
 def stream_publish_changes(
     spark: SparkSession,
     data_dir: str,
@@ -57,10 +68,7 @@ def stream_publish_changes(
 
     None admits all wikis or namespaces. A rerun publishes only files that are new in the feed.
     """
-    ws = Workspace(spark, data_dir, out_dir)
-    output = Output(ws.path("streams", "changes"), "topic")
-    topic = FolderTopic(output.path)
-    _publish(ws, topic, output, wikis, namespaces)
+    topic = publish_to_folder(Workspace(spark, data_dir, out_dir), wikis, namespaces)
     return decode_messages(topic.read(spark)).withColumnsRenamed(COLUMN_NAMES)
 
 
@@ -82,9 +90,8 @@ def stream_broker_publish(
 def stream_entity_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a row for every published edit and catalogue title or person that its page is about."""
     ws = Workspace(spark, data_dir, out_dir)
-    dictionary, _ = ws.together(partial(ws.result_of, entity_dictionary), partial(ws.run, stream_publish_changes))
+    dictionary, topic = ws.together(partial(ws.result_of, entity_dictionary), partial(publish_to_folder, ws))
     output = Output(ws.path("streams", "changes"), "matches")
-    topic = FolderTopic(Output(output.folder, "topic").path)
     hot = busy_keys(topic.read(spark), "key", dictionary)
     run_streams(spark, [output.writer(match_edits(edits(topic.read_stream(spark)), dictionary, hot))])
     return output.read(spark, MATCH)
@@ -113,19 +120,22 @@ class DailyReplay:
         hot = busy_keys(FolderTopic(self.deliveries.waiting).read(ws.spark), "key", dictionary)
         self.matches = match_edits(edits(self.topic.read_stream(ws.spark)), dictionary, hot)
 
+        # Every state partition commits files in every batch, so a small feed gets few of them.
+        needed = 1 + (estimated_bytes(feed) + estimated_bytes(dictionary)) // INPUT_BYTES_PER_STATE_PARTITION
+        self._state_partitions = min(needed, shuffle_partitions(ws.spark))
+
     def add(self, name: str, rows: DataFrame, mode: str = "append") -> Output:
+        """Add a stream that writes ``rows``, which derive from ``matches``, to an output of its own."""
         output = Output(self.folder, name, mode)
         self._writers.append(output.writer(rows))
         return output
 
     def catch_up(self) -> None:
         """Start every stream, let it work through what has been delivered, and stop it."""
-        spark = self.ws.spark
-        # Every state partition commits files in every batch, so more than one per core only adds time.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        run_streams(spark, self._writers, state_partitions=partitions)
+        run_streams(self.ws.spark, self._writers, state_partitions=self._state_partitions)
 
     def play(self) -> None:
+        """Hand over the remaining deliveries, each once the streams have finished the one before."""
         for _ in self.deliveries:
             self.catch_up()
 

@@ -1,12 +1,13 @@
-"""The long-running monitor on a Kafka topic or a drop folder, and the summary of its run."""
+"""The long-running monitor on a Kafka topic or a folder, and the summary of its run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
+from filmloom.streaming.jobs import publish_to_folder
 from filmloom.streaming.matching import MATCH, busy_keys, match_edits
-from filmloom.streaming.messages import edits
+from filmloom.streaming.messages import decode_messages, edits
 from filmloom.streaming.outputs import Output, run_streams
 from filmloom.streaming.summary import publish_summary
 from filmloom.streaming.topics import MAX_MESSAGES_PER_TRIGGER, TOPIC_NAME, KafkaTopic, MessageFiles
@@ -25,7 +26,7 @@ def stream_broker_consume(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    servers: str = "localhost:9092",
+    servers: str | None = None,
     topic: str = TOPIC_NAME,
     starting_offsets: str = "latest",
     max_per_trigger: int = MAX_MESSAGES_PER_TRIGGER,
@@ -41,16 +42,25 @@ def stream_broker_consume(
 ) -> DataFrame:
     """Match live edits and flag bursts until a stream ends or ``timeout`` passes; return the stored matches.
 
-    Messages come from Kafka, or from JSON-lines files dropped into ``input_dir``. Matches and windows go
-    to Parquet, or with ``console`` to the screen. A restart resumes from the checkpoints.
+    Messages come from the Kafka ``servers``, at most ``max_per_trigger`` every ``trigger_seconds``, or from
+    JSON-lines files dropped into ``input_dir``. With neither, the stored feed is published to a folder that
+    stands in for the topic, and the monitor ends once it has worked through that.
+
+    Matches and windows go to Parquet, or with ``console`` to the screen. A restart resumes from the checkpoints.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    source = MessageFiles(input_dir) if input_dir else KafkaTopic(servers, topic, starting_offsets, max_per_trigger)
-    records = source.read_stream(spark)
     dictionary = ws.result_of(entity_dictionary)
     stored_matches, _ = _outputs(ws, window_mode)
-    hot = busy_keys(stored_matches.read(spark, MATCH), "title", dictionary)
-    matches = match_edits(edits(records), dictionary, hot)
+    earlier_titles = stored_matches.read(spark, MATCH)
+    if servers:
+        source = KafkaTopic(servers, topic, starting_offsets, max_per_trigger)
+    elif input_dir:
+        source = MessageFiles(input_dir)
+    else:
+        source, trigger_seconds = publish_to_folder(ws), None
+        earlier_titles = decode_messages(source.read(spark))
+
+    matches = match_edits(edits(source.read_stream(spark)), dictionary, busy_keys(earlier_titles, "title", dictionary))
     windows = edit_windows(matches, Windowing(window, slide, lateness, min_matches))
     writers = [
         output.console_writer(rows) if console else output.writer(rows)

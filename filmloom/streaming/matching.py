@@ -31,15 +31,22 @@ def match_edits(edits: DataFrame, dictionary: DataFrame, hot: Sequence[str] = ()
     Spark broadcasts a dictionary that is small enough. A larger one is joined by shuffle, with the
     edits of the ``hot`` keys spread over all partitions.
     """
-    keyed = edits.withColumns({"match_key": match_key("title"), "qualifier": qualifier("title")})
+    keyed = edits.select("event_time", "wiki", "title", "user", "bot", "url").withColumns(
+        {"match_key": match_key("title"), "qualifier": qualifier("title")}
+    )
     fits = F.col("qualifier") == ""
     for kind, words in KIND_QUALIFIERS.items():
         fits |= (F.col("kind") == kind) & mentions("qualifier", words)
     return (
-        salted_join(keyed, dictionary, "match_key", hot=hot, spread=["event_time", "url"])
+        salted_join(keyed, dictionary, "match_key", hot=hot)
         .where(fits)
         .select(
-            *("event_time", "wiki", "title", "kind", "entity_id", "entity_name"),
+            "event_time",
+            "wiki",
+            "title",
+            "kind",
+            "entity_id",
+            "entity_name",
             F.col("user").alias("user_name"),
             F.coalesce("bot", F.lit(False)).alias("bot"),
             "url",

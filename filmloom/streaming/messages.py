@@ -1,8 +1,10 @@
 """From raw page changes to keyed JSON messages and back. All of it works on batches and streams alike."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.parsing import json_objects, parse_epoch_seconds
@@ -15,30 +17,55 @@ MESSAGE = (
     "event_id string, wiki string, title string, type string, namespace int, user string, bot boolean, "
     "comment string, timestamp bigint, event_time string, server_name string, url string"
 )
-RECORD = "key string, value string"
+RECORD = f"key string, value struct<{MESSAGE}>"
+# A message always carries all its fields, null ones too.
+ALL_FIELDS = {"ignoreNullFields": "false"}
 EDIT_TYPES = ("edit", "new")
 # The articles of the English encyclopedia.
 WIKIS = ("enwiki",)
 NAMESPACES = (0,)
 
 
+def parse_payloads(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The feed's ``keep`` columns and the fields of each ``payload``, which are null if it is unreadable."""
+    return feed.select(*keep, json_objects("payload", CHANGE))
+
+
+def requirements(
+    wikis: Sequence[str] | None = WIKIS, namespaces: Sequence[int] | None = NAMESPACES
+) -> dict[str, Column]:
+    """The conditions for publishing a change, by the reason for dropping one. None admits every value."""
+    return {
+        "unreadable": F.col("type").isNotNull(),
+        "not an edit": F.col("type").isin(*EDIT_TYPES),
+        "other wiki": F.lit(True) if wikis is None else F.col("wiki").isin(list(wikis)),
+        "other namespace": F.lit(True) if namespaces is None else F.col("namespace").isin(list(namespaces)),
+        "no title": F.col("title") != "",
+    }
+
+
+def is_published(wikis: Sequence[str] | None = WIKIS, namespaces: Sequence[int] | None = NAMESPACES) -> Column:
+    """Whether a parsed change meets all ``requirements``."""
+    return reduce(and_, requirements(wikis, namespaces).values())
+
+
 def encode_changes(
     feed: DataFrame,
     wikis: Sequence[str] | None = WIKIS,
     namespaces: Sequence[int] | None = NAMESPACES,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One record, keyed by page title, per ``payload`` that is a well-formed edit of a wanted page.
+    """One ``RECORD``, keyed by page title, per ``payload`` that meets the ``requirements``.
 
-    None admits every wiki or namespace. The feed's ``keep`` columns are passed through.
+    The feed's ``keep`` columns are passed through.
     """
-    wanted = F.col("type").isin(*EDIT_TYPES) & (F.col("title") != "")
-    for name, values in (("wiki", wikis), ("namespace", namespaces)):
-        if values is not None:
-            wanted &= F.col(name).isin(list(values))
     message = F.struct(
         F.col("meta.id").alias("event_id"),
-        *("wiki", "title", "type", "namespace", "user"),
+        "wiki",
+        "title",
+        "type",
+        "namespace",
+        "user",
         F.coalesce("bot", F.lit(False)).alias("bot"),
         F.coalesce("comment", F.lit("")).alias("comment"),
         "timestamp",
@@ -46,14 +73,24 @@ def encode_changes(
         "server_name",
         F.col("notify_url").alias("url"),
     )
-    value = F.to_json(message, {"ignoreNullFields": "false"})
-    changes = feed.select(*keep, json_objects("payload", CHANGE)).where(wanted)
-    return changes.select(F.col("title").alias("key"), value.alias("value"), *keep)
+    changes = parse_payloads(feed, keep).where(is_published(wikis, namespaces))
+    return changes.select(F.col("title").alias("key"), message.alias("value"), *keep)
+
+
+def to_text(records: DataFrame) -> DataFrame:
+    """Records with each ``value`` as JSON text, the form in which a broker carries them."""
+    return records.withColumn("value", F.to_json("value", ALL_FIELDS))
+
+
+def from_text(texts: DataFrame) -> DataFrame:
+    """The records for a column ``value`` of JSON texts. All fields of an unreadable message are null."""
+    fields = texts.select(json_objects("value", MESSAGE))
+    return fields.select(F.col("title").alias("key"), F.struct("*").alias("value"))
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
-    """Each readable record's ``key`` and the fields of its message."""
-    return records.select("key", json_objects("value", MESSAGE))
+    """Each record's ``key`` and the fields of its message, as columns."""
+    return records.select("key", "value.*")
 
 
 def edits(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stream outputs, each with a checkpoint of its own, and running several of them side by side."""
 
+import threading
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from filmloom.sources.versions import VersionedTable
 
 MODES = ("append", "update", "complete")
 POLL_SECONDS = 0.05
+_SETTING_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,13 @@ class Output:
         return files.join(self.folder, self.name)
 
     def checkpointed(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """The writer with this output's mode and checkpoint."""
         checkpoint = files.join(self.folder, "checkpoints", self.name)
         return writer.outputMode(self.mode).option("checkpointLocation", checkpoint)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer, not yet started, that stores the streaming ``rows`` here."""
+
         def write_report(batch: DataFrame, number: int) -> None:
             batch.write.mode("overwrite").options(**files.MARK_COMMIT).parquet(f"{self.path}/report={number}")
 
@@ -51,6 +56,7 @@ class Output:
         return self.checkpointed(rows.writeStream.foreachBatch(write_report if self.mode == "update" else replace))
 
     def console_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer, not yet started, that prints the ``rows`` in place of storing them."""
         return self.checkpointed(rows.writeStream.format("console").option("truncate", False))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -66,14 +72,17 @@ class Output:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
-    """A stream fixes the number of its state partitions from the shuffle setting when it first starts."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, state_partitions or usual)
-    try:
+    """A stream takes the number of its state partitions from the shuffle setting when it first starts."""
+    if state_partitions is None:
         return writer.start()
-    finally:
-        spark.conf.set(setting, usual)
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTING_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def run_streams(

@@ -30,6 +30,7 @@ class Deliveries:
         self.inbox = files.join(folder, "inbox")
 
     def prepare(self, rows: DataFrame, file_format: str) -> None:
+        """Split the rows into waiting deliveries, unless an earlier run has done so."""
         files.make_folder(self.spark, self.inbox)
         if not files.is_committed(self.spark, self.waiting):
             writer = rows.write.mode("overwrite").format(file_format).partitionBy(DELIVERY)

@@ -1,2 +1,2 @@
 -- uses: published_changes
-SELECT * EXCLUDE (delivery) FROM published_changes
+SELECT * EXCLUDE (received_second, delivery) FROM published_changes

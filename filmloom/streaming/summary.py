@@ -9,6 +9,7 @@ from filmloom.plans.workspace import Workspace
 
 
 def top_pages(matches: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` pages with the most matches. Spellings of a title stay apart; namesakes of one kind add up."""
     page = ("title", "kind", "entity_name")
     return top_rows(matches.groupBy(*page).agg(F.count("*").alias("n_matches")), [F.desc("n_matches"), *page], n)
 

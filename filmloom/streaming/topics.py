@@ -1,4 +1,4 @@
-"""Where messages travel: a Kafka topic, or a folder that stands in for one. Both hold ``RECORD`` rows."""
+"""Where messages travel: a Kafka topic, or a folder that stands in for one. All hold ``RECORD`` rows."""
 
 from dataclasses import dataclass
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmloom.sources import files
-from filmloom.streaming.messages import RECORD
+from filmloom.streaming.messages import ALL_FIELDS, RECORD, from_text, to_text
 
 TOPIC_NAME = "page-changes"
 MAX_MESSAGES_PER_TRIGGER = 10_000
+READABLE_LINES = {"recursiveFileLookup": "true", "mode": "DROPMALFORMED"}
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
+    """A topic on the brokers ``servers``. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
     servers: str
     name: str = TOPIC_NAME
@@ -36,31 +37,31 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.source_options()).load()
-        return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        received = spark.readStream.format("kafka").options(**self.source_options()).load()
+        return from_text(received.select(F.col("value").cast("string")))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.format("kafka").options(**self.sink_options())
+        return to_text(records).writeStream.format("kafka").options(**self.sink_options())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """JSON lines with a ``key`` and a ``value``, in a folder or its subfolders."""
+    """JSON lines with a ``key`` and the message as ``value``, in a folder or its subfolders."""
 
     folder: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.folder)
-        return spark.readStream.schema(RECORD).option("recursiveFileLookup", True).json(self.folder)
+        return spark.readStream.schema(RECORD).options(**READABLE_LINES).json(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
         if not files.exists(spark, self.folder):
             return files.empty_table(spark, RECORD)
-        return spark.read.schema(RECORD).option("recursiveFileLookup", True).json(self.folder)
+        return spark.read.schema(RECORD).options(**READABLE_LINES).json(self.folder)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.format("json").option("path", self.folder)
+        return records.writeStream.format("json").options(path=self.folder, **ALL_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -70,4 +71,4 @@ class MessageFiles:
     folder: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.text(self.folder).select(F.lit(None).cast("string").alias("key"), "value")
+        return from_text(spark.readStream.text(self.folder))

@@ -50,7 +50,9 @@ def article_cache_upsert(
     ws = Workspace(spark, data_dir, out_dir)
     folder = ws.path("streams", "articles")
     backfill = Deliveries(spark, folder)
-    backfill.prepare(ws.source(ARTICLE_LINKS).withColumn(DELIVERY, F.pmod(F.hash("link_id"), F.lit(deliveries))), "parquet")
+    # The merge does not depend on the order of arrival, so any even split of the whole log will do.
+    delivery = F.pmod(F.hash("link_id"), F.lit(deliveries))
+    backfill.prepare(ws.source(ARTICLE_LINKS).withColumn(DELIVERY, delivery), "parquet")
     for _ in backfill:
         follow_answers(spark, backfill.inbox, folder)
     return VersionedTable(spark, Output(folder, "current").path, CURRENT_ANSWER).read()

@@ -1,7 +1,6 @@
 """Builders of small inputs. All titles, people, pages and messages here are made up for the tests."""
 
 import json
-import random
 from datetime import UTC, datetime, timedelta
 
 DAY_ONE = datetime(2026, 11, 2, tzinfo=UTC)
@@ -24,7 +23,8 @@ def page(fetch_id, title, body=None, alias_of=None, **fields):
 
 
 def claim(claim_id, tconst, iso1=None, iso3=None, wm=None):
-    values = {"title_ref": tconst, "film": f"http://data.example/entity/Q{claim_id}", "iso1": iso1, "iso3": iso3, "wm": wm}
+    item = f"http://data.example/entity/Q{claim_id}"
+    values = {"title_ref": tconst, "film": item, "iso1": iso1, "iso3": iso3, "wm": wm}
     wrapped = {name: None if value is None else {"value": value} for name, value in values.items()}
     return wrapped | {"claim_id": claim_id, "retrieved_at": f"claim {claim_id}"}
 
@@ -46,79 +46,3 @@ def cast(films_by_person, category="actor"):
     pairs = [(tconst, nconst) for nconst, films in films_by_person.items() for tconst in films]
     offset = 0 if category == "actor" else 1000
     return [(tconst, offset + n, nconst, category) for n, (tconst, nconst) in enumerate(pairs)]
-
-
-def skewed_catalog(seed=7):
-    """A dirty catalogue in which one title, person, name, article, alias target and row each dominate."""
-    rng = random.Random(seed)
-    titles, people = [f"tt{n}" for n in range(260)], [f"nm{n}" for n in range(220)]
-    stars, directors = people[:14], people[8:30]
-    genres = ["Drama", "Drama,Comedy", "Drama,Horror,War", "Action", "Comedy,War", " ", None]
-    names = ["Harbour", "Harbour", "harbour ", 'Say "NA", twice', "NA", "Ünder (1999)", "日本の夏", " ", None]
-
-    def name(prefix, key):
-        return rng.choice(names) if rng.random() < 0.5 else f"{prefix} {key}"
-
-    basics = [
-        (t, rng.choice(["movie"] * 9 + ["tvSeries", None]), title, title, rng.choice([False] * 9 + [None, True]),
-         rng.choice([*range(1981, 2027, 3), 2010, 2031, None]), rng.choice([None, None, 1990]),
-         rng.choice([*range(85, 110), 41, 40, 300, 1001, -3, None]), rng.choice(genres))
-        for t in titles[3:]
-        for title in [name("Film", t)]
-    ]
-    basics += [film(t, title="Harbour") for t in titles[:3]] + [film("series", kind="tvSeries")]
-    episodes = [(f"ep{n}", "series", n // 12 + 1 if n < 36 else None, n % 12) for n in range(40)]
-    basics += [film(row[0], kind="tvEpisode") for row in episodes]
-    votes = [0, 100, 999, 1000, 5000, 10000, 20000, 20000, 90000, 90000, None]
-    ratings = [(t, rng.choice([*range(30, 91), 0, 110]) / 10, rng.choice(votes)) for t in [*titles[3:], "lost"]]
-    ratings += [(t, 7.5, 90000) for t in titles[:3]]
-    ratings += [(row[0], 9.0 - n // 6 / 2, 20 + n % 2) for n, row in enumerate(episodes)]
-    crew = [(t, rng.choice([*directors, "ghost", " ", "nm9,nm10"]), rng.choice([None, "nm9", "nm10,nm1"])) for t in titles[3:]]
-    crew += [(t, ",".join(people[5:125]), None) for t in titles[:3]]
-
-    credited = [(t, p, rng.choice(["actor", "actress"])) for t in titles for p in ["nm0", *rng.sample(stars, 3)]]
-    credited += [(t, rng.choice(directors), "director") for t in titles]
-    credited += [(t, rng.choice([*people, "ghost"]), rng.choice(["self", "writer", "editor", "", None])) for t in titles]
-    credited += [(t, p, "actor") for t in titles[:3] for p in people[10:130]]
-    credited += [(titles[0], p, category) for p in people for category in ("actress", "director", "self")]
-    principals = [(t, n, p, category) for n, (t, p, category) in enumerate(credited)] + [("tt5", None, "nm1", "actor")]
-    principals += [principals[40]] * 600 + [("lost", 1, "nm1", "actor")]
-    akas = [
-        (row[0], n, rng.choice([row[3], f" {row[3]}".upper(), "Other"]), None, rng.choice(["en", "fr", "zh", "cmn", "", None]))
-        for row in basics[:260]
-        for n in range(150 if row[0] == "tt3" else 3)
-    ]
-
-    text = "Lead [1] words\there.\n\n== Plot ==\nIt\xa0begins.  It [22] ends.\n=== More ===\nx"
-    bodies = [text, text, "Only an introduction.", "== Plot ==\n=== Act ===\nSub", "", None]
-    articles = ["Harbour", "Harbour (film)", "A/B *~ é", *(f"Page {n}" for n in range(20))]
-    pages = [
-        {"title": rng.choice(["Harbour"] * 8 + articles), "body": rng.choice(bodies), "description": rng.choice(["A FILM", "actor", None])}
-        for _ in range(90)
-    ]
-    pages += [{"title": f"Alias {n}", "alias_of": "Harbour" if n % 2 else f"Alias {n + 2}"} for n in range(40)]
-    pages += [{"title": f"Loop {n}", "alias_of": f"Loop {(n + 1) % 3}"} for n in range(4)]
-    targets = ["Harbour"] * 25 + articles + [f"Alias {n}" for n in range(30, 41)] + ["Loop 0", "Nowhere", None, None]
-    edited = ["Harbour"] * 6 + ["HARBOUR (1994 film)", "Harbour (actor)", "Harbour (river)", "Film tt7", "Ünder", ""]
-    return {
-        "title_basics": basics + [basics[5]] * 120,
-        "name_basics": [(p, name("Person", p), 1950, rng.choice([None, 1940, 2000]), None, "tt1, ,lost") for p in people],
-        "title_ratings": ratings + [ratings[7]] * 120,
-        "title_crew": crew + [crew[9]] * 120,
-        "title_episode": episodes + episodes[:2] + [("lost", "series", 3, 13)],
-        "title_principals": principals,
-        "title_akas": akas + akas[:30],
-        "language_claims": [
-            claim(n, rng.choice(["tt0"] * 99 + titles), rng.choice([None, "", "EN ", "zh", "de"]), None, rng.choice([None, "pt-br", "zh-yue"]))
-            for n in range(300)
-        ],
-        "article_links": [(n, rng.choice(["nm0"] * 200 + titles + people), rng.choice(targets)) for n in range(900)],
-        "wiki_pages": [page(n, **fields) for n, fields in enumerate(pages)],
-        "change_feed": feed(
-            *([change(rng.choice(edited), day * 40 + rng.randrange(-45, 60)) for _ in range(25)] + ["{", None] for day in range(3))
-        ),
-        "dump_lines": [
-            (n, "title_basics", "a.tsv", n, line)
-            for n, line in enumerate(["head", "tt1\tmovie\t\"Open\t\\N\t1\t19x4\t+7", "  ", "\t\t", "tt2", "head"], start=1)
-        ],
-    }

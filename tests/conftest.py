@@ -1,21 +1,17 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from tests.support import local_session, session_with_limit, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from tests.support import local_session
-
     return local_session(tmp_path_factory.mktemp("checkpoints"))
 
 
 @pytest.fixture(scope="session")
 def large_scale(spark):
     """A session that broadcasts nothing, so that small inputs take the plans meant for large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return session_with_limit(spark, -1)
 
 
 @pytest.fixture(params=["spark", "large_scale"])
@@ -31,6 +27,4 @@ def out(tmp_path):
 @pytest.fixture
 def inputs(spark, tmp_path):
     """Writes the given rows as the input tables and returns their folder."""
-    from tests.support import write_inputs
-
     return lambda **rows: write_inputs(tmp_path / "data", **rows)

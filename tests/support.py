@@ -4,6 +4,8 @@ import csv
 import io
 import math
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -28,6 +30,8 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # No test runs long enough for the JVM's optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +41,24 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
     return spark
 
 
+def session_with_limit(spark: SparkSession, broadcast_bytes: int) -> SparkSession:
+    """A further session that counts only tables of up to that size as small; with -1, none."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    return session
+
+
+def side_by_side(cases: Iterable, run: Callable[..., DataFrame]) -> dict[object, Future]:
+    """Each case's finished result. Small jobs mostly wait for scheduling, so running several at once is quicker."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(lambda case=case: run(case).toArrow()) for case in cases}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

@@ -9,7 +9,8 @@ from tests.support import read_result, records, rows, sample_dir, stated
 
 def duo_inputs(inputs, together, director_apart, actor_apart):
     """One director and one actor, from the ratings of their films together and apart."""
-    ratings = {f"{kind}{n}": r for kind, rs in zip("jda", (together, director_apart, actor_apart)) for n, r in enumerate(rs)}
+    groups = {"j": together, "d": director_apart, "a": actor_apart}
+    ratings = {f"{kind}{n}": rating for kind, group in groups.items() for n, rating in enumerate(group)}
     return inputs(
         title_basics=[film(tconst, 1990 + int(tconst[1:])) for tconst in ratings],
         title_ratings=[(tconst, rating, 1000) for tconst, rating in ratings.items()],
@@ -21,12 +22,14 @@ def duo_inputs(inputs, together, director_apart, actor_apart):
 
 def test_lift_weighs_both_partners_equally(spark, inputs, out):
     data = duo_inputs(inputs, [8.0] * 3, [5.0] * 2, [7.0] * 6)
-    assert rows(duos.duo_lift(spark, data, out)) == [("dir", "act", "Name dir", "Name act", 3, 1990, 1992, 8.0, 5.0, 7.0, 6.0, 2.0)]
+    lift = duos.duo_lift(spark, data, out)
+    assert rows(lift) == [("dir", "act", "Name dir", "Name act", 3, 1990, 1992, 8.0, 5.0, 7.0, 6.0, 2.0)]
     assert read_result(out, "duo_lift")[0]["lift"] == "2.00"
     assert read_result(out, "duo_lift_by_size")[0]["films_together"] == "3"
     (test,) = records(duo_statistics.duo_lift_significance(spark, data, out))
     assert (test["mean_lift"], test["ci_low"], test["sign_z"]) == (2.0, None, 1.0)
     assert rows(duo_statistics.duo_lift_robustness(spark, data, out)) == [(100.0, 0.0, 100.0, None, None)]
+    assert rows(duo_statistics.duo_lift_clustered(spark, data, out), "n_clusters", "std_error") == [(1, None)] * 2
     assert duos.duo_lift(spark, data, out, min_films=4).count() == 0
 
 
@@ -61,7 +64,7 @@ def test_rating_effects_are_within_one_percent_of_the_best_fit(spark):
     data = sample_dir("sf0.001")
     observations = records(stated(data, "rating_observations"))
     fit = records(person_rating_effects(spark, data))
-    design = np.array([[seen[row["factor"]] == row["factor_level"] for row in fit] for seen in observations], dtype=float)
+    design = np.array([[seen[row["factor"]] == row["factor_level"] for row in fit] for seen in observations], float)
     assert set(design.sum(axis=1)) == {3.0}
     assert list(design.sum(axis=0)) == [row["n_observations"] for row in fit] and design.sum(axis=0).min() > 0
 

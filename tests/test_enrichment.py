@@ -8,7 +8,10 @@ PLOT_PAGE = "A lead.\n\n== Plot ==\nIt  begins [1] well.\n\n== Cast ==\nNobody"
 
 
 def selected(*ids):
-    return {"title_basics": [film(tconst, 2010) for tconst in ids], "title_ratings": [(tconst, 7.0, 10) for tconst in ids]}
+    return {
+        "title_basics": [film(tconst, 2010) for tconst in ids],
+        "title_ratings": [(tconst, 7.0, 10) for tconst in ids],
+    }
 
 
 def test_people_are_picked_by_category_then_billing(spark, inputs, out):
@@ -19,7 +22,7 @@ def test_people_are_picked_by_category_then_billing(spark, inputs, out):
     }
     data = inputs(
         **selected("tt1", "tt2"),
-        title_principals=[(tconst, n, *credit) for tconst, credits in billing.items() for n, credit in enumerate(credits)],
+        title_principals=[(t, n, *credit) for t, credits in billing.items() for n, credit in enumerate(credits)],
         name_basics=[person(f"nm{n}") for n in range(10)],
     )
     assert rows(selection.select_people(spark, data, out), "nconst", "category", "ordering") == [
@@ -35,10 +38,16 @@ def test_every_gap_gets_its_note(any_scale, inputs, out):
     data = inputs(
         **selected("ok", "twin", "none", "bare", "gone", "unasked"),
         article_links=[(n, *answer) for n, answer in enumerate([*answers, ("gone", "No page")])],
-        wiki_pages=[page(1, "Story", "outdated"), page(2, "Story", PLOT_PAGE), page(3, "Alias", alias_of="Story"), page(4, "Bare", "x")],
+        wiki_pages=[
+            page(1, "Story", "outdated"),
+            page(2, "Story", PLOT_PAGE),
+            page(3, "Alias", alias_of="Story"),
+            page(4, "Bare", "x"),
+        ],
     )
     url = "https://en.wiki.example/wiki/"
-    assert rows(enrichment.enrich_films(any_scale, data, out), "tconst", "synopsis", "source_url", "retrieved_at", "note") == [
+    films = enrichment.enrich_films(any_scale, data, out)
+    assert rows(films, "tconst", "synopsis", "source_url", "retrieved_at", "note") == [
         ("bare", None, url + "Bare", "fetch 4", enrichment.NO_PLOT),
         ("gone", None, url + "No_page", None, enrichment.NO_PLOT),
         ("none", None, None, None, enrichment.NO_ARTICLE),
@@ -51,7 +60,10 @@ def test_every_gap_gets_its_note(any_scale, inputs, out):
 
 
 def test_a_rerun_keeps_cached_texts_and_picks_up_new_answers(spark, inputs, out):
-    catalog = selected("tt1") | {"title_principals": cast({"nm1": ["tt1"], "nm2": ["tt1"]}), "name_basics": [person("nm1"), person("nm2")]}
+    catalog = selected("tt1") | {
+        "title_principals": cast({"nm1": ["tt1"], "nm2": ["tt1"]}),
+        "name_basics": [person("nm1"), person("nm2")],
+    }
     links, landed = [(1, "nm1", "Ada")], [page(1, "Ada", "First version")]
     enrichment.collect_article_texts(spark, inputs(**catalog, article_links=links, wiki_pages=landed), out)
     later = inputs(
@@ -94,7 +106,8 @@ def test_name_linking_takes_the_first_fitting_page_and_resumes(spark, inputs, ou
 
     later = inputs(**catalog, wiki_pages=[*landed, page(6, "Ada Vale", description="Actress")])
     second = linking.link_entities_by_name(spark, later, out)
-    assert rows(second, "entity_id", "status", "page_title", "revision") == [*expected, ("tt2", "ok", "Ember (TV series)", None)]
+    expected.append(("tt2", "ok", "Ember (TV series)", None))
+    assert rows(second, "entity_id", "status", "page_title", "revision") == expected
     assert len(read_result(out, "link_entities_by_name")) == spark.read.text(f"{out}/caches/name_links/*").count() == 3
 
 

@@ -20,7 +20,7 @@ def random_texts(pieces, n=400, seed=1):
 
 def test_blank_means_only_spaces(spark):
     values = ["", "  ", "\t", " a ", None]
-    assert evaluate(spark, text.blank_to_null("value"), values) == [None, None, "\t", " a ", None]
+    assert evaluate(spark, text.is_blank("value"), values) == [True, True, False, False, None]
 
 
 def test_unicode_spaces_are_complete():
@@ -70,11 +70,16 @@ def test_sections_follow_page_order_and_end_at_any_heading(spark):
     assert evaluate(spark, pages.introduction("value"), bodies) == ["Lead.", "No headings", "", "Lead", "Lead", None]
 
 
+def first_plot(parts):
+    sections = zip(parts[1::2], parts[2::2])
+    return next((body.strip() for name, body in sections if name.lower() in pages.PLOT_HEADINGS), None)
+
+
 def test_sections_agree_with_a_plain_split(spark):
     bodies = random_texts(["\n", "\n== Plot ==\n", "\n=== Cast ===\n", "==", "Story", " ", "\xa0", "\r", "text"])
     pieces = [re.split(r"\n==+\s*(.+?)\s*==+\n", "\n" + body) for body in bodies]
     plots = [
-        next((text.strip() for name, text in zip(parts[1::2], parts[2::2]) if name.lower() in pages.PLOT_HEADINGS), None)
+        first_plot(parts)
         for parts in pieces
     ]
     assert evaluate(spark, pages.section("value"), bodies) == plots
@@ -103,7 +108,7 @@ def test_only_one_whole_json_object_is_accepted(spark):
     # Deliberately damaged payloads, made up for the test.
     damaged = ['{"a":2', '{"a":2} x', '{"a":2}{"a":3}', '{"a":2},{"a":3}', '[{"a":2}]', "{'a':2}", '{"a":2}]', "", None]
     payloads = table(spark, "value string", [(value,) for value in [' {"a":1,"b":[]}\n', *damaged]])
-    assert rows(payloads.select(json_objects("value", "a int"))) == [(1,)]
+    assert rows(payloads.select(json_objects("value", "a int"))) == [(None,)] * len(damaged) + [(1,)]
 
 
 def test_impossible_times_are_null_instead_of_an_error(spark):
@@ -112,7 +117,8 @@ def test_impossible_times_are_null_instead_of_an_error(spark):
 
 def test_differences_of_means_are_exact(spark):
     rng = random.Random(2)
-    cases = [(n * rng.randrange(10, 101), n, rng.randrange(10 * m, 100 * m), m) for n in range(1, 30) for m in (1, 3, 7)]
+    sizes = [(n, m) for n in range(1, 30) for m in (1, 3, 7)]
+    cases = [(n * rng.randrange(10, 101), n, rng.randrange(10 * m, 100 * m), m) for n, m in sizes]
     cases += [(213, 3, 497, 7), (5 * 10**11, 10**10, 10**12, 2 * 10**10)]
     a, b = MeanRating.of("a", "n"), MeanRating.of("b", "m")
     frame = table(spark, "a long, n long, b long, m long", cases)

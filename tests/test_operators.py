@@ -9,53 +9,43 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.operators import ranking
+from filmloom.operators.cleaning import without_repeats
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, quantile_bin, ranked_values
 from filmloom.operators.graphs import chain_ends, connected_components, follow_pointers, undirected_links
-from filmloom.operators.joins import hot_keys, keep_known, salted_join
 from filmloom.operators.outliers import flag_outliers, group_statistics
-from filmloom.operators.pairs import member_totals, recurring_pairs
+from filmloom.operators.pairs import recurring_pairs
+from filmloom.operators.quality import key_groups
 from filmloom.operators.regression import fit_additive_effects
 from filmloom.sources.scratch import materialize
-from tests.support import records, rows, table
+from filmloom.sources.tables import CREDITS
+from tests.support import plan_of, records, rows, session_with_limit, table
 
-MEMBERS = "item string, member string, is_left boolean, score int, period int, stratum int"
+MEMBERS = "item string, member string, is_left boolean, score int, period int, strata array<int>"
 
 
 @pytest.fixture(scope="module")
-def lopsided(large_scale):
-    """9,000 rows of which one key holds a third, with some null keys."""
-    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 100 != 1, F.concat(F.lit("k"), F.col("id") % 500))
-    return materialize(large_scale.range(9000).withColumn("key", key), "lopsided")
+def numbered_rows():
+    """Credits whose numbers include null and both ends of the range, with a few keys that come again."""
+    rng = random.Random(3)
+    numbers = [None, -(2**31), -65, -64, -1, 0, 1, 63, 64, 65, 128, 2**31 - 1]
+    keys = list(product([None, *(f"tt{n}" for n in range(300))], numbers))
+    keys += rng.choices(keys[:60], k=90)
+    return [(*key, f"nm{rng.getrandbits(64)}", None, None, None) for key in keys]
 
 
-def test_hot_keys_are_found_only_where_they_matter(spark, lopsided):
-    assert hot_keys(lopsided, "key") == ["hot"]
-    assert hot_keys(lopsided, "id") == []
-    assert hot_keys(lopsided.limit(0), "key") == []
-    assert hot_keys(spark.read.parquet(*lopsided.inputFiles()), "key") == []
+def test_bitmaps_count_surplus_rows_exactly(spark, numbered_rows):
+    groups = key_groups(table(spark, CREDITS.schema, numbered_rows), CREDITS)
+    expected = Counter(row[0] for row in numbered_rows) - Counter(key[0] for key in {row[:2] for row in numbered_rows})
+    assert dict(rows(groups.where("surplus > 0").groupBy("tconst").sum("surplus"))) == expected
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_never_changes_a_join(large_scale, lopsided, how):
-    other = table(large_scale, "key string, tag int", [("hot", 1), ("hot", 2), ("k7", 3), ("absent", 4), (None, 5)])
-    salted = salted_join(lopsided, other, "key", how, hot=["hot", "k8"], spread="id")
-    assert rows(salted) == rows(lopsided.join(other, "key", how))
-
-
-def test_salting_spreads_the_hot_key_over_tasks(large_scale, lopsided):
-    session = large_scale.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.read.parquet(*lopsided.inputFiles())
-    joined = salted_join(facts, facts.groupBy("key").count(), "key", hot=["hot"], spread="id")
-    per_task = joined.where("key = 'hot'").groupBy(F.spark_partition_id()).count()
-    assert max(row["count"] for row in per_task.collect()) < 1200
-
-
-def test_keep_known_drops_unknown_and_null_keys(any_scale):
-    children = table(any_scale, "id int, key string", [(1, "a"), (2, "a"), (3, "lost"), (4, None), (5, "b")])
-    known = table(any_scale, "parent string", [("a",), ("a",), ("b",), (None,)])
-    assert rows(keep_known(children, "key", known, source=children, spread="id")) == [(1, "a"), (2, "a"), (5, "b")]
+@pytest.mark.parametrize(("limit", "bypasses_shuffle"), [(-1, False), (10_000, True), (10**7, False)])
+def test_of_differing_rows_with_one_key_the_smallest_stays(spark, numbered_rows, limit, bypasses_shuffle):
+    stored = materialize(table(session_with_limit(spark, limit), CREDITS.schema, numbered_rows), "credits")
+    unique = without_repeats(stored, CREDITS)
+    assert ("LeftAnti" in plan_of(unique)) == bypasses_shuffle
+    expected = {row[:2]: row for row in sorted(numbered_rows, key=lambda row: row[2], reverse=True)}
+    assert Counter(rows(unique)) == Counter(expected.values())
 
 
 @pytest.mark.parametrize("n", [3, ranking.PUSHED_RANK_LIMIT + 1])
@@ -91,23 +81,34 @@ def test_exact_quantiles_and_their_bins(spark, size):
 
 
 def test_outliers_at_the_boundaries(any_scale):
-    groups = {"exactly three": [100] * 17 + [93, 107], "constant": [90] * 5, "alone": [70], "long": [*range(90, 130), 400]}
+    groups = {
+        "exactly three": [100] * 17 + [93, 107],
+        "constant": [90] * 5,
+        "alone": [70],
+        "long": [*range(90, 130), 400],
+    }
     data = [(group, n, value) for group, values in groups.items() for n, value in enumerate(values)]
     frame = table(any_scale, "g string, id int, x int", data)
     statistics = group_statistics(frame, "g", "x")
     assert {row["g"]: row["std"] for row in records(statistics)} == pytest.approx(
         {group: np.std(values, ddof=1) if len(values) > 1 else None for group, values in groups.items()}
     )
-    flagged = rows(flag_outliers(frame, statistics, "g", "x", "id", 3.0), "g", "x", "z_outlier", "iqr_outlier")
-    assert flagged == [("exactly three", 107, False, True), ("exactly three", 93, False, True), ("long", 400, True, True)]
+    flagged = rows(flag_outliers(frame, statistics, "g", "x", 3.0), "g", "x", "z_outlier", "iqr_outlier")
+    assert flagged == [
+        ("exactly three", 107, False, True),
+        ("exactly three", 93, False, True),
+        ("long", 400, True, True),
+    ]
 
 
 def brute_force_pairs(members, min_joint, allow_self):
     items = defaultdict(dict)
-    for item, member, is_left, score, period, stratum in members:
-        items[stratum, is_left, member][item] = (score, period)
+    for item, member, is_left, score, period, strata in members:
+        for stratum in strata:
+            items[stratum, is_left, member][item] = (score, period)
     found = []
-    for ((stratum, is_left, left), own), ((other_stratum, other_is_left, right), other) in product(items.items(), repeat=2):
+    for (stratum, is_left, left), (other_stratum, other_is_left, right) in product(items, repeat=2):
+        own, other = items[stratum, is_left, left], items[other_stratum, other_is_left, right]
         joint = [own[item] for item in own if item in other]
         if is_left and not other_is_left and stratum == other_stratum and len(joint) >= min_joint:
             total, periods = sum(score for score, _ in joint), [period for _, period in joint]
@@ -121,27 +122,25 @@ def brute_force_pairs(members, min_joint, allow_self):
 def test_recurring_pairs_with_and_without_crowded_items(large_scale, min_joint, crowd_limit, allow_self):
     rng = random.Random(min_joint)
     members = [
-        (f"i{item}", f"p{member}", is_left, 10 + item, 1990 + item % 7, stratum)
+        (f"i{item}", f"p{member}", is_left, 10 + item, 1990 + item % 7, list(range(item % 2 + 1)))
         for item in range(45)
         for is_left in (True, False)
         for member in rng.sample(range(12), 6 if item < 6 else rng.randrange(3))
-        for stratum in range(item % 2 + 1)
     ]
     stored = materialize(table(large_scale, MEMBERS, members), "members")
-    totals = member_totals(stored, ["stratum"])
-    pairs = recurring_pairs(stored, totals, min_joint, ["stratum"], allow_self, crowd_limit)
+    pairs = recurring_pairs(stored, min_joint, {"stratum": F.explode("strata")}, allow_self, crowd_limit)
     expected = brute_force_pairs(members, min_joint, allow_self)
     assert expected and sorted(rows(pairs)) == expected
 
 
 def test_one_giant_item_is_not_expanded(spark):
     """All combinations on the giant item would be 2.5 billion rows; no pair meets on it twice."""
-    people = spark.range(100_000).select(F.col("id").cast("string").alias("member"), (F.col("id") % 2 == 0).alias("is_left"))
+    people = spark.range(100_000).selectExpr("string(id) AS member", "id % 2 = 0 AS is_left")
     members = people.withColumns({"score": F.lit(50), "period": F.lit(2000)})
     own_item = F.when(F.col("member").isin("0", "1"), "shared").otherwise(F.col("member"))
     members = members.withColumn("item", F.explode(F.array(F.lit("giant"), own_item)))
     stored = materialize(members, "members")
-    assert rows(recurring_pairs(stored, member_totals(stored), 2), "left", "right", "n_joint") == [("0", "1", 2)]
+    assert rows(recurring_pairs(stored, 2), "left", "right", "n_joint") == [("0", "1", 2)]
 
 
 def walk(pointers, node, limit):
@@ -160,12 +159,11 @@ def test_chains_of_any_length_and_loops(any_scale):
     assert {node: (end, hops) for node, end, hops in rows(result)} == expected
 
 
-def test_following_a_fixed_number_of_pointers(any_scale):
-    pointers = {"a": "b", "b": "c", "c": "d", "d": None, "dead": "nowhere", "loop": "loop", "via": "dead"}
-    nodes = table(any_scale, "name string, next string, id int", [(*item, n) for n, item in enumerate(pointers.items())])
-    reached = rows(follow_pointers(nodes, "name", "next", 2), "start", "name", "hops", "id")
-    ids = {name: n for n, name in enumerate(pointers)}
-    assert reached == sorted((n, *walk(pointers, n, 2), ids.get(walk(pointers, n, 2)[0])) for n in pointers)
+@pytest.mark.parametrize("max_hops", [1, 2, 3])
+def test_following_a_fixed_number_of_pointers(any_scale, max_hops):
+    pointers = {"a": "b", "b": "c", "c": "d", "dead": "nowhere", "loop": "loop", "via": "dead"}
+    routes = follow_pointers(table(any_scale, "node string, target string", list(pointers.items())), max_hops)
+    assert rows(routes) == sorted((node, *walk(pointers, node, max_hops)) for node in pointers)
 
 
 def test_components_of_paths_stars_and_cycles(spark):
@@ -179,7 +177,8 @@ def test_components_of_paths_stars_and_cycles(spark):
     for group in groups:
         degrees = Counter(node for edge in {frozenset(edge) for edge in group} if len(edge) == 2 for node in edge)
         expected += [(node, degree, min(degrees), len(degrees)) for node, degree in degrees.items()]
-    assert rows(connected_components(undirected_links(edges, "a", "b")), "node", "degree", "component", "size") == sorted(expected)
+    components = connected_components(undirected_links(edges, "a", "b"))
+    assert rows(components, "node", "degree", "component", "size") == sorted(expected)
     assert connected_components(undirected_links(edges.limit(0), "a", "b")).count() == 0
 
 

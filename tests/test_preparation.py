@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from filmloom.plans import preparation
+from filmloom.plans import cleaning, ingestion, validation
 from filmloom.plans.genres import top_genres_per_year
 from filmloom.sources.tables import CATALOG
 from tests.builders import film, person
@@ -20,7 +20,7 @@ DIRTY = {
     "title_ratings": [("tt1", 8.0, 10), ("tt2", None, 5), ("tt3", 10.1, 5), ("tt9", 5.0, 5)],
     "title_crew": [("tt1", "nm1,nm404", None)],
     "title_episode": [("tt2", "tt1", 1, 1), ("tt3", "tt9", 1, 1)],
-    "title_principals": [("tt1", None, "nm1", " "), ("tt1", None, "nm1", " "), ("tt1", 2, "nm404"), ("tt1", 3, "nm404")],
+    "title_principals": [("tt1", None, "nm1", " ")] * 2 + [("tt1", 2, "nm404"), ("tt1", 3, "nm404")],
     "title_akas": [("tt1", 1, "One"), ("tt9", 1, "Nine")],
 }
 
@@ -40,7 +40,7 @@ def test_jobs_run_on_dumps_before_and_after_conversion(spark, tmp_path, out):
         title_ratings=["tt1\t8.0\t10", "tt2\t9.0\t99"],
     )
     assert rows(top_genres_per_year(spark, dumps, out), "genre") == [("Drama",)]
-    totals = rows(preparation.ingest_dumps(spark, dumps, out), "table_name", "column_name", "n_rows", "n_null", "total")
+    totals = rows(ingestion.ingest_dumps(spark, dumps, out), "table_name", "column_name", "n_rows", "n_null", "total")
     assert len(totals) == 39
     assert {("title_basics", "is_adult", 2, 0, 1.0), ("title_basics", "end_year", 2, 2, 0.0)} <= set(totals)
     assert rows(top_genres_per_year(spark, str(tmp_path / "dumps are gone"), out), "genre") == [("Drama",)]
@@ -48,20 +48,21 @@ def test_jobs_run_on_dumps_before_and_after_conversion(spark, tmp_path, out):
 
 def test_a_missing_dump_is_an_error(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="title_basics"):
-        preparation.ingest_dumps(spark, str(tmp_path), out)
+        ingestion.ingest_dumps(spark, str(tmp_path), out)
 
 
 def test_profile_is_published_with_the_emptiest_columns(spark, inputs, out):
-    profile = preparation.profile_missing(spark, inputs(title_basics=DIRTY["title_basics"]), out)
+    profile = validation.profile_missing(spark, inputs(title_basics=DIRTY["title_basics"]), out)
     assert rows(profile.where("column_name = 'genres'"), "null_count", "empty_count", "missing_pct") == [(1, 1, 40.0)]
     assert rows(profile.where("column_name = 'job'"), "n_rows", "missing_pct") == [(0, None)]
     assert len(read_result(out, "profile_missing")) == 39
     emptiest = [(row["column_name"], row["missing_pct"]) for row in read_result(out, "emptiest_columns")]
-    assert emptiest[:3] == [("end_year", "60.000"), ("genres", "40.000"), ("is_adult", "20.000")] and len(emptiest) == 5
+    assert emptiest[:3] == [("end_year", "60.000"), ("genres", "40.000"), ("is_adult", "20.000")]
+    assert len(emptiest) == 5
 
 
 def test_checks_count_ids_surplus_rows_and_violations(spark, inputs, out):
-    report = rows(preparation.quality_report(spark, inputs(**DIRTY), out))
+    report = rows(validation.quality_report(spark, inputs(**DIRTY), out))
     assert len(report) == len(read_result(out, "quality_report")) == 23
     assert {".".join(row[:3]): row[3] for row in report if row[3]} == {
         "name_basics.orphan.known_for_titles": 1,
@@ -84,29 +85,31 @@ def test_checks_count_ids_surplus_rows_and_violations(spark, inputs, out):
 def test_single_checks_are_merged_and_replaced(spark, inputs, out):
     data = inputs(**DIRTY)
     for check in ("title_crew.orphan.directors", "title_basics.rule.end_year"):
-        preparation.quality_report(spark, data, out, check=check)
+        validation.quality_report(spark, data, out, check=check)
     repaired = inputs(**DIRTY | {"name_basics": [person("nm1"), person("nm404")]})
-    merged = preparation.quality_report(spark, repaired, out, check="title_crew.orphan.directors")
+    merged = validation.quality_report(spark, repaired, out, check="title_crew.orphan.directors")
     assert rows(merged, "subject", "n_issues") == [("directors", 0), ("end_year", 1)]
     with pytest.raises(ValueError, match="unknown check"):
-        preparation.quality_report(spark, data, out, check="spelling")
+        validation.quality_report(spark, data, out, check="spelling")
 
 
 def test_cleaning_repairs_drops_and_is_idempotent(any_scale, inputs, out, tmp_path):
-    account = preparation.clean_catalog(any_scale, inputs(**DIRTY), out)
+    account = cleaning.clean_catalog(any_scale, inputs(**DIRTY), out)
     removed = {"title_basics": 1, "title_ratings": 3, "title_episode": 1, "title_principals": 3, "title_akas": 1}
     assert dict(rows(account, "table_name", "rows_removed")) == dict.fromkeys(CATALOG, 0) | removed
 
     def cleaned(name):
         return any_scale.read.parquet(f"{out}/clean/{name}.parquet")
 
-    assert rows(cleaned("title_basics"), "tconst", "original_title", "start_year", "end_year", "runtime_minutes")[1:] == [
+    titles = cleaned("title_basics")
+    assert rows(titles, "tconst", "original_title", "start_year", "end_year", "runtime_minutes")[1:] == [
         ("tt2", " Kept ", 2001, None, None),
         ("tt3", None, None, 1999, 1000),
         ("tt4", "Title tt4", 2031, None, None),
     ]
     assert rows(cleaned("name_basics"), "death_year", "known_for_titles") == [(None, "tt1, ,tt9"), (1990, None)]
     assert rows(cleaned("title_principals"), "ordering", "nconst", "category") == [(None, "nm1", None)]
-    again = preparation.clean_catalog(any_scale, f"{out}/clean", str(tmp_path / "again"))
-    assert rows(again, "table_name", "rows_before", "null_cells") == rows(account, "table_name", "rows_after", "null_cells")
+    again = cleaning.clean_catalog(any_scale, f"{out}/clean", str(tmp_path / "again"))
+    after_first = rows(account, "table_name", "rows_after", "null_cells")
+    assert rows(again, "table_name", "rows_before", "null_cells") == after_first
     assert set(rows(again, "rows_removed")) == {(0,)}

@@ -1,5 +1,7 @@
 """The catalogue questions on rows with a planted answer, and on the ties and boundaries around it."""
 
+from itertools import product
+
 import pytest
 
 from filmloom.plans import careers, claims, directors, genres, languages, roles, runtimes, series
@@ -18,7 +20,7 @@ def rated(ratings, votes=20_000, **film_fields):
 
 def test_only_feature_films_can_be_runtime_outliers(spark, inputs, out):
     usual = [film(f"tt{n}", runtime=90 + n % 5) for n in range(40)]
-    others = [film("short", runtime=40), film("adult", runtime=300, adult=True), film("undated", year=None, runtime=300)]
+    others = [film("short", runtime=40), film("adult", runtime=300, adult=True), film("undated", None, runtime=300)]
     data = inputs(title_basics=[*usual, *others, film("long", runtime=400, adult=None)])
     outliers = runtimes.runtime_outliers(spark, data, out)
     assert rows(outliers, "tconst", "direction", "z_outlier", "iqr_outlier") == [("long", "longer", True, True)]
@@ -44,7 +46,8 @@ def test_genres_share_a_film_and_tie_alphabetically(spark, inputs, out):
         (1991, 1, "Drama", None),
     ]
     genres.top_genres_vs_rest(spark, data, out, first_year=1990, last_year=1990)
-    published = [(row["genre_group"], row["total_votes"], row["avg_rating"]) for row in read_result(out, "top_genres_vs_rest")]
+    result = read_result(out, "top_genres_vs_rest")
+    published = [(row["genre_group"], row["total_votes"], row["avg_rating"]) for row in result]
     assert published == [("top3", "250", "6.60"), ("rest", "10", "6.00")]
 
 
@@ -55,19 +58,36 @@ def test_one_hit_needs_exactly_one_hit_and_a_mean_of_at_most_six(spark, inputs,
         **rated({tconst: rating for tconst, (_, rating) in films.items()}, votes=100),
         title_crew=[(tconst, name) for tconst, (name, _) in films.items()] * 2,
     )
-    assert rows(directors.one_hit_directors(spark, data, out)) == [("edge", None, "Title edge0", 2000, 8.0, 100, 3, 6.0)]
+    found = directors.one_hit_directors(spark, data, out)
+    assert rows(found) == [("edge", None, "Title edge0", 2000, 8.0, 100, 3, 6.0)]
+    lenient = directors.one_hit_directors(spark, data, out, hit_rating=8.1, weak_rating=4.0, min_others=1)
+    assert rows(lenient, "nconst") == [("few",)]
     assert directors.one_hit_directors(spark, data, out, min_votes=101).count() == 0
     assert read_result(out, "one_hit_directors") == []
 
 
 def test_series_decline_breaks_ties_by_votes_and_needs_a_rated_last_season(spark, inputs, out):
-    episodes = [(f"{s}-{season}-{n}", s, season, n) for s in ("fell", "open") for season in (1, 2, 3) for n in range(10)]
+    numbers = product(("fell", "open"), (1, 2, 3), range(10))
+    episodes = [(f"{parent}-{season}-{n}", parent, season, n) for parent, season, n in numbers]
     special = {"1-0": (9.5, 21), "3-1": (9.5, 20), "3-9": (2.0, 21), "1-5": (2.0, 20), "2-2": (1.0, 19)}
     ratings = [(row[0], *special.get(row[0][5:], (7.0, 50))) for row in episodes]
     episodes.append(("open-4-0", "open", 4, 0))
     titles = [film(row[0], kind="tvEpisode") for row in episodes] + [film(s, kind="tvSeries") for s in ("fell", "open")]
-    result = series.series_decline(spark, inputs(title_basics=titles, title_episode=episodes, title_ratings=ratings), out)
-    assert rows(result, "best_episode", "worst_episode", "n_big_seasons", "series_rating") == [("fell-1-0", "fell-3-9", 3, None)]
+    data = inputs(title_basics=titles, title_episode=episodes, title_ratings=ratings)
+    columns = ("best_episode", "worst_episode", "n_big_seasons", "series_rating")
+    assert rows(series.series_decline(spark, data, out), *columns) == [("fell-1-0", "fell-3-9", 3, None)]
+    assert series.series_decline(spark, data, out, min_episodes=11).count() == 0
+
+
+def test_a_series_trend_uses_every_rated_episode_once(spark, inputs):
+    ratings = {"e1": (1, 9.0), "e2": (1, 8.0), "e3": (3, 7.5), "unrated": (9, None), "unnumbered": (None, 1.0)}
+    data = inputs(
+        title_basics=[film("show", kind="tvSeries"), *(film(tconst, kind="tvEpisode") for tconst in ratings)],
+        title_episode=[(tconst, "show", season, 1) for tconst, (season, _) in ratings.items()] + [("e1", "show", 1, 1)],
+        title_ratings=[(tconst, rating, 20) for tconst, (_, rating) in ratings.items()],
+    )
+    trend = series.series_trends(spark, data)
+    assert rows(trend, "last_season", "n_rated", "change_per_season") == [(3, 3, pytest.approx(-0.5))]
 
 
 def test_early_peak_needs_a_real_drop(spark, inputs, out):
@@ -85,7 +105,10 @@ def test_early_peak_needs_a_real_drop(spark, inputs, out):
         name_basics=[person(name) for name in shapes],
     )
     peaks = careers.early_peak_actors(spark, data, out)
-    assert rows(peaks, "nconst", "n_movies", "span_years", "best_year") == [("fading", 15, 28, 1980), ("tied best", 15, 28, 1994)]
+    assert rows(peaks, "nconst", "n_movies", "span_years", "best_year", "best_movie") == [
+        ("fading", 15, 28, 1980, "Title fading 0"),
+        ("tied best", 15, 28, 1994, "Title tied best 7"),
+    ]
     assert read_result(out, "early_peak_actors")[0]["rating_drop"] == "2.25"
 
 
@@ -118,7 +141,11 @@ def language_data(inputs):
     return inputs(
         **rated({f"tt{n}": 8.0 for n in range(5)} | {"weak": 6.9}),
         language_claims=[claim(n, tconst, code) for n, (tconst, code) in enumerate(pairs)],
-        title_akas=[(t, n, f" TITLE {t}", None, code) for t, codes in kept_title.items() for n, code in enumerate(codes)],
+        title_akas=[
+            (tconst, n, f" TITLE {tconst}", None, code)
+            for tconst, codes in kept_title.items()
+            for n, code in enumerate(codes)
+        ],
         title_principals=cast({"nm1": ["tt0", "tt1", "tt3", "tt3", "weak"]}),
         name_basics=[person("nm1")],
     )
@@ -161,7 +188,8 @@ def test_language_table_holds_one_real_claim_per_code(spark):
     keys = [(row["tconst"], row["language_code"]) for row in result]
     assert len(keys) == len(set(keys)) and set(keys) == {(row["tconst"], row["language_code"]) for row in possible}
     for row in result:
-        assert row["retrieved_at"] and (row | {"retrieved_at": None} if row["note"] == claims.NO_ITEM else row) in possible
+        assert row["retrieved_at"]
+        assert (row | {"retrieved_at": None} if row["note"] == claims.NO_ITEM else row) in possible
 
 
 def test_all_questions_and_a_chosen_one(spark, out):

@@ -1,30 +1,64 @@
 """Every job that has an SQL statement must return exactly what the statement gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from filmloom.cli import all_jobs
 from filmloom.plans.pipeline import STAGES, full_rebuild
 from filmloom.plans.report import report_tables
-from tests.builders import skewed_catalog
-from tests.support import STATEMENTS, assert_same, sample_dir, stated, write_inputs
+from tests.skewed import skewed_inputs
+from tests.support import (
+    STATEMENTS,
+    assert_same,
+    plan_of,
+    sample_dir,
+    session_with_limit,
+    side_by_side,
+    stated,
+    write_inputs,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if name in STATEMENTS}
 # These only run other jobs, which the pipeline tests below cover.
 COMPOSITE = {"full_rebuild", "run_all_questions", "report_figures", "report_tables"}
 SINGLE = [name for name in JOBS if name not in COMPOSITE]
-
-
-def run_side_by_side(names, run):
-    """Small jobs mostly wait for scheduling, so running several at once shortens the suite."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda name=name: run(JOBS[name]).toArrow()) for name in names}
+# Between them, these jobs run every plan that differs for large inputs.
+AT_SCALE = [
+    "stream_entity_bursts",
+    "ingest_dumps",
+    "scan_title_dump",
+    "audit_dump_cells",
+    "quality_report",
+    "clean_catalog",
+    "result_csv_round_trip",
+    "runtime_outliers",
+    "top_genres_vs_rest",
+    "one_hit_sensitivity",
+    "series_decline",
+    "multilingual_actors",
+    "original_language_tiebreak",
+    "early_peak_summary",
+    "multi_role_people",
+    "role_combination_ratings",
+    "crew_credit_agreement",
+    "duo_circles",
+    "duo_lift",
+    "duo_effect_by_genre",
+    "duo_lift_by_baseline",
+    "top_entities",
+    "alias_chain_ends",
+    "extract_page_texts",
+    "link_method_agreement",
+    "enrich_films",
+    "enrich_people",
+]
+# These jobs have a third plan for when the tables are too large to broadcast but what they derive is not.
+IN_BETWEEN = ["clean_credits", "duo_lift", "early_peak_actors", "multi_role_people", "series_decline", "enrich_people"]
 
 
 @pytest.fixture(scope="module")
 def alone_on_sample(spark):
-    return run_side_by_side(SINGLE, lambda job: job(spark, sample_dir("sf0.01")))
+    return side_by_side(SINGLE, lambda name: JOBS[name](spark, sample_dir("sf0.01")))
 
 
 @pytest.mark.parametrize("name", SINGLE)
@@ -35,30 +69,48 @@ def test_job_started_alone(alone_on_sample, name):
 
 
 @pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("skewed"), **skewed_catalog())
+def with_small_broadcasts(spark):
+    session = session_with_limit(spark, 20_000)
+    return side_by_side(IN_BETWEEN, lambda name: JOBS[name](session, sample_dir("sf0.01")))
 
 
-# Between them, these jobs run every plan that differs for large inputs.
-AT_SCALE = [
-    *("ingest_dumps", "scan_title_dump", "quality_report", "clean_catalog", "result_csv_round_trip"),
-    *("runtime_outliers", "top_genres_vs_rest", "one_hit_sensitivity", "series_decline", "multilingual_actors"),
-    *("original_language_tiebreak", "early_peak_summary", "multi_role_people", "role_combination_ratings"),
-    *("duo_lift", "duo_effect_by_genre", "duo_circles", "duo_lift_by_baseline", "top_entities", "alias_chain_ends"),
-    *("extract_page_texts", "link_method_agreement", "enrich_films", "enrich_people", "stream_entity_bursts"),
-]
+@pytest.mark.parametrize("name", IN_BETWEEN)
+def test_job_that_can_broadcast_only_derived_tables(with_small_broadcasts, name):
+    assert_same(with_small_broadcasts[name].result(), stated(sample_dir("sf0.01"), name))
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("skewed"), **skewed_inputs())
 
 
 @pytest.fixture(scope="module")
 def alone_on_skewed(large_scale, skewed_dir):
-    return run_side_by_side(AT_SCALE, lambda job: job(large_scale, skewed_dir))
+    """The jobs' results by name, and the plans of all tables that they wrote or returned."""
+    plans = []
+
+    def recorded(df):
+        plans.append(plan_of(df))
+        return df
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(large_scale.range(0)), "write", property(lambda df: DataFrameWriter(recorded(df))))
+        return side_by_side(AT_SCALE, lambda name: recorded(JOBS[name](large_scale, skewed_dir))), plans
 
 
 @pytest.mark.parametrize("name", AT_SCALE)
 def test_job_with_hot_keys_and_no_broadcast(alone_on_skewed, skewed_dir, name):
+    results, _ = alone_on_skewed
     expected = stated(skewed_dir, name)
     assert expected.num_rows > 0
-    assert_same(alone_on_skewed[name].result(), expected)
+    assert_same(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("operator", ["Broadcast", "CartesianProduct", "EvalPython", "Coalesce 1"])
+def test_plans_for_large_inputs_avoid_what_does_not_scale(alone_on_skewed, operator):
+    _, plans = alone_on_skewed
+    assert len(plans) > len(AT_SCALE)
+    assert not [plan for plan in plans if operator in plan]
 
 
 @pytest.fixture(scope="module", params=["sample", "empty"])

@@ -11,7 +11,7 @@ from filmloom.sources.caches import LookupCache
 from filmloom.sources.dumps import find_dump, land_lines, read_dump
 from filmloom.sources.layers import DumpLayer, ParquetLayer, best_layer
 from filmloom.sources.results import count_records, read_csv, read_csv_numbered, write_csv
-from filmloom.sources.tables import DUMP_LINES, RATINGS, TITLES
+from filmloom.sources.tables import CREW, DUMP_LINES, RATINGS, TITLES
 from filmloom.sources.versions import VersionedTable
 from tests.support import rows, table
 
@@ -41,8 +41,17 @@ def test_long_files_land_in_pieces_with_a_header_each(spark, tmp_path):
     land_lines(table(spark, DUMP_LINES.schema, log), [RATINGS, TITLES], str(tmp_path), lines_per_file=10)
     pieces = [gzip.decompress(path.read_bytes()).decode() for path in tmp_path.rglob("part-*.gz")]
     assert len(pieces) == 3 and all(piece.startswith("tconst\taverage_rating\tnum_votes\n") for piece in pieces)
-    assert DumpLayer("tsv", str(tmp_path)).read(spark, RATINGS.name).agg(F.sum("num_votes")).first()[0] == sum(range(2, 26))
-    assert not DumpLayer("tsv", str(tmp_path)).holds(spark, TITLES.name)
+    landed = DumpLayer("tsv", str(tmp_path))
+    assert landed.read(spark, RATINGS.name).agg(F.sum("num_votes")).first()[0] == sum(range(2, 26))
+    assert not landed.holds(spark, TITLES.name)
+
+
+def test_no_character_but_the_tab_is_special_in_a_dump(spark, tmp_path):
+    # Deliberately awkward cells, made up for the test.
+    cells = ['"open', 'a "b" c', "back\\", "\\N ", "#", "carriage\rreturn", "last\r", "\0nul", "\ufeffmark", "😀" * 9000]
+    log = [(n, CREW.name, "one.tsv", n, f"{cell}\t{cell}\t{cell}") for n, cell in enumerate(cells, start=2)]
+    land_lines(table(spark, DUMP_LINES.schema, log), [CREW], str(tmp_path))
+    assert rows(DumpLayer("tsv", str(tmp_path)).read(spark, CREW.name)) == [(cell,) * 3 for cell in sorted(cells)]
 
 
 def test_the_first_complete_layer_wins(spark, tmp_path):
@@ -69,7 +78,8 @@ def test_csv_keeps_every_value_and_the_order_across_files(any_scale, tmp_path):
 
 
 def test_csv_sorts_before_it_rounds(spark, tmp_path):
-    write_csv(table(spark, "id string, x double", [("a", 1.004), ("b", 1.001), ("c", 2e7)]), str(tmp_path), ["x"], {"x": 2})
+    values = table(spark, "id string, x double", [("a", 1.004), ("b", 1.001), ("c", 2e7)])
+    write_csv(values, str(tmp_path), ["x"], {"x": 2})
     assert next(tmp_path.glob("part-*")).read_text() == "id,x\nb,1.00\na,1.00\nc,20000000.00\n"
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from filmloom.sources.tables import ARTICLE_LINKS
 from filmloom.sources.versions import VersionedTable
-from filmloom.streaming import jobs, live, upsert
+from filmloom.streaming import feed_health, jobs, live, upsert
 from filmloom.streaming.matching import match_edits
-from filmloom.streaming.messages import MESSAGE, RECORD, decode_messages, edits, encode_changes
+from filmloom.streaming.messages import MESSAGE, decode_messages, edits, encode_changes, from_text, to_text
 from filmloom.streaming.outputs import Output, run_streams
-from filmloom.streaming.topics import KafkaTopic
+from filmloom.streaming.topics import FolderTopic, KafkaTopic
 from filmloom.streaming.windows import TRACKED_PAGES, Windowing, edit_windows
 from tests.builders import DAY_ONE, change, feed, film
-from tests.support import read_result, records, rows, sample_dir, stated, table
+from tests.support import read_result, records, rows, sample_dir, side_by_side, stated, table
 
 WATCHED = {"title_basics": [film("tt1", title="Drift")], "title_ratings": [("tt1", 7.0, 5000)]}
 
@@ -42,7 +42,24 @@ def test_only_well_formed_edits_of_wanted_pages_are_published(spark):
     assert encode_changes(source, wikis=None, namespaces=None).count() == 5
     assert encode_changes(source, wikis=[]).count() == 0
     fields = [field.split()[0] for field in MESSAGE.split(", ")]
-    assert list(json.loads(encode_changes(source).first().value)) == fields
+    assert list(json.loads(to_text(encode_changes(source)).first().value)) == fields
+    assert rows(decode_messages(from_text(to_text(encode_changes(source))))) == rows(published)
+
+
+def test_a_folder_topic_skips_unreadable_lines(spark, tmp_path):
+    # The second and third line are deliberately damaged for the test.
+    record = f'{{"key": "Drift", "value": {change("Drift")}}}'
+    (tmp_path / "messages.json").write_text("\n".join([record, record[:-1], "not JSON", record]))
+    assert rows(edits(FolderTopic(str(tmp_path)).read(spark)), "title") == [("Drift",), ("Drift",)]
+
+
+def test_every_message_of_the_feed_has_one_outcome(spark, inputs):
+    sent = [change("A"), change("A", type="log", wiki="x"), change("A", wiki=None), change("", namespace=1), change("")]
+    outcomes = feed_health.feed_outcomes(spark, inputs(change_feed=feed(sent, ["{", None])))
+    assert [(day.day, outcome, n) for day, outcome, n in rows(outcomes)] == [
+        *((2, outcome, 1) for outcome in ("no title", "not an edit", "other namespace", "other wiki", "published")),
+        (3, "unreadable", 2),
+    ]
 
 
 def test_matching_needs_a_time_and_a_fitting_qualifier(any_scale):
@@ -53,7 +70,8 @@ def test_matching_needs_a_time_and_a_fitting_qualifier(any_scale):
     )
     titles = [" drift ", "DRIFT (1979 Film)", "Drift (actress)", "Drift (franchise)", "Elsewhere"]
     values = [*map(change, titles), change("Drift", timestamp=None), "not JSON"]
-    matches = match_edits(edits(table(any_scale, RECORD, [(None, v) for v in values])), dictionary, hot=["drift"])
+    messages = from_text(table(any_scale, "value string", [(value,) for value in values]))
+    matches = match_edits(edits(messages), dictionary, hot=["drift"])
     assert rows(matches, "title", "entity_id") == [
         *[(" drift ", entity) for entity in ("nm1", "tt1", "tt2")],
         *[("DRIFT (1979 Film)", entity) for entity in ("tt1", "tt2")],
@@ -74,7 +92,7 @@ def test_a_window_lists_ten_pages_however_many_it_has(spark, n_pages):
 
 def assert_windows(actual, expected):
     found = {window["window_start"]: window for window in records(actual)}
-    assert len(found) == actual.count() == len(expected) > 0
+    assert len(found) == actual.num_rows == len(expected) > 0
     for exact in expected:
         window, n_pages = found[exact["window_start"]], len(exact["pages"])
         assert (window["window_end"], window["matches"]) == (exact["window_end"], exact["matches"])
@@ -83,18 +101,25 @@ def assert_windows(actual, expected):
         assert len(set(window["pages"]) & set(exact["pages"])) == len(window["pages"]) == min(10, n_pages)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement", "conditions"),
-    [
-        (jobs.stream_burst_windows, "edit_windows", ["is_closed"]),
-        (jobs.stream_windows_tumbling, "edit_windows", ["is_closed", "is_tumbling"]),
-        (jobs.stream_windows_update, "edit_windows", []),
-        (jobs.stream_windows_complete, "lossless_edit_windows", []),
-    ],
-)
-def test_window_streams_on_the_sample(spark, job, statement, conditions):
+# Each window job, the statement of its exact windows, and the flags that pick its rows from them.
+WINDOW_JOBS = {
+    jobs.stream_burst_windows: ("edit_windows", ["is_closed"]),
+    jobs.stream_windows_tumbling: ("edit_windows", ["is_closed", "is_tumbling"]),
+    jobs.stream_windows_update: ("edit_windows", []),
+    jobs.stream_windows_complete: ("lossless_edit_windows", []),
+}
+
+
+@pytest.fixture(scope="module")
+def sample_windows(spark):
+    return side_by_side(WINDOW_JOBS, lambda job: job(spark, sample_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS)
+def test_window_streams_on_the_sample(sample_windows, job):
+    statement, conditions = WINDOW_JOBS[job]
     exact = records(stated(sample_dir("sf0.01"), statement))
-    assert_windows(job(spark, sample_dir("sf0.01")), [row for row in exact if all(row[name] for name in conditions)])
+    assert_windows(sample_windows[job].result(), [row for row in exact if all(row[name] for name in conditions)])
 
 
 def test_a_late_edit_counts_only_in_its_open_windows(spark, inputs, out):
@@ -103,7 +128,7 @@ def test_a_late_edit_counts_only_in_its_open_windows(spark, inputs, out):
     expected = dict.fromkeys(range(65, 131, 5), 1) | {105: 2}
     for _ in range(2):
         windows = rows(jobs.stream_burst_windows(spark, data, out, min_matches=2), "window_end", "matches", "flagged")
-        assert [(minute(end), n, flagged) for end, n, flagged in windows] == [(e, n, n == 2) for e, n in expected.items()]
+        assert [(minute(end), *counts) for end, *counts in windows] == [(end, n, n == 2) for end, n in expected.items()]
 
 
 def test_updates_report_only_the_windows_that_changed(spark, inputs, out):
@@ -138,13 +163,21 @@ def test_the_live_monitor_stops_at_its_timeout_and_resumes(spark, inputs, out, t
         matches = live.stream_broker_consume(spark, data, out, input_dir=str(dropped), trigger_seconds=None)
         assert matches.count() == 3 + n
     started = time.monotonic()
-    assert live.stream_broker_consume(spark, data, out, input_dir=str(dropped), trigger_seconds=0.2, timeout=1).count() == 4
+    matches = live.stream_broker_consume(spark, data, out, input_dir=str(dropped), trigger_seconds=0.2, timeout=1)
+    assert matches.count() == 4
     assert time.monotonic() - started < 60 and not spark.streams.active
     summary = dict(rows(live.stream_live_summary(spark, data, out, produced=6)))
     assert (summary["events_in_topic"], summary["matched_events"], summary["windows_flagged"]) == (6, 4, 6)
     assert read_result(out, "stream_windows")[0]["window_start"].startswith("2026-11-01T23:35")
 
 
+def test_without_a_broker_the_monitor_reads_the_published_feed(spark, inputs, out):
+    data = inputs(**WATCHED, change_feed=feed([change("Drift", 0), change("Other", 1)], [change("Drift", 90)]))
+    for _ in range(2):
+        assert live.stream_broker_consume(spark, data, out).count() == 2
+    assert dict(rows(live.stream_live_summary(spark, data, out)))["windows_written"] == 6
+
+
 def test_one_failing_stream_stops_the_other(spark, tmp_path):
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     broken = ticks.select(F.raise_error("stopped").cast("int").alias("value"))
