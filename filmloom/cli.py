@@ -5,7 +5,6 @@ Every job is a command, and its keyword parameters are the command's options.
 
 import argparse
 import inspect
-import logging
 import types
 import typing
 from collections.abc import Sequence
@@ -85,6 +84,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="filmloom", description="Film catalogue analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -111,9 +111,8 @@ def run(spark, arguments: Sequence[str] | None = None) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     name = build_parser().parse_args(arguments).job
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("filmloom").setLevel(logging.INFO)
     spark = build_session(f"filmloom {name}")
     try:
         run(spark, arguments)

@@ -21,6 +21,7 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
     return ratio(column(part) * 100.0, whole)
 
 
@@ -30,6 +31,7 @@ def percent_where(condition: Column) -> Column:
 
 
 def decade(year: ColumnOrName) -> Column:
+    """The year floored to a multiple of ten."""
     return (F.floor(column(year) / 10) * 10).cast("int")
 
 
@@ -60,6 +62,7 @@ class MeanRating:
         return cls(column(total).cast(WIDE_INTEGER), column(count).cast(WIDE_INTEGER))
 
     def minus(self, other: "MeanRating") -> "MeanRating":
+        """The difference of the two means."""
         return MeanRating(self.total * other.count - other.total * self.count, self.count * other.count)
 
     def midpoint(self, other: "MeanRating") -> "MeanRating":

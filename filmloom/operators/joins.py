@@ -101,18 +101,18 @@ def merge_on(key: str, required: Sequence[DataFrame], optional: Sequence[DataFra
     )
 
 
-def missing_ids(known: DataFrame, references: Sequence[DataFrame]) -> DataFrame:
-    """Each ``id`` of the one-column ``references`` that is not ``known``, and which of them hold it.
+def missing_ids(known: DataFrame, referring: Sequence[DataFrame]) -> DataFrame:
+    """Each ``id`` of the one-column tables ``referring`` that is not ``known``, and which of them hold it.
 
-    Bit ``i`` of ``used_by`` stands for reference ``i``. One aggregate serves all references, so the
+    Bit ``i`` of ``used_by`` stands for table ``i``. One aggregate serves all of them, so the
     known ids are read once and an id's repeats are combined before the shuffle.
     """
     tagged = [
         ids.toDF("id").withColumn("used_by", F.lit(1 << bit).cast("long"))
-        for bit, ids in enumerate([*references, known])
+        for bit, ids in enumerate([*referring, known])
     ]
     usage = union_all(tagged).groupBy("id").agg(F.bit_or("used_by").alias("used_by"))
-    return usage.where(F.col("used_by") < (1 << len(references)))
+    return usage.where(F.col("used_by") < (1 << len(referring)))
 
 
 def keep_known(rows: DataFrame, key: str, known: DataFrame, *, source: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from filmloom.plans.pages import answer_lookups, destinations, resolve_names
 from filmloom.plans.selection import select_films, select_people
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.scratch import materialize
+from filmloom.sources.sizes import compact
 from filmloom.sources.tables import ARTICLE_LINKS, PAGES, PEOPLE
 
 # Why a film or person has no text.
@@ -61,11 +62,11 @@ def collect(ws: Workspace, subject: Subject, selection: DataFrame) -> tuple[Data
 
     An id that has no answer yet is not cached, so it is tried again once more answers have landed.
     """
-    ids = selection.select(F.col(subject.id_column).alias("entity_id")).distinct()
+    ids = compact(selection.select(F.col(subject.id_column).alias("entity_id"))).distinct()
     articles = ws.cache(f"{subject.kind}_articles", ARTICLE_RECORD, ["entity_id"]).fill(
         ids, lambda missing: answer_lookups(missing, ws.source(ARTICLE_LINKS))
     )
-    names = articles.select("article").where(F.col("article").isNotNull()).distinct()
+    names = compact(articles.select("article")).where(F.col("article").isNotNull()).distinct()
     texts = ws.cache(f"{subject.kind}_texts", TEXT_RECORD, ["article"]).fill(
         names, lambda missing: look_up_texts(missing, ws.source(PAGES), subject.extract)
     )

@@ -9,6 +9,7 @@ from filmloom.operators.ranking import top_rows
 from filmloom.operators.reshape import aggregate_rows
 from filmloom.plans.catalog import is_feature_film
 from filmloom.plans.workspace import Workspace
+from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import TITLES
 
 Z_LIMIT = 3.0
@@ -29,8 +30,9 @@ def _statistics(ws: Workspace) -> DataFrame:
 
 def _derive_outliers(ws: Workspace, z: float = Z_LIMIT) -> DataFrame:
     statistics = ws.store(STATISTICS, _derive_statistics(ws))
-    films = _by_genre(ws.catalog.rows(TITLES, is_feature_film()))
-    # Repeats are removed after flagging, so only the outliers are shuffled.
+    # With broadcast statistics, films are flagged where they are read and only outliers are deduplicated.
+    read = ws.catalog.rows if is_small(statistics) else ws.catalog.unique
+    films = _by_genre(read(TITLES, is_feature_film()))
     outliers = flag_outliers(films, statistics, "genre", "runtime_minutes", z).dropDuplicates(["genre", "tconst"])
     return outliers.select(
         "genre",

@@ -1,21 +1,17 @@
 """Which titles and people are worth enriching or watching?"""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import entries, match_key
-from filmloom.operators.joins import merge_on
 from filmloom.operators.ranking import top_per_group
 from filmloom.operators.reshape import union_all
 from filmloom.plans.catalog import ACTING_OR_DIRECTING, Catalog
 from filmloom.plans.genres import FIRST_YEAR, LAST_YEAR
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
-from filmloom.sources.tables import PEOPLE, RATINGS
-
-log = logging.getLogger(__name__)
+from filmloom.sources.sizes import compact
+from filmloom.sources.tables import RATINGS
 
 FILMS_PER_GROUP = 10
 PEOPLE_PER_FILM = 3
@@ -58,13 +54,16 @@ def leading_people(credits: DataFrame, per_film: int) -> DataFrame:
 def select_people(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, per_film: int = PEOPLE_PER_FILM
 ) -> DataFrame:
-    """Store the people to enrich: the first ``per_film`` principals of each selected film."""
+    """Store the people to enrich: the first ``per_film`` principals of each selected film.
+
+    Also publishes the numbers of distinct films and people.
+    """
     ws = Workspace(spark, data_dir, out_dir)
-    films = ws.result_of(select_films).select("tconst").distinct()
+    films = compact(ws.result_of(select_films).select("tconst")).distinct()
     credits = ws.catalog.of_known_people(ws.catalog.credits(films, None, "category", "ordering"))
     people = ws.store("select_people", leading_people(credits, per_film))
-    if log.isEnabledFor(logging.INFO):
-        log.info("selected %d films and %d people", films.count(), people.select("nconst").distinct().count())
+    counts = [F.count("tconst").alias("n_films"), F.count_distinct("nconst").alias("n_people")]
+    ws.publish("selection_size", compact(union_all([films, people.select("nconst")])).agg(*counts))
     return people
 
 
@@ -109,9 +108,8 @@ def popular_entities(
     catalog = catalog.as_delivered()
     titles = catalog.rated_titles(F.col("title_type").isin(*WATCHED_TITLE_TYPES), F.col("num_votes") >= min_title_votes)
     hits = sized(catalog.unique(RATINGS, F.col("num_votes") >= min_person_votes).select("tconst", "num_votes"), "hits")
-    credits = catalog.credits(hits, ACTING_OR_DIRECTING).drop("tconst")
-    # Merging keeps the largest of a person's votes.
-    people = merge_on("nconst", [credits, catalog.rows(PEOPLE)])
+    credited = catalog.credits(hits, ACTING_OR_DIRECTING).groupBy("nconst").agg(F.max("num_votes").alias("num_votes"))
+    people = catalog.with_names(credited, how="inner")
     entities = union_all(
         [
             _as_entities(titles, "title", "tconst", "primary_title", "num_votes", "start_year"),

@@ -5,5 +5,6 @@ ended(title, final_title, hops) AS (
     UNION ALL SELECT aliases.title, final_title, hops + 1 FROM ended JOIN aliases ON alias_of = ended.title
 )
 SELECT title, final_title, hops,
-       CASE WHEN hops IS NULL THEN 'loop' WHEN final_title IN (SELECT title FROM current_pages) THEN 'resolved' ELSE 'missing' END AS status
+       CASE WHEN hops IS NULL THEN 'loop' WHEN final_title IN (SELECT title FROM current_pages) THEN 'resolved'
+           ELSE 'missing' END AS status
 FROM aliases LEFT JOIN ended USING (title)

@@ -1,5 +1,6 @@
 -- uses: current_pages
-WITH patterns AS (SELECT '\n==+[\s\v\x{85}\pZ]*(.+?)[\s\v\x{85}\pZ]*==+\n' AS heading, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$' AS outer_space),
+WITH patterns AS (SELECT '\n==+[\s\v\x{85}\pZ]*(.+?)[\s\v\x{85}\pZ]*==+\n' AS heading,
+    '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$' AS outer_space),
 pieces AS (
     SELECT title, outer_space, regexp_split_to_array(chr(10) || body, heading) AS texts,
            [lower(name) IN ('plot', 'synopsis', 'plot summary', 'premise', 'story')
@@ -8,6 +9,8 @@ pieces AS (
 )
 SELECT title, regexp_replace(texts[1], outer_space, '', 'g') AS intro,
        regexp_replace(texts[list_position(is_plot, true) + 1], outer_space, '', 'g') AS plot,
-       nullif(trim(regexp_replace(regexp_replace(intro, '[\s\v]+', ' ', 'g'), '\[[0-9]+\]', '', 'g'), ' '), '') AS intro_clean,
-       nullif(trim(regexp_replace(regexp_replace(plot, '[\s\v]+', ' ', 'g'), '\[[0-9]+\]', '', 'g'), ' '), '') AS plot_clean
+       nullif(trim(regexp_replace(regexp_replace(intro, '[\s\v]+', ' ', 'g'), '\[[0-9]+\]', '', 'g'), ' '),
+       '') AS intro_clean,
+       nullif(trim(regexp_replace(regexp_replace(plot, '[\s\v]+', ' ', 'g'), '\[[0-9]+\]', '', 'g'), ' '),
+       '') AS plot_clean
 FROM pieces

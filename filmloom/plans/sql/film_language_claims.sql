@@ -2,7 +2,8 @@
 -- Every claim about a successful film, and one empty row for a film without any.
 SELECT tconst,
        lower(trim(coalesce(nullif(iso1.value, ''), nullif(iso3.value, ''),
-                           nullif(CASE WHEN length(pieces[-1]) = 2 THEN pieces[1] ELSE pieces[-1] END, '')), ' ')) AS language_code,
+                           nullif(CASE WHEN length(pieces[-1]) = 2 THEN pieces[1] ELSE pieces[-1] END, '')),
+                           ' ')) AS language_code,
        string_split(film.value, '/')[-1] AS item_id, lang_label.value AS language_label,
        replace(film.value, 'http://data.example/entity/', 'https://data.example/wiki/') AS source_url, retrieved_at,
        CASE WHEN claim_id IS NULL THEN 'no Wikidata item with this id'

@@ -1,4 +1,5 @@
--- uses: film_language_claims, top_entities, collect_article_texts, entity_dictionary, duo_lift, duo_effect_by_decade, duo_effect_by_genre
+-- uses: film_language_claims, top_entities, collect_article_texts, entity_dictionary, duo_lift
+-- uses: duo_effect_by_decade, duo_effect_by_genre
 SELECT * FROM (
     SELECT 'quality_report', 1, 23
     UNION ALL SELECT 'clean_catalog', 2, 7

@@ -1,4 +1,8 @@
--- uses: audit_rows_removed, audit_values_nulled, runtime_outlier_bounds, runtime_outlier_totals, shortest_outliers, genre_rank_shares, top_vs_rest_by_decade, one_hit_histogram, series_decline_summary, actors_by_language_count, top_language_pairs, early_peak_histogram, talent_profile_summary, enrichment_scope, coverage_by_decade, coverage_by_genre, coverage_by_role, text_length_stats, duo_lift_by_baseline, duo_lift_histogram, duo_cohorts, duo_extremes, directors_with_most_duos
+-- uses: audit_rows_removed, audit_values_nulled, runtime_outlier_bounds, runtime_outlier_totals, shortest_outliers
+-- uses: genre_rank_shares, top_vs_rest_by_decade, one_hit_histogram, series_decline_summary
+-- uses: actors_by_language_count, top_language_pairs, early_peak_histogram, talent_profile_summary
+-- uses: enrichment_scope, coverage_by_decade, coverage_by_genre, coverage_by_role, text_length_stats
+-- uses: duo_lift_by_baseline, duo_lift_histogram, duo_cohorts, duo_extremes, directors_with_most_duos
 SELECT 'audit_rows_removed' AS result_name, count(*) AS n_rows FROM audit_rows_removed
 UNION ALL SELECT 'audit_values_nulled', count(*) FROM audit_values_nulled
 UNION ALL SELECT 'runtime_outlier_bounds', count(*) FROM runtime_outlier_bounds

@@ -1,6 +1,7 @@
 -- uses: current_pages
 SELECT entity_id, article, coalesce(second.alias_of, first.alias_of, article) AS page_title,
-       CASE WHEN second.alias_of IS NOT NULL THEN 2 WHEN first.alias_of IS NOT NULL THEN 1 WHEN article IS NOT NULL THEN 0 END AS hops,
+       CASE WHEN second.alias_of IS NOT NULL THEN 2 WHEN first.alias_of IS NOT NULL THEN 1
+           WHEN article IS NOT NULL THEN 0 END AS hops,
        reached.title IS NOT NULL AND reached.alias_of IS NULL AS resolved,
        'https://en.wiki.example/wiki/' || replace(url_encode(replace(page_title, ' ', '_')), '%2F', '/') AS source_url
 FROM (SELECT * FROM article_links QUALIFY link_id = max(link_id) OVER (PARTITION BY entity_id))

@@ -1,4 +1,7 @@
--- uses: runtime_outliers, genre_runtime_stats, runtime_outlier_counts, top_genres_per_year, top_genres_vs_rest, top_genre_frequency, top_vs_rest_summary, one_hit_directors, series_decline, multilingual_actors, language_coverage, films_per_language, early_peak_actors, multi_role_people, role_combination_ratings, talent_profile_summary
+-- uses: runtime_outliers, genre_runtime_stats, runtime_outlier_counts, top_genres_per_year, top_genres_vs_rest
+-- uses: top_genre_frequency, top_vs_rest_summary, one_hit_directors, series_decline, multilingual_actors
+-- uses: language_coverage, films_per_language, early_peak_actors, multi_role_people, role_combination_ratings
+-- uses: talent_profile_summary
 SELECT 'runtime_outliers' AS result_name, count(*) AS n_rows FROM runtime_outliers
 UNION ALL SELECT 'genre_runtime_stats', count(*) FROM genre_runtime_stats
 UNION ALL SELECT 'runtime_outlier_counts', count(*) FROM runtime_outlier_counts

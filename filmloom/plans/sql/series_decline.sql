@@ -5,13 +5,16 @@ runs AS (
     FROM (SELECT parent_tconst, season_number, count(*) AS n FROM numbered GROUP BY ALL) GROUP BY parent_tconst
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY parent_tconst ORDER BY average_rating DESC, num_votes DESC, tconst) AS from_top,
+    SELECT *,
+           row_number() OVER (PARTITION BY parent_tconst ORDER BY -average_rating, num_votes DESC, tconst) AS from_top,
            row_number() OVER (PARTITION BY parent_tconst ORDER BY average_rating, num_votes DESC, tconst) AS from_bottom
     FROM numbered JOIN clean_ratings USING (tconst) WHERE num_votes >= 20
 )
 SELECT runs.parent_tconst, primary_title, start_year, end_year, last_season, n_big_seasons,
-       b.tconst AS best_episode, b.season_number AS best_season, b.episode_number AS best_number, b.average_rating AS best_rating,
-       w.tconst AS worst_episode, w.season_number AS worst_season, w.episode_number AS worst_number, w.average_rating AS worst_rating,
+       b.tconst AS best_episode, b.season_number AS best_season, b.episode_number AS best_number,
+       b.average_rating AS best_rating,
+       w.tconst AS worst_episode, w.season_number AS worst_season, w.episode_number AS worst_number,
+       w.average_rating AS worst_rating,
        r.average_rating AS series_rating, r.num_votes AS series_votes
 FROM runs
 JOIN clean_titles s ON s.tconst = runs.parent_tconst AND title_type IN ('tvSeries', 'tvMiniSeries')

@@ -1,5 +1,6 @@
 -- uses: enrich_films, enrich_people
-SELECT text_kind, count(words) AS n_texts, quantile_cont(words, 0.5) AS median_words, quantile_cont(words, 0.1) AS p10_words,
+SELECT text_kind, count(words) AS n_texts, quantile_cont(words, 0.5) AS median_words,
+       quantile_cont(words, 0.1) AS p10_words,
        quantile_cont(words, 0.9) AS p90_words, max(words) AS max_words
 FROM (VALUES ('synopsis'), ('biography')) AS t(text_kind)
 LEFT JOIN (

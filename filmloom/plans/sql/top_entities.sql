@@ -1,5 +1,6 @@
+-- uses: delivered_titles
 WITH titles AS (
-    SELECT DISTINCT tconst, primary_title, start_year, num_votes FROM title_basics JOIN title_ratings USING (tconst)
+    SELECT tconst, primary_title, start_year FROM delivered_titles
     WHERE title_type IN ('movie', 'tvSeries') ORDER BY num_votes DESC NULLS LAST, tconst LIMIT 200
 ),
 people AS (

@@ -42,9 +42,11 @@ class Workspace:
         self._source_layers = (self.inputs, self.raw, DumpLayer("tsv", self.data_dir))
 
     def path(self, *parts: str) -> str:
+        """A path below the output folder."""
         return files.join(self.out_dir, *parts)
 
     def has_source(self, table: Table) -> bool:
+        """Whether ``source`` would find the table."""
         return best_layer(self.spark, self._source_layers, table.name) is not None
 
     def source(self, table: Table) -> DataFrame:
@@ -55,12 +57,14 @@ class Workspace:
         return layer.read(self.spark, table.name, table.schema)
 
     def stored_clean(self, table: Table) -> DataFrame | None:
+        """The table from the clean layer; None if it has not been cleaned yet."""
         if not self.clean.holds(self.spark, table.name):
             return None
         return self.clean.read(self.spark, table.name, table.schema)
 
     @cached_property
     def catalog(self) -> Catalog:
+        """The cleaned views of the catalogue."""
         return Catalog(self.source, self.stored_clean)
 
     def run(self, job: Job, **options) -> DataFrame:
@@ -80,6 +84,7 @@ class Workspace:
         return self.tables.write(df, name)
 
     def result_folder(self, name: str) -> str:
+        """Where the CSV result ``name`` is published."""
         return self.path("results", name)
 
     def publish(
@@ -97,6 +102,7 @@ class Workspace:
         return stored
 
     def cache(self, name: str, schema: str, key: Sequence[str]) -> LookupCache:
+        """The lookup cache ``name``, which outlives reruns."""
         return LookupCache(self.spark, self.path("caches", name), schema, key)
 
     def together(self, *steps: Callable[[], T]) -> list[T]:

@@ -40,6 +40,7 @@ class LookupCache:
         return self.spark.read.schema(self.schema).option("mode", "FAILFAST").json(batches)
 
     def append(self, records: DataFrame) -> None:
+        """Store the records as a new batch."""
         batch = files.join(self.folder, f"batch-{len(self._batches()):06d}-{uuid.uuid4().hex[:8]}")
         records.write.options(ignoreNullFields=False, **files.MARK_COMMIT).json(batch)
 

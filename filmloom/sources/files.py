@@ -37,11 +37,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern, in order."""
     system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match the pattern and whose write ran to its end."""
     return [parent(marker) for marker in glob(spark, join(pattern, COMMIT_MARKER))]
 
 

@@ -4,11 +4,8 @@ Written tables outlive a lost executor, cut the lineage of iterative jobs, and h
 which Spark decides whether to broadcast them.
 """
 
-import atexit
-import shutil
 import tempfile
 import uuid
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.sources import files
 from filmloom.sources.sizes import compact, is_small
 
-_RUN_FOLDER = f"filmloom-{uuid.uuid4().hex}"
+# This process writes and removes scratch data only inside a folder of this name, which it creates itself.
+_OWN_FOLDER = f"filmloom-{uuid.uuid4().hex}"
 
 
-@cache
-def _local_stand_in() -> str:
-    folder = tempfile.mkdtemp(prefix="filmloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
-
-
-def _run_folder(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
+    on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if not shared and not on_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return files.join(shared or _local_stand_in(), _RUN_FOLDER)
+    return files.join(shared or Path(tempfile.gettempdir()).as_uri(), _OWN_FOLDER)
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside this process's own part of the shared folder."""
-    return files.join(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(_own_folder(spark), _unique(label))
+
+
+def _new_table_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for an intermediate table, which is removed when the application ends."""
+    tables = files.join(_own_folder(spark), "intermediate")
+    system, location = files.locate(spark, tables)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return files.join(tables, _unique(label))
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +55,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written table."""
-    return _write(df, new_folder(df.sparkSession, label))
+    return _write(df, _new_table_folder(df.sparkSession, label))
 
 
 def sized(df: DataFrame, label: str) -> DataFrame:
@@ -59,8 +64,8 @@ def sized(df: DataFrame, label: str) -> DataFrame:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove every scratch table that this process wrote. DataFrames that read them become invalid."""
-    _remove(spark, _run_folder(spark))
+    """Remove everything that this process wrote to the shared folder. DataFrames that read it become invalid."""
+    _remove(spark, _own_folder(spark))
 
 
 class IterationState:
@@ -68,13 +73,13 @@ class IterationState:
 
     def __init__(self, initial: DataFrame, label: str):
         self._label = label
-        self._folder = new_folder(initial.sparkSession, label)
+        self._folder = _new_table_folder(initial.sparkSession, label)
         self.table = _write(initial, self._folder)
 
     def update(self, successor: DataFrame) -> DataFrame:
         """Write ``successor``, which may read the current table, and make it the current one."""
         spark = successor.sparkSession
-        superseded, self._folder = self._folder, new_folder(spark, self._label)
+        superseded, self._folder = self._folder, _new_table_folder(spark, self._label)
         self.table = _write(successor, self._folder)
         _remove(spark, superseded)
         return self.table

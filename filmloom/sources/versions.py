@@ -29,6 +29,7 @@ class VersionedTable:
         return self._current()[0]
 
     def read(self) -> DataFrame:
+        """The current version; no rows before the first."""
         _, slot = self._current()
         if slot is None:
             return files.empty_table(self.spark, self.schema)

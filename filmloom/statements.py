@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, to check results against.
 
-Each ``sql/NAME.sql`` file is one SELECT over the input tables. Its first line may name other files as
+Each ``sql/NAME.sql`` file is one SELECT over the input tables. Its first lines may name other files as
 ``-- uses: a, b``, which then become its common table expressions.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pathlib import Path
 
 FOLDERS = tuple(Path(__file__).parent / package / "sql" for package in ("plans", "streaming"))
-USES = re.compile(r"\A-- uses: (.+)")
+USES = re.compile(r"^-- uses: (.+)", re.MULTILINE)
 
 
 def load(*more_folders: Path) -> dict[str, str]:
@@ -22,10 +22,10 @@ def compose(name: str, statements: Mapping[str, str]) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        uses = USES.match(statements[part])
-        for used in uses[1].split(", ") if uses else ():
-            if used not in parts:
-                include(used)
+        for line in USES.findall(statements[part]):
+            for used in line.split(", "):
+                if used not in parts:
+                    include(used)
         parts[part] = statements[part]
 
     include(name)

@@ -6,7 +6,8 @@ WITH binned AS (
 )
 SELECT bin_no, bin_label, count(found_in) AS n_edits
 FROM (VALUES
-    (1, 'under 1 minute'), (2, '1 to 10 minutes'), (3, '10 to 40 minutes'), (4, '40 minutes to 6 hours'), (5, 'over 6 hours')
+    (1, 'under 1 minute'), (2, '1 to 10 minutes'), (3, '10 to 40 minutes'), (4, '40 minutes to 6 hours'),
+    (5, 'over 6 hours')
 ) AS bins(bin_no, bin_label)
 LEFT JOIN binned ON found_in = bin_no
 GROUP BY bin_no, bin_label

@@ -31,6 +31,7 @@ class Windowing:
     min_matches: int = 3
 
     def group(self, matches: DataFrame, *keys: str) -> GroupedData:
+        """The matches, with their watermark, grouped by ``keys`` and ``window``."""
         watermarked = matches.withWatermark("event_time", self.lateness)
         return watermarked.groupBy(*keys, F.window("event_time", self.length, self.slide))
 

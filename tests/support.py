@@ -33,10 +33,11 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
             # No test runs long enough for the JVM's optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.showConsoleProgress": "false",
         },
     )
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(str(checkpoint_dir))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

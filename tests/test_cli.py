@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from filmloom import cli
@@ -14,6 +16,11 @@ def test_every_job_is_a_documented_command(capsys):
     assert all(name in listing and job.__doc__ for name, job in cli.all_jobs().items())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert not [name for name in cli.all_jobs() if f"`{name}`" not in readme]
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     actors = parse(["multilingual_actors", *FOLDERS, "--min-rating", "7.5", "--no-use-claims", "--tie-break"])

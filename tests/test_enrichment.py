@@ -29,6 +29,7 @@ def test_people_are_picked_by_category_then_billing(spark, inputs, out):
         *[("nm1", "director", 0), ("nm3", "actor", 2), ("nm4", "actress", 5)],
         *[("nm6", None, 0), ("nm7", "director", 2), ("nm8", "self", 3)],
     ]
+    assert read_result(out, "selection_size") == [{"n_films": "2", "n_people": "6"}]
     assert rows(selection.select_films(spark, data, out, per_group=1), "tconst") == [("tt1",)]
     assert rows(selection.select_people(spark, data, out, per_film=1), "nconst") == [("nm1",)]
 

@@ -1,6 +1,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -123,7 +124,8 @@ def test_versioned_table_keeps_the_last_version_through_a_failure(spark, tmp_pat
 def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     state = scratch.IterationState(spark.range(3), "numbers")
     first = Path(state.table.inputFiles()[0].removeprefix("file://"))
-    assert first.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert first.is_relative_to(urlparse(shared).path)
     assert rows(state.update(state.table.where("id > 1"))) == [(2,)]
     assert not first.parent.exists()
 
