@@ -33,9 +33,8 @@ from filmloom.plans import (
     series,
     validation,
 )
-from filmloom.plans.workspace import Job
+from filmloom.plans.workspace import Job, Workspace
 from filmloom.session import build_session
-from filmloom.sources.results import write_csv
 from filmloom.sources.scratch import clear_scratch
 from filmloom.streaming import feed_health, jobs, live, upsert
 
@@ -92,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="folder with the input tables or dumps")
         command.add_argument("--out-dir", required=True, help="folder for tables, results, caches and checkpoints")
-        command.add_argument("--csv", metavar="DIR", help="also write the returned rows to this folder")
+        command.add_argument("--csv", action="store_true", help="publish the returned rows in results/returned")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print the first N returned rows")
         for parameter in list(inspect.signature(job).parameters.values())[len(JOB_PARAMETERS) :]:
             _add_option(command, parameter)
@@ -102,10 +101,10 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark, arguments: Sequence[str] | None = None) -> None:
     """Run one command on an existing session."""
     options = vars(build_parser().parse_args(arguments))
-    job, csv_folder, show = all_jobs()[options.pop("job")], options.pop("csv"), options.pop("show")
-    result = job(spark, **options)
-    if result is not None and csv_folder:
-        write_csv(result, csv_folder)
+    name, as_csv, show = options.pop("job"), options.pop("csv"), options.pop("show")
+    result = all_jobs()[name](spark, **options)
+    if result is not None and as_csv:
+        Workspace(spark, options["data_dir"], options["out_dir"]).publish(f"returned/{name}", result)
     if result is not None and show:
         result.show(show, truncate=60)
 

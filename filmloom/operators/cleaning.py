@@ -47,6 +47,7 @@ def without_repeats(df: DataFrame, table: Table) -> DataFrame:
     affected = materialize(key_groups(df, table).where(F.col("surplus") > 0).select(owner.alias("_id")), "repeats")
     if not is_small(affected):
         return one_per_key(df, table.key)
+    affected = F.broadcast(affected)
     is_affected = owner.eqNullSafe(F.col("_id"))
     untouched = df.join(affected, is_affected, "left_anti")
     return untouched.unionByName(one_per_key(df.join(affected, is_affected, "left_semi"), table.key))

@@ -3,7 +3,10 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
 downstream reuses the partitioning, which rules out most joins against an aggregate. These operators
 salt the hot keys instead, or aggregate in place of joining. Which keys are treated as hot never changes
-a result. Nothing is broadcast by a hint: Spark decides that from the size of the inputs.
+a result.
+
+A side is broadcast only after its size has been checked. It then gets a hint, as adaptive execution might
+otherwise go back to a shuffle that nothing has salted.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filmloom.operators.reshape import as_list, union_all
 from filmloom.sources.scratch import materialize
-from filmloom.sources.sizes import estimated_bytes, hash_side, is_small, shuffle_partitions
+from filmloom.sources.sizes import build_side, estimated_bytes, is_small, is_tiny, shuffle_partitions
 
 # Beyond this many hot keys, none of the others can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -60,28 +63,34 @@ def salted_join(
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def _worth_filtering(other: DataFrame, wanted: DataFrame) -> bool:
+    if is_tiny(other) or not is_small(wanted):
+        return False
+    return not is_small(other) or 2 * estimated_bytes(wanted) < estimated_bytes(other)
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, source: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to ``other``, which has few rows per key, by the cheapest plan that their sizes allow.
 
-    A small ``other`` is broadcast. Failing that, if the keys of ``rows`` are few, they are broadcast to
-    filter ``other`` where it is read, before any aggregate in it. Two large tables are shuffled, with the
+    If the keys of ``rows`` are few, they are broadcast to filter ``other`` where it is read, before any
+    aggregate in it. Otherwise a small ``other`` is broadcast, and two large tables are shuffled with the
     hot keys salted. The keys are read from ``rows``, which should be a stored table, or from ``source``,
     the stored table that they derive from.
     """
+    keys = as_list(on)
+    wanted = (rows if source is None else source).select(keys[0])
+    if _worth_filtering(other, wanted):
+        return rows.join(other.join(F.broadcast(wanted), keys[0], "left_semi"), keys, how)
     if is_small(other):
-        return rows.join(other, as_list(on), how)
-    key = as_list(on)[0]
-    wanted = (rows if source is None else source).select(key)
-    if is_small(wanted):
-        return rows.join(other.join(wanted, key, "left_semi"), as_list(on), how)
-    return salted_join(rows, hash_side(other), on, how, hot=hot_keys(wanted, key))
+        return rows.join(F.broadcast(other), keys, how)
+    return salted_join(rows, build_side(other), keys, how, hot=hot_keys(wanted, keys[0]))
 
 
 def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``lookup`` for computed ``rows``. Unless ``other`` is small, they are stored first to learn their size."""
-    return lookup(rows if is_small(other) else materialize(rows, "rows"), other, on, how)
+    """``lookup`` for computed ``rows``. Unless ``other`` is tiny, they are stored first to learn their size."""
+    return lookup(rows if is_tiny(other) else materialize(rows, "rows"), other, on, how)
 
 
 def merge_on(key: str, required: Sequence[DataFrame], optional: Sequence[DataFrame] = ()) -> DataFrame:
@@ -119,12 +128,12 @@ def keep_known(rows: DataFrame, key: str, known: DataFrame, *, source: DataFrame
     """The rows whose ``key`` is among the values of the one-column table ``known``, where nearly all are.
 
     Known ids that are too many to broadcast are not joined to the rows. The few ids that are *not*
-    known are found first, in the stored table ``source`` that the rows derive from. Spark broadcasts
-    these if they fit, so the rows usually pass without a shuffle.
+    known are found first, in the stored table ``source`` that the rows derive from. They are
+    broadcast if they fit, so the rows usually pass without a shuffle.
     """
     known = known.toDF(key)
     if is_small(known):
-        return rows.join(known, key, "left_semi").select(*rows.columns)
+        return rows.join(F.broadcast(known), key, "left_semi").select(*rows.columns)
     orphans = materialize(missing_ids(known, [source.select(key)]).select(F.col("id").alias(key)), "orphans")
     named = rows.where(F.col(key).isNotNull())
     return lookup(named, orphans, key, "left_anti", source=source).select(*rows.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filmloom.operators.joins import MAX_HOT_KEYS, attach, hot_keys, salted_join
 from filmloom.operators.reshape import union_all
-from filmloom.sources.sizes import hash_side, is_small, shuffle_partitions
+from filmloom.sources.sizes import build_side, shuffle_partitions
 
 # An item with more left-right combinations than this is crowded.
 CROWD_LIMIT = 10_000
@@ -36,7 +36,7 @@ def _crowded_items(members: DataFrame, limit: int) -> list:
 
 def _ordinary_meetings(members: DataFrame) -> DataFrame:
     left = _side(members, "left").select("item", "left")
-    return _side(members, "right").join(left if is_small(left) else hash_side(left), "item")
+    return _side(members, "right").join(build_side(left), "item")
 
 
 def _crowded_meetings(members: DataFrame, crowded: list, ordinary: DataFrame, min_joint: int) -> DataFrame:

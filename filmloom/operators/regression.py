@@ -11,6 +11,7 @@ from filmloom.functions.text import recode
 from filmloom.operators.joins import hot_keys, lookup, salted_join
 from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import IterationState, materialize
+from filmloom.sources.sizes import build_side
 
 MAX_ITERATIONS = 1_000
 NEGLIGIBLE_LOSS = 1e-18
@@ -34,9 +35,9 @@ class _Design:
         self.terms = _numbered(blocks.select("level", "factor").distinct(), "term")
         levels = [F.count_if(F.col("factor") == name).alias(name) for name in factors]
         observations = reduce(mul, map(F.col, factors))
-        sizes = _numbered(blocks.groupBy("block").agg(*levels).where(observations > 0), "block_no")
+        self._blocks = _numbered(blocks.groupBy("block").agg(*levels).where(observations > 0), "block_no")
 
-        slots = lookup(blocks, sizes, "block")
+        slots = lookup(blocks, self._blocks, "block")
         slots = lookup(slots, self.terms, ["level", "factor"], source=blocks)
         factor_no = recode("factor", {name: number for number, name in enumerate(factors)}, F.lit(None))
         slots = slots.withColumn("factor_no", factor_no).select(
@@ -58,12 +59,12 @@ class _Design:
         """Rows of ``term`` and ``coupled`` that sum to X'X, without its diagonal, times the column ``u``."""
         share = F.col("u") / F.col("peers")
         means = (
-            salted_join(self.slots, vector, "term", hot=self._hot_terms)
+            salted_join(self.slots, build_side(vector), "term", hot=self._hot_terms)
             .groupBy("block_no")
             .agg(*(F.sum(F.when(F.col("factor_no") == n, share)).alias(name) for n, name in enumerate(self._factors)))
         )
         of_other_factors = reduce(add, map(F.col, self._factors)) - self._of_own_factor()
-        with_means = salted_join(self.slots, means, "block_no", hot=self._hot_blocks)
+        with_means = salted_join(self.slots, build_side(means, like=self._blocks), "block_no", hot=self._hot_blocks)
         return with_means.select("term", (F.col("weight") * of_other_factors).alias("coupled"))
 
 

@@ -1,11 +1,11 @@
 """Which actors did their best work in the first half of a long career?"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, ranked_values
-from filmloom.operators.joins import attach
+from filmloom.operators.joins import attach, lookup
 from filmloom.plans.catalog import ACTING, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
@@ -23,40 +23,41 @@ DROP_BINS = (
 )
 
 
-def career_halves(parts: DataFrame) -> DataFrame:
-    """From one row per actor and film: each career's bounds, ``best`` film and the totals of both halves.
-
-    Films are reduced to one row per actor and year first, so the window that finds the middle of a
-    career holds only its years, however many films the actor made.
-    """
-    best_first = F.struct((-F.col("score")).alias("order"), "start_year", "tconst")
-    career = Window.partitionBy("nconst")
-    early, late = F.col("start_year") <= F.col("middle"), F.col("start_year") > F.col("middle")
+def long_careers(parts: DataFrame, min_films: int, min_span: int) -> DataFrame:
+    """The first and last year of everyone who may have a long career. Repeated parts only let more through."""
     return (
-        parts.groupBy("nconst", "start_year")
-        .agg(F.count("*").alias("n"), F.sum("score").alias("total"), F.min(best_first).alias("best"))
-        .withColumns({"first_year": F.min("start_year").over(career), "last_year": F.max("start_year").over(career)})
-        .withColumn("middle", (F.col("first_year").cast("long") + F.col("last_year")) / 2)
-        .groupBy("nconst")
-        .agg(
-            *(F.max(name).alias(name) for name in ("first_year", "last_year", "middle")),
-            F.sum("n").alias("n_movies"),
-            F.min("best").alias("best"),
-            F.sum(F.when(early, F.col("n"))).alias("early_n"),
-            F.sum(F.when(early, F.col("total"))).alias("early_total"),
-            F.sum(F.when(late, F.col("n"))).alias("late_n"),
-            F.sum(F.when(late, F.col("total"))).alias("late_total"),
-        )
+        parts.groupBy("nconst")
+        .agg(F.count("*").alias("n"), F.min("start_year").alias("first_year"), F.max("start_year").alias("last_year"))
+        .where((F.col("n") >= min_films) & (F.col("last_year") - F.col("first_year") >= min_span))
+        .drop("n")
     )
 
 
-def early_peaks(careers: DataFrame, min_films: int = MIN_FILMS, min_span: int = MIN_SPAN_YEARS) -> DataFrame:
-    """Of ``career_halves``: the long careers whose best film (``tconst``) and better half came first."""
-    early, late = MeanRating.of("early_total", "early_n"), MeanRating.of("late_total", "late_n")
+def early_peaks(parts: DataFrame, min_films: int = MIN_FILMS, min_span: int = MIN_SPAN_YEARS) -> DataFrame:
+    """From actors' films, which may repeat: long careers whose best film (``tconst``) and better half came first.
+
+    Few careers are long, so they are found first and only their films are deduplicated and compared.
+    """
+    parts = materialize(parts, "parts")
+    careers = materialize(long_careers(parts, min_films, min_span), "careers")
     span = F.col("last_year") - F.col("first_year")
+    middle = F.col("first_year") + span / 2
+    is_early = F.col("start_year") <= middle
+    best_first = F.struct((-F.col("score")).alias("order"), "start_year", "tconst")
+    early, late = MeanRating.of("early_total", "early_n"), MeanRating.of("late_total", "late_n")
     return (
-        careers.where((F.col("n_movies") >= min_films) & (span >= min_span))
-        .where(F.col("best.start_year") <= F.col("middle"))
+        lookup(parts, careers, "nconst")
+        .distinct()
+        .groupBy("nconst", "first_year", "last_year")
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.min(best_first).alias("best"),
+            F.count_if(is_early).alias("early_n"),
+            F.count_if(~is_early).alias("late_n"),
+            F.sum(F.when(is_early, F.col("score"))).alias("early_total"),
+            F.sum(F.when(~is_early, F.col("score"))).alias("late_total"),
+        )
+        .where((F.col("n_movies") >= min_films) & (F.col("best.start_year") <= middle))
         .select(
             "nconst",
             "n_movies",
@@ -74,13 +75,9 @@ def early_peaks(careers: DataFrame, min_films: int = MIN_FILMS, min_span: int =
     )
 
 
-def _careers(catalog: Catalog, films: DataFrame) -> DataFrame:
-    return career_halves(catalog.credits(films.select(*FILM_COLUMNS), ACTING).distinct())
-
-
 def _unnamed_peaks(catalog: Catalog) -> DataFrame:
     films = sized(catalog.rated_films(MIN_VOTES).select(*FILM_COLUMNS), "films")
-    return catalog.of_known_people(early_peaks(_careers(catalog, films)))
+    return catalog.of_known_people(early_peaks(catalog.credits(films, ACTING)))
 
 
 def early_peak_actors(
@@ -99,7 +96,7 @@ def early_peak_actors(
     """
     ws = Workspace(spark, data_dir, out_dir)
     films = materialize(ws.catalog.rated_films(min_votes).select(*FILM_COLUMNS, "primary_title"), "films")
-    peaks = early_peaks(_careers(ws.catalog, films), min_films, min_span)
+    peaks = early_peaks(ws.catalog.credits(films.select(*FILM_COLUMNS), ACTING), min_films, min_span)
     # Titles are looked up for the few best films and not carried through the shuffles of all credits.
     titled = attach(peaks, films.select("tconst", F.col("primary_title").alias("best_movie")), "tconst")
     titled = titled.select(*("best_movie" if name == "tconst" else name for name in peaks.columns))

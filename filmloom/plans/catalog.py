@@ -9,7 +9,7 @@ from filmloom.functions.numbers import tenths
 from filmloom.functions.text import entries
 from filmloom.operators.cleaning import repair
 from filmloom.operators.joins import attach, hot_keys, keep_known, merge_on, salted_join
-from filmloom.sources.sizes import hash_side, is_small
+from filmloom.sources.sizes import build_side, is_small
 from filmloom.sources.tables import CREDITS, CREW, PEOPLE, RATINGS, TITLES, Table
 
 # A feature film runs for over 40 minutes; cleaning treats more than 1,000 as an error.
@@ -34,14 +34,14 @@ def is_feature_film() -> Column:
 def on_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Join a narrow scan of a child table to ``titles`` by ``tconst``. Repeated rows may stay.
 
-    ``titles`` should be ``sized``: if they fit, Spark broadcasts them and the child table is filtered
+    ``titles`` should be ``sized``: if they fit, they are broadcast and the child table is filtered
     where it is read. Otherwise its hot titles are salted.
     """
     if is_small(titles):
-        return rows.join(titles, "tconst")
+        return rows.join(F.broadcast(titles), "tconst")
     hot = hot_keys(rows, "tconst")
     # Salt cannot part the copies of one row, so with a hot title they are collapsed first.
-    return salted_join(rows.distinct() if hot else rows, hash_side(titles), "tconst", hot=hot)
+    return salted_join(rows.distinct() if hot else rows, build_side(titles), "tconst", hot=hot)
 
 
 class Catalog:

@@ -1,11 +1,10 @@
 """How much of a film's rating goes with its director, its actors and its decade?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import decade
 from filmloom.operators.regression import fit_additive_effects
-from filmloom.operators.reshape import union_all
 from filmloom.plans.catalog import ACTING_OR_DIRECTING
 from filmloom.plans.duos import MIN_VOTES
 from filmloom.plans.workspace import Workspace
@@ -14,32 +13,31 @@ from filmloom.sources.scratch import materialize, sized
 FACTORS = ("director", "actor", "decade")
 
 
+def _slot(factor: str, level: str, wanted: Column) -> Column:
+    return F.when(wanted, F.struct(F.lit(factor).alias("factor"), F.col(level).cast("string").alias("level")))
+
+
 def rating_blocks(credits: DataFrame) -> DataFrame:
     """Each movie as a block of its directors x its actors x its decade.
 
     Nobody is paired with themselves, so a person who both directs and acts adds a negative block that
     takes this one observation away again. ``block`` is the movie and, for a negative block, that person.
     """
-    is_director = F.col("category") == "director"
-    people = credits.groupBy("tconst", "nconst", "score", "start_year").agg(
+    is_director, directs, acts = F.col("category") == "director", F.col("directs"), F.col("acts")
+    people = credits.groupBy("tconst", "nconst", "score", "decade").agg(
         F.bool_or(is_director).alias("directs"), F.bool_or(~is_director).alias("acts")
     )
-    people = materialize(people, "people").withColumn("decade", decade("start_year").cast("string"))
-    whole = people.withColumn("sign", F.lit(1))
-    doubled = people.where("directs AND acts").withColumns({"sign": F.lit(-1), "without": F.col("nconst")})
-    slots = union_all([whole, doubled])
+    signs = F.when(directs & acts, F.lit([1, -1])).otherwise(F.lit([1]))
+    members = materialize(people, "people").withColumn("sign", F.explode(signs))
+    block = F.struct("tconst", F.when(F.col("sign") < 0, F.col("nconst")).alias("without"))
 
-    def levels(factor: str, level: str, among: str) -> DataFrame:
-        return slots.where(among).select(
-            F.to_json(F.array("tconst", "without")).alias("block"),
-            F.lit(factor).alias("factor"),
-            F.col(level).alias("level"),
-            (F.col("score") / 10).alias("response"),
-            "sign",
-        )
+    def slots(*candidates: Column) -> DataFrame:
+        present = F.inline(F.array_compact(F.array(*candidates)))
+        return members.select(F.to_json(block).alias("block"), present, (F.col("score") / 10).alias("response"), "sign")
 
-    decades = levels("decade", "decade", "directs").distinct()
-    return union_all([levels("director", "nconst", "directs"), levels("actor", "nconst", "acts"), decades])
+    # Every director of a block names its decade, which the block needs only once.
+    decades = slots(_slot("decade", "decade", directs)).distinct()
+    return slots(_slot("director", "nconst", directs), _slot("actor", "nconst", acts)).unionByName(decades)
 
 
 def person_rating_effects(
@@ -56,6 +54,7 @@ def person_rating_effects(
     within ``tolerance`` of the lowest possible.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog
-    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year"), "films")
-    blocks = materialize(rating_blocks(catalog.known_credits(movies, ACTING_OR_DIRECTING, "category")), "blocks")
+    movies = catalog.rated_movies(min_votes).select("tconst", "score", decade("start_year").alias("decade"))
+    credits = catalog.known_credits(sized(movies, "films"), ACTING_OR_DIRECTING, "category")
+    blocks = materialize(rating_blocks(credits), "blocks")
     return fit_additive_effects(blocks, FACTORS, tolerance=tolerance).withColumnRenamed("level", "factor_level")

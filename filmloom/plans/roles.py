@@ -18,6 +18,7 @@ MIN_FILMS_PER_ROLE = 3
 ROLE_BITS = {"act": 1, "direct": 2, "write": 4}
 # The role that each credit category stands for.
 CATEGORY_ROLES = {"actor": "act", "actress": "act", "self": "act", "director": "direct", "writer": "write"}
+FILM_COLUMNS = ("tconst", "score", "num_votes")
 GAIN_PLACES = {"avg_rating_multi": 2, "avg_rating_single": 2, "rating_gain": 2}
 PROFILE_PLACES = {"mean_rating_multi": 2, "mean_rating_single": 2, "mean_rating_gain": 3, "pct_better_when_multi": 1}
 
@@ -34,30 +35,73 @@ def _mask_label() -> Column:
     return _label({role: _holds(role) for role in ROLE_BITS})
 
 
+def _films_per_role() -> list[Column]:
+    return [F.count_if(_holds(role)).alias(f"n_{role}") for role in ROLE_BITS]
+
+
+def _talents(min_per_role: int) -> dict[str, Column]:
+    return {role: F.col(f"n_{role}") >= min_per_role for role in ROLE_BITS}
+
+
+def _has_several_talents(min_per_role: int) -> Column:
+    return sum(is_talent.cast("int") for is_talent in _talents(min_per_role).values()) >= 2
+
+
+def _films(catalog: Catalog, min_votes: int) -> DataFrame:
+    return sized(catalog.rated_films(min_votes).select(*FILM_COLUMNS), "films")
+
+
+def _held_roles(credited: DataFrame, listed: DataFrame) -> DataFrame:
+    """Credits and crew list entries as one table, each with the ``mask`` of its role."""
+    bit = recode("category", {category: ROLE_BITS[role] for category, role in CATEGORY_ROLES.items()}, F.lit(0))
+    held = credited.withColumn("from_crew", F.lit(False)).unionByName(listed.withColumn("from_crew", F.lit(True)))
+    return held.withColumn("mask", bit)
+
+
+def _merged(held: DataFrame) -> DataFrame:
+    return held.groupBy("nconst", *FILM_COLUMNS).agg(F.bit_or("mask").alias("mask"))
+
+
 def role_sets(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     """One row per person and rated feature film, with the ``mask`` of their roles on it."""
-    films = sized(catalog.rated_films(min_votes).select("tconst", "score", "num_votes"), "films")
+    films = _films(catalog, min_votes)
     credited = catalog.known_credits(films, list(CATEGORY_ROLES), "category")
-    listed = catalog.crew(films, list(CREW_LISTS))
-    bit = recode("category", {category: ROLE_BITS[role] for category, role in CATEGORY_ROLES.items()}, F.lit(0))
-    return credited.unionByName(listed).groupBy("nconst", *films.columns).agg(F.bit_or(bit).alias("mask"))
+    return _merged(_held_roles(credited, catalog.crew(films, list(CREW_LISTS))))
+
+
+def versatile_role_sets(
+    catalog: Catalog, min_votes: int = MIN_VOTES, min_per_role: int = MIN_FILMS_PER_ROLE
+) -> DataFrame:
+    """The ``role_sets`` of the few people who may have several talents.
+
+    Counting unmerged and unchecked credits can only overstate a talent, so everyone else is dropped first.
+    """
+    films = _films(catalog, min_votes)
+    credited = catalog.credits(films, list(CATEGORY_ROLES), "category")
+    held = materialize(_held_roles(credited, catalog.crew(films, list(CREW_LISTS))).drop("category"), "roles")
+    counts = held.groupBy("nconst").agg(*_films_per_role())
+    people = materialize(counts.where(_has_several_talents(min_per_role)).select("nconst"), "people")
+    # Unknown people lose their credits but keep their places in the crew lists.
+    valid_sources = people.withColumn("from_crew", F.lit(True)).unionByName(
+        catalog.of_known_people(people).withColumn("from_crew", F.lit(False))
+    )
+    return _merged(lookup(held, valid_sources, ["nconst", "from_crew"], "left_semi"))
 
 
 def talented_people(sets: DataFrame, min_per_role: int = MIN_FILMS_PER_ROLE) -> DataFrame:
     """Of ``role_sets``: people with two or more talents, and how their multi-role and one-role films are rated."""
     is_multi = F.bit_count("mask") > 1
     people = sets.groupBy("nconst").agg(
-        *(F.count_if(_holds(role)).alias(f"n_{role}") for role in ROLE_BITS),
+        *_films_per_role(),
         F.count_if(is_multi).alias("n_multi_role_movies"),
         F.count_if(~is_multi).alias("n_single_role_movies"),
         F.sum(F.when(is_multi, F.col("score"))).alias("multi_total"),
         F.sum(F.when(~is_multi, F.col("score"))).alias("single_total"),
     )
-    talents = {role: F.col(f"n_{role}") >= min_per_role for role in ROLE_BITS}
-    n_talents = sum(is_talent.cast("int") for is_talent in talents.values())
+    talents = _talents(min_per_role)
     multi = MeanRating.of("multi_total", "n_multi_role_movies")
     single = MeanRating.of("single_total", "n_single_role_movies")
-    return people.where(n_talents >= 2).select(
+    return people.where(_has_several_talents(min_per_role)).select(
         "nconst",
         _label(talents).alias("talents"),
         *(F.when(is_talent, F.col(f"n_{role}")).alias(f"n_{role}") for role, is_talent in talents.items()),
@@ -87,7 +131,7 @@ def combination_ratings(sets: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _talented(ws: Workspace) -> DataFrame:
-    return ws.stored_or("talented_people", lambda: talented_people(role_sets(ws.catalog)))
+    return ws.stored_or("talented_people", lambda: talented_people(versatile_role_sets(ws.catalog)))
 
 
 def multi_role_people(
@@ -104,7 +148,7 @@ def multi_role_people(
     the ratings per role combination and the summary per talent profile.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    sets = materialize(role_sets(ws.catalog, min_votes).drop("tconst"), "roles")
+    sets = materialize(versatile_role_sets(ws.catalog, min_votes, min_per_role).drop("tconst"), "roles")
     people = ws.store("talented_people", talented_people(sets, min_per_role))
 
     def list_people() -> DataFrame:
@@ -143,7 +187,7 @@ def role_combination_ratings(spark: SparkSession, data_dir: str, out_dir: str |
     ws = Workspace(spark, data_dir, out_dir)
 
     def derive() -> DataFrame:
-        sets = materialize(role_sets(ws.catalog).drop("tconst"), "roles")
+        sets = materialize(versatile_role_sets(ws.catalog).drop("tconst"), "roles")
         return combination_ratings(sets, sized(talented_people(sets).select("nconst"), "people"))
 
     return ws.stored_or("role_combination_ratings", derive)
@@ -175,11 +219,10 @@ def crew_credit_agreement(
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog
     films = sized(catalog.rated_films(min_votes).select("tconst", decade("start_year").alias("decade")), "films")
-    listed = catalog.crew(films, list(CREW_LISTS)).withColumn("from_crew", F.lit(True))
-    credited = catalog.known_credits(films, list(CREW_LISTS), "category").withColumn("from_crew", F.lit(False))
+    credited = catalog.known_credits(films, list(CREW_LISTS), "category")
     in_crew, in_credits = F.col("in_crew"), F.col("in_credits")
     return (
-        listed.unionByName(credited)
+        _held_roles(credited, catalog.crew(films, list(CREW_LISTS)))
         .groupBy("decade", "category", "tconst", "nconst")
         .agg(F.bool_or("from_crew").alias("in_crew"), F.bool_or(~F.col("from_crew")).alias("in_credits"))
         .groupBy("decade", "category")

@@ -1,6 +1,6 @@
 """Storage layers: folders that hold tables by name, as Parquet or as dumps."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,9 @@ class ParquetLayer:
         # As a pattern, the path may name one file; a plain path would have to be a folder.
         return spark.readStream.schema(schema).parquet(files.join(self.folder, f"{{{table}.parquet}}"))
 
-    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, df: DataFrame, table: str) -> DataFrame:
         """Replace the table and return it as written."""
-        writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_COMMIT)
-        writer.parquet(self.path(table), partitionBy=list(partition_by) or None)
+        df.write.mode("overwrite").options(**files.MARK_COMMIT).parquet(self.path(table))
         return df.sparkSession.read.schema(df.schema).parquet(self.path(table))
 
 

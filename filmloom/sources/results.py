@@ -32,16 +32,17 @@ def write_csv(
 ) -> None:
     """Replace the folder with ``df`` as CSV, sorted by ``order`` and then rounded to ``places``.
 
-    A small result becomes one file; a large one is sorted in parallel into files in order of name.
+    A small result becomes one file; a large one is sorted in parallel into files in order of name. Lists
+    are written as JSON.
     """
     if is_tiny(df):
         df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
     elif order:
         df = df.orderBy(*order)
     rounded = {name: F.col(name).cast(f"decimal(38, {n})") for name, n in (places or {}).items()}
-    df.withColumns(rounded).write.mode("overwrite").options(
-        maxRecordsPerFile=rows_per_file, **CSV_FORMAT, **files.MARK_COMMIT
-    ).csv(folder)
+    lists = {name: F.to_json(name) for name, data_type in df.dtypes if data_type.startswith("array")}
+    writer = df.withColumns(rounded | lists).write.mode("overwrite")
+    writer.options(maxRecordsPerFile=rows_per_file, **CSV_FORMAT, **files.MARK_COMMIT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str | list[str], schema: str | StructType) -> DataFrame:

@@ -27,7 +27,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark will broadcast ``df`` in a join."""
+    """Whether ``df`` may be broadcast."""
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
@@ -41,11 +41,16 @@ def compact(df: DataFrame) -> DataFrame:
     return df.coalesce(1) if is_tiny(df) else df
 
 
-def hash_side(df: DataFrame) -> DataFrame:
-    """Ask for a shuffled hash join, which sorts neither side, if each partition of ``df`` is small.
+def build_side(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """``df`` with the cheapest join strategy that its size allows.
 
-    ``df`` must have few rows per join key, so that its partitions are of equal size.
+    A small table is broadcast. If each of its partitions is small, it is joined by a shuffled hash join,
+    which sorts neither side. It must have few rows per join key, so that its partitions are of equal size.
+    The size of a join's result cannot be estimated, so ``like`` names a stored table of the same size.
     """
-    spark = df.sparkSession
-    fits = estimated_bytes(df) <= broadcast_limit(spark) * shuffle_partitions(spark)
-    return df.hint("shuffle_hash") if fits else df
+    size, limit = estimated_bytes(df if like is None else like), broadcast_limit(df.sparkSession)
+    if size <= limit:
+        return df.hint("broadcast")
+    if size <= limit * shuffle_partitions(df.sparkSession):
+        return df.hint("shuffle_hash")
+    return df

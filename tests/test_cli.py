@@ -31,7 +31,8 @@ def test_options_take_the_types_of_the_parameters():
 
 def test_a_command_runs_its_job(spark, inputs, out, capsys):
     data = inputs(title_basics=[film("tt1", 1970, genres="Western")], title_ratings=[("tt1", 7.0, 5)])
-    options = ["--data-dir", data, "--out-dir", out, "--first-year", "1970", "--csv", f"{out}/results/copy"]
+    options = ["--data-dir", data, "--out-dir", out, "--first-year", "1970", "--csv"]
     cli.run(spark, ["top_genres_per_year", *options])
     assert "Western" in capsys.readouterr().out
-    assert read_result(out, "top_genres_per_year")[0]["genre"] == read_result(out, "copy")[0]["genre"] == "Western"
+    for result in ("top_genres_per_year", "returned/top_genres_per_year"):
+        assert read_result(out, result)[0]["genre"] == "Western"

@@ -84,6 +84,11 @@ def test_csv_sorts_before_it_rounds(spark, tmp_path):
     assert next(tmp_path.glob("part-*")).read_text() == "id,x\nb,1.00\na,1.00\nc,20000000.00\n"
 
 
+def test_csv_holds_lists_as_json(spark, tmp_path):
+    write_csv(table(spark, "pages array<string>", [(["a,b", "c"],)]), str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path), "pages string")) == [('["a,b","c"]',)]
+
+
 def test_an_empty_result_still_has_its_header(any_scale, tmp_path):
     folder = str(tmp_path / "empty")
     write_csv(table(any_scale, "a int, b int", []), folder, ["a"])
