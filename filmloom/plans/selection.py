@@ -42,12 +42,13 @@ def select_films(
     return ws.store("select_films", ranked.select("start_year", "genre", "film_rank", *details))
 
 
-def leading_people(credits: DataFrame, per_film: int) -> DataFrame:
-    """Each film's first people with their first credit: actors and directors first, then by billing."""
+def leading_people(catalog: Catalog, films: DataFrame, per_film: int) -> DataFrame:
+    """Each film's first known people with their first credit: actors and directors first, then by billing."""
     in_front = F.coalesce(F.col("category").isin(*ACTING_OR_DIRECTING), F.lit(False))
     credit = F.struct((~in_front).alias("behind"), "ordering", "category")
+    credits = catalog.credits(films, None, "category", "ordering")
     first_credits = credits.groupBy("tconst", "nconst").agg(F.min(credit).alias("credit"))
-    leading = top_per_group(first_credits, ["tconst"], ["credit", "nconst"], per_film)
+    leading = top_per_group(catalog.of_known_people(first_credits), ["tconst"], ["credit", "nconst"], per_film)
     return leading.select("tconst", "nconst", "credit.category", "credit.ordering")
 
 
@@ -60,8 +61,7 @@ def select_people(
     """
     ws = Workspace(spark, data_dir, out_dir)
     films = compact(ws.result_of(select_films).select("tconst")).distinct()
-    credits = ws.catalog.of_known_people(ws.catalog.credits(films, None, "category", "ordering"))
-    people = ws.store("select_people", leading_people(credits, per_film))
+    people = ws.store("select_people", leading_people(ws.catalog, films, per_film))
     counts = [F.count("tconst").alias("n_films"), F.count_distinct("nconst").alias("n_people")]
     ws.publish("selection_size", compact(union_all([films, people.select("nconst")])).agg(*counts))
     return people

@@ -6,7 +6,7 @@ FROM (
     SELECT kind, entity_id, entity_name FROM top_entities
     UNION SELECT kind, entity_id, entity_name FROM entity_dictionary
 )
-LEFT JOIN (SELECT DISTINCT 'title' AS kind, tconst AS entity_id, start_year FROM title_basics) USING (kind, entity_id)
+LEFT JOIN (SELECT DISTINCT tconst AS entity_id, start_year FROM title_basics) USING (entity_id)
 JOIN (VALUES
     ('title', 1, ' (# film)'), ('title', 2, ' (film)'), ('title', 3, ' (# TV series)'), ('title', 4, ' (TV series)'),
     ('title', 5, ''),

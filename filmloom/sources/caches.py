@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.sources import files
+from filmloom.sources.scratch import materialize, sized
 
 
 def lookup_time() -> Column:
@@ -50,8 +51,11 @@ class LookupCache:
         if not self._batches():
             self.append(look_up(wanted))
             return self.read()
-        missing = wanted.join(self.read(), key, "left_anti")
+        missing = sized(wanted.join(self.read(), key, "left_anti"), "missing")
         if not missing.isEmpty():
-            self.append(look_up(missing))
+            answers = materialize(look_up(missing), "answers")
+            # Keys that cannot be answered yet are missing on every run and must not leave empty batches.
+            if not answers.isEmpty():
+                self.append(answers)
         cached = self.read()
         return cached.join(wanted, key, "left_semi").select(*cached.columns)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Written tables outlive a lost executor, cut the lineage of iterative jobs, and have a known size, from
-which Spark decides whether to broadcast them.
+which joins decide whether to broadcast them.
 """
 
 import tempfile

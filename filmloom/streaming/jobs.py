@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.sizes import estimated_bytes, shuffle_partitions
 from filmloom.sources.tables import CHANGE_FEED
 from filmloom.streaming.matching import MATCH, busy_keys, match_edits
 from filmloom.streaming.messages import NAMESPACES, WIKIS, decode_messages, edits, encode_changes
-from filmloom.streaming.outputs import Output, run_streams
+from filmloom.streaming.outputs import Output, run_streams, state_partitions_for
 from filmloom.streaming.replay import DELIVERY, Deliveries, utc_day
 from filmloom.streaming.summary import hourly_activity, publish_summary, top_pages
 from filmloom.streaming.topics import TOPIC_NAME, FolderTopic, KafkaTopic
 from filmloom.streaming.windows import BURST, WINDOW, Windowing, edit_windows, entity_bursts
 
 DEFAULTS = Windowing()
-INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
 # Published fields whose names are keywords in SQL, as they are called in tables.
 COLUMN_NAMES = {
     "key": "message_key",
@@ -119,10 +117,7 @@ class DailyReplay:
         )
         hot = busy_keys(FolderTopic(self.deliveries.waiting).read(ws.spark), "key", dictionary)
         self.matches = match_edits(edits(self.topic.read_stream(ws.spark)), dictionary, hot)
-
-        # Every state partition commits files in every batch, so a small feed gets few of them.
-        needed = 1 + (estimated_bytes(feed) + estimated_bytes(dictionary)) // INPUT_BYTES_PER_STATE_PARTITION
-        self._state_partitions = min(needed, shuffle_partitions(ws.spark))
+        self._state_partitions = state_partitions_for(feed, dictionary)
 
     def add(self, name: str, rows: DataFrame, mode: str = "append") -> Output:
         """Add a stream that writes ``rows``, which derive from ``matches``, to an output of its own."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
+from filmloom.sources.tables import CHANGE_FEED
 from filmloom.streaming.jobs import publish_to_folder
 from filmloom.streaming.matching import MATCH, busy_keys, match_edits
 from filmloom.streaming.messages import decode_messages, edits
-from filmloom.streaming.outputs import Output, run_streams
+from filmloom.streaming.outputs import Output, run_streams, state_partitions_for
 from filmloom.streaming.summary import publish_summary
 from filmloom.streaming.topics import MAX_MESSAGES_PER_TRIGGER, TOPIC_NAME, KafkaTopic, MessageFiles
 from filmloom.streaming.windows import WINDOW, Windowing, edit_windows
@@ -51,7 +52,7 @@ def stream_broker_consume(
     ws = Workspace(spark, data_dir, out_dir)
     dictionary = ws.result_of(entity_dictionary)
     stored_matches, _ = _outputs(ws, window_mode)
-    earlier_titles = stored_matches.read(spark, MATCH)
+    earlier_titles, state_partitions = stored_matches.read(spark, MATCH), None
     if servers:
         source = KafkaTopic(servers, topic, starting_offsets, max_per_trigger)
     elif input_dir:
@@ -59,6 +60,7 @@ def stream_broker_consume(
     else:
         source, trigger_seconds = publish_to_folder(ws), None
         earlier_titles = decode_messages(source.read(spark))
+        state_partitions = state_partitions_for(ws.source(CHANGE_FEED), dictionary)
 
     matches = match_edits(edits(source.read_stream(spark)), dictionary, busy_keys(earlier_titles, "title", dictionary))
     windows = edit_windows(matches, Windowing(window, slide, lateness, min_matches))
@@ -66,7 +68,7 @@ def stream_broker_consume(
         output.console_writer(rows) if console else output.writer(rows)
         for output, rows in zip(_outputs(ws, window_mode, console), (matches, windows))
     ]
-    run_streams(spark, writers, trigger_seconds, timeout)
+    run_streams(spark, writers, trigger_seconds, timeout, state_partitions)
     return stored_matches.read(spark, MATCH)
 
 

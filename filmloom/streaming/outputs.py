@@ -11,10 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmloom.operators.ranking import latest
 from filmloom.sources import files
+from filmloom.sources.sizes import estimated_bytes, shuffle_partitions
 from filmloom.sources.versions import VersionedTable
 
 MODES = ("append", "update", "complete")
 POLL_SECONDS = 0.05
+INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
 _SETTING_LOCK = threading.Lock()
 
 
@@ -71,6 +73,15 @@ class Output:
         return latest(reports, self.key, "report").drop(F.col("report"))
 
 
+def state_partitions_for(*inputs: DataFrame) -> int:
+    """The state partitions for a stream over stored inputs.
+
+    Every partition commits files in every batch, so small inputs get fewer than the session's shuffles.
+    """
+    needed = 1 + sum(map(estimated_bytes, inputs)) // INPUT_BYTES_PER_STATE_PARTITION
+    return min(needed, shuffle_partitions(inputs[0].sparkSession))
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
     """A stream takes the number of its state partitions from the shuffle setting when it first starts."""
     if state_partitions is None:

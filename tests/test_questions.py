@@ -1,5 +1,6 @@
 """The catalogue questions on rows with a planted answer, and on the ties and boundaries around it."""
 
+import re
 from itertools import product
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from filmloom.plans import careers, claims, directors, genres, languages, roles, runtimes, series
 from filmloom.plans.pipeline import run_all_questions
 from tests.builders import cast, claim, film, person
-from tests.support import assert_same, evaluate, read_result, records, rows, sample_dir, stated
+from tests.support import assert_same, evaluate, plan_of, read_result, records, rows, sample_dir, stated
 
 
 def rated(ratings, votes=20_000, **film_fields):
@@ -51,6 +52,16 @@ def test_genres_share_a_film_and_tie_alphabetically(spark, inputs, out):
     assert published == [("top3", "250", "6.60"), ("rest", "10", "6.00")]
 
 
+def test_filters_and_projections_reach_the_scans(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(genres.genre_rankings(session, sample_dir("sf0.001")))
+    pushed, read = (" ".join(re.findall(pattern, plan)) for pattern in (r"PushedFilters: \[.*?\]", r"ReadSchema: \S+"))
+    assert "EqualTo(title_type,movie)" in pushed and "GreaterThanOrEqual(start_year,1980)" in pushed
+    assert "GreaterThanOrEqual(average_rating,1.0)" in pushed
+    assert "genres" in read and "primary_title" not in read
+
+
 def test_one_hit_needs_exactly_one_hit_and_a_mean_of_at_most_six(spark, inputs, out):
     made = {"edge": [8.0, 5.9, 6.2, 5.9], "few": [8.1, 4.0], "twice": [8.0, 9.0, 3.0, 3.0], "good": [9.0, 6.0, 6.1]}
     films = {f"{name}{n}": (name, rating) for name, ratings in made.items() for n, rating in enumerate(ratings)}

@@ -1,5 +1,7 @@
 """Every job that has an SQL statement must return exactly what the statement gives."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -133,6 +135,22 @@ def test_stages_store_their_results(spark, rebuilt):
         assert_same(spark.read.parquet(f"{out_dir}/tables/{name}.parquet"), stated(data_dir, name))
 
 
+def cached_records(out_dir):
+    """The number of records in each committed batch of the lookup caches."""
+    batches = [marker.parent for marker in Path(out_dir).glob("caches/*/*/_SUCCESS")]
+    return {batch: sum(part.read_bytes().count(b"\n") for part in batch.glob("part-*")) for batch in batches}
+
+
+def test_a_rebuild_after_a_stop_gives_the_same_and_doubles_nothing(spark, rebuilt):
+    data_dir, out_dir, log = rebuilt
+    before = cached_records(out_dir)
+    # A stop in the middle of a write leaves a table without its commit marker.
+    for table in ("clean/title_principals", "tables/select_people"):
+        Path(out_dir, f"{table}.parquet", "_SUCCESS").unlink()
+    assert_same(full_rebuild(spark, data_dir, out_dir), log.toArrow())
+    assert before and cached_records(out_dir) == before
+
+
 def test_report_tables_come_from_stored_results(spark, rebuilt):
     data_dir, out_dir, _ = rebuilt
     assert_same(report_tables(spark, data_dir, out_dir), stated(data_dir, "report_tables"))

@@ -129,6 +129,8 @@ def test_a_late_edit_counts_only_in_its_open_windows(spark, inputs, out):
     for _ in range(2):
         windows = rows(jobs.stream_burst_windows(spark, data, out, min_matches=2), "window_end", "matches", "flagged")
         assert [(minute(end), *counts) for end, *counts in windows] == [(end, n, n == 2) for end, n in expected.items()]
+    state = spark.read.format("statestore").load(f"{out}/streams/sliding/checkpoints/windows")
+    assert [minute(end) for (end,) in rows(state.select("key.window.end"))] == list(range(205, 231, 5))
 
 
 def test_updates_report_only_the_windows_that_changed(spark, inputs, out):
