@@ -10,7 +10,6 @@ from filmloom.plans.catalog import ACTING_OR_DIRECTING, Catalog
 from filmloom.plans.genres import FIRST_YEAR, LAST_YEAR
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
-from filmloom.sources.sizes import compact
 from filmloom.sources.tables import RATINGS
 
 FILMS_PER_GROUP = 10
@@ -60,10 +59,10 @@ def select_people(
     Also publishes the numbers of distinct films and people.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    films = compact(ws.result_of(select_films).select("tconst")).distinct()
+    films = ws.result_of(select_films).select("tconst").distinct()
     people = ws.store("select_people", leading_people(ws.catalog, films, per_film))
     counts = [F.count("tconst").alias("n_films"), F.count_distinct("nconst").alias("n_people")]
-    ws.publish("selection_size", compact(union_all([films, people.select("nconst")])).agg(*counts))
+    ws.publish("selection_size", union_all([films, people.select("nconst")]).agg(*counts))
     return people
 
 

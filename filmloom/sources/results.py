@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from filmloom.functions.text import ColumnOrName
 from filmloom.sources import files
-from filmloom.sources.sizes import is_tiny
 
 CSV_FORMAT = {
     "header": True,
@@ -29,16 +28,17 @@ def write_csv(
     order: Sequence[ColumnOrName] = (),
     places: Mapping[str, int] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    single_file: bool = False,
 ) -> None:
     """Replace the folder with ``df`` as CSV, sorted by ``order`` and then rounded to ``places``.
 
-    A small result becomes one file; a large one is sorted in parallel into files in order of name. Lists
-    are written as JSON.
+    The rows are sorted in parallel into files in order of name. With ``single_file``, one task writes
+    them all. Lists are written as JSON.
     """
-    if is_tiny(df):
-        df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
-    elif order:
+    if order:
         df = df.orderBy(*order)
+    if single_file:
+        df, rows_per_file = df.coalesce(1), 0
     rounded = {name: F.col(name).cast(f"decimal(38, {n})") for name, n in (places or {}).items()}
     lists = {name: F.to_json(name) for name, data_type in df.dtypes if data_type.startswith("array")}
     writer = df.withColumns(rounded | lists).write.mode("overwrite")

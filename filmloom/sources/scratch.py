@@ -11,18 +11,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.sources import files
-from filmloom.sources.sizes import compact, is_small
+from filmloom.sources.sizes import is_small
 
 # This process writes and removes scratch data only inside a folder of this name, which it creates itself.
 _OWN_FOLDER = f"filmloom-{uuid.uuid4().hex}"
 
 
-def _own_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a session that runs in a single process may leave it unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
     if not shared and not on_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return files.join(shared or Path(tempfile.gettempdir()).as_uri(), _OWN_FOLDER)
+    return shared or Path(tempfile.gettempdir()).as_uri()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return files.join(shared_folder(spark), _OWN_FOLDER)
 
 
 def _unique(label: str) -> str:
@@ -45,7 +50,7 @@ def _new_table_folder(spark: SparkSession, label: str) -> str:
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return compact(df.sparkSession.read.schema(df.schema).parquet(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _remove(spark: SparkSession, folder: str) -> None:

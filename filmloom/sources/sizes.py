@@ -32,15 +32,10 @@ def is_small(df: DataFrame) -> bool:
 
 
 def is_tiny(df: DataFrame) -> bool:
-    """Whether ``df`` is too small to be worth more than one task."""
+    """Whether ``df`` is so small that broadcasting it costs less than any step that would shrink it first."""
     return estimated_bytes(df) <= min(broadcast_limit(df.sparkSession), TINY_BYTES)
 
 
-def compact(df: DataFrame) -> DataFrame:
-    """A tiny table as one partition, which Spark groups and sorts without a shuffle; any other unchanged."""
-    return df.coalesce(1) if is_tiny(df) else df
-
-
 def build_side(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """``df`` with the cheapest join strategy that its size allows.
 
