@@ -39,8 +39,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(_own_folder(spark), _unique(label))
 
 
-def _new_table_folder(spark: SparkSession, label: str) -> str:
-    """An unused path for an intermediate table, which is removed when the application ends."""
+def new_table_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for an intermediate table or index, which is removed when the application ends."""
     tables = files.join(_own_folder(spark), "intermediate")
     system, location = files.locate(spark, tables)
     system.mkdirs(location)
@@ -60,7 +60,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and return it as a scan of the written table."""
-    return _write(df, _new_table_folder(df.sparkSession, label))
+    return _write(df, new_table_folder(df.sparkSession, label))
 
 
 def sized(df: DataFrame, label: str) -> DataFrame:
@@ -78,13 +78,13 @@ class IterationState:
 
     def __init__(self, initial: DataFrame, label: str):
         self._label = label
-        self._folder = _new_table_folder(initial.sparkSession, label)
+        self._folder = new_table_folder(initial.sparkSession, label)
         self.table = _write(initial, self._folder)
 
     def update(self, successor: DataFrame) -> DataFrame:
         """Write ``successor``, which may read the current table, and make it the current one."""
         spark = successor.sparkSession
-        superseded, self._folder = self._folder, _new_table_folder(spark, self._label)
+        superseded, self._folder = self._folder, new_table_folder(spark, self._label)
         self.table = _write(successor, self._folder)
         _remove(spark, superseded)
         return self.table
