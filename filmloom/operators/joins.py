@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.reshape import as_list, union_all
+from filmloom.operators.reshape import as_list, row_hash, union_all, unused_name
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import build_side, estimated_bytes, is_small, is_tiny, shuffle_partitions
 
@@ -22,7 +22,6 @@ from filmloom.sources.sizes import build_side, estimated_bytes, is_small, is_tin
 MAX_HOT_KEYS = 1_000
 MIN_SAMPLE_BYTES = 256 << 10
 SAMPLE_BYTES_PER_PARTITION = 4 << 10
-SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -56,11 +55,11 @@ def salted_join(
         return rows.join(other, keys, how)
     key, ways = F.col(keys[0]), shuffle_partitions(rows.sparkSession)
     is_hot = key.isin([value for value in hot if value is not None])
-    place = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int")
+    place, salt = F.pmod(row_hash(rows), F.lit(ways)).cast("int"), unused_name(rows, "salt")
     # A null key has no partner, so its rows are dealt out without anything being copied for them.
-    dealt = rows.withColumn(SALT, F.when(is_hot | key.isNull(), place).otherwise(0))
-    copied = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+    dealt = rows.withColumn(salt, F.when(is_hot | key.isNull(), place).otherwise(0))
+    copied = other.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _worth_filtering(other: DataFrame, wanted: DataFrame) -> bool:

@@ -12,6 +12,24 @@ def as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    return F.xxhash64(*(named(name) for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
