@@ -5,18 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has, in any case."""
-    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from filmloom.operators.reshape import unused_name
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

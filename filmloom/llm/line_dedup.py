@@ -10,9 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.llm.frames import sum_before, unused_name
+from filmloom.llm.frames import sum_before
 from filmloom.llm.suffix_array import build_suffix_array
 from filmloom.operators.joins import hot_keys, lookup, salted_join
+from filmloom.operators.reshape import unused_name
 from filmloom.sources.scratch import materialize
 
 # A document is its key together with a hash of its text, which tells apart rows that share a key.

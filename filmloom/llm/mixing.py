@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.llm.frames import unused_name
 from filmloom.operators.joins import lookup
+from filmloom.operators.reshape import unused_name
 from filmloom.sources.scratch import materialize
 
 # The cut is narrowed down by the first 12 bits of the documents' draws, then by 24, then by all.

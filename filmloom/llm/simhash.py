@@ -10,11 +10,12 @@ from xxhash import xxh64_intdigest
 
 from filmloom.llm.arrays import owners, ranges
 from filmloom.llm.components import smallest_reachable
-from filmloom.llm.frames import first_per_key, named
+from filmloom.llm.frames import first_per_key
 from filmloom.llm.hamming_trie import hamming_links
 from filmloom.llm.tasks import Columns, with_text_columns
 from filmloom.llm.texts import NOT_SPACE, Texts
 from filmloom.operators.joins import lookup
+from filmloom.operators.reshape import named, row_hash
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import build_side
 
@@ -94,7 +95,6 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **options) ->
     """
     groups = near_duplicate_groups(docs, key=key, **options)
     copies = materialize(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    content = F.xxhash64(*(named(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
-    unique = first_per_key(docs.where(F.col(key).isNotNull()), key, [content])
+    unique = first_per_key(docs.where(F.col(key).isNotNull()), key, [row_hash(docs)])
     kept = unique.join(build_side(copies), key, "left_anti").select(*map(named, docs.columns))
     return kept.union(docs.where(F.col(key).isNull()))

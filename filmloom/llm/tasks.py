@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from filmloom.llm import storage
 from filmloom.llm.arrays import run_starts
-from filmloom.llm.frames import unused_name
 from filmloom.llm.texts import PIECE_BYTES, Texts, piece_slices
+from filmloom.operators.reshape import unused_name
 from filmloom.sources import files
 from filmloom.sources.scratch import shared_folder
 

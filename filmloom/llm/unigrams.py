@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm.arrays import list_array
-from filmloom.llm.frames import unused_name
 from filmloom.llm.tasks import Columns, gathered, map_partitions, with_text_columns
 from filmloom.llm.texts import NOT_SPACE, Texts, piece_slices
+from filmloom.operators.reshape import unused_name
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import build_side
 
