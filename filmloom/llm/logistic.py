@@ -11,10 +11,12 @@ FEATURE_BITS = 22
 # Chance gives about one feature in 10,000 a higher G statistic.
 MIN_SIGNIFICANCE = 15.0
 MAX_FEATURES = 2_000
-PENALTY, TYPICAL_RATIO, BIAS_STEP, MEMORY = 0.5, 4.0, 0.3, 0.9
+PENALTY, TYPICAL_RATIO, BIAS_STEP, MEMORY = 0.05, 4.0, 0.3, 0.9
 # After each stage of so many iterations, the features whose weight is zero leave the fit.
 STAGES = (15, 35, 100)
 FEATURES_AT_ONCE = 1 << 20
+# A full Newton step overshoots where the inputs are large, so the best of these shares of it is taken.
+NEWTON_STEPS, STEP_SHARES = 20, (1, 0.25, 0.05, 0)
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _telling_features(sets: FeatureSets, rows: np.ndarray, labels: np.ndarray) -
 
 
 def fit_sparse(sets: FeatureSets, rows: np.ndarray, labels: np.ndarray) -> SparseModel:
-    """Fit to the boolean ``labels`` of some ``rows``, by RMSProp with an L1 penalty.
+    """Fit to the boolean ``labels`` of some ``rows``, by RMSProp with an L2 penalty.
 
     A few telling words must not drown among hundreds of others. So only significant features take part,
     each keeps the sign of its log odds ratio, and the larger that is, the less it is penalised.
@@ -104,8 +106,8 @@ def fit_sparse(sets: FeatureSets, rows: np.ndarray, labels: np.ndarray) -> Spars
             errors = labels - sigmoid(np.bincount(row, weights[feature], len(rows)) + bias)
             gradient = np.bincount(feature, errors[row], len(features))
             squares, bias_squares = MEMORY * squares + gradient**2, MEMORY * bias_squares + errors.sum() ** 2
-            pull = sign * gradient - PENALTY / scale**2
-            weights = sign * np.maximum(sign * weights + scale * pull / np.sqrt(squares + 1), 0)
+            steps = scale / np.sqrt(squares + 1)
+            weights = sign * np.maximum(sign * (weights + steps * gradient), 0) / (1 + steps * PENALTY / scale**4)
             bias += BIAS_STEP * errors.sum() / np.sqrt(bias_squares + 1)
         in_use = weights[feature] != 0
         row, feature = row[in_use], feature[in_use]
@@ -120,10 +122,15 @@ def fit_dense(columns: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.
     positives = labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design = np.column_stack([columns, np.ones(len(labels))])
+
+    def loss(weights: np.ndarray) -> float:
+        logits = design @ weights
+        return (np.logaddexp(0, logits) - targets * logits).sum() + ((weights - prior) ** 2).sum() / 2
+
     weights = np.zeros(len(prior))
-    for _ in range(50):
+    for _ in range(NEWTON_STEPS):
         probabilities = sigmoid(design @ weights)
         curvature = design.T @ (design * (probabilities * (1 - probabilities))[:, None]) + np.eye(len(weights))
         step = np.linalg.solve(curvature, design.T @ (targets - probabilities) - (weights - prior))
-        weights += step / max(1, np.abs(step).max())
+        weights = min((weights + share * step for share in STEP_SHARES), key=loss)
     return weights
