@@ -4,6 +4,8 @@ Archives, indexes and token files go to ``out_dir`` if one is given, and else to
 ``spark.checkpoint.dir``.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from filmloom.llm.warc import write_archive
 from filmloom.sources import files
 from filmloom.sources.scratch import new_folder
 
+# Where plain SQL can state a query's result, a file of the query's name does so, in DuckDB's dialect.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels``."""
