@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library callers pass their own."""
+"""The Spark session of the command line. Library callers pass their own, which no job changes."""
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +15,12 @@ SETTINGS = {
 def build_session(name: str = "filmloom", settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and shuffle width come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A further session that is set like ``spark`` except for the given settings. ``spark`` itself is untouched."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (dict(changed) | settings).items():
+        session.conf.set(key, str(value))
+    return session

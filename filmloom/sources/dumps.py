@@ -1,4 +1,4 @@
-"""Gzipped, tab-separated catalogue dumps: a header line, no quoting and ``\\N`` for null."""
+"""Tab-separated catalogue dumps, gzipped or plain: a header line, no quoting and ``\\N`` for null."""
 
 from collections.abc import Iterable
 
@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.parsing import parse_cell
 from filmloom.functions.text import is_blank, recode
+from filmloom.session import session_with
 from filmloom.sources import files
+from filmloom.sources.sizes import estimated_bytes, max_split_bytes
 from filmloom.sources.tables import Table
 
-SHORT_OR_LONG_LINE = "_line"
-DUMP_FORMAT = {
-    "sep": "\t",
-    "lineSep": "\n",
-    "header": True,
-    "nullValue": "\\N",
-    # Quoting cannot be switched off: an empty quote stands for NUL. U+FFFF is no character at all.
-    "quote": "\uffff",
-    # Reading by line would also skip a line of empty cells. A gzip file cannot be split either way.
-    "multiLine": True,
-    "columnNameOfCorruptRecord": SHORT_OR_LONG_LINE,
-    "recursiveFileLookup": True,
-}
+NULL_CELLS = ("", "\\N")
+MIN_SPLIT_BYTES = 4 << 20
+# ``monotonically_increasing_id`` numbers the rows of each partition from a multiple of this.
+IDS_PER_PARTITION = 1 << 33
 LINES_PER_FILE = 500_000
 
 
@@ -38,12 +31,35 @@ def find_dump(spark: SparkSession, folder: str, name: str) -> list[str]:
     return files.glob(spark, files.join(folder, name.replace("_", "[._]") + "*.{tsv,tsv.gz}"))
 
 
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files, as ``value``, without the first line of each file.
+
+    Plain files are split among tasks. A gzip file cannot be, so where such files are too few or too
+    large to keep the cluster evenly busy, their lines are dealt out before anything is done with them.
+    """
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+    found = scan(spark)
+    total, names = estimated_bytes(found), found.inputFiles()
+    share = min(max_split_bytes(spark), total // spark.sparkContext.defaultParallelism)
+    split = max(share, min(max_split_bytes(spark), MIN_SPLIT_BYTES))
+    # With opening a file as costly as a whole split, no task gets two, so a header is always its task's first row.
+    limits = {"maxPartitionBytes": split, "openCostInBytes": split, "maxPartitionNum": 2**31 - 1}
+    lines = scan(session_with(spark, {f"spark.sql.files.{name}": value for name, value in limits.items()}))
+    is_header = (F.monotonically_increasing_id() % IDS_PER_PARTITION == 0) & (F.col("_metadata.file_block_start") == 0)
+    body = lines.where(~is_header)
+    unsplittable = any(name.endswith(".gz") for name in names) and total > share * len(names)
+    return body.hint("rebalance") if unsplittable else body
+
+
 def read_cells(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """The declared columns of a dump as text. Empty and missing cells are null; blank lines are skipped."""
-    schema = ", ".join(f"{name} string" for name in (*table.columns, SHORT_OR_LONG_LINE))
-    lines = spark.read.schema(schema).options(**DUMP_FORMAT).csv(paths) if paths else files.empty_table(spark, schema)
-    only_spaces = is_blank(table.key[0]) & is_blank(SHORT_OR_LONG_LINE)
-    return lines.where(~only_spaces.eqNullSafe(True)).drop(SHORT_OR_LONG_LINE)
+    lines = read_lines(spark, paths) if paths else files.empty_table(spark, "value string")
+    split = lines.where(~is_blank("value")).select(F.split("value", "\t", len(table.columns) + 1).alias("cells"))
+    cells = {name: F.get("cells", place) for place, name in enumerate(table.columns)}
+    return split.select(*(F.when(~cell.isin(*NULL_CELLS), cell).alias(name) for name, cell in cells.items()))
 
 
 def read_dump(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:

@@ -1,5 +1,9 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import json
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,6 +46,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def inputs_of(df: DataFrame) -> list[str]:
+    """The files that a DataFrame reads."""
+    return sorted(map(unquote, df.inputFiles()))
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file is rewritten, or when a folder gains, loses or resizes a file."""
+    system, location = locate(spark, path)
+    summary = system.getContentSummary(location)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{system.getFileStatus(location).getModificationTime()}"
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match the pattern and whose write ran to its end."""
     return [parent(marker) for marker in glob(spark, join(pattern, COMMIT_MARKER))]
@@ -65,6 +86,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small new file that appears whole or not at all."""
+    system, draft = locate(spark, f"{path}.draft")
+    stream = system.create(draft)
+    stream.write(json.dumps(content).encode())
+    stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What ``write_json`` wrote; empty if there is no such file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return {}
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """What a folder that does not exist yet reads as. The limit lets the optimiser see that it is empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,5 +1,6 @@
 """Storage layers: folders that hold tables by name, as Parquet or as dumps."""
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from filmloom.sources import files
 from filmloom.sources.dumps import find_dump, read_dump
 from filmloom.sources.tables import CATALOG
 
+NOTE = "_note.json"
+
 
 @dataclass(frozen=True)
 class ParquetLayer:
@@ -16,32 +19,55 @@ class ParquetLayer:
 
     A table counts only once its write has committed, so a stopped run never exposes half of one.
     ``delivered`` layers are filled by other tools, which leave no commit marker.
+
+    A table is replaced by writing its successor under ``spare/`` and then swapping the two, so a failed
+    write leaves it as it was. While they swap it lies under ``parked/``, and is read from there.
     """
 
     name: str
     folder: str
     delivered: bool = False
 
-    def path(self, table: str) -> str:
-        return files.join(self.folder, f"{table}.parquet")
+    def path(self, table: str, *subfolder: str) -> str:
+        return files.join(self.folder, *subfolder, f"{table}.parquet")
+
+    def _location(self, spark: SparkSession, table: str) -> str:
+        in_place = self.delivered or files.exists(spark, self.path(table))
+        return self.path(table) if in_place else self.path(table, "parked")
 
     def holds(self, spark: SparkSession, table: str) -> bool:
         check = files.exists if self.delivered else files.is_committed
-        return check(spark, self.path(table))
+        return check(spark, self._location(spark, table))
+
+    def version(self, spark: SparkSession, table: str) -> str:
+        return files.version(spark, self._location(spark, table))
+
+    def note(self, spark: SparkSession, table: str) -> dict:
+        """The note that the table was written with; empty without one."""
+        return files.read_json(spark, files.join(self._location(spark, table), NOTE))
 
     def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
         reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(self.path(table))
+        return reader.parquet(self._location(spark, table))
 
     def read_stream(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         """The table as a stream of its files."""
         # As a pattern, the path may name one file; a plain path would have to be a folder.
         return spark.readStream.schema(schema).parquet(files.join(self.folder, f"{{{table}.parquet}}"))
 
-    def write(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace the table and return it as written."""
-        df.write.mode("overwrite").options(**files.MARK_COMMIT).parquet(self.path(table))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(table))
+    def write(self, df: DataFrame, table: str, note: dict | None = None) -> DataFrame:
+        """Replace the table and return it as written. Its predecessor stays as the spare until the next write."""
+        spark = df.sparkSession
+        current, spare, parked = self.path(table), self.path(table, "spare"), self.path(table, "parked")
+        if files.exists(spark, parked):
+            files.move(spark, parked, spare if files.exists(spark, current) else current)
+        df.write.mode("overwrite").options(**files.MARK_COMMIT).parquet(spare)
+        if note:
+            files.write_json(spark, files.join(spare, NOTE), note)
+        swap = [(current, parked), (spare, current), (parked, spare)]
+        for source, target in swap if files.exists(spark, current) else [(spare, current)]:
+            files.move(spark, source, target)
+        return spark.read.schema(df.schema).parquet(current)
 
 
 @dataclass(frozen=True)
@@ -54,6 +80,10 @@ class DumpLayer:
     def holds(self, spark: SparkSession, table: str) -> bool:
         return table in CATALOG and bool(find_dump(spark, self.folder, table))
 
+    def version(self, spark: SparkSession, table: str) -> str:
+        versions = " ".join(files.version(spark, path) for path in find_dump(spark, self.folder, table))
+        return hashlib.sha256(versions.encode()).hexdigest()
+
     def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
         """The table with its declared schema, the only one that a dump can be read with."""
         return read_dump(spark, find_dump(spark, self.folder, table), CATALOG[table])

@@ -17,9 +17,19 @@ from filmloom.sources.sizes import is_small
 _OWN_FOLDER = f"filmloom-{uuid.uuid4().hex}"
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _make_until_exit(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a session that runs in a single process may leave it unset."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = _configured_folder(spark)
     on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
     if not shared and not on_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
@@ -27,7 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    return files.join(shared_folder(spark), _OWN_FOLDER)
+    folder = files.join(shared_folder(spark), _OWN_FOLDER)
+    if not _configured_folder(spark):
+        _make_until_exit(spark, folder)
+    return folder
 
 
 def _unique(label: str) -> str:
@@ -42,9 +55,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def new_table_folder(spark: SparkSession, label: str) -> str:
     """An unused path for an intermediate table or index, which is removed when the application ends."""
     tables = files.join(_own_folder(spark), "intermediate")
-    system, location = files.locate(spark, tables)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    _make_until_exit(spark, tables)
     return files.join(tables, _unique(label))
 
 

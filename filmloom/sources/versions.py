@@ -1,5 +1,6 @@
-"""A Parquet table that a stream replaces batch by batch without ever being absent or half-written."""
+"""Parquet tables that a stream changes batch by batch without their ever being absent or half-written."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,16 @@ SLOTS = ("a", "b")
 MARKER = "_version-"
 
 
+def _marked_slots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    markers = files.glob(spark, files.join(folder, "*", f"{MARKER}*"))
+    return [(int(files.base_name(path).removeprefix(MARKER)), files.parent(path)) for path in markers]
+
+
+def _fill_slot(df: DataFrame, slot: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(slot)
+    files.touch(df.sparkSession, files.join(slot, f"{MARKER}{version}"))
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Two folders used in turn. A new version goes to the one not in use and is marked when complete."""
@@ -20,9 +31,7 @@ class VersionedTable:
     schema: str | StructType
 
     def _current(self) -> tuple[int, str | None]:
-        markers = files.glob(self.spark, files.join(self.folder, "*", f"{MARKER}*"))
-        versions = [(int(files.base_name(path).removeprefix(MARKER)), files.parent(path)) for path in markers]
-        return max(versions, default=(-1, None))
+        return max(_marked_slots(self.spark, self.folder), default=(-1, None))
 
     def version(self) -> int:
         """The number of the current version; -1 while the table is empty."""
@@ -39,5 +48,42 @@ class VersionedTable:
         """Make ``df``, which may read the current version, the new one."""
         _, in_use = self._current()
         free = next(slot for slot in SLOTS if slot != files.base_name(in_use or ""))
-        df.write.mode("overwrite").parquet(files.join(self.folder, free))
-        files.touch(self.spark, files.join(self.folder, free, f"{MARKER}{version}"))
+        _fill_slot(df, files.join(self.folder, free), version)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A base and one small delta per later batch, which ``merge`` combines when the table is read.
+
+    ``merge`` reduces rows to one per key, and must give the same whether it sees them at once or in parts.
+    The base is rewritten only when ``max_deltas`` have gathered, whose folders are then used again.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    max_deltas: int = 32
+
+    @property
+    def _base(self) -> VersionedTable:
+        return VersionedTable(self.spark, files.join(self.folder, "base"), self.schema)
+
+    def _deltas(self) -> dict[int, str]:
+        merged = self._base.version()
+        return {n: slot for n, slot in _marked_slots(self.spark, files.join(self.folder, "deltas")) if n > merged}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        base, deltas = self._base.read(), self._deltas().values()
+        return self.merge(base.union(self.spark.read.schema(self.schema).parquet(*deltas))) if deltas else base
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Merge the rows of a batch, unless the table has that batch already. Batch numbers must ascend."""
+        deltas = self._deltas()
+        if batch <= max(deltas, default=self._base.version()):
+            return
+        if len(deltas) < self.max_deltas:
+            _fill_slot(self.merge(rows), files.join(self.folder, "deltas", str(len(deltas))), batch)
+        else:
+            self._base.commit(self.merge(self.read().unionByName(rows)), batch)

@@ -1,4 +1,5 @@
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,14 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from filmloom.session import session_with
 from filmloom.sources import scratch
 from filmloom.sources.caches import LookupCache
 from filmloom.sources.dumps import find_dump, land_lines, read_dump
 from filmloom.sources.layers import DumpLayer, ParquetLayer, best_layer
 from filmloom.sources.results import count_records, read_csv, read_csv_numbered, write_csv
 from filmloom.sources.tables import CREW, DUMP_LINES, RATINGS, TITLES
-from filmloom.sources.versions import VersionedTable
-from tests.support import rows, table
+from filmloom.sources.versions import MergedTable, VersionedTable
+from tests.support import plan_of, rows, table, written_tables
 
 RATINGS_HEADER = "tconst\taverageRating\tnumVotes"
 
@@ -37,6 +39,44 @@ def test_dump_lines_keep_their_good_cells(spark, tmp_path):
     assert dump.count() == dump.select("num_votes").count() == 7
 
 
+def test_a_line_with_thousands_of_surplus_cells_gives_its_row(spark, tmp_path):
+    write_dump(tmp_path / "title.ratings.tsv.gz", RATINGS_HEADER, "tt1\t7.5\t10" + "\tx" * 21_000)
+    assert rows(DumpLayer("tsv", str(tmp_path)).read(spark, RATINGS.name)) == [("tt1", 7.5, 10)]
+
+
+def test_plain_dumps_are_split_among_tasks_and_lose_only_their_headers(spark, tmp_path):
+    sizes = [5_000, 0, 1, 3, 700]
+    for number, size in enumerate(sizes):
+        lines = [RATINGS_HEADER, *(f"tt{n}\t5.0\t1" for n in range(size))]
+        (tmp_path / f"title_ratings-{number}.tsv").write_text("\n".join(lines))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 8_000})
+    dump = DumpLayer("tsv", str(tmp_path)).read(session, RATINGS.name).withColumn("task", F.spark_partition_id())
+    n_rows, n_votes, n_tasks = dump.agg(F.count("*"), F.sum("num_votes"), F.count_distinct("task")).first()
+    assert n_rows == n_votes == sum(sizes) and n_tasks > 2 * len(sizes)
+
+
+def test_one_gzip_file_is_parsed_and_written_by_several_tasks(spark, tmp_path):
+    noise = random.Random(0)
+    write_dump(tmp_path / "title.ratings.tsv.gz", RATINGS_HEADER, *(noise.randbytes(50).hex() for _ in range(60_000)))
+    dump = DumpLayer("tsv", str(tmp_path)).read(spark, RATINGS.name)
+    written = ParquetLayer("raw", str(tmp_path / "raw")).write(dump, RATINGS.name)
+    assert written.count() == 60_000 and len(written.inputFiles()) > 1
+    assert plan_of(dump).index("split(") < plan_of(dump).index("Exchange")
+
+
+def test_a_failed_or_interrupted_write_leaves_the_old_table_readable(spark, tmp_path):
+    layer = ParquetLayer("raw", str(tmp_path))
+    for count in (1, 2):
+        layer.write(spark.range(count), "numbers", {"count": count})
+    with pytest.raises(PySparkException):
+        layer.write(failing(spark.range(3)), "numbers")
+    assert layer.read(spark, "numbers").count() == 2
+    # A stop in the middle of the swap leaves the table parked.
+    Path(layer.path("numbers")).rename(layer.path("numbers", "parked"))
+    assert layer.holds(spark, "numbers") and layer.note(spark, "numbers") == {"count": 2}
+    assert layer.read(spark, "numbers").count() == 2 and layer.write(spark.range(4), "numbers").count() == 4
+
+
 def test_long_files_land_in_pieces_with_a_header_each(spark, tmp_path):
     log = [(n, "title_ratings", "one.tsv", n, f"tt{n}\t5.0\t{n}" if n > 1 else RATINGS_HEADER) for n in range(1, 26)]
     land_lines(table(spark, DUMP_LINES.schema, log), [RATINGS, TITLES], str(tmp_path), lines_per_file=10)
@@ -84,6 +124,16 @@ def test_csv_sorts_before_it_rounds(spark, tmp_path):
     assert next(tmp_path.glob("part-*")).read_text() == "id,x\nb,1.00\na,1.00\nc,20000000.00\n"
 
 
+def test_one_task_writes_a_result_only_on_request(spark, tmp_path):
+    numbers = scratch.materialize(spark.range(12, numPartitions=4), "numbers")
+    with written_tables(spark) as written:
+        write_csv(numbers, str(tmp_path / "parts"))
+        write_csv(numbers, str(tmp_path / "single"), [F.desc("id")], rows_per_file=5, single_file=True)
+    assert ["Coalesce" in plan_of(df) for df in written] == [False, True]
+    (only,) = (tmp_path / "single").glob("part-*")
+    assert only.read_text().split() == ["id", *map(str, range(11, -1, -1))]
+
+
 def test_csv_holds_lists_as_json(spark, tmp_path):
     write_csv(table(spark, "pages array<string>", [(["a,b", "c"],)]), str(tmp_path))
     assert rows(read_csv(spark, str(tmp_path), "pages string")) == [('["a,b","c"]',)]
@@ -126,6 +176,17 @@ def test_versioned_table_keeps_the_last_version_through_a_failure(spark, tmp_pat
     assert versions.version() == 10 and sorted(rows(versions.read())) == [(0,), (2,), (10,)]
 
 
+def test_a_merged_table_rewrites_its_base_only_now_and_then(spark, tmp_path):
+    counts = MergedTable(spark, str(tmp_path), "id long, n long", lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    bases = []
+    for batch in range(7):
+        for _ in range(2):
+            counts.add(table(spark, counts.schema, [(0, 1), (batch + 1, 1)]), batch)
+        assert dict(rows(counts.read())) == {0: batch + 1} | dict.fromkeys(range(1, batch + 2), 1)
+        bases.append(frozenset(tmp_path.glob("base/*/part-*")))
+    assert [bases.index(base) for base in bases] == [0, 0, 2, 2, 2, 5, 5]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     state = scratch.IterationState(spark.range(3), "numbers")
     first = Path(state.table.inputFiles()[0].removeprefix("file://"))
