@@ -3,74 +3,79 @@
 The input is a stored table with one row per ``item``, ``member`` and side (``is_left``). Its other columns
 describe the item: a whole-number ``score``, a ``period`` and whatever the strata are derived from.
 
-Only opposite sides of one item ever meet, and an item with too many combinations is not expanded into
-them. A member with very many items is harmless, since nothing is partitioned by member before it has been
-aggregated.
+Members with too few items are dropped first, and the others carry their totals into the pairing, so the
+pairs are never joined or stored on the way. Only opposite sides of one item ever meet, and an item with too
+many combinations is not expanded into them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import MAX_HOT_KEYS, attach, hot_keys, salted_join
+from filmloom.operators.joins import hot_keys, lookup, salted_join
 from filmloom.operators.reshape import union_all
+from filmloom.sources.scratch import materialize, sized
 from filmloom.sources.sizes import build_side, shuffle_partitions
 
 # An item with more left-right combinations than this is crowded.
 CROWD_LIMIT = 10_000
 SIDES = ("left", "right")
+TOTALS = tuple(f"{side}_{measure}" for side in SIDES for measure in ("n", "total"))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
-    """One side's rows, with ``member`` named after the side."""
-    return members.where(F.col("is_left") == (side == "left")).drop("is_left").withColumnRenamed("member", side)
+    """One side's rows, with what belongs to the member named after the side. The right side describes the item."""
+    names = {"member": side} | {name: f"{side}_{name}" for name in ("n", "total", "regular")}
+    rows = members.where(F.col("is_left") == (side == "left")).drop("is_left").withColumnsRenamed(names)
+    return rows.drop("score", "period") if side == "left" else rows
 
 
-def _crowded_items(members: DataFrame, limit: int) -> list:
-    """The most crowded items. Any beyond ``MAX_HOT_KEYS`` are paired like ordinary ones, with the same result."""
+def _crowded_items(members: DataFrame, place: Sequence[str], limit: int) -> DataFrame:
+    """Each crowded item, and the number of ``ways`` in which its pairing is shared out among tasks."""
     n_left, n_right = (F.greatest(F.count_if(F.col("is_left") == side), F.lit(1)) for side in (True, False))
-    sizes = members.groupBy("item").agg((n_left * n_right).alias("size")).where(F.col("size") > limit)
-    return [row["item"] for row in sizes.orderBy(F.desc("size"), "item").limit(MAX_HOT_KEYS).collect()]
+    sizes = members.groupBy(*place).agg((n_left * n_right).alias("size")).where(F.col("size") > limit)
+    ways = F.least(F.ceil(F.col("size") / limit), F.lit(shuffle_partitions(members.sparkSession)))
+    return sizes.select(*place, ways.alias("ways"))
 
 
-def _ordinary_meetings(members: DataFrame) -> DataFrame:
-    left = _side(members, "left").select("item", "left")
-    return _side(members, "right").join(build_side(left), "item")
+def _ordinary_meetings(members: DataFrame, place: Sequence[str]) -> DataFrame:
+    return _side(members, "right").join(build_side(_side(members, "left")), list(place))
 
 
-def _crowded_meetings(members: DataFrame, crowded: list, ordinary: DataFrame, min_joint: int) -> DataFrame:
+def _crowded_meetings(members: DataFrame, strata: Sequence[str], ordinary: DataFrame, min_joint: int) -> DataFrame:
     """The meetings on crowded items that can belong to a recurring pair, and no others.
 
     Either both members are regulars, on ``min_joint`` crowded items each, or the pair must also have
     met on an ordinary item. Only regulars are paired; the other pairs look their crowded items up.
     """
-    crowd = members.where(F.col("item").isin(crowded))
-    visits = crowd.groupBy("member", "is_left").agg((F.count("*") >= min_joint).alias("regular"))
-    # A member has one row per crowded item at most, so this join has no hot key.
-    crowd = crowd.join(visits, ["member", "is_left"])
-    left = _side(crowd, "left").select("item", "left", F.col("regular").alias("left_regular"))
-    right = _side(crowd, "right").withColumnRenamed("regular", "right_regular")
+    crowd, person = members.where(F.col("ways").isNotNull()), ["member", "is_left", *strata]
+    visits = crowd.groupBy(person).agg((F.count("*") >= min_joint).alias("regular"))
+    left, right = (_side(lookup(crowd, visits, person), side) for side in SIDES)
 
+    copied = left.where("left_regular").withColumn("way", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+    dealt = right.where("right_regular").withColumn("way", F.pmod(F.xxhash64("right"), "ways"))
     # Few rows can form many pairs, so they are spread over all tasks whatever their size.
-    spread_out = right.where("right_regular").repartition(shuffle_partitions(members.sparkSession), "right")
-    regulars = salted_join(spread_out, left.where("left_regular"), "item", hot=crowded)
-    acquainted = ordinary.select(*SIDES).distinct()
-    others = (
-        salted_join(acquainted, left, "left", hot=hot_keys(_side(members, "left"), "left"))
-        .join(right, ["item", "right"])
-        .where(~(F.col("left_regular") & F.col("right_regular")))
-    )
-    return union_all([regulars, others]).select(*ordinary.columns)
+    keys = ["item", *strata, "way"]
+    regulars = dealt.repartition(shuffle_partitions(members.sparkSession), *keys).join(copied.drop("ways"), keys)
+
+    # A member who is no regular has few crowded items, so each pair starts from such a member.
+    acquainted, others = ordinary.select(*SIDES, *strata).distinct(), []
+    for side, rows, partner, partners in (("left", left, "right", right), ("right", right, "left", left.where("left_regular"))):
+        occasional, hot = rows.where(~F.col(f"{side}_regular")).drop("ways"), hot_keys(_side(members, side), side)
+        others.append(salted_join(acquainted, occasional, [side, *strata], hot=hot).join(partners, ["item", partner, *strata]))
+    return union_all([regulars, *others]).select(*ordinary.columns)
 
 
-def meetings(members: DataFrame, min_joint: int, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
+def meetings(members: DataFrame, strata: Sequence[str], min_joint: int, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """A row for each ``left``, ``right`` and shared item of every pair that may share ``min_joint`` items."""
-    crowded = _crowded_items(members, crowd_limit)
-    if not crowded:
-        return _ordinary_meetings(members)
-    ordinary = _ordinary_meetings(members.where(~F.col("item").isin(crowded)))
-    return ordinary.unionByName(_crowded_meetings(members, crowded, ordinary, min_joint))
+    place = ["item", *strata]
+    crowded = _crowded_items(members, place, crowd_limit)
+    if crowded.isEmpty():
+        return _ordinary_meetings(members, place)
+    marked = materialize(lookup(members, sized(crowded, "crowded"), place, "left"), "marked-members")
+    ordinary = _ordinary_meetings(marked.where(F.col("ways").isNull()).drop("ways"), place)
+    return ordinary.unionByName(_crowded_meetings(marked, strata, ordinary, min_joint))
 
 
 def recurring_pairs(
@@ -79,40 +84,33 @@ def recurring_pairs(
     strata: Mapping[str, Column] | None = None,
     allow_self: bool = False,
     crowd_limit: int = CROWD_LIMIT,
+    *,
+    min_apart: int = 0,
+    admit: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
-    """Per stratum, the pairs with at least ``min_joint`` shared items.
+    """Per stratum, the pairs with at least ``min_joint`` shared items, and ``min_apart`` other items each.
 
     ``strata`` names expressions over an item's columns; with ``explode`` an item is in several strata.
-    Returns them with ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and
+    ``admit`` filters a table with one row per ``member``, side and stratum down to those that may pair.
+    Returns the strata with ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and
     ``last_period``, and for each side ``SIDE_n_apart`` and ``SIDE_total_apart``: the member's other items
     in the stratum, which follow by subtraction from their totals.
     """
     strata = dict(strata or {})
-    met = meetings(members, min_joint, crowd_limit)
+    person = ["member", "is_left", *strata]
+    rows = members.withColumns(strata).select("item", *person, "score", "period")
+    totals = rows.groupBy(person).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    totals = sized(admit(totals.where(F.col("n") >= min_joint + min_apart)), "member-totals")
+    met = meetings(materialize(lookup(rows, totals, person), "likely-members"), list(strata), min_joint, crowd_limit)
     if not allow_self:
         met = met.where(F.col("left") != F.col("right"))
-    pairs = (
-        met.withColumns(strata)
-        .groupBy(*strata, *SIDES)
-        .agg(
-            F.count("*").alias("n_joint"),
-            F.sum("score").alias("joint_total"),
-            F.min("period").alias("first_period"),
-            F.max("period").alias("last_period"),
-        )
-        .where(F.col("n_joint") >= min_joint)
-    )
-    joint_columns = pairs.columns
-    for side in SIDES:
-        totals = (
-            _side(members, side)
-            .withColumns(strata)
-            .groupBy(side, *strata)
-            .agg(F.count("*").alias(f"{side}_n"), F.sum("score").alias(f"{side}_total"))
-        )
-        pairs = attach(pairs, totals, [side, *strata])
-    return pairs.select(
-        *joint_columns,
-        *((F.col(f"{side}_n") - F.col("n_joint")).alias(f"{side}_n_apart") for side in SIDES),
-        *((F.col(f"{side}_total") - F.col("joint_total")).alias(f"{side}_total_apart") for side in SIDES),
+    pairs = met.groupBy(*strata, *SIDES, *TOTALS).agg(
+        F.count("*").alias("n_joint"),
+        F.sum("score").alias("joint_total"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
     )
+    apart = {f"{side}_n_apart": F.col(f"{side}_n") - F.col("n_joint") for side in SIDES}
+    apart |= {f"{side}_total_apart": F.col(f"{side}_total") - F.col("joint_total") for side in SIDES}
+    enough = (F.col("n_joint") >= min_joint) & (F.least("left_n_apart", "right_n_apart") >= min_apart)
+    return pairs.withColumns(apart).drop(*TOTALS).where(enough)

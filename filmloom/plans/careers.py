@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, ranked_values
 from filmloom.operators.joins import attach, lookup
-from filmloom.plans.catalog import ACTING, Catalog
+from filmloom.plans.catalog import ACTING, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
 
@@ -76,7 +76,7 @@ def early_peaks(parts: DataFrame, min_films: int = MIN_FILMS, min_span: int = MI
 
 
 def _unnamed_peaks(catalog: Catalog) -> DataFrame:
-    films = sized(catalog.rated_films(MIN_VOTES).select(*FILM_COLUMNS), "films")
+    films = sized(catalog.rated_films(MIN_VOTES, details=["start_year"]).select(*FILM_COLUMNS), "films")
     return catalog.of_known_people(early_peaks(catalog.credits(films, ACTING)))
 
 
@@ -88,14 +88,18 @@ def early_peak_actors(
     min_votes: int = MIN_VOTES,
     min_films: int = MIN_FILMS,
     min_span: int = MIN_SPAN_YEARS,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Find actors with long careers whose best film and higher mean rating lie in the first half.
 
     A career needs ``min_films`` feature films with ``min_votes`` votes over ``min_span`` years. Of equally
     rated films the earlier is the best.
     """
-    ws = Workspace(spark, data_dir, out_dir)
-    films = materialize(ws.catalog.rated_films(min_votes).select(*FILM_COLUMNS, "primary_title"), "films")
+    ws = Workspace(
+        spark, data_dir, out_dir, min_votes=min_votes, min_films=min_films, min_span=min_span, min_runtime=min_runtime
+    )
+    films = ws.catalog.rated_films(min_votes, details=["start_year", "primary_title"])
+    films = materialize(films.select(*FILM_COLUMNS, "primary_title"), "films")
     peaks = early_peaks(ws.catalog.credits(films.select(*FILM_COLUMNS), ACTING), min_films, min_span)
     # Titles are looked up for the few best films and not carried through the shuffles of all credits.
     titled = attach(peaks, films.select("tconst", F.col("primary_title").alias("best_movie")), "tconst")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import tenths
 from filmloom.functions.text import entries
 from filmloom.operators.cleaning import repair
-from filmloom.operators.joins import attach, hot_keys, keep_known, merge_on, salted_join
+from filmloom.operators.joins import attach, hot_keys, keep_known, lookup, salted_join
+from filmloom.sources.scratch import sized
 from filmloom.sources.sizes import build_side, is_small
 from filmloom.sources.tables import CREDITS, CREW, PEOPLE, RATINGS, TITLES, Table
 
 # A feature film runs for over 40 minutes; cleaning treats more than 1,000 as an error.
-FEATURE_RUNTIME = (41, 1000)
+MIN_RUNTIME, MAX_RUNTIME = 41, 1000
+TITLE_DETAILS = tuple(name for name in TITLES.columns if name not in TITLES.key)
 ACTING = ("actor", "actress")
 ACTING_OR_DIRECTING = ("actor", "actress", "director")
 # The crew list that names the people of a credit category.
@@ -25,10 +27,10 @@ def is_dated_movie() -> Column:
     return (F.col("title_type") == "movie") & F.col("start_year").isNotNull()
 
 
-def is_feature_film() -> Column:
+def is_feature_film(min_runtime: int = MIN_RUNTIME) -> Column:
     """A dated movie of feature length that is not marked as adult."""
     not_adult = F.col("is_adult").isNull() | ~F.col("is_adult")
-    return is_dated_movie() & not_adult & F.col("runtime_minutes").between(*FEATURE_RUNTIME)
+    return is_dated_movie() & not_adult & F.col("runtime_minutes").between(max(min_runtime, 1), MAX_RUNTIME)
 
 
 def on_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ class Catalog:
         raw: Callable[[Table], DataFrame],
         stored_clean: Callable[[Table], DataFrame | None],
         repair_values: bool = True,
+        min_runtime: int = MIN_RUNTIME,
     ):
+        self.min_runtime = min_runtime
         self._raw = raw
         self._stored_clean = stored_clean
         self._repair_values = repair_values
@@ -89,25 +93,42 @@ class Catalog:
         rows = self.rows(table, where)
         return rows if self.is_clean(table) else rows.dropDuplicates(list(table.key))
 
-    def rated_titles(self, titles_where: Column, ratings_where: Column | None = None) -> DataFrame:
-        """One row per title with its rating, and with ``score``: the rating in tenths."""
-        rated = merge_on("tconst", [self.rows(TITLES, titles_where), self.rows(RATINGS, ratings_where)])
+    def rated_titles(
+        self, titles_where: Column, ratings_where: Column | None = None, *, details: Sequence[str] = TITLE_DETAILS
+    ) -> DataFrame:
+        """One row per title with the named ``details``, its rating, and ``score``: the rating in tenths.
+
+        If the wanted ratings fit a broadcast, they filter the titles where these are read.
+        """
+        ratings = sized(self.unique(RATINGS, ratings_where), "ratings")
+        titles = self.rows(TITLES, titles_where).select("tconst", *details)
+        if self.is_clean(TITLES):
+            rated = titles.join(build_side(ratings), "tconst")
+        elif is_small(ratings):
+            rated = titles.join(F.broadcast(ratings), "tconst").distinct()
+        else:
+            rated = titles.distinct().join(build_side(ratings), "tconst")
         return rated.withColumn("score", tenths("average_rating"))
 
     def rated_films(
-        self, min_votes: int = 0, min_rating: float | None = None, years: tuple[int, int] | None = None
+        self,
+        min_votes: int = 0,
+        min_rating: float | None = None,
+        years: tuple[int, int] | None = None,
+        *,
+        details: Sequence[str] = TITLE_DETAILS,
     ) -> DataFrame:
         """Feature films with their ratings, optionally from a rating upwards or of a range of years."""
-        wanted, enough = is_feature_film(), F.col("num_votes") >= min_votes
+        wanted, enough = is_feature_film(self.min_runtime), F.col("num_votes") >= min_votes
         if years is not None:
             wanted &= F.col("start_year").between(*years)
         if min_rating is not None:
             enough &= F.col("average_rating") >= min_rating
-        return self.rated_titles(wanted, enough)
+        return self.rated_titles(wanted, enough, details=details)
 
-    def rated_movies(self, min_votes: int) -> DataFrame:
+    def rated_movies(self, min_votes: int, *, details: Sequence[str] = TITLE_DETAILS) -> DataFrame:
         """Dated movies of any length and audience, with their ratings."""
-        return self.rated_titles(is_dated_movie(), F.col("num_votes") >= min_votes)
+        return self.rated_titles(is_dated_movie(), F.col("num_votes") >= min_votes, details=details)
 
     def credits(self, titles: DataFrame, categories: Sequence[str] | None, *columns: str) -> DataFrame:
         """The sized ``titles`` joined to the ``nconst`` and further ``columns`` of their credits.
@@ -142,9 +163,18 @@ class Catalog:
         return per_list.withColumn("nconst", F.explode(entries("ids"))).drop("ids")
 
     def with_names(
-        self, rows: DataFrame, person: str = "nconst", name: str = "primary_name", how: str = "left"
+        self,
+        rows: DataFrame,
+        person: str = "nconst",
+        name: str = "primary_name",
+        how: str = "left",
+        source: DataFrame | None = None,
     ) -> DataFrame:
-        """``rows``, led by the ``person`` id and their ``name``. An inner join drops unknown people."""
+        """``rows``, led by the ``person`` id and their ``name``. An inner join drops unknown people.
+
+        Given the stored table ``source`` that their ids come from, the rows need not be stored for the join.
+        """
         names = self.unique(PEOPLE).select(F.col("nconst").alias(person), F.col("primary_name").alias(name))
         others = [column for column in rows.columns if column != person]
-        return attach(rows, names, person, how).select(person, name, *others)
+        named = attach(rows, names, person, how) if source is None else lookup(rows, names, person, how, source=source)
+        return named.select(person, name, *others)

@@ -1,5 +1,6 @@
 """Writing the cleaned catalogue, and accounting for what cleaning removed and what it kept."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from filmloom.operators.cleaning import clean, repair
 from filmloom.operators.reshape import aggregate_rows, union_all
-from filmloom.plans.workspace import Workspace
-from filmloom.sources.tables import CATALOG, CREDITS, LAST_RELEASED_YEAR, TITLES, Remedy, Table
+from filmloom.plans.workspace import CLEAN, Workspace
+from filmloom.sources.tables import CATALOG, CREDITS, LAST_RELEASED_YEAR, TITLES, Remedy, Rule, Table
+
+# With ``clear_undated_ends``, this rule takes the place of the one that compares the two years.
+END_NEEDS_START = Rule("end_year", "end_year < start_year OR start_year IS NULL", Remedy.CLEAR)
 
 
 def write_clean(ws: Workspace, table: Table) -> DataFrame:
@@ -17,18 +21,25 @@ def write_clean(ws: Workspace, table: Table) -> DataFrame:
     def parent_ids(name: str) -> DataFrame:
         return repair(ws.source(CATALOG[name]), CATALOG[name]).select(*CATALOG[name].key)
 
-    return ws.clean.write(clean(ws.source(table), table, parent_ids), table.name)
+    if table is TITLES and ws.options.get("clear_undated_ends"):
+        table = replace(table, rules=(*table.rules, END_NEEDS_START))
+    return ws.store(table.name, clean(ws.source(table), table, parent_ids), CLEAN)
 
 
 def ensure_clean(ws: Workspace) -> None:
     """Write the cleaned tables that are not stored yet."""
-    missing = [table for table in CATALOG.values() if not ws.clean.holds(ws.spark, table.name)]
+    missing = [table for table in CATALOG.values() if not ws.is_stored(table.name, CLEAN)]
     ws.together(*(partial(write_clean, ws, table) for table in missing))
 
 
-def clean_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned titles: one row each, with blanks and impossible values as null."""
-    return write_clean(Workspace(spark, data_dir, out_dir), TITLES)
+def clean_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clear_undated_ends: bool = False
+) -> DataFrame:
+    """Write the cleaned titles: one row each, with blanks and impossible values as null.
+
+    With ``clear_undated_ends``, an end year without a start year counts as impossible.
+    """
+    return write_clean(Workspace(spark, data_dir, out_dir, clear_undated_ends=clear_undated_ends), TITLES)
 
 
 def clean_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,9 +68,14 @@ def cleaning_account(ws: Workspace) -> DataFrame:
     )
 
 
-def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all seven cleaned tables, which later jobs then read, and account for the removed rows."""
-    ws = Workspace(spark, data_dir, out_dir)
+def clean_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clear_undated_ends: bool = False
+) -> DataFrame:
+    """Write all seven cleaned tables, which later jobs then read, and account for the removed rows.
+
+    With ``clear_undated_ends``, a title without a start year loses its end year.
+    """
+    ws = Workspace(spark, data_dir, out_dir, clear_undated_ends=clear_undated_ends)
     ws.together(*(partial(write_clean, ws, table) for table in CATALOG.values()))
     return cleaning_account(ws)
 

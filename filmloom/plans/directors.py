@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating
 from filmloom.operators.distributions import Bin, histogram
-from filmloom.plans.catalog import Catalog
+from filmloom.plans.catalog import MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import sized
 from filmloom.sources.tables import LAST_RELEASED_YEAR
@@ -32,7 +32,8 @@ def directed_films(catalog: Catalog, min_votes: int = MIN_VOTES, hit_rating: flo
         F.col("num_votes").alias("hit_votes"),
     )
     hit = F.when(F.col("average_rating") >= hit_rating, details)
-    films = catalog.rated_films(min_votes).select("tconst", "score", "num_votes", hit.alias("hit"))
+    films = catalog.rated_films(min_votes, details=["primary_title", "start_year"])
+    films = films.select("tconst", "score", "num_votes", hit.alias("hit"))
     return catalog.crew(sized(films, "films"), ["director"]).drop("category").distinct()
 
 
@@ -65,13 +66,23 @@ def one_hit_directors(
     hit_rating: float = HIT_RATING,
     weak_rating: float = WEAK_RATING,
     min_others: int = MIN_OTHER_FILMS,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Find directors with exactly one highly rated film and otherwise weak ones.
 
     A hit is rated ``hit_rating`` or more. At least ``min_others`` other films must average no more than
     ``weak_rating``. Only feature films with ``min_votes`` votes count.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(
+        spark,
+        data_dir,
+        out_dir,
+        min_votes=min_votes,
+        hit_rating=hit_rating,
+        weak_rating=weak_rating,
+        min_others=min_others,
+        min_runtime=min_runtime,
+    )
     directed = directed_films(ws.catalog, min_votes, hit_rating)
     directors = ws.catalog.with_names(single_hits(directed, weak_rating=weak_rating, min_others=min_others))
     return ws.deliver("one_hit_directors", directors, [F.desc("hit_votes"), "nconst"], {"others_avg_rating": 2})

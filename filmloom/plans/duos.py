@@ -4,6 +4,8 @@ There are two measures. The *lift* covers whole careers and weighs both partners
 The *effect* is taken within a decade or genre and pools the partners' other films.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from filmloom.functions.numbers import MeanRating, decade, near_median, percent_
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
 from filmloom.operators.pairs import recurring_pairs
-from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, Catalog
+from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
+from filmloom.sources.sizes import is_small
+from filmloom.sources.tables import CREDITS, PEOPLE
 
 MIN_VOTES = 1_000
 MIN_FILMS = 3
@@ -44,15 +48,29 @@ def _as_members(credits: DataFrame) -> DataFrame:
     return materialize(members, "members")
 
 
-def career_duos(catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = MIN_VOTES) -> DataFrame:
+def _known(catalog: Catalog, totals: DataFrame) -> DataFrame:
+    """The members whom the catalogue lists. Each has only a few rows here, so the join has no hot key."""
+    if catalog.is_clean(CREDITS):
+        return totals
+    known = catalog.rows(PEOPLE).select(F.col("nconst").alias("member"))
+    return totals.join(F.broadcast(known) if is_small(known) else known.distinct(), "member", "left_semi")
+
+
+def career_duos(
+    catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = MIN_VOTES, named: bool = False
+) -> DataFrame:
     """The lift of each crew-listed director and different actor with ``min_films`` joint feature films."""
-    films = sized(catalog.rated_films(min_votes).select("tconst", "score", "start_year"), "films")
+    films = catalog.rated_films(min_votes, details=["start_year"])
+    films = sized(films.select("tconst", "score", "start_year"), "films")
     members = _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
-    pairs = recurring_pairs(members, min_films).where(F.least("left_n_apart", "right_n_apart") >= MIN_APART)
+
+    def admit(totals: DataFrame) -> DataFrame:
+        """Cleaning removes the credits of unknown people but leaves them in the crew lists."""
+        return totals.where("is_left").unionByName(_known(catalog, totals.where("NOT is_left")))
+
     together, director, actor = _mean_ratings()
     baseline = director.midpoint(actor)
-    # Cleaning removes the credits of unknown people but leaves them in the crew lists.
-    return catalog.of_known_people(pairs, "right").select(
+    duos = recurring_pairs(members, min_films, min_apart=MIN_APART, admit=admit).select(
         *_duo_columns(),
         F.col("first_period").alias("first_year"),
         F.col("last_period").alias("last_year"),
@@ -62,6 +80,7 @@ def career_duos(catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = M
         baseline.value().alias("baseline"),
         together.minus(baseline).value().alias("lift"),
     )
+    return with_both_names(catalog, duos, members.select("member")) if named else duos
 
 
 def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
@@ -74,9 +93,14 @@ def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
     return ws.stored_or("duo_lift", derive).drop("director_name", "actor_name")
 
 
-def with_both_names(catalog: Catalog, duos: DataFrame) -> DataFrame:
-    """The duos, led by both ids and both names. Unknown people get a null name."""
-    named = catalog.with_names(catalog.with_names(duos, "director", "director_name"), "actor", "actor_name")
+def with_both_names(catalog: Catalog, duos: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """The duos, led by both ids and both names. Unknown people get a null name.
+
+    ``people`` is a stored column with the ids that the duos were formed from, which spares storing the duos.
+    """
+    named = duos
+    for role in ("director", "actor"):
+        named = catalog.with_names(named, role, f"{role}_name", source=None if people is None else people.toDF(role))
     return named.select("director", "actor", "director_name", "actor_name", *duos.drop("director", "actor").columns)
 
 
@@ -87,14 +111,15 @@ def duo_lift(
     *,
     min_films: int = MIN_FILMS,
     min_votes: int = MIN_VOTES,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Measure how much better recurring director-actor duos are rated together than each is apart.
 
     A duo needs ``min_films`` joint feature films with ``min_votes`` votes and two such films apart
     each. Also publishes the lift by number of joint films.
     """
-    ws = Workspace(spark, data_dir, out_dir)
-    duos = ws.store("duo_lift", with_both_names(ws.catalog, career_duos(ws.catalog, min_films, min_votes)))
+    ws = Workspace(spark, data_dir, out_dir, min_films=min_films, min_votes=min_votes, min_runtime=min_runtime)
+    duos = ws.store("duo_lift", career_duos(ws.catalog, min_films, min_votes, named=True))
     ws.together(
         lambda: ws.publish("duo_lift", duos, [F.desc("n_films"), F.desc("lift"), "director", "actor"], DUO_PLACES),
         lambda: ws.publish("duo_lift_by_size", ws.run(duo_lift_by_size), ["films_together"], SIZE_PLACES),
@@ -127,16 +152,17 @@ def stratum_duos(
     """
     strata = {"decade": decade("period"), "genre": F.explode(entries("genres"))}
     details = ["genres"] if stratum == "genre" else []
-    movies = sized(catalog.rated_movies(min_votes).select("tconst", "score", "start_year", *details), "films")
+    movies = catalog.rated_movies(min_votes, details=["start_year", *details])
+    movies = sized(movies.select("tconst", "score", "start_year", *details), "films")
     members = _as_members(catalog.credits(movies, ACTING_OR_DIRECTING, "category"))
     pairs = (
-        recurring_pairs(members, min_joint, {stratum: strata[stratum]}, allow_self=True)
+        recurring_pairs(members, min_joint, {stratum: strata[stratum]}, allow_self=True, admit=partial(_known, catalog))
         .withColumn("n_apart", F.col("left_n_apart") + F.col("right_n_apart"))
         .where(F.col("n_apart") >= max(min_apart, 1))
     )
     together, director, actor = _mean_ratings()
     apart = director.pooled_with(actor)
-    return catalog.of_known_people(catalog.of_known_people(pairs, "left"), "right").select(
+    return pairs.select(
         stratum,
         *_duo_columns(),
         "n_apart",

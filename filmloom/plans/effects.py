@@ -54,7 +54,8 @@ def person_rating_effects(
     within ``tolerance`` of the lowest possible.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog
-    movies = catalog.rated_movies(min_votes).select("tconst", "score", decade("start_year").alias("decade"))
+    movies = catalog.rated_movies(min_votes, details=["start_year"])
+    movies = movies.select("tconst", "score", decade("start_year").alias("decade"))
     credits = catalog.known_credits(sized(movies, "films"), ACTING_OR_DIRECTING, "category")
     blocks = materialize(rating_blocks(credits), "blocks")
     return fit_additive_effects(blocks, FACTORS, tolerance=tolerance).withColumnRenamed("level", "factor_level")

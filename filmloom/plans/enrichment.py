@@ -1,7 +1,8 @@
 """Synopses and biographies for the selected films and people, with their source and a note per gap."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from filmloom.functions.pages import introduction, section
 from filmloom.functions.text import tidy
 from filmloom.operators.joins import attach, lookup
 from filmloom.operators.reshape import union_all
-from filmloom.plans.pages import answer_lookups, destinations, resolve_names
+from filmloom.plans.pages import answer_lookups, reach_pages
 from filmloom.plans.selection import select_films, select_people
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.scratch import materialize
@@ -44,49 +45,54 @@ SYNOPSES = Subject("film", select_films, "tconst", section, "synopsis", NO_PLOT)
 BIOGRAPHIES = Subject("person", select_people, "nconst", introduction, "biography", NO_TEXT)
 
 
-def look_up_texts(articles: DataFrame, pages: DataFrame, extract: Callable[[str], Column]) -> DataFrame:
-    """One ``TEXT_RECORD`` per article name; text and time are null if the name leads to no page.
+def look_up_texts(reached: DataFrame, pages: DataFrame, extract: Callable[[str], Column]) -> DataFrame:
+    """One ``TEXT_RECORD`` per row of ``reach_pages``; text and time are null if the name leads to no page.
 
     Names are resolved without reading any text, so that only the bodies of the pages reached are cut up.
     """
-    reached = materialize(resolve_names(articles, destinations(pages)), "reached")
     bodies = pages.select("fetch_id", "body", "retrieved_at")
     found = lookup(reached, bodies, "fetch_id").withColumn("page_text", extract("body"))
     records = union_all([found, reached.where(F.col("fetch_id").isNull())])
     return records.select("article", "page_text", "source_url", "retrieved_at")
 
 
-def collect(ws: Workspace, subject: Subject, selection: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fill the subject's two caches for a selection; return its articles by id and its texts by article.
+def collect_articles(ws: Workspace, subject: Subject, selection: DataFrame) -> DataFrame:
+    """The cached article of each id of a selection.
 
     An id that has no answer yet is not cached, so it is tried again once more answers have landed.
     """
     ids = selection.select(F.col(subject.id_column).alias("entity_id")).distinct()
-    articles = ws.cache(f"{subject.kind}_articles", ARTICLE_RECORD, ["entity_id"]).fill(
+    return ws.cache(f"{subject.kind}_articles", ARTICLE_RECORD, ["entity_id"]).fill(
         ids, lambda missing: answer_lookups(missing, ws.source(ARTICLE_LINKS))
     )
-    names = articles.select("article").where(F.col("article").isNotNull()).distinct()
-    texts = ws.cache(f"{subject.kind}_texts", TEXT_RECORD, ["article"]).fill(
-        names, lambda missing: look_up_texts(missing, ws.source(PAGES), subject.extract)
-    )
-    return articles, texts
 
 
-def collect_article_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect the plots of the selected films and the introductions of their people, resumably."""
-    ws = Workspace(spark, data_dir, out_dir)
-    ws.result_of(select_films)
+def collect_texts(ws: Workspace, articles: Mapping[Subject, DataFrame]) -> list[DataFrame]:
+    """The cached texts of each subject's articles. If any are missing, all names are resolved together."""
+    names = [rows.select("article").where(F.col("article").isNotNull()).distinct() for rows in articles.values()]
+    reached = cache(lambda: reach_pages(union_all(names).distinct(), ws.source(PAGES)))
 
-    def texts_of(subject: Subject) -> DataFrame:
-        _, texts = collect(ws, subject, ws.result_of(subject.selection))
-        return texts.select(F.lit(subject.kind).alias("kind"), "*")
+    def fill(subject: Subject, wanted: DataFrame) -> DataFrame:
+        def look_up(missing: DataFrame) -> DataFrame:
+            return look_up_texts(reached().join(missing, "article", "left_semi"), ws.source(PAGES), subject.extract)
 
-    return union_all(ws.together(lambda: texts_of(SYNOPSES), lambda: texts_of(BIOGRAPHIES)))
+        return ws.cache(f"{subject.kind}_texts", TEXT_RECORD, ["article"]).fill(wanted, look_up)
+
+    return list(map(fill, articles, names))
+
+
+def collect_article_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collect the plots of the selected films and the introductions of their people, resumably."""
+    ws, subjects = Workspace(spark, data_dir, out_dir), (SYNOPSES, BIOGRAPHIES)
+    articles = ws.together(*(partial(collect_articles, ws, each, ws.result_of(each.selection)) for each in subjects))
+    texts = collect_texts(ws, dict(zip(subjects, articles)))
+    return union_all(rows.select(F.lit(subject.kind).alias("kind"), "*") for subject, rows in zip(subjects, texts))
 
 
 def _with_texts(ws: Workspace, subject: Subject, selection: DataFrame) -> DataFrame:
     """The stored selection with the tidied text and its lineage, or a ``note`` on why there is no text."""
-    articles, texts = collect(ws, subject, selection)
+    articles = collect_articles(ws, subject, selection)
+    (texts,) = collect_texts(ws, {subject: articles})
     answers = articles.select(F.col("entity_id").alias(subject.id_column), "article", F.lit(True).alias("answered"))
     texts = texts.withColumn(subject.text_column, tidy("page_text")).drop("page_text")
     rows = attach(lookup(selection, answers, subject.id_column, "left"), texts, "article", "left")

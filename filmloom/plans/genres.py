@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import decade, percent, ratio
 from filmloom.functions.text import entries
 from filmloom.operators.ranking import rank_and_share
+from filmloom.plans.catalog import MIN_RUNTIME
 from filmloom.plans.workspace import Workspace
 
 FIRST_YEAR, LAST_YEAR = 1980, 2025
@@ -62,22 +63,27 @@ def leaders_and_rest(popularity: DataFrame, leaders: int = LEADERS) -> DataFrame
     )
 
 
-def _frequency(leading: DataFrame) -> DataFrame:
+def _frequency(leading: DataFrame, leaders: int = LEADERS) -> DataFrame:
     return leading.groupBy("genre").agg(
-        F.count("*").alias(f"years_in_{TOP}"), F.count_if(F.col("genre_rank") == 1).alias("years_ranked_1")
+        F.count("*").alias(f"years_in_top{leaders}"), F.count_if(F.col("genre_rank") == 1).alias("years_ranked_1")
     )
 
 
+def _means_over_years(comparison: DataFrame) -> DataFrame:
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("vote_share_pct", "avg_rating", "votes_per_movie")]
+    return comparison.groupBy("genre_group").agg(*means, F.avg("n_movies").alias("mean_movies_per_year"))
+
+
 def _popularity(ws: Workspace, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
-    return genre_popularity(ws.catalog.rated_films(years=(first_year, last_year)))
+    return genre_popularity(ws.catalog.rated_films(years=(first_year, last_year), details=["start_year", "genres"]))
 
 
 def _leading(ws: Workspace) -> DataFrame:
-    return ws.stored_or("top_genres_per_year", lambda: leading_genres(_popularity(ws)))
+    return ws.stored_or("top_genres_per_year", lambda: leading_genres(_popularity(ws)), leaders=LEADERS)
 
 
 def _comparison(ws: Workspace) -> DataFrame:
-    return ws.stored_or("top_genres_vs_rest", lambda: leaders_and_rest(_popularity(ws)))
+    return ws.stored_or("top_genres_vs_rest", lambda: leaders_and_rest(_popularity(ws)), leaders=LEADERS)
 
 
 def _in_group(group: str, measure: str) -> Column:
@@ -91,9 +97,11 @@ def genre_rankings(
     *,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Rank all genres of each year by their votes, to follow a genre's rise or fall below the top three."""
-    return ranked_genres(_popularity(Workspace(spark, data_dir, out_dir), first_year, last_year))
+    ws = Workspace(spark, data_dir, out_dir, min_runtime=min_runtime)
+    return ranked_genres(_popularity(ws, first_year, last_year))
 
 
 def top_genres_per_year(
@@ -103,10 +111,14 @@ def top_genres_per_year(
     *,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
+    leaders: int = LEADERS,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
-    """Find each year's three most-voted genres, with their vote share and vote-weighted rating."""
-    ws = Workspace(spark, data_dir, out_dir)
-    leading = leading_genres(_popularity(ws, first_year, last_year))
+    """Find each year's three, or ``leaders``, most-voted genres, with their vote share and vote-weighted rating."""
+    ws = Workspace(
+        spark, data_dir, out_dir, first_year=first_year, last_year=last_year, leaders=leaders, min_runtime=min_runtime
+    )
+    leading = leading_genres(_popularity(ws, first_year, last_year), leaders)
     return ws.deliver(
         "top_genres_per_year", leading, ["start_year", "genre_rank"], {"avg_rating": 2, "vote_share_pct": 1}
     )
@@ -119,23 +131,26 @@ def top_genres_vs_rest(
     *,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
+    leaders: int = LEADERS,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
-    """Compare each year's three leading genres with all its others, to see if popular means better.
+    """Compare each year's three, or ``leaders``, leading genres with all its others, to see if popular means better.
 
     Also publishes how often each genre led, and the comparison averaged over the years.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(
+        spark, data_dir, out_dir, first_year=first_year, last_year=last_year, leaders=leaders, min_runtime=min_runtime
+    )
     popularity = ws.store("genre_popularity", _popularity(ws, first_year, last_year))
-    comparison = ws.store("top_genres_vs_rest", leaders_and_rest(popularity))
-    top_first = F.col("genre_group") != TOP
+    comparison = ws.store("top_genres_vs_rest", leaders_and_rest(popularity, leaders))
+    top_first = F.col("genre_group") == REST
+    frequency = _frequency(leading_genres(popularity, leaders), leaders)
     places = {"avg_rating": 2, "vote_share_pct": 1, "votes_per_movie": 0}
     mean_places = {f"mean_{name}": n for name, n in places.items()} | {"mean_movies_per_year": 0}
     ws.together(
         lambda: ws.publish("top_genres_vs_rest", comparison, ["start_year", top_first], places),
-        lambda: ws.publish(
-            "top_genre_frequency", _frequency(leading_genres(popularity)), [F.desc(f"years_in_{TOP}"), "genre"]
-        ),
-        lambda: ws.publish("top_vs_rest_summary", ws.run(top_vs_rest_summary), [top_first], mean_places),
+        lambda: ws.publish("top_genre_frequency", frequency, [F.desc(f"years_in_top{leaders}"), "genre"]),
+        lambda: ws.publish("top_vs_rest_summary", _means_over_years(comparison), [top_first], mean_places),
     )
     return comparison
 
@@ -157,9 +172,7 @@ def genre_rank_shares(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def top_vs_rest_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average the yearly comparison of leading and other genres, each year with the same weight."""
-    means = [F.avg(name).alias(f"mean_{name}") for name in ("vote_share_pct", "avg_rating", "votes_per_movie")]
-    comparison = _comparison(Workspace(spark, data_dir, out_dir))
-    return comparison.groupBy("genre_group").agg(*means, F.avg("n_movies").alias("mean_movies_per_year"))
+    return _means_over_years(_comparison(Workspace(spark, data_dir, out_dir)))
 
 
 def top_vs_rest_by_decade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

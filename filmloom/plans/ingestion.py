@@ -58,7 +58,7 @@ def ingest_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     paths = _dump_paths(ws, list(CATALOG.values()))
 
     def convert(table: Table) -> DataFrame:
-        written = ws.raw.write(read_dump(spark, paths[table.name], table), table.name)
+        written = ws.layer("raw").write(read_dump(spark, paths[table.name], table), table.name)
         return control_totals(written, table)
 
     return union_all(ws.together(*(partial(convert, table) for table in CATALOG.values())))

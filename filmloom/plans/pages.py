@@ -8,6 +8,7 @@ from filmloom.functions.text import tidy
 from filmloom.operators.graphs import chain_ends, follow_pointers
 from filmloom.operators.joins import attach, lookup
 from filmloom.operators.ranking import latest
+from filmloom.operators.reshape import union_all
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
 from filmloom.sources.tables import ARTICLE_LINKS, PAGES
@@ -48,6 +49,22 @@ def destinations(pages: DataFrame) -> DataFrame:
     return direct.unionByName(materialize(attach(routes, reached, "page_title", "left"), "routes"))
 
 
+def reach_pages(articles: DataFrame, pages: DataFrame) -> DataFrame:
+    """A stored row for each of a few distinct names: the ``article``, and its page's ``fetch_id`` and ``source_url``.
+
+    This ends where ``destinations`` does, but starts from the names. Each hop is one scan of the page
+    titles that keeps only those asked for, so the pages are neither indexed nor stored.
+    """
+    current = latest(pages.select(F.col("title").alias("page_title"), "fetch_id", "alias_of"), "page_title", "fetch_id")
+    asking, arrived = sized(articles.select("article", F.col("article").alias("page_title")), "names"), []
+    for hops_left in range(MAX_HOPS, -1, -1):
+        found = materialize(lookup(asking, current, "page_title", "left"), "reached")
+        goes_on = F.col("alias_of").isNotNull() & F.lit(hops_left > 0)
+        arrived.append(found.where(~goes_on))
+        asking = found.where(goes_on).select("article", F.col("alias_of").alias("page_title"))
+    return union_all(arrived).select("article", "fetch_id", page_url("page_title").alias("source_url"))
+
+
 def resolve_names(rows: DataFrame, known_names: DataFrame) -> DataFrame:
     """Add to each stored row the ``destinations`` of its ``article``, and the ``source_url`` of that page.
 

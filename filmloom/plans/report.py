@@ -22,7 +22,7 @@ from filmloom.plans import (
     selection,
     series,
 )
-from filmloom.plans.catalog import FEATURE_RUNTIME
+from filmloom.plans.catalog import MIN_RUNTIME
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.results import count_records
 
@@ -81,7 +81,7 @@ DERIVED_TABLES: dict[Job, tuple[str, ...]] = {
 
 def _bound_diagnostics(bounds: DataFrame) -> DataFrame:
     """Genres whose lower limits lie below any feature film, so that a rule cannot flag short ones."""
-    shortest = FEATURE_RUNTIME[0]
+    shortest = MIN_RUNTIME
     return bounds.agg(
         *(F.count_if(F.col("z_low") < n).alias(f"genres_z_low_under_{n}") for n in (shortest - 1, shortest)),
         F.count_if(F.col("iqr_low") <= shortest).alias(f"genres_iqr_low_to_{shortest}"),

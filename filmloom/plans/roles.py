@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating, decade, percent_where
 from filmloom.functions.text import recode
 from filmloom.operators.joins import lookup
-from filmloom.plans.catalog import CREW_LISTS, Catalog
+from filmloom.plans.catalog import CREW_LISTS, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
 
@@ -48,7 +48,7 @@ def _has_several_talents(min_per_role: int) -> Column:
 
 
 def _films(catalog: Catalog, min_votes: int) -> DataFrame:
-    return sized(catalog.rated_films(min_votes).select(*FILM_COLUMNS), "films")
+    return sized(catalog.rated_films(min_votes, details=[]).select(*FILM_COLUMNS), "films")
 
 
 def _held_roles(credited: DataFrame, listed: DataFrame) -> DataFrame:
@@ -141,13 +141,14 @@ def multi_role_people(
     *,
     min_votes: int = MIN_VOTES,
     min_per_role: int = MIN_FILMS_PER_ROLE,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Compare each multi-talented person's films with several roles against their films with one.
 
     A talent is a role held on ``min_per_role`` feature films with ``min_votes`` votes. Also publishes
     the ratings per role combination and the summary per talent profile.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(spark, data_dir, out_dir, min_votes=min_votes, min_per_role=min_per_role, min_runtime=min_runtime)
     sets = materialize(versatile_role_sets(ws.catalog, min_votes, min_per_role).drop("tconst"), "roles")
     people = ws.store("talented_people", talented_people(sets, min_per_role))
 
@@ -218,7 +219,8 @@ def crew_credit_agreement(
     far the two can differ for that reason alone. Feature films with ``min_votes`` votes count.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog
-    films = sized(catalog.rated_films(min_votes).select("tconst", decade("start_year").alias("decade")), "films")
+    films = catalog.rated_films(min_votes, details=["start_year"])
+    films = sized(films.select("tconst", decade("start_year").alias("decade")), "films")
     credited = catalog.known_credits(films, list(CREW_LISTS), "category")
     in_crew, in_credits = F.col("in_crew"), F.col("in_credits")
     return (

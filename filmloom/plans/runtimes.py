@@ -7,7 +7,7 @@ from filmloom.functions.text import entries
 from filmloom.operators.outliers import flag_outliers, group_statistics
 from filmloom.operators.ranking import top_rows
 from filmloom.operators.reshape import aggregate_rows
-from filmloom.plans.catalog import is_feature_film
+from filmloom.plans.catalog import MIN_RUNTIME, is_feature_film
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import TITLES
@@ -21,7 +21,8 @@ def _by_genre(films: DataFrame) -> DataFrame:
 
 
 def _derive_statistics(ws: Workspace) -> DataFrame:
-    return group_statistics(_by_genre(ws.catalog.unique(TITLES, is_feature_film())), "genre", "runtime_minutes")
+    films = ws.catalog.unique(TITLES, is_feature_film(ws.catalog.min_runtime))
+    return group_statistics(_by_genre(films), "genre", "runtime_minutes")
 
 
 def _statistics(ws: Workspace) -> DataFrame:
@@ -32,7 +33,7 @@ def _derive_outliers(ws: Workspace, z: float = Z_LIMIT) -> DataFrame:
     statistics = ws.store(STATISTICS, _derive_statistics(ws))
     # With broadcast statistics, films are flagged where they are read and only outliers are deduplicated.
     read = ws.catalog.rows if is_small(statistics) else ws.catalog.unique
-    films = _by_genre(read(TITLES, is_feature_film()))
+    films = _by_genre(read(TITLES, is_feature_film(ws.catalog.min_runtime)))
     outliers = flag_outliers(films, statistics, "genre", "runtime_minutes", z).dropDuplicates(["genre", "tconst"])
     return outliers.select(
         "genre",
@@ -61,14 +62,19 @@ def _describe(statistics: DataFrame) -> DataFrame:
 
 
 def runtime_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, z: float = Z_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    z: float = Z_LIMIT,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """List films over ``z`` deviations from a genre's mean runtime or outside its quartile fences.
 
     Runtimes are skewed, so the two rules disagree; each row says which of them flagged it. Also
     publishes the genre statistics and the counts per genre and direction.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(spark, data_dir, out_dir, z=z, min_runtime=min_runtime)
     outliers = ws.store("runtime_outliers", _derive_outliers(ws, z))
     most_extreme_first = [F.abs("z_score").desc(), "genre", "tconst"]
     ws.together(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.text import entries, match_key
 from filmloom.operators.ranking import top_per_group
 from filmloom.operators.reshape import union_all
-from filmloom.plans.catalog import ACTING_OR_DIRECTING, Catalog
+from filmloom.plans.catalog import ACTING_OR_DIRECTING, MIN_RUNTIME, Catalog
 from filmloom.plans.genres import FIRST_YEAR, LAST_YEAR
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
@@ -17,6 +17,7 @@ PEOPLE_PER_FILM = 3
 TOP_TITLES = TOP_PEOPLE = 200
 TOP_TITLE_TYPES = ("movie", "tvSeries")
 WATCHED_TITLE_TYPES = ("movie", "tvSeries", "tvMiniSeries", "tvMovie")
+NAME_AND_YEAR = ("primary_title", "start_year")
 MIN_TITLE_VOTES = 5_000
 MIN_PERSON_VOTES = 20_000
 # Shorter names would match too many unrelated pages.
@@ -31,10 +32,19 @@ def select_films(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
     per_group: int = FILMS_PER_GROUP,
+    min_runtime: int = MIN_RUNTIME,
 ) -> DataFrame:
     """Store the films to enrich: the ``per_group`` most-voted feature films of each genre and year."""
-    ws = Workspace(spark, data_dir, out_dir)
-    films = ws.catalog.rated_films(years=(first_year, last_year))
+    ws = Workspace(
+        spark,
+        data_dir,
+        out_dir,
+        first_year=first_year,
+        last_year=last_year,
+        per_group=per_group,
+        min_runtime=min_runtime,
+    )
+    films = ws.catalog.rated_films(years=(first_year, last_year), details=["primary_title", "start_year", "genres"])
     details = ("tconst", "primary_title", "average_rating", "num_votes")
     by_genre = films.select("start_year", F.explode(entries("genres")).alias("genre"), *details)
     ranked = top_per_group(by_genre, ["start_year", "genre"], [F.desc("num_votes"), "tconst"], per_group, "film_rank")
@@ -58,7 +68,7 @@ def select_people(
 
     Also publishes the numbers of distinct films and people.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(spark, data_dir, out_dir, per_film=per_film)
     films = ws.result_of(select_films).select("tconst").distinct()
     people = ws.store("select_people", leading_people(ws.catalog, films, per_film))
     counts = [F.count("tconst").alias("n_films"), F.count_distinct("nconst").alias("n_people")]
@@ -85,7 +95,7 @@ def top_entities(
     This reads the tables as delivered, so names keep their spelling, even blank ones.
     """
     catalog = Workspace(spark, data_dir, out_dir).catalog.as_delivered()
-    rated = catalog.rated_titles(F.col("title_type").isin(*TOP_TITLE_TYPES))
+    rated = catalog.rated_titles(F.col("title_type").isin(*TOP_TITLE_TYPES), details=NAME_AND_YEAR)
     most_voted = rated.orderBy(F.desc_nulls_last("num_votes"), "tconst").limit(n_titles)
     titles = materialize(most_voted.select("tconst", "primary_title", "start_year"), "titles")
 
@@ -105,7 +115,8 @@ def popular_entities(
 ) -> DataFrame:
     """Popular titles, and the actors and directors of very popular ones, with a usable ``match_key``."""
     catalog = catalog.as_delivered()
-    titles = catalog.rated_titles(F.col("title_type").isin(*WATCHED_TITLE_TYPES), F.col("num_votes") >= min_title_votes)
+    watched, popular = F.col("title_type").isin(*WATCHED_TITLE_TYPES), F.col("num_votes") >= min_title_votes
+    titles = catalog.rated_titles(watched, popular, details=NAME_AND_YEAR)
     hits = sized(catalog.unique(RATINGS, F.col("num_votes") >= min_person_votes).select("tconst", "num_votes"), "hits")
     credited = catalog.credits(hits, ACTING_OR_DIRECTING).groupBy("nconst").agg(F.max("num_votes").alias("num_votes"))
     people = catalog.with_names(credited, how="inner")
@@ -131,7 +142,7 @@ def entity_dictionary(
 
     A person's ``votes`` are those of their most-voted title. Namesakes all stay and share a key.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(spark, data_dir, out_dir, min_title_votes=min_title_votes, min_person_votes=min_person_votes)
     entities = popular_entities(ws.catalog, min_title_votes, min_person_votes)
     entities = entities.select("kind", "entity_id", "match_key", "entity_name", "votes")
     dictionary = ws.store("entity_dictionary", entities)

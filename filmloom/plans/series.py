@@ -99,7 +99,7 @@ def series_decline(
     votes can be best or worst, but all count towards the seasons, so a series whose last season is
     unrated is left out.
     """
-    ws = Workspace(spark, data_dir, out_dir)
+    ws = Workspace(spark, data_dir, out_dir, min_votes=min_votes, min_seasons=min_seasons, min_episodes=min_episodes)
     runs = declining_runs(numbered_episodes(ws.catalog, min_votes), min_seasons, min_episodes)
     most_voted_first = [F.desc_nulls_last("series_votes"), "parent_tconst"]
     return ws.deliver("series_decline", _described(ws.catalog, runs), most_voted_first)

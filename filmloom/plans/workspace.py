@@ -1,18 +1,20 @@
 """Where a job finds its inputs and leaves its outputs."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.functions.text import ColumnOrName
-from filmloom.plans.catalog import Catalog
+from filmloom.plans.catalog import MIN_RUNTIME, Catalog
 from filmloom.sources import files
 from filmloom.sources.caches import LookupCache
-from filmloom.sources.layers import DumpLayer, ParquetLayer, best_layer
+from filmloom.sources.layers import DumpLayer, Layer, ParquetLayer, best_layer
 from filmloom.sources.results import write_csv
 from filmloom.sources.scratch import new_folder
 from filmloom.sources.tables import Table
@@ -20,68 +22,130 @@ from filmloom.sources.tables import Table
 Job = Callable[..., DataFrame]
 T = TypeVar("T")
 MAX_CONCURRENT_STEPS = 8
+SOURCES, CLEAN, TABLES = "sources", "clean", "tables"
 
 
 class Workspace:
-    """The input folder and the output folder of a run.
+    """The input folder and the output folder of a run, and the ``options`` of the job that works in them.
 
     ``data_dir`` holds the inputs as ``NAME.parquet``, or the catalogue as dumps. Under ``out_dir``,
     ``raw/`` holds converted dumps, ``clean/`` the cleaned catalogue, ``tables/`` unrounded results for
     later jobs, ``results/`` CSV for people, ``caches/`` lookups and ``streams/`` the streaming runs.
-    Without ``out_dir`` the run gets a fresh scratch folder.
+    Without ``out_dir`` the run gets a fresh scratch folder once it needs one.
+
+    A table is stored with the job's options and the version of every input and result that it derives
+    from. It is reused only while these are still the current ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, **options):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.out_dir = str(out_dir or new_folder(spark, "run"))
+        self.options = options
         self.inputs = ParquetLayer("input", self.data_dir, delivered=True)
-        self.raw = ParquetLayer("raw", self.path("raw"))
-        self.clean = ParquetLayer("clean", self.path("clean"))
-        self.tables = ParquetLayer("tables", self.path("tables"))
-        self._source_layers = (self.inputs, self.raw, DumpLayer("tsv", self.data_dir))
+        self._out_dir = str(out_dir) if out_dir else None
+        self._out_dir_lock = Lock()
+        self._versions_used: dict[str, str] = {}
+
+    @property
+    def out_dir(self) -> str:
+        with self._out_dir_lock:
+            self._out_dir = self._out_dir or new_folder(self.spark, "run")
+        return self._out_dir
 
     def path(self, *parts: str) -> str:
         """A path below the output folder."""
         return files.join(self.out_dir, *parts)
 
+    def layer(self, name: str) -> ParquetLayer:
+        """The tables in one subfolder of the output folder."""
+        return ParquetLayer(name, self.path(name))
+
+    def _source_layer(self, name: str) -> Layer | None:
+        converted = [self.layer("raw")] if self._out_dir else []
+        return best_layer(self.spark, [self.inputs, *converted, DumpLayer("tsv", self.data_dir)], name)
+
     def has_source(self, table: Table) -> bool:
         """Whether ``source`` would find the table."""
-        return best_layer(self.spark, self._source_layers, table.name) is not None
+        return self._source_layer(table.name) is not None
 
     def source(self, table: Table) -> DataFrame:
         """An input table as delivered: from Parquet if there is any, else from its dump."""
-        layer = best_layer(self.spark, self._source_layers, table.name)
+        layer = self._source_layer(table.name)
         if layer is None:
             raise FileNotFoundError(f"no table {table.name} in {self.data_dir}")
+        if (key := f"{SOURCES}/{table.name}") not in self._versions_used:
+            self._versions_used[key] = layer.version(self.spark, table.name)
         return layer.read(self.spark, table.name, table.schema)
 
-    def stored_clean(self, table: Table) -> DataFrame | None:
-        """The table from the clean layer; None if it has not been cleaned yet."""
-        if not self.clean.holds(self.spark, table.name):
+    def _version(self, key: str) -> str | None:
+        kind, name = key.split("/")
+        if kind == SOURCES:
+            layer = self._source_layer(name)
+            return layer and layer.version(self.spark, name)
+        return self.layer(kind).note(self.spark, name).get("version")
+
+    def _current_note(self, kind: str, name: str) -> dict | None:
+        """The note of a stored table, unless something that it derives from has been replaced since."""
+        if not self._out_dir or not self.layer(kind).holds(self.spark, name):
+            return None
+        note = self.layer(kind).note(self.spark, name)
+        unchanged = (self._version(key) in (version, None) for key, version in note.get("derived_from", {}).items())
+        return note if all(unchanged) else None
+
+    def _record_use(self, kind: str, name: str, note: dict) -> None:
+        self._versions_used.update(note.get("derived_from", {}))
+        # Cleaning the same inputs again changes nothing, so a cleaned table stands for those inputs.
+        if kind != CLEAN:
+            self._versions_used[f"{kind}/{name}"] = note.get("version")
+
+    def is_stored(self, name: str, kind: str = TABLES) -> bool:
+        """Whether the table is stored and up to date."""
+        return self._current_note(kind, name) is not None
+
+    def stored(self, name: str, kind: str = TABLES, schema: str | None = None, **options) -> DataFrame | None:
+        """The table, if it is stored, up to date and was not built with other values of the given ``options``."""
+        note = self._current_note(kind, name)
+        if note is None or any(note.get("options", {}).get(key, value) != value for key, value in options.items()):
             return None
-        return self.clean.read(self.spark, table.name, table.schema)
+        self._record_use(kind, name, note)
+        return self.layer(kind).read(self.spark, name, schema)
+
+    def store(self, name: str, df: DataFrame, kind: str = TABLES) -> DataFrame:
+        """Replace the stored table ``name`` and return it as written."""
+        ancestors = {key: version for key, version in self._versions_used.copy().items() if key != f"{kind}/{name}"}
+        note = {"version": uuid.uuid4().hex, "options": self.options, "derived_from": ancestors}
+        written = self.layer(kind).write(df, name, note)
+        self._record_use(kind, name, note)
+        return written
+
+    def stored_clean(self, table: Table) -> DataFrame | None:
+        """The table from the clean layer; None if its present input has not been cleaned yet."""
+        return self.stored(table.name, CLEAN, table.schema)
 
     @cached_property
     def catalog(self) -> Catalog:
-        """The cleaned views of the catalogue."""
-        return Catalog(self.source, self.stored_clean)
+        """The cleaned views of the catalogue. The option ``min_runtime`` says what a feature film is."""
+        return Catalog(self.source, self.stored_clean, min_runtime=self.options.get("min_runtime", MIN_RUNTIME))
 
     def run(self, job: Job, **options) -> DataFrame:
         """Run another job on the same folders."""
         return job(self.spark, self.data_dir, self.out_dir, **options)
 
-    def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The table that an earlier job stored under ``name``, or else what ``derive`` returns."""
-        return self.tables.read(self.spark, name) if self.tables.holds(self.spark, name) else derive()
+    def stored_or(self, name: str, derive: Callable[[], DataFrame], **options) -> DataFrame:
+        """The ``stored`` result of an earlier job, or else what ``derive`` returns."""
+        stored = self.stored(name, **options)
+        return derive() if stored is None else stored
 
     def result_of(self, job: Job) -> DataFrame:
-        """A job's stored result; the job runs with its defaults first if there is none."""
-        return self.stored_or(job.__name__, lambda: self.run(job))
+        """A job's stored result. If it is missing or out of date, the job runs first, with its earlier options."""
+        name, tables = job.__name__, self.layer(TABLES)
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the stored table ``name`` and return it as written."""
-        return self.tables.write(df, name)
+        def rebuild() -> DataFrame:
+            result = self.run(job, **tables.note(self.spark, name).get("options", {}))
+            self._record_use(TABLES, name, tables.note(self.spark, name))
+            return result
+
+        return self.stored_or(name, rebuild)
 
     def result_folder(self, name: str) -> str:
         """Where the CSV result ``name`` is published."""

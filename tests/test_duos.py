@@ -4,7 +4,7 @@ import pytest
 from filmloom.plans import duo_statistics, duos
 from filmloom.plans.effects import person_rating_effects
 from tests.builders import cast, film, person
-from tests.support import read_result, records, rows, sample_dir, stated
+from tests.support import read_result, records, rows, sample_dir, stated, written_tables
 
 
 def duo_inputs(inputs, together, director_apart, actor_apart):
@@ -44,6 +44,14 @@ def test_each_partner_needs_two_films_apart(spark, inputs):
     assert duos.duo_lift(spark, duo_inputs(inputs, [8.0] * 3, [5.0], [7.0] * 6)).count() == 0
 
 
+def test_unlikely_people_are_dropped_first_and_the_duos_are_stored_once(large_scale, inputs, out):
+    with written_tables(large_scale) as written:
+        duos.duo_lift(large_scale, duo_inputs(inputs, [8.0] * 3, [5.0] * 2, [7.0]), out)
+    assert [set(rows(df, "member", "is_left")) for df in written if {"item", "total"} <= set(df.columns)] == [{("dir", True)}]
+    stored_and_published = [df for df in written if {"left", "director"} & set(df.columns)]
+    assert len(stored_and_published) == 2
+
+
 def test_effect_pools_the_films_apart_within_a_stratum(spark, inputs, out):
     films = {"t1": (1995, "Drama", 8.0), "t2": (1999, "Drama,Comedy", 8.0), "t3": (1997, "Drama", 6.0)}
     films |= {"t4": (1998, "Comedy", 5.0), "t5": (2000, "War", 1.0)}

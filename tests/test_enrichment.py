@@ -2,7 +2,7 @@ from datetime import datetime
 
 from filmloom.plans import enrichment, linking, pages, selection
 from tests.builders import cast, film, page, person
-from tests.support import assert_same, read_result, rows, sample_dir, stated
+from tests.support import assert_same, read_result, rows, sample_dir, stated, written_tables
 
 PLOT_PAGE = "A lead.\n\n== Plot ==\nIt  begins [1] well.\n\n== Cast ==\nNobody"
 
@@ -77,6 +77,20 @@ def test_a_rerun_keeps_cached_texts_and_picks_up_new_answers(spark, inputs, out)
     assert spark.read.text(f"{out}/caches/person_texts/*").count() == 2
 
 
+def test_collecting_texts_stores_nothing_about_other_pages(large_scale, inputs, out):
+    chain = [page(n, f"Hop {n}", PLOT_PAGE * (n == 0), f"Hop {n - 1}" if n else None) for n in range(4)]
+    others = [page(n, f"Other {n}", alias_of="Hop 0") for n in range(10, 60)]
+    links = [(n, f"tt{n}", f"Hop {n}") for n in (2, 3)]
+    data = inputs(**selected("tt2", "tt3"), wiki_pages=chain + others, article_links=links)
+    with written_tables(large_scale) as written:
+        texts = enrichment.collect_article_texts(large_scale, data, out)
+    assert [(text, url[-5:]) for _, text, url in rows(texts, "article", "page_text", "source_url")] == [
+        ("It  begins [1] well.", "Hop_0"),
+        (None, "Hop_1"),
+    ]
+    assert max(df.count() for df in written) == 2
+
+
 def test_lookups_stop_after_two_aliases(spark, inputs):
     chain = [page(n, f"Hop {n}", alias_of=f"Hop {n - 1}" if n else None) for n in range(4)]
     data = inputs(wiki_pages=chain, article_links=[(n, f"id{n}", f"Hop {n}") for n in range(5)])

@@ -13,7 +13,7 @@ from filmloom.operators.cleaning import without_repeats
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, quantile_bin, ranked_values
 from filmloom.operators.graphs import chain_ends, connected_components, follow_pointers, undirected_links
 from filmloom.operators.outliers import flag_outliers, group_statistics
-from filmloom.operators.pairs import recurring_pairs
+from filmloom.operators.pairs import meetings, recurring_pairs
 from filmloom.operators.quality import key_groups
 from filmloom.operators.regression import fit_additive_effects
 from filmloom.sources.scratch import materialize
@@ -143,6 +143,13 @@ def test_one_giant_item_is_not_expanded(spark):
     assert rows(recurring_pairs(stored, 2), "left", "right", "n_joint") == [("0", "1", 2)]
 
 
+def test_no_number_of_crowded_items_is_expanded(large_scale):
+    """Each of 1,200 items has 11 members a side. Only one of each side is on any other."""
+    seats = large_scale.range(1_200 * 22).selectExpr("id div 22 AS item", "id % 2 = 0 AS is_left", "id % 22 < 2 AS stays", "id")
+    members = materialize(seats.selectExpr("item", "if(stays, -1, id) AS member", "is_left"), "members")
+    assert rows(meetings(members, [], 2, crowd_limit=100).groupBy("left", "right").count()) == [(-1, -1, 1_200)]
+
+
 def walk(pointers, node, limit):
     hops = 0
     while pointers.get(node) is not None and hops < limit:

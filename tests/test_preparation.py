@@ -4,9 +4,10 @@ import pytest
 
 from filmloom.plans import cleaning, ingestion, validation
 from filmloom.plans.genres import top_genres_per_year
+from filmloom.plans.workspace import Workspace
 from filmloom.sources.tables import CATALOG
 from tests.builders import film, person
-from tests.support import read_result, rows
+from tests.support import plan_of, read_result, rows
 
 DIRTY = {
     "title_basics": [
@@ -113,3 +114,13 @@ def test_cleaning_repairs_drops_and_is_idempotent(any_scale, inputs, out, tmp_pa
     after_first = rows(account, "table_name", "rows_after", "null_cells")
     assert rows(again, "table_name", "rows_before", "null_cells") == after_first
     assert set(rows(again, "rows_removed")) == {(0,)}
+
+
+def test_rated_films_are_a_join_without_sorted_aggregates(any_scale, inputs, out):
+    data = inputs(**DIRTY)
+    raw = Workspace(any_scale, data, out).catalog.rated_films(details=["primary_title"])
+    assert "SortAggregate" not in plan_of(raw) and "original_title" not in plan_of(raw)
+    cleaning.clean_catalog(any_scale, data, out)
+    clean = Workspace(any_scale, data, out).catalog.rated_films(details=["primary_title"])
+    assert "Aggregate" not in plan_of(clean)
+    assert rows(raw) == rows(clean) == [("tt1", "Title tt1", 8.0, 10, 80)]

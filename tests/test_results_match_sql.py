@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from filmloom.cli import all_jobs
 from filmloom.plans.pipeline import STAGES, full_rebuild
@@ -18,6 +17,7 @@ from tests.support import (
     side_by_side,
     stated,
     write_inputs,
+    written_tables,
 )
 
 JOBS = {name: job for name, job in all_jobs().items() if name in STATEMENTS}
@@ -89,15 +89,13 @@ def skewed_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def alone_on_skewed(large_scale, skewed_dir):
     """The jobs' results by name, and the plans of all tables that they wrote or returned."""
-    plans = []
+    with written_tables(large_scale) as tables:
 
-    def recorded(df):
-        plans.append(plan_of(df))
-        return df
+        def run(name):
+            tables.append(result := JOBS[name](large_scale, skewed_dir))
+            return result
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(type(large_scale.range(0)), "write", property(lambda df: DataFrameWriter(recorded(df))))
-        return side_by_side(AT_SCALE, lambda name: recorded(JOBS[name](large_scale, skewed_dir))), plans
+        return side_by_side(AT_SCALE, run), [plan_of(df) for df in tables]
 
 
 @pytest.mark.parametrize("name", AT_SCALE)
