@@ -23,17 +23,22 @@ def parse_cell(cell: ColumnOrName, data_type: str) -> Column:
     return F.when(cell.rlike(pattern), cell.try_cast(data_type))
 
 
-def json_objects(text: ColumnOrName, schema: str) -> Column:
+def json_objects(text: ColumnOrName, schema: str, marker: str | None = None) -> Column:
     """Generator: one row with the fields of ``schema``, all null unless the text is exactly one JSON object.
 
     Unlike a plain expression, a generator is not copied into the filters on its fields, so each text is
-    parsed once.
+    parsed once. ``marker`` names a further column that is true for an object, even one without any of the fields.
     """
     # from_json stops after the first value. Inside an array, whatever follows it is an error, and the
     # closing null shows that the array was read to its end.
     wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
     parsed = F.from_json(wrapped, f"array<struct<{schema}>>", STANDARD_JSON)
-    return F.inline(F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, F.get(values, 0))))
+
+    def only_object(values: Column) -> Column:
+        fields = F.when(F.size(values) == 2, F.get(values, 0))
+        return fields.withField(marker, F.lit(True)) if marker else fields
+
+    return F.inline(F.transform(F.array(parsed), only_object))
 
 
 def parse_epoch_seconds(seconds: ColumnOrName) -> Column:

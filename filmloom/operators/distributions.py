@@ -25,13 +25,19 @@ class Bin(NamedTuple):
         return above & below
 
 
-def histogram(df: DataFrame, value: str, bins: Sequence[Bin], count: str) -> DataFrame:
-    """One row per bin, empty ones too: ``bin_no``, ``bin_label`` and the number of rows in it."""
+def histogram(df: DataFrame, value: str, bins: Sequence[Bin], count: str, null_label: str | None = None) -> DataFrame:
+    """One row per bin, empty ones too: ``bin_no``, ``bin_label`` and the number of rows in it.
+
+    With ``null_label``, a last bin counts the rows without a value.
+    """
+    members = {span.label: span.holds(F.col(value)) for span in bins}
+    if null_label:
+        members[null_label] = F.col(value).isNull()
     return aggregate_rows(
         df,
         (
-            {"bin_no": F.lit(n), "bin_label": F.lit(span.label), count: F.count_if(span.holds(F.col(value)))}
-            for n, span in enumerate(bins, start=1)
+            {"bin_no": F.lit(n), "bin_label": F.lit(label), count: F.count_if(is_member)}
+            for n, (label, is_member) in enumerate(members.items(), start=1)
         ),
     )
 

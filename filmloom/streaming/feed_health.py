@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.parsing import parse_epoch_seconds
 from filmloom.operators.distributions import Bin, histogram
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.tables import CHANGE_FEED
@@ -23,11 +24,17 @@ def feed_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Count per UTC day of arrival the feed's messages that are published, and those dropped for each reason.
 
     The publisher drops messages silently, so a change in the feed's format would only show up here.
+    Published edits without a time, or dated outside the years 1 to 9999, are never matched and are counted apart.
     """
     changes = parse_payloads(Workspace(spark, data_dir, out_dir).source(CHANGE_FEED), keep=["received_at"])
     failures = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements().items()]
     day = F.date_from_unix_date(utc_day("received_at").cast("int"))
-    outcome = F.coalesce(*failures, F.lit("published"))
+    published = (
+        F.when(F.col("timestamp").isNull(), "published, no timestamp")
+        .when(parse_epoch_seconds("timestamp").isNull(), "published, timestamp out of range")
+        .otherwise("published")
+    )
+    outcome = F.coalesce(*failures, published)
     return changes.groupBy(day.alias("received_on"), outcome.alias("outcome")).agg(F.count("*").alias("n_messages"))
 
 
@@ -38,4 +45,5 @@ def feed_delay_histogram(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     changes = parse_payloads(Workspace(spark, data_dir, out_dir).source(CHANGE_FEED), keep=["received_at"])
     minutes = (F.unix_seconds("received_at") - F.col("timestamp").cast("double")) / 60
-    return histogram(changes.where(is_published()).withColumn("delay", minutes), "delay", DELAY_BINS, "n_edits")
+    delays = changes.where(is_published()).withColumn("delay", minutes)
+    return histogram(delays, "delay", DELAY_BINS, "n_edits", null_label="no timestamp")

@@ -27,8 +27,8 @@ NAMESPACES = (0,)
 
 
 def parse_payloads(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The feed's ``keep`` columns and the fields of each ``payload``, which are null if it is unreadable."""
-    return feed.select(*keep, json_objects("payload", CHANGE))
+    """The feed's ``keep`` columns and the fields of each ``payload``, which are null unless it is ``readable``."""
+    return feed.select(*keep, json_objects("payload", CHANGE, marker="readable"))
 
 
 def requirements(
@@ -36,7 +36,8 @@ def requirements(
 ) -> dict[str, Column]:
     """The conditions for publishing a change, by the reason for dropping one. None admits every value."""
     return {
-        "unreadable": F.col("type").isNotNull(),
+        "unreadable": F.col("readable"),
+        "no type": F.col("type").isNotNull(),
         "not an edit": F.col("type").isin(*EDIT_TYPES),
         "other wiki": F.lit(True) if wikis is None else F.col("wiki").isin(list(wikis)),
         "other namespace": F.lit(True) if namespaces is None else F.col("namespace").isin(list(namespaces)),
