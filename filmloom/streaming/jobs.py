@@ -2,7 +2,8 @@
 
 Each job keeps its topic, checkpoints and outputs under ``streams/NAME`` and resumes from there when it
 is run again. Jobs with windows receive the feed in one delivery per UTC day of arrival and are restarted
-for each, which makes it reproducible which late edits still count.
+for each, which makes it reproducible which late edits still count. Rows that reach the feed after their day
+was delivered form a further delivery. ``state_partitions`` sets the width of a new stream's state.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.tables import CHANGE_FEED
-from filmloom.streaming.matching import MATCH, busy_keys, match_edits
-from filmloom.streaming.messages import NAMESPACES, WIKIS, decode_messages, edits, encode_changes
-from filmloom.streaming.outputs import Output, run_streams, state_partitions_for
+from filmloom.streaming.matching import MatchLog
+from filmloom.streaming.messages import NAMESPACES, WIKIS, decode_messages, encode_changes
+from filmloom.streaming.outputs import Output, pin_settings, run_streams, state_session
 from filmloom.streaming.replay import DELIVERY, Deliveries, utc_day
 from filmloom.streaming.summary import hourly_activity, publish_summary, top_pages
 from filmloom.streaming.topics import TOPIC_NAME, FolderTopic, KafkaTopic
@@ -33,15 +34,16 @@ COLUMN_NAMES = {
 }
 
 
-def _publish(
+def publish(
     ws: Workspace,
     topic: FolderTopic | KafkaTopic,
     output: Output,
-    wikis: Sequence[str] | None,
-    namespaces: Sequence[int] | None,
+    wikis: Sequence[str] | None = WIKIS,
+    namespaces: Sequence[int] | None = NAMESPACES,
 ) -> None:
+    """Publish the feed's files that the checkpoint of ``output`` has not seen."""
     feed = ws.inputs.read_stream(ws.spark, CHANGE_FEED.name, CHANGE_FEED.schema)
-    run_streams(ws.spark, [output.checkpointed(topic.writer(encode_changes(feed, wikis, namespaces)))])
+    run_streams([output.checkpointed(topic.writer(encode_changes(feed, wikis, namespaces)))])
 
 
 def publish_to_folder(
@@ -50,7 +52,7 @@ def publish_to_folder(
     """Publish what is new in the feed to the workspace's folder topic, and return that topic."""
     output = Output(ws.path("streams", "changes"), "topic")
     topic = FolderTopic(output.path)
-    _publish(ws, topic, output, wikis, namespaces)
+    publish(ws, topic, output, wikis, namespaces)
     return topic
 
 
@@ -82,17 +84,16 @@ def stream_broker_publish(
 ) -> None:
     """Publish the feed's edits to a Kafka topic. A batch that is retried may send messages twice."""
     ws = Workspace(spark, data_dir, out_dir)
-    _publish(ws, KafkaTopic(servers, topic), Output(ws.path("streams", "broker"), topic), wikis, namespaces)
+    publish(ws, KafkaTopic(servers, topic), Output(ws.path("streams", "broker"), topic), wikis, namespaces)
 
 
 def stream_entity_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a row for every published edit and catalogue title or person that its page is about."""
     ws = Workspace(spark, data_dir, out_dir)
     dictionary, topic = ws.together(partial(ws.result_of, entity_dictionary), partial(publish_to_folder, ws))
-    output = Output(ws.path("streams", "changes"), "matches")
-    hot = busy_keys(topic.read(spark), "key", dictionary)
-    run_streams(spark, [output.writer(match_edits(edits(topic.read_stream(spark)), dictionary, hot))])
-    return output.read(spark, MATCH)
+    log = MatchLog(ws.path("streams", "changes"))
+    run_streams([log.writer(topic.read_stream(spark), dictionary)])
+    return log.read(spark)
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, n: int = 15) -> DataFrame:
@@ -101,47 +102,42 @@ def stream_top_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 class DailyReplay:
-    """Streams over the matched edits, restarted from their checkpoints for each day of the feed."""
+    """A match stream and a window stream, restarted from their checkpoints for each day of the feed."""
+
+    def __init__(
+        self,
+        ws: Workspace,
+        name: str,
+        state_partitions: int | None,
+        windowing: Windowing = DEFAULTS,
+        mode: str = "append",
+        count: Callable[[DataFrame, Windowing], DataFrame] = edit_windows,
+    ):
+        self._spark, folder = ws.spark, ws.path("streams", name)
+        pin_settings(ws.spark, folder, {"window": windowing.length, "slide": windowing.slide})
+        self._deliveries = Deliveries(ws.spark, folder)
+        self.topic, self.matches = FolderTopic(self._deliveries.inbox), MatchLog(folder)
+        self.windows = Output(folder, "windows", mode)
+
+        def by_day(feed: DataFrame) -> DataFrame:
+            return encode_changes(feed.withColumn(DELIVERY, utc_day("received_at")), keep=[DELIVERY])
 
-    def __init__(self, ws: Workspace, name: str):
-        self.ws = ws
-        self.folder = ws.path("streams", name)
-        self.deliveries = Deliveries(ws.spark, self.folder)
-        self.topic = FolderTopic(self.deliveries.inbox)
-        self._writers = []
-
-        feed = ws.source(CHANGE_FEED).withColumn(DELIVERY, utc_day("received_at"))
         dictionary, _ = ws.together(
             partial(ws.result_of, entity_dictionary),
-            partial(self.deliveries.prepare, encode_changes(feed, keep=[DELIVERY]), "json"),
+            partial(self._deliveries.prepare, ws.source(CHANGE_FEED), "feed_id", by_day, "json"),
         )
-        hot = busy_keys(FolderTopic(self.deliveries.waiting).read(ws.spark), "key", dictionary)
-        self.matches = match_edits(edits(self.topic.read_stream(ws.spark)), dictionary, hot)
-        self._state_partitions = state_partitions_for(feed, dictionary)
-
-    def add(self, name: str, rows: DataFrame, mode: str = "append") -> Output:
-        """Add a stream that writes ``rows``, which derive from ``matches``, to an output of its own."""
-        output = Output(self.folder, name, mode)
-        self._writers.append(output.writer(rows))
-        return output
+        counts = count(self.matches.read_stream(state_session(ws.spark, state_partitions)), windowing)
+        self._writers = [self.matches.writer(self.topic.read_stream(ws.spark), dictionary), self.windows.writer(counts)]
 
     def catch_up(self) -> None:
-        """Start every stream, let it work through what has been delivered, and stop it."""
-        run_streams(self.ws.spark, self._writers, state_partitions=self._state_partitions)
+        """Start both streams, let them work through what has been delivered, and stop them."""
+        run_streams(self._writers)
 
-    def play(self) -> None:
-        """Hand over the remaining deliveries, each once the streams have finished the one before."""
-        for _ in self.deliveries:
+    def play(self, schema: str = WINDOW) -> DataFrame:
+        """Hand over the remaining deliveries, each once the one before is finished, and return the windows."""
+        for _ in self._deliveries:
             self.catch_up()
-
-
-def _replay_one(
-    ws: Workspace, name: str, aggregate: Callable[[DataFrame], DataFrame], schema: str, mode: str = "append"
-) -> DataFrame:
-    replay = DailyReplay(ws, name)
-    output = replay.add("windows", aggregate(replay.matches), mode)
-    replay.play()
-    return output.read(ws.spark, schema)
+        return self.windows.read(self._spark, schema)
 
 
 def stream_burst_windows(
@@ -153,66 +149,78 @@ def stream_burst_windows(
     slide: str = DEFAULTS.slide,
     lateness: str = DEFAULTS.lateness,
     min_matches: int = DEFAULTS.min_matches,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each sliding window of matched edits once it is closed, flagged if it has ``min_matches``.
 
     Windows that are still open at the end of the feed are withheld.
     """
-    count = partial(edit_windows, windowing=Windowing(window, slide, lateness, min_matches))
-    return _replay_one(Workspace(spark, data_dir, out_dir), "sliding", count, WINDOW)
+    windowing = Windowing(window, slide, lateness, min_matches)
+    return DailyReplay(Workspace(spark, data_dir, out_dir), "sliding", state_partitions, windowing).play()
 
 
 def stream_windows_tumbling(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, window: str = DEFAULTS.length
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    window: str = DEFAULTS.length,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append each back-to-back window of matched edits once it is closed, so that no edit counts twice."""
-    count = partial(edit_windows, windowing=Windowing(length=window, slide=window))
-    return _replay_one(Workspace(spark, data_dir, out_dir), "tumbling", count, WINDOW)
+    windowing = Windowing(length=window, slide=window)
+    return DailyReplay(Workspace(spark, data_dir, out_dir), "tumbling", state_partitions, windowing).play()
 
 
-def stream_windows_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_windows_update(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Report each sliding window whenever it changes, and return its last report, open or closed."""
-    count = partial(edit_windows, windowing=DEFAULTS)
-    return _replay_one(Workspace(spark, data_dir, out_dir), "updates", count, WINDOW, "update")
+    return DailyReplay(Workspace(spark, data_dir, out_dir), "updates", state_partitions, mode="update").play()
 
 
-def stream_windows_complete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_windows_complete(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Keep the whole table of sliding windows. No late edit is lost, at the price of one state row each."""
-    count = partial(edit_windows, windowing=DEFAULTS)
-    return _replay_one(Workspace(spark, data_dir, out_dir), "complete", count, WINDOW, "complete")
+    return DailyReplay(Workspace(spark, data_dir, out_dir), "complete", state_partitions, mode="complete").play()
 
 
 def stream_entity_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_matches: int = DEFAULTS.min_matches
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_matches: int = DEFAULTS.min_matches,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append the closed windows in which one title or person alone has ``min_matches`` edits."""
-    count = partial(entity_bursts, windowing=Windowing(min_matches=min_matches))
-    return _replay_one(Workspace(spark, data_dir, out_dir), "bursts", count, BURST)
+    ws, windowing = Workspace(spark, data_dir, out_dir), Windowing(min_matches=min_matches)
+    return DailyReplay(ws, "bursts", state_partitions, windowing, count=entity_bursts).play(BURST)
 
 
-def _replay_both(ws: Workspace) -> tuple[DailyReplay, Output, Output]:
-    replay = DailyReplay(ws, "monitor")
-    outputs = replay.add("matches", replay.matches), replay.add("windows", edit_windows(replay.matches, DEFAULTS))
-    replay.play()
-    return replay, *outputs
-
-
-def stream_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_restart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Run the match and window streams together, restarting them daily, and tally their output per hour.
 
     A last restart with nothing new confirms that both checkpoints are settled.
     """
-    replay, matches, windows = _replay_both(Workspace(spark, data_dir, out_dir))
+    replay = DailyReplay(Workspace(spark, data_dir, out_dir), "monitor", state_partitions)
+    replay.play()
     replay.catch_up()
-    return hourly_activity(matches.read(spark, MATCH), windows.read(spark, WINDOW))
+    return hourly_activity(replay.matches.read(spark), replay.windows.read(spark, WINDOW))
 
 
-def stream_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_run_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Run the match and window streams over the feed and summarise what they stored.
 
     Also publishes the most-matched pages and the windows.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    replay, matches, windows = _replay_both(ws)
+    replay = DailyReplay(ws, "monitor", state_partitions)
+    windows = replay.play()
     published = replay.topic.read(spark).agg(F.count("*").alias("events_in_topic"))
-    return publish_summary(ws, published, matches.read(spark, MATCH), windows.read(spark, WINDOW))
+    return publish_summary(ws, published, replay.matches.read(spark), windows)

@@ -1,25 +1,31 @@
 """The long-running monitor on a Kafka topic or a folder, and the summary of its run."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.operators.reshape import union_all
 from filmloom.plans.selection import entity_dictionary
 from filmloom.plans.workspace import Workspace
-from filmloom.sources.tables import CHANGE_FEED
-from filmloom.streaming.jobs import publish_to_folder
-from filmloom.streaming.matching import MATCH, busy_keys, match_edits
-from filmloom.streaming.messages import decode_messages, edits
-from filmloom.streaming.outputs import Output, run_streams, state_partitions_for
+from filmloom.sources import files
+from filmloom.streaming.jobs import publish
+from filmloom.streaming.matching import MATCH, MatchLog
+from filmloom.streaming.outputs import Output, pin_settings, run_streams, state_session
 from filmloom.streaming.summary import publish_summary
-from filmloom.streaming.topics import MAX_MESSAGES_PER_TRIGGER, TOPIC_NAME, KafkaTopic, MessageFiles
+from filmloom.streaming.topics import MAX_MESSAGES_PER_TRIGGER, TOPIC_NAME, FolderTopic, KafkaTopic, MessageFiles
 from filmloom.streaming.windows import WINDOW, Windowing, edit_windows
 
 TRIGGER_SECONDS = 30.0
 
 
-def _outputs(ws: Workspace, window_mode: str, console: bool = False) -> tuple[Output, Output]:
-    folder = ws.path("streams", "console" if console else "live")
-    return Output(folder, "matches"), Output(folder, f"windows_{window_mode}", window_mode)
+def _source_name(kind: str, *address: str) -> str:
+    """Checkpoints hold positions in one source, so each source has a stream folder of its own."""
+    return f"{kind}-{hashlib.sha256(' '.join(address).encode()).hexdigest()[:12]}"
+
+
+def _windows(folder: str, mode: str) -> Output:
+    return Output(folder, f"windows_{mode}", mode)
 
 
 def stream_broker_consume(
@@ -29,8 +35,8 @@ def stream_broker_consume(
     *,
     servers: str | None = None,
     topic: str = TOPIC_NAME,
-    starting_offsets: str = "latest",
-    max_per_trigger: int = MAX_MESSAGES_PER_TRIGGER,
+    starting_offsets: str | None = None,
+    max_per_trigger: int | None = None,
     input_dir: str | None = None,
     window: str = Windowing.length,
     slide: str = Windowing.slide,
@@ -40,36 +46,55 @@ def stream_broker_consume(
     console: bool = False,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     timeout: float | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Match live edits and flag bursts until a stream ends or ``timeout`` passes; return the stored matches.
 
-    Messages come from the Kafka ``servers``, at most ``max_per_trigger`` every ``trigger_seconds``, or from
-    JSON-lines files dropped into ``input_dir``. With neither, the stored feed is published to a folder that
-    stands in for the topic, and the monitor ends once it has worked through that.
+    Messages come from the Kafka ``servers``: from the latest offset or ``starting_offsets`` on, and at most
+    10,000 or ``max_per_trigger`` every ``trigger_seconds``. Or they come from JSON-lines files dropped into
+    ``input_dir``, which are read whole. With neither, the stored feed is published to a folder that stands
+    in for the topic and is read in batches of that size; without a ``timeout``, the monitor works through
+    them without pausing and ends. Folders are always read from their start.
 
     Matches and windows go to Parquet, or with ``console`` to the screen. A restart resumes from the checkpoints.
     """
+    if servers and input_dir:
+        raise ValueError("give either servers or input_dir")
+    if not servers and starting_offsets not in (None, "earliest"):
+        raise ValueError("a folder has no offsets, so starting_offsets needs servers")
+    if input_dir and max_per_trigger:
+        raise ValueError("dropped files are read whole, so max_per_trigger cannot be kept with input_dir")
     ws = Workspace(spark, data_dir, out_dir)
-    dictionary = ws.result_of(entity_dictionary)
-    stored_matches, _ = _outputs(ws, window_mode)
-    earlier_titles, state_partitions = stored_matches.read(spark, MATCH), None
+    limit, monitors = max_per_trigger or MAX_MESSAGES_PER_TRIGGER, ws.path("streams", "console" if console else "live")
+    fixed = {"window": window, "slide": slide}
     if servers:
-        source = KafkaTopic(servers, topic, starting_offsets, max_per_trigger)
+        folder = files.join(monitors, _source_name("kafka", servers, topic))
+        source = KafkaTopic(servers, topic, starting_offsets or KafkaTopic.starting_offsets, limit)
     elif input_dir:
-        source = MessageFiles(input_dir)
+        folder, source = files.join(monitors, _source_name("files", input_dir.rstrip("/"))), MessageFiles(input_dir)
     else:
-        source, trigger_seconds = publish_to_folder(ws), None
-        earlier_titles = decode_messages(source.read(spark))
-        state_partitions = state_partitions_for(ws.source(CHANGE_FEED), dictionary)
+        folder, fixed = files.join(monitors, "feed"), fixed | {"max_per_trigger": limit}
+        source = FolderTopic(files.join(folder, "topic"), limit)
+        trigger_seconds = None if timeout is None else trigger_seconds
+    pin_settings(spark, folder, fixed)
+    if isinstance(source, FolderTopic):
+        publish(ws, source, Output(folder, "topic"))
 
-    matches = match_edits(edits(source.read_stream(spark)), dictionary, busy_keys(earlier_titles, "title", dictionary))
-    windows = edit_windows(matches, Windowing(window, slide, lateness, min_matches))
-    writers = [
-        output.console_writer(rows) if console else output.writer(rows)
-        for output, rows in zip(_outputs(ws, window_mode, console), (matches, windows))
-    ]
-    run_streams(spark, writers, trigger_seconds, timeout, state_partitions)
-    return stored_matches.read(spark, MATCH)
+    log = MatchLog(folder)
+    matching = log.writer(source.read_stream(spark), ws.result_of(entity_dictionary))
+    matches = log.read_stream(state_session(spark, state_partitions))
+    windows, output = edit_windows(matches, Windowing(window, slide, lateness, min_matches)), _windows(folder, window_mode)
+    if console:
+        readers = [Output(folder, "printed_matches").console_writer(matches), output.console_writer(windows)]
+    else:
+        readers = [output.writer(windows)]
+    if trigger_seconds is None:
+        # The files of a backlog are in no order of time. Counted in one batch, none of their edits is late.
+        run_streams([matching], timeout=timeout)
+        run_streams(readers, timeout=timeout)
+    else:
+        run_streams([matching, *readers], trigger_seconds, timeout)
+    return log.read(spark)
 
 
 def stream_live_summary(
@@ -80,8 +105,10 @@ def stream_live_summary(
     produced: int | None = None,
     window_mode: str = "append",
 ) -> DataFrame:
-    """Summarise what the live monitor stored. ``produced`` is the number of messages in the topic."""
+    """Summarise what the live monitor stored from all its sources. ``produced`` is the number of messages in them."""
     ws = Workspace(spark, data_dir, out_dir)
-    matches, windows = _outputs(ws, window_mode)
+    folders = files.glob(spark, ws.path("streams", "live", "*"))
+    matches = union_all([files.empty_table(spark, MATCH), *(MatchLog(folder).read(spark) for folder in folders)])
+    windows = [_windows(folder, window_mode).read(spark, WINDOW) for folder in folders]
     published = spark.range(1).select(F.lit(produced).alias("events_in_topic"))
-    return publish_summary(ws, published, matches.read(spark, MATCH), windows.read(spark, WINDOW))
+    return publish_summary(ws, published, matches, union_all([files.empty_table(spark, WINDOW), *windows]))

@@ -1,14 +1,22 @@
 """Matching page edits to the titles and people of the entity dictionary."""
 
-from collections.abc import Sequence
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from filmloom.functions.text import match_key, mentions, qualifier
-from filmloom.operators.joins import hot_keys, salted_join
-from filmloom.sources.sizes import is_small
+from filmloom.operators.joins import salted_join
+from filmloom.sources import files
+from filmloom.sources.sizes import is_small, shuffle_partitions
+from filmloom.streaming import messages
+from filmloom.streaming.outputs import Output
+from filmloom.streaming.replay import ANY_AGE
 
+# A batch with more distinct pages than this is large enough to be worth a shuffle of the dictionary.
+MAX_FILTER_KEYS = 50_000
 # A qualified page title matches an entity only if the qualifier holds one of its kind's words.
 KIND_QUALIFIERS = {
     "title": ("film", "tv", "series", "television", "movie"),
@@ -20,17 +28,25 @@ MATCH = (
 )
 
 
-def busy_keys(earlier: DataFrame, title: str, dictionary: DataFrame) -> list[str]:
-    """The hot match keys among earlier page titles; none are needed if the dictionary is broadcast."""
-    return [] if is_small(dictionary) else hot_keys(earlier.select(match_key(title).alias("key")), "key")
-
+def _join_dictionary(keyed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """A small dictionary is broadcast. A large one is cut down, where it is read, to the keys of the batch, and
+    the edits of the batch's hot pages are spread over all partitions.
+    """
+    if is_small(dictionary):
+        return keyed.join(F.broadcast(dictionary), "match_key")
+    keyed, dictionary = (rows.withColumn("key_hash", F.xxhash64("match_key")) for rows in (keyed, dictionary))
+    counts = dict(keyed.groupBy("key_hash").count().orderBy(F.desc("count")).limit(MAX_FILTER_KEYS + 1).collect())
+    if len(counts) <= MAX_FILTER_KEYS:
+        dictionary = dictionary.where(f"key_hash IN ({', '.join(f'{key}L' for key in counts)})" if counts else "false")
+    hot_from = sum(counts.values()) / (2 * shuffle_partitions(keyed.sparkSession))
+    # Sources replay a batch in the same order, so this number can part the copies of a message.
+    numbered = keyed.withColumn("message_no", F.monotonically_increasing_id())
+    hot = [key for key, count in counts.items() if count > max(hot_from, 1)]
+    return salted_join(numbered, dictionary, ["key_hash", "match_key"], hot=hot)
 
-def match_edits(edits: DataFrame, dictionary: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
-    """One ``MATCH`` per edit and entity of the stored dictionary with its name and a fitting kind.
 
-    Spark broadcasts a dictionary that is small enough. A larger one is joined by shuffle, with the
-    edits of the ``hot`` keys spread over all partitions.
-    """
+def match_edits(edits: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One ``MATCH`` per edit of a batch and entity of the stored dictionary with its name and a fitting kind."""
     keyed = edits.select("event_time", "wiki", "title", "user", "bot", "url").withColumns(
         {"match_key": match_key("title"), "qualifier": qualifier("title")}
     )
@@ -38,7 +54,7 @@ def match_edits(edits: DataFrame, dictionary: DataFrame, hot: Sequence[str] = ()
     for kind, words in KIND_QUALIFIERS.items():
         fits |= (F.col("kind") == kind) & mentions("qualifier", words)
     return (
-        salted_join(keyed, dictionary, "match_key", hot=hot)
+        _join_dictionary(keyed, dictionary)
         .where(fits)
         .select(
             "event_time",
@@ -52,3 +68,39 @@ def match_edits(edits: DataFrame, dictionary: DataFrame, hot: Sequence[str] = ()
             "url",
         )
     )
+
+
+@dataclass(frozen=True)
+class MatchLog:
+    """The matches of a stream, stored once under ``FOLDER/matches`` for all the streams that count them.
+
+    Each batch is a subfolder that appears whole, by a rename, and is never written again.
+    """
+
+    folder: str
+
+    @property
+    def _output(self) -> Output:
+        return Output(self.folder, "matches")
+
+    def writer(self, records: DataFrame, dictionary: DataFrame) -> DataStreamWriter:
+        """A writer, not yet started, that matches the edits among the streaming ``records`` and stores the result."""
+
+        def store(batch: DataFrame, number: int) -> None:
+            final = files.join(self._output.path, f"batch-{number:08d}")
+            if not files.exists(batch.sparkSession, final):
+                draft = files.join(self.folder, "drafts", uuid.uuid4().hex)
+                match_edits(batch, dictionary).write.parquet(draft)
+                files.move(batch.sparkSession, draft, final)
+
+        return self._output.checkpointed(messages.edits(records).writeStream.foreachBatch(store))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        files.make_folder(spark, self._output.path)
+        return spark.readStream.schema(MATCH).options(recursiveFileLookup=True, **ANY_AGE).parquet(self._output.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All matches so far."""
+        if not files.exists(spark, self._output.path):
+            return files.empty_table(spark, MATCH)
+        return spark.read.schema(MATCH).parquet(self._output.path, recursiveFileLookup=True)

@@ -1,23 +1,20 @@
 """Stream outputs, each with a checkpoint of its own, and running several of them side by side."""
 
 import threading
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from filmloom.operators.ranking import latest
+from filmloom.session import session_with
 from filmloom.sources import files
-from filmloom.sources.sizes import estimated_bytes, shuffle_partitions
 from filmloom.sources.versions import VersionedTable
 
 MODES = ("append", "update", "complete")
 POLL_SECONDS = 0.05
-INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
-_SETTING_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,51 +70,47 @@ class Output:
         return latest(reports, self.key, "report").drop(F.col("report"))
 
 
-def state_partitions_for(*inputs: DataFrame) -> int:
-    """The state partitions for a stream over stored inputs.
-
-    Every partition commits files in every batch, so small inputs get fewer than the session's shuffles.
+def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session for a stream with state. Its first run fixes the number of state partitions for good: the
+    given one, or else that of the caller's shuffles.
     """
-    needed = 1 + sum(map(estimated_bytes, inputs)) // INPUT_BYTES_PER_STATE_PARTITION
-    return min(needed, shuffle_partitions(inputs[0].sparkSession))
+    return spark if state_partitions is None else session_with(spark, {"spark.sql.shuffle.partitions": state_partitions})
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
-    """A stream takes the number of its state partitions from the shuffle setting when it first starts."""
-    if state_partitions is None:
-        return writer.start()
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTING_LOCK:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, usual)
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record the settings that a stream's stored state depends on, and refuse to resume it with others."""
+    path = files.join(folder, "settings.json")
+    if not files.exists(spark, path):
+        files.write_json(spark, path, settings)
+    elif (earlier := files.read_json(spark, path)) != settings:
+        raise ValueError(f"the stream in {folder} was started with {earlier}; take a new output folder for {settings}")
 
 
 def run_streams(
-    spark: SparkSession,
-    writers: Sequence[DataStreamWriter],
-    trigger_seconds: float | None = None,
-    timeout: float | None = None,
-    state_partitions: int | None = None,
+    writers: Sequence[DataStreamWriter], trigger_seconds: float | None = None, timeout: float | None = None
 ) -> None:
-    """Run streams side by side and stop them together. A failure of any is raised.
+    """Run streams side by side and stop them together, after ``timeout`` seconds at the latest. A failure is raised.
 
-    With ``trigger_seconds`` they run until one ends or ``timeout`` seconds pass. Without, each works
-    through what its source holds now and ends.
+    With ``trigger_seconds`` they run until one ends. Without, they run until each in turn has worked
+    through its source, so a stream may read what an earlier one writes.
     """
-    live = trigger_seconds is not None
-    trigger = {"processingTime": f"{round(trigger_seconds * 1000)} milliseconds"} if live else {"availableNow": True}
-    deadline = float("inf") if timeout is None else time.monotonic() + timeout
     queries = []
+
+    def stop_all() -> None:
+        for query in queries:
+            query.stop()
+
+    alarm = threading.Timer(timeout, stop_all)
     try:
         for writer in writers:
-            queries.append(_start(spark, writer.trigger(**trigger), state_partitions))
-        running = queries
-        while running and time.monotonic() < deadline and not (live and len(running) < len(queries)):
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            queries.append(writer.trigger(processingTime=f"{round((trigger_seconds or 0) * 1000)} milliseconds").start())
+        alarm.start()
+        if trigger_seconds is None:
+            for query in queries:
+                query.processAllAvailable()
+        else:
+            while not any(query.awaitTermination(POLL_SECONDS) for query in queries):
+                pass
     finally:
-        for query in queries:
-            query.stop()
+        alarm.cancel()
+        stop_all()

@@ -1,6 +1,7 @@
 """Replaying a stored log as a series of deliveries, to backfill a stream or reproduce a run."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from filmloom.sources import files
 
 DELIVERY = "delivery"
 MICROSECONDS_PER_DAY = 86_400_000_000
+SOURCE_FILES = "_source_files.json"
+# A delivery may wait for any time, and by default a stream skips files that are a week older than the newest.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def utc_day(timestamp: str) -> Column:
@@ -18,32 +22,50 @@ def utc_day(timestamp: str) -> Column:
 
 
 class Deliveries:
-    """Rows that are split by their whole-number ``delivery`` column and handed to an inbox in order.
+    """The rows of a growing log, split by a whole-number ``delivery`` column and handed to an inbox in order.
 
-    The split is written once, by all executors. Handing over is a rename, so a stream sees a delivery
-    whole, and a replay that was stopped goes on with the deliveries that are still waiting.
+    Each run stages what is new in the log, in a folder of its own that counts once it lists the log's files.
+    Handing over is a rename, so a replay that was stopped goes on with the deliveries that are still waiting.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.waiting = files.join(folder, "waiting")
+        self.stagings = files.join(folder, "stagings")
         self.inbox = files.join(folder, "inbox")
 
-    def prepare(self, rows: DataFrame, file_format: str) -> None:
-        """Split the rows into waiting deliveries, unless an earlier run has done so."""
+    def _staged(self) -> list[str]:
+        return [files.parent(path) for path in files.glob(self.spark, files.join(self.stagings, "*", SOURCE_FILES))]
+
+    def prepare(self, log: DataFrame, position: str, split: Callable[[DataFrame], DataFrame], file_format: str) -> None:
+        """Stage ``split(rows)`` for the rows of ``log``, a Parquet table, that no earlier run has staged.
+
+        Only new files are read. If earlier files were rewritten or merged, the unique column ``position``
+        tells which of their rows are new.
+        """
         files.make_folder(self.spark, self.inbox)
-        if not files.is_committed(self.spark, self.waiting):
-            writer = rows.write.mode("overwrite").format(file_format).partitionBy(DELIVERY)
-            writer.options(partitionOverwriteMode="static", **files.MARK_COMMIT).save(self.waiting)
-
-    def _numbers(self, folder: str) -> list[int]:
-        found = files.glob(self.spark, files.join(folder, f"{DELIVERY}=*"))
-        return sorted(int(path.rsplit("=", 1)[1]) for path in found)
-
-    def __iter__(self) -> Iterator[int]:
-        """Yield each delivery's number once it is in the inbox, beginning with the last one already there."""
-        yield from self._numbers(self.inbox)[-1:]
-        for number in self._numbers(self.waiting):
-            name = f"{DELIVERY}={number}"
-            files.move(self.spark, files.join(self.waiting, name), files.join(self.inbox, name))
-            yield number
+        staged = self._staged()
+        known = files.read_json(self.spark, files.join(staged[-1], SOURCE_FILES)) if staged else {}
+        present = {path: files.version(self.spark, path) for path in files.inputs_of(log)}
+        if not (new_files := [path for path, version in present.items() if known.get(path) != version]):
+            return
+        rows = self.spark.read.schema(log.schema).parquet(*map(files.literal, new_files))
+        if not known.items() <= present.items():
+            earlier = self.spark.read.parquet(*(files.join(staging, "positions") for staging in staged))
+            rows = rows.join(earlier, position, "left_anti")
+        staging = files.join(self.stagings, f"{len(staged):06d}-{uuid.uuid4().hex[:8]}")
+        rows.select(position).write.parquet(files.join(staging, "positions"))
+        split(rows).write.format(file_format).partitionBy(DELIVERY).save(files.join(staging, "waiting"))
+        files.write_json(self.spark, files.join(staging, SOURCE_FILES), present)
+
+    def __iter__(self) -> Iterator[None]:
+        """Pause whenever the inbox may hold something unread: at the start of a rerun, and after each handover."""
+        if files.glob(self.spark, files.join(self.inbox, "*")):
+            yield
+        waiting: dict[int, list[tuple[str, str]]] = {}
+        for staging in self._staged():
+            for part in files.glob(self.spark, files.join(staging, "waiting", f"{DELIVERY}=*")):
+                waiting.setdefault(int(part.rsplit("=", 1)[1]), []).append((part, files.base_name(staging)))
+        for number, parts in sorted(waiting.items()):
+            for part, staging in parts:
+                files.move(self.spark, part, files.join(self.inbox, f"{DELIVERY}-{number}-of-{staging}"))
+            yield

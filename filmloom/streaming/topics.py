@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmloom.sources import files
 from filmloom.streaming.messages import ALL_FIELDS, RECORD, from_text, to_text
+from filmloom.streaming.replay import ANY_AGE
 
 TOPIC_NAME = "page-changes"
 MAX_MESSAGES_PER_TRIGGER = 10_000
@@ -46,13 +47,18 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """JSON lines with a ``key`` and the message as ``value``, in a folder or its subfolders."""
+    """JSON lines with a ``key`` and the message as ``value``, in a folder or its subfolders.
+
+    With ``max_per_trigger``, no file gets more messages than that, and a batch takes one file.
+    """
 
     folder: str
+    max_per_trigger: int | None = None
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.folder)
-        return spark.readStream.schema(RECORD).options(**READABLE_LINES).json(self.folder)
+        pace = {"maxFilesPerTrigger": "1"} if self.max_per_trigger else {}
+        return spark.readStream.schema(RECORD).options(**READABLE_LINES, **ANY_AGE, **pace).json(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
@@ -61,7 +67,8 @@ class FolderTopic:
         return spark.read.schema(RECORD).options(**READABLE_LINES).json(self.folder)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.format("json").options(path=self.folder, **ALL_FIELDS)
+        options = {"path": self.folder, "maxRecordsPerFile": self.max_per_trigger or 0}
+        return records.writeStream.format("json").options(**options, **ALL_FIELDS)
 
 
 @dataclass(frozen=True)

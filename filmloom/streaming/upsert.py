@@ -6,53 +6,52 @@ from pyspark.sql import functions as F
 from filmloom.plans.workspace import Workspace
 from filmloom.sources import files
 from filmloom.sources.tables import ARTICLE_LINKS
-from filmloom.sources.versions import VersionedTable
+from filmloom.sources.versions import MergedTable
 from filmloom.streaming.outputs import Output, run_streams
-from filmloom.streaming.replay import DELIVERY, Deliveries
+from filmloom.streaming.replay import ANY_AGE, DELIVERY, Deliveries
 
 CURRENT_ANSWER = "entity_id string, article string, link_id bigint, n_answers bigint"
 
 
-def merge_answers(current: DataFrame, answers: DataFrame) -> DataFrame:
-    """Insert new ids and update known ones. The highest ``link_id`` wins, so arrival order is irrelevant."""
-    return (
-        current.unionByName(answers.withColumn("n_answers", F.lit(1).cast("long")))
-        .groupBy("entity_id")
-        .agg(
-            F.max_by("article", "link_id").alias("article"),
-            F.max("link_id").alias("link_id"),
-            F.sum("n_answers").alias("n_answers"),
-        )
+def merge_answers(answers: DataFrame) -> DataFrame:
+    """One ``CURRENT_ANSWER`` per id from several. The highest ``link_id`` wins, so arrival order is irrelevant."""
+    return answers.groupBy("entity_id").agg(
+        F.max_by("article", "link_id").alias("article"),
+        F.max("link_id").alias("link_id"),
+        F.sum("n_answers").alias("n_answers"),
     )
 
 
-def merge_delivery(table: VersionedTable, answers: DataFrame, batch: int) -> None:
-    """Merge one batch, unless the table already holds it because the batch is a replay."""
-    if batch > table.version():
-        table.commit(merge_answers(table.read(), answers), batch)
+def answer_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of current answers that ``follow_answers`` keeps in ``folder``."""
+    return MergedTable(spark, files.join(folder, "current"), CURRENT_ANSWER, merge_answers)
+
+
+def merge_delivery(table: MergedTable, answers: DataFrame, batch: int) -> None:
+    """Insert the new ids of one batch and update the known ones. A batch that is replayed changes nothing."""
+    table.add(answers.withColumn("n_answers", F.lit(1).cast("long")), batch)
 
 
 def follow_answers(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     """Merge the Parquet files that are new in ``inbox`` into the table in ``folder``, and return it."""
-    output = Output(folder, "current")
-    table = VersionedTable(spark, output.path, CURRENT_ANSWER)
+    table = answer_table(spark, folder)
     files.make_folder(spark, inbox)
-    answers = spark.readStream.schema(ARTICLE_LINKS.schema).option("recursiveFileLookup", True).parquet(inbox)
+    answers = spark.readStream.schema(ARTICLE_LINKS.schema).options(recursiveFileLookup=True, **ANY_AGE).parquet(inbox)
     writer = answers.writeStream.foreachBatch(lambda batch, number: merge_delivery(table, batch, number))
-    run_streams(spark, [output.checkpointed(writer)])
+    run_streams([Output(folder, "current").checkpointed(writer)])
     return table.read()
 
 
 def article_cache_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
-    """Backfill the table of current article answers from the stored log, in ``deliveries`` steps."""
+    """Merge what is new in the stored log into the table of current article answers, in ``deliveries`` steps."""
     ws = Workspace(spark, data_dir, out_dir)
     folder = ws.path("streams", "articles")
     backfill = Deliveries(spark, folder)
-    # The merge does not depend on the order of arrival, so any even split of the whole log will do.
+    # The merge does not depend on the order of arrival, so any even split will do.
     delivery = F.pmod(F.hash("link_id"), F.lit(deliveries))
-    backfill.prepare(ws.source(ARTICLE_LINKS).withColumn(DELIVERY, delivery), "parquet")
+    backfill.prepare(ws.source(ARTICLE_LINKS), "link_id", lambda rows: rows.withColumn(DELIVERY, delivery), "parquet")
     for _ in backfill:
         follow_answers(spark, backfill.inbox, folder)
-    return VersionedTable(spark, Output(folder, "current").path, CURRENT_ANSWER).read()
+    return answer_table(spark, folder).read()

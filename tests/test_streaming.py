@@ -1,5 +1,6 @@
 import json
 import time
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from filmloom.session import session_with
 from filmloom.sources.tables import ARTICLE_LINKS
-from filmloom.sources.versions import VersionedTable
 from filmloom.streaming import feed_health, jobs, live, upsert
 from filmloom.streaming.matching import match_edits
 from filmloom.streaming.messages import MESSAGE, decode_messages, edits, encode_changes, from_text, to_text
@@ -18,7 +19,7 @@ from filmloom.streaming.outputs import Output, run_streams
 from filmloom.streaming.topics import FolderTopic, KafkaTopic
 from filmloom.streaming.windows import TRACKED_PAGES, Windowing, edit_windows
 from tests.builders import DAY_ONE, change, feed, film
-from tests.support import read_result, records, rows, sample_dir, side_by_side, stated, table
+from tests.support import plan_of, read_result, records, rows, sample_dir, side_by_side, stated, table
 
 WATCHED = {"title_basics": [film("tt1", title="Drift")], "title_ratings": [("tt1", 7.0, 5000)]}
 
@@ -27,6 +28,18 @@ def payloads(spark, values):
     return table(spark, "payload string", [(value,) for value in values])
 
 
+@contextmanager
+def scala_console(spark):
+    """Collects what streams that are started meanwhile print."""
+    console, printed = getattr(spark._jvm.scala, "Console$").__getattr__("MODULE$"), spark._jvm.java.io.ByteArrayOutputStream()
+    usual = console.out()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(usual)
+
+
 def minute(moment: datetime) -> float:
     return (moment - DAY_ONE.replace(tzinfo=None)) / timedelta(minutes=1)
 
@@ -62,6 +75,33 @@ def test_every_message_of_the_feed_has_one_outcome(spark, inputs):
     ]
 
 
+def test_a_missing_type_or_time_is_not_called_unreadable(spark, inputs):
+    # Deliberately incomplete and damaged payloads, made up for the test.
+    sent = ["{}", change("A", type=None), "null", "[]", "7", '"text"', change("A", timestamp=None), change("A", timestamp=10**15)]
+    data = inputs(change_feed=feed(sent))
+    expected = {"no type": 2, "unreadable": 4, "published, no timestamp": 1, "published, timestamp out of range": 1}
+    assert dict(rows(feed_health.feed_outcomes(spark, data), "outcome", "n_messages")) == expected
+    assert rows(feed_health.feed_delay_histogram(spark, data))[-1] == (6, "no timestamp", 1)
+
+
+def test_the_outcomes_and_delays_of_the_sample_add_up(spark):
+    outcomes = dict(rows(feed_health.feed_outcomes(spark, sample_dir("sf0.1")).groupBy("outcome").sum("n_messages")))
+    published = sum(count for outcome, count in outcomes.items() if outcome.startswith("published"))
+    assert outcomes["unreadable"] > 0 and outcomes["no type"] > 0
+    assert rows(feed_health.feed_delay_histogram(spark, sample_dir("sf0.1")).groupBy().sum("n_edits")) == [(published,)]
+
+
+def test_a_hot_page_is_spread_and_a_large_dictionary_is_filtered_where_it_is_read(large_scale):
+    session = session_with(large_scale, {"spark.sql.adaptive.enabled": "false"})
+    names = session.range(5000).selectExpr("'title' AS kind", "string(id) AS entity_id", "concat('page ', id) AS match_key")
+    messages = from_text(session.range(12_000).select(F.lit(change("Page 7")).alias("value")))
+    matches = match_edits(edits(messages), names.withColumn("entity_name", F.lit("Name")))
+    per_task = [count for _, count in rows(matches.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    assert sum(per_task) == 12_000 and max(per_task) <= 4_600
+    *_, scan_filter, scan = plan_of(matches).strip().splitlines()
+    assert "Filter" in scan_filter and "xxhash64" in scan_filter and "Range (0, 5000" in scan
+
+
 def test_matching_needs_a_time_and_a_fitting_qualifier(any_scale):
     dictionary = table(
         any_scale,
@@ -71,7 +111,7 @@ def test_matching_needs_a_time_and_a_fitting_qualifier(any_scale):
     titles = [" drift ", "DRIFT (1979 Film)", "Drift (actress)", "Drift (franchise)", "Elsewhere"]
     values = [*map(change, titles), change("Drift", timestamp=None), "not JSON"]
     messages = from_text(table(any_scale, "value string", [(value,) for value in values]))
-    matches = match_edits(edits(messages), dictionary, hot=["drift"])
+    matches = match_edits(edits(messages), dictionary)
     assert rows(matches, "title", "entity_id") == [
         *[(" drift ", entity) for entity in ("nm1", "tt1", "tt2")],
         *[("DRIFT (1979 Film)", entity) for entity in ("tt1", "tt2")],
@@ -180,12 +220,56 @@ def test_without_a_broker_the_monitor_reads_the_published_feed(spark, inputs, ou
     assert dict(rows(live.stream_live_summary(spark, data, out)))["windows_written"] == 6
 
 
+@pytest.mark.parametrize("options, batches", [({}, [2_000, 10_000]), ({"max_per_trigger": 5_000}, [2_000, 5_000, 5_000])])
+def test_the_folder_topic_is_read_in_bounded_batches(spark, inputs, out, options, batches):
+    data = inputs(**WATCHED, change_feed=feed([change("Drift", n / 100) for n in range(12_000)]))
+    matches = live.stream_broker_consume(spark, data, out, window_mode="update", **options)
+    batch = F.regexp_extract("_metadata.file_path", r"batch-\d+", 0)
+    assert sorted(count for _, count in rows(matches.groupBy(batch).count())) == batches
+    live.stream_live_summary(spark, data, out, window_mode="update")
+    assert sum(int(window["matches"]) for window in read_result(out, "stream_windows")) == 6 * 12_000
+
+
+def test_the_monitor_can_change_its_source(spark, inputs, out, tmp_path):
+    data, dropped = inputs(**WATCHED, change_feed=feed([change("Drift")] * 2)), tmp_path / "dropped"
+    dropped.mkdir()
+    (dropped / "one.jsonl").write_text(change("Drift"))
+    for options, expected in (({}, 2), ({"input_dir": str(dropped), "trigger_seconds": None}, 1), ({}, 2)):
+        assert live.stream_broker_consume(spark, data, out, **options).count() == expected
+    assert dict(rows(live.stream_live_summary(spark, data, out)))["matched_events"] == 3
+    with pytest.raises(ValueError, match="was started with"):
+        live.stream_broker_consume(spark, data, out, window="1 hour")
+
+
+@pytest.mark.parametrize("options", [{"starting_offsets": "latest"}, {"input_dir": "dropped", "max_per_trigger": 5}])
+def test_options_that_a_folder_cannot_honour_are_refused(spark, out, options):
+    with pytest.raises(ValueError):
+        live.stream_broker_consume(spark, "data", out, **options)
+
+
+def test_the_console_shows_matches_and_windows(spark, inputs, out):
+    data = inputs(**WATCHED, change_feed=feed([change("Drift (film)")]))
+    with scala_console(spark) as printed:
+        live.stream_broker_consume(spark, data, out, console=True, window_mode="update")
+    assert "Drift (film)|title" in printed.toString() and "[Drift (film)]|false" in printed.toString()
+    assert not Path(out, "streams", "live").exists()
+
+
+@pytest.mark.parametrize("options, width", [({}, 8), ({"state_partitions": 3}, 3)])
+def test_the_width_of_the_state_is_a_choice_that_leaves_the_session_alone(spark, inputs, out, monkeypatch, options, width):
+    changed, settings = [], type(spark.conf)
+    monkeypatch.setattr(settings, "set", lambda conf, *pair, usual=settings.set: (changed.append(conf), usual(conf, *pair)))
+    jobs.stream_burst_windows(spark, inputs(**WATCHED, change_feed=feed([change("Drift")])), out, **options)
+    state = spark.read.format("state-metadata").load(f"{out}/streams/sliding/checkpoints/windows")
+    assert state.first().numPartitions == width and spark.conf not in changed
+
+
 def test_one_failing_stream_stops_the_other(spark, tmp_path):
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     broken = ticks.select(F.raise_error("stopped").cast("int").alias("value"))
     writers = [Output(str(tmp_path), name).writer(df) for name, df in (("healthy", ticks), ("broken", broken))]
     with pytest.raises(StreamingQueryException):
-        run_streams(spark, writers, trigger_seconds=0.2, timeout=120)
+        run_streams(writers, trigger_seconds=0.2, timeout=120)
     assert not spark.streams.active
 
 
@@ -210,6 +294,6 @@ def test_answers_merge_in_any_order_and_a_replay_changes_nothing(spark, tmp_path
         merged = upsert.follow_answers(spark, str(inbox), folder)
     assert rows(merged) == [("a", None, 5, 2), ("b", "New", 4, 3)]
 
-    stored = VersionedTable(spark, f"{folder}/current", upsert.CURRENT_ANSWER)
+    stored = upsert.answer_table(spark, folder)
     upsert.merge_delivery(stored, table(spark, ARTICLE_LINKS.schema, deliveries[1]), batch=1)
     assert rows(stored.read()) == [("a", None, 5, 2), ("b", "New", 4, 3)]
