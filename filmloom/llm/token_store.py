@@ -185,10 +185,12 @@ def write_token_store(
     folder = storage.create_folder(spark, folder)
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    order = [F.asc_nulls_last("key"), "content"]
-    rows = rows.withColumn("content", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Where a row came from parts even identical rows, so that no key can overfill a shard.
+    tie_breaks = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.asc_nulls_last("key"), *tie_breaks]
+    rows = rows.withColumns(tie_breaks).repartitionByRange(*order).sortWithinPartitions(*order).drop(*tie_breaks)
     settings = {"definition": spark.sparkContext.broadcast(definition), "id_type": id_type, "end_id": end_id}
-    places = map_partitions(rows.drop("content"), partial(_write_shard, folder=folder, **settings), f"{PLACES}, file string")
+    places = map_partitions(rows, partial(_write_shard, folder=folder, **settings), f"{PLACES}, file string")
     places.write.parquet(files.join(folder, "records"))
 
     records = spark.read.schema(places.schema).parquet(files.join(folder, "records"))
