@@ -46,11 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(placed, recipe.MIXTURE, max_epochs=recipe.MAX_EPOCHS).documents.select(*recipe.DOCUMENT_COLUMNS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a token store, and describe each record as read back from it. A repeated document is stored each
     time, and a null text as just the end id.
     """
-    store = write_token_store(docs, new_folder(spark, "tokens"), recipe.tokenizer_file(), end_id=recipe.END_ID)
+    folder = out_dir or new_folder(spark, "tokens")
+    store = write_token_store(docs, folder, recipe.tokenizer_file(), end_id=recipe.END_ID)
     records = store.scan(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return records.withColumn("store", F.lit(store.folder))
 
@@ -64,9 +65,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    The token store goes to ``out_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
+    *preparing, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return materialize(last_stage(spark, docs, sf_dir, out_dir), last_name)

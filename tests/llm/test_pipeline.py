@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -7,7 +6,7 @@ from filmloom.llm import queries, recipe
 from filmloom.llm.token_store import TokenStore
 from filmloom.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import plan_of, rows, table
+from tests.support import plan_of, rows, table, written_tables
 
 CLEAN = [(n, prose(n, 400), "en" if n % 10 else "de", f"src{n % 7}") for n in range(200)]
 # Made-up junk and insults, copies, and a leak of the one benchmark item.
@@ -62,9 +61,9 @@ def test_an_empty_corpus(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.mixed_documents])
-def test_line_deletion_and_mixing_run_no_python_and_no_cross_join(spark, folder, query, monkeypatch):
-    plans = []
-    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda df: plans.append(plan_of(df)) or DataFrameWriter(df)))
-    plans.append(plan_of(query(spark, folder)))
+def test_line_deletion_and_mixing_run_no_python_and_no_cross_join(spark, folder, query):
+    with written_tables(spark) as written:
+        result = query(spark, folder)
+    plans = [plan_of(df) for df in (*written, result)]
     assert len(plans) > 5
     assert not [plan for plan in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in plan]
