@@ -135,7 +135,8 @@ def delete_repeated_runs(
     def shortened(all_lines: Column) -> Column:
         return _once(_line_numbers(all_lines, F.col(spans)), lambda removed: _cut(all_lines, removed))
 
-    joined = lookup(keyed, deleted, identity, "left")
+    # Lists of spans compress so well that their stored size says nothing of what a broadcast would take.
+    joined = salted_join(keyed, deleted.hint("shuffle_hash"), identity, "left", hot=hot_keys(keyed, identity[0]))
     joined = joined.withColumn(result, F.when(F.col(spans).isNotNull(), _once(F.split(text, "\n"), shortened)))
     removed = F.coalesce(F.col(result).removed, F.array())
     return joined.withColumns(

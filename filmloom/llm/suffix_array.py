@@ -16,8 +16,6 @@ from filmloom.operators.joins import hot_keys, salted_join
 from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 
-# A stretch of 2^18 ranks is sorted by one task.
-CHUNK_BITS = 18
 PAST_THE_END = -1
 
 
@@ -29,6 +27,7 @@ class SuffixArray:
 
     suffixes: DataFrame
     entries: DataFrame
+    chunk_bits: int
 
     def lcp_intervals(self, max_depth: int) -> DataFrame:
         """The entries of at least ``depth`` symbols, for each depth from 1 to ``max_depth``, with their ``interval``.
@@ -39,21 +38,22 @@ class SuffixArray:
         """
         rows = self.entries.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least("length", F.lit(max_depth)))))
         rows = rows.withColumn("opens", (F.col("lcp") < F.col("depth")).cast("long"))
-        chunk = F.shiftright("rank", CHUNK_BITS)
+        chunk = F.shiftright("rank", self.chunk_bits)
         numbered = sum_before(rows, "opens", "opened", within=["depth"], order=["rank"], chunk=chunk)
         interval = (F.col("opened") + F.col("opens")) * max_depth + F.col("depth")
         shared = F.when(F.col("opens") == 1, F.col("length")).otherwise(F.col("lcp"))
         return numbered.select(interval.alias("interval"), "depth", "rank", "copies", shared.alias("shared"))
 
 
-def _doubled(open_suffixes: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
+def _doubled(open_suffixes: DataFrame, ranks: DataFrame, width: int, chunk_bits: int) -> DataFrame:
     """The open suffixes ranked by twice ``width`` symbols, given all ``ranks`` by ``width`` symbols."""
     onward = ranks.select((F.col("pos") - width).alias("pos"), F.col("rank").alias("next"))
     paired = open_suffixes.join(onward, "pos", "left")
     paired = paired.withColumn("next", F.when(F.col("length") > width, F.col("next")).otherwise(PAST_THE_END))
-    pairs = paired.groupBy("rank", "next").count()
-    pairs = sum_before(pairs, "count", "smaller", within=["rank"], order=["next"], chunk=F.shiftright("next", CHUNK_BITS))
-    return salted_join(paired, pairs, ["rank", "next"], hot=hot_keys(open_suffixes, "rank")).select(
+    paired = materialize(paired, "rank-pairs").withColumn("pair", F.xxhash64("rank", "next"))
+    pairs, chunk = paired.groupBy("pair", "rank", "next").count(), F.shiftright("next", chunk_bits)
+    pairs = sum_before(pairs, "count", "smaller", within=["rank"], order=["next"], chunk=chunk)
+    return salted_join(paired, pairs, ["pair", "rank", "next"], hot=hot_keys(paired, "pair")).select(
         "pos",
         "length",
         (F.col("rank") + F.col("smaller")).alias("rank"),
@@ -61,12 +61,12 @@ def _doubled(open_suffixes: DataFrame, ranks: DataFrame, width: int) -> DataFram
     )
 
 
-def _rank_histories(symbols: DataFrame) -> DataFrame:
+def _rank_histories(symbols: DataFrame, chunk_bits: int) -> DataFrame:
     """Each suffix with its ``ranks`` by 1, 2, 4, ... symbols, up to the pass that settles it."""
     passes = [symbols.select("pos", "length", "rank", F.lit(False).alias("settled"))]
     while not (open_suffixes := passes[-1].where(~F.col("settled"))).isEmpty():
         ranks = union_all([*(earlier.where("settled") for earlier in passes[1:-1]), passes[-1]])
-        passes.append(materialize(_doubled(open_suffixes, ranks, 2 ** (len(passes) - 1)), "suffix-ranks"))
+        passes.append(materialize(_doubled(open_suffixes, ranks, 2 ** (len(passes) - 1), chunk_bits), "suffix-ranks"))
     numbered = union_all([ranks.withColumn("number", F.lit(number)) for number, ranks in enumerate(passes)])
     by_pass = [F.max(F.when(F.col("number") == number, F.col("rank"))) for number in range(len(passes))]
     return numbered.groupBy("pos", "length").agg(F.array_compact(F.array(*by_pass)).alias("ranks"))
@@ -103,8 +103,10 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     the end of the sequence, and ``rank`` is the number of rows with a smaller symbol. The number of passes is
     the logarithm of the longest repeat.
     """
-    histories = materialize(_rank_histories(symbols), "rank-histories")
+    # Ranks are summed in chunks. At the square root of their number, chunks are as few as they are small.
+    chunk_bits = (symbols.count().bit_length() + 1) // 2
+    histories = materialize(_rank_histories(symbols, chunk_bits), "rank-histories")
     suffixes = histories.withColumn("rank", F.element_at("ranks", -1))
     entries = suffixes.groupBy("rank", "length", F.col("ranks").alias("own_ranks"))
     entries = entries.agg(F.count("*").alias("copies"), F.min("pos").alias("own"))
-    return SuffixArray(suffixes.select("pos", "rank"), _with_lcp(entries, histories))
+    return SuffixArray(suffixes.select("pos", "rank"), _with_lcp(entries, histories), chunk_bits)
