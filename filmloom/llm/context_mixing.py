@@ -28,17 +28,19 @@ BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 # Before each bit of each byte: a 1 followed by the bits so far.
 PARTIAL_BYTES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.intp)
 
-GATES, SETS_PER_GATE, EVIDENCE_LEVELS = 2, 256, 12
+# Predictors and gated mixers. Evidence is the binary logarithm of a count.
 COUNT_PRIOR = 0.2
+GATES, SETS_PER_GATE, EVIDENCE_LEVELS = 2, 256, 12
+LEARNING_RATE = 0.05
+# The probability map starts as the identity, worth ``MAP_PRIOR`` bits, and lets earlier blocks fade.
 MAX_LOGIT, MAP_POINTS, MAP_PRIOR, MAP_MEMORY = 12.0, 25, 50.0, 0.7
 MAP_IDENTITY = sigmoid(np.linspace(-MAX_LOGIT, MAX_LOGIT, MAP_POINTS))
-LEARNING_RATE = 0.05
-FIRST_BLOCK_BYTES, BLOCK_GROWTH, MAX_BLOCK_BYTES = 256, 0.5, 4 << 20
-GRAMS_AT_ONCE = 2048
-
+# The last mixer starts afresh for each text, and takes one step per so many bytes.
 FINAL_WEIGHTS = np.array([0.25, 0.25, 0.5], np.float32)
 FINAL_RATE, FINAL_MAX_STEP, FINAL_STEP_BYTES = 0.0003, 0.05, 256
-TEXTS_AT_ONCE = 48
+
+FIRST_BLOCK_BYTES, BLOCK_GROWTH, MAX_BLOCK_BYTES = 256, 0.5, 4 << 20
+GRAMS_AT_ONCE, TEXTS_AT_ONCE = 2048, 48
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,10 @@ class Layout:
         padded = np.insert(texts.codes, np.repeat(texts.bounds, order), BOUNDARY)
         padded = np.append(padded, np.zeros(8, np.uint8))
         windows = np.ndarray(len(padded) - 8 - order, "<u8", padded, strides=(1,))
+        # Of the boundary bytes between two texts, only the first is predicted.
+        after_end = texts.bounds[:-1] + order * np.arange(len(texts)) + lengths
         wanted = np.ones(len(windows), bool)
-        wanted[ranges(texts.bounds[:-1] + order * np.arange(len(texts)) + lengths, np.full(len(texts), order - 1))] = False
+        wanted[ranges(after_end, np.full(len(texts), order - 1))] = False
         grams = windows[wanted]
         grams &= np.uint64(2 ** (8 * order + 8) - 1)
         return grams
@@ -92,7 +96,8 @@ class Layout:
         partial, slots = PARTIAL_BYTES[self.symbols(grams)], []
         for order, start, stop in zip(self.orders, self.table_bounds, self.table_bounds[1:]):
             context = grams >> np.uint64(8 * (self.orders[-1] - order)) & np.uint64(2 ** (8 * order) - 1)
-            slots.append(((mix64(context, order).view(np.int64)[:, None] + partial) & (stop - start - 1)).ravel() + start)
+            hashed = mix64(context, order).view(np.int64)[:, None] + partial
+            slots.append(start + (hashed.ravel() & (stop - start - 1)))
         return np.array(slots)
 
 
@@ -112,13 +117,15 @@ class Model:
         self.map_logits = np.log(probability / (1 - probability)).astype(np.float32).ravel()
 
     def _mix(self, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """The predictors' log-odds of a 1 for each decision, the sets that the gates choose, and the mixers' log-odds."""
+        """Per decision: the predictors' log-odds of a 1, the sets that the gates choose, and the mixers' log-odds."""
         counts = self.counts.take(self.layout.slots(grams), axis=0)
         zeros, ones = counts[..., 0], counts[..., 1]
         inputs = np.log((ones + np.float32(COUNT_PRIOR)) / (zeros + np.float32(COUNT_PRIOR)))
         shorter, longest = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1], EVIDENCE_LEVELS - 1)
-        sets = [PARTIAL_BYTES[self.layout.symbols(grams)].ravel(), (longest * EVIDENCE_LEVELS + shorter).astype(np.intp)]
-        mixed = [np.einsum("in,ni->n", inputs, weights.take(chosen, axis=0)) for weights, chosen in zip(self.weights, sets)]
+        evidence = (longest * EVIDENCE_LEVELS + shorter).astype(np.intp)
+        sets = [PARTIAL_BYTES[self.layout.symbols(grams)].ravel(), evidence]
+        gated = (weights.take(chosen, axis=0) for weights, chosen in zip(self.weights, sets))
+        mixed = (np.einsum("in,ni->n", inputs, weights) for weights in gated)
         return inputs, sets, [np.clip(logits, -MAX_LOGIT, MAX_LOGIT) for logits in mixed]
 
     @staticmethod

@@ -71,5 +71,6 @@ def write_digest_array(entries: DataFrame, folder: str, shards: int, digest_bits
     distinct = entries.groupBy("string").agg(F.max("value").cast("byte").alias("value"))
     digested = distinct.withColumn("digest", F.shiftright(F.xxhash64("string"), 64 - digest_bits))
     sharded = digested.withColumn("shard", F.pmod("digest", F.lit(shards)))
-    names = dict(map_groups(sharded, "shard", partial(_write_shard, folder=folder), "shard long, name string").collect())
+    written = map_groups(sharded, "shard", partial(_write_shard, folder=folder), "shard long, name string")
+    names = dict(written.collect())
     return [names.get(number) for number in range(shards)]

@@ -10,7 +10,7 @@
 Pairs never leave a task: it counts them, and reduces them to a spanning forest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm.arrays import bounds_of, list_array, owners, ranges
 from filmloom.llm.components import smallest_reachable, spanning_stars
-from filmloom.llm.tasks import Columns, map_cogroups, map_groups, map_partitions
+from filmloom.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, sliced
 from filmloom.llm.vamana import NO_NODE, GraphSettings, RangeSearch, build_graph, starting_points
 from filmloom.llm.vector_shards import overlapping_shards, unit_vectors
 from filmloom.operators.joins import lookup
@@ -69,43 +69,65 @@ def _union_graph(nodes: DataFrame, members: DataFrame, settings: GraphSettings)
     return described.select("*", F.col("places.shard").alias("shards"), F.inline("places")).drop("places")
 
 
+def _local_edges(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of the union graph between members of a shard that is sorted by node, as row numbers."""
+    nodes, neighbours = shard["node"].to_numpy(), shard["neighbours"].combine_chunks()
+    targets = neighbours.flatten().to_numpy()
+    inside = np.isin(targets, nodes)
+    return owners(neighbours.value_lengths().to_numpy())[inside], np.searchsorted(nodes, targets[inside])
+
+
+class _Referrals:
+    """For each query and each shard that holds a node in its range, one such node to enter that shard by."""
+
+    def __init__(self, shard: pa.Table, queries: np.ndarray):
+        shards = shard["shards"].combine_chunks()
+        self._queries, self._nodes = queries, shard["node"].to_numpy()
+        self._counts, self._shards = shards.value_lengths().to_numpy(), shards.flatten().dictionary_encode()
+        self._entries = np.full((len(queries), len(self._shards.dictionary)), NO_NODE, np.int32)
+
+    def add(self, query: np.ndarray, member: np.ndarray) -> None:
+        counts = self._counts[member]
+        shard = self._shards.indices.to_numpy()[ranges(bounds_of(self._counts)[member], counts)]
+        self._entries[np.repeat(query, counts), shard] = np.repeat(member, counts)
+
+    def records(self) -> pa.ListArray:
+        query, shard = np.nonzero(self._entries != NO_NODE)
+        entry = self._nodes[self._entries[query, shard]]
+        return _records(node=self._queries[query], shard=self._shards.dictionary.take(shard), entry=entry)
+
+
 def _search(queries: pa.Table, shard: pa.Table, settings: GraphSettings, min_cosine: float) -> Columns:
     """What the queries find in one shard. A node is counted only in its home, so no link is counted twice."""
     shard = shard.sort_by("node")
-    nodes, neighbours, shards = shard["node"].to_numpy(), shard["neighbours"].combine_chunks(), shard["shards"].combine_chunks()
-    targets, shard_counts = neighbours.flatten().to_numpy(), shards.value_lengths().to_numpy()
-    inside = np.isin(targets, nodes)
-    edges = owners(neighbours.value_lengths().to_numpy())[inside], np.searchsorted(nodes, targets[inside])
-    search = RangeSearch(unit_vectors(shard["vector"]), *edges, settings, min_cosine)
+    asking, nodes = queries["node"].to_numpy(), shard["node"].to_numpy()
+    query_keys, member_keys = queries["first"].to_numpy(), shard["first"].to_numpy()
+    weights = shard["copies"].to_numpy() * shard["is_home"].to_numpy()
+    search = RangeSearch(unit_vectors(shard["vector"]), *_local_edges(shard), settings, min_cosine)
     starts = starting_points(np.flatnonzero(shard["is_medoid"]), np.searchsorted(nodes, queries["entry"].to_numpy()))
 
-    asking, elsewhere = queries["node"].to_numpy(), shards.flatten().dictionary_encode()
-    weights, found = shard["copies"].to_numpy() * shard["is_home"].to_numpy(), np.zeros(len(queries), np.int64)
-    entries, stars = np.full((len(queries), len(elsewhere.dictionary)), NO_NODE, np.int32), []
+    found, stars, referrals = np.zeros(len(queries), np.int64), [], _Referrals(shard, asking)
     for batch, in_range in search(unit_vectors(queries["vector"]), starts):
         in_range &= asking[batch, None] != nodes
         found[batch] = in_range @ weights
-        row, node = np.nonzero(in_range)
-        stars.append(list(spanning_stars(queries["first"].to_numpy()[batch[row]], shard["first"].to_numpy()[node]).values()))
-        other = elsewhere.indices.to_numpy()[ranges(bounds_of(shard_counts)[node], shard_counts[node])]
-        entries[np.repeat(batch[row], shard_counts[node]), other] = np.repeat(node, shard_counts[node])
-    query, other = np.nonzero(entries != NO_NODE)
+        row, member = np.nonzero(in_range)
+        stars.append(list(spanning_stars(query_keys[batch[row]], member_keys[member]).values()))
+        referrals.add(batch[row], member)
     return {
         "shard": shard["shard"][:1],
         "visits": _records(node=asking, found=found),
         "stars": _records(**spanning_stars(*np.hstack(stars))),
-        "onward": _records(node=asking[query], shard=elsewhere.dictionary.take(other), entry=nodes[entries[query, other]]),
+        "onward": referrals.records(),
     }
 
 
-def _search_members(shard: pa.Table, settings: GraphSettings, min_cosine: float) -> Columns:
-    return _search(shard.append_column("entry", shard["node"]), shard, settings, min_cosine)
+def _range_search(nodes: DataFrame, graph: DataFrame, search: Callable[..., Columns], max_rows: int) -> DataFrame:
+    """The ``FINDINGS`` of all visits of queries to shards. A shard with many visitors serves them in several tasks."""
 
+    def search_members(shard: pa.Table) -> Columns:
+        return search(shard.append_column("entry", shard["node"]), shard)
 
-def _range_search(nodes: DataFrame, graph: DataFrame, settings: GraphSettings, min_cosine: float, max_rows: int) -> DataFrame:
-    """The ``FINDINGS`` of all visits of queries to shards. A shard with many visitors serves them in several tasks."""
-    options = {"settings": settings, "min_cosine": min_cosine}
-    passes = [materialize(map_groups(_by_shard(graph), "shard", partial(_search_members, **options), FINDINGS), "found")]
+    passes = [materialize(map_groups(_by_shard(graph), "shard", search_members, FINDINGS), "found")]
     while True:
         visited = union_all(passes).select("shard", F.explode("visits.node").alias("node"))
         wanted = passes[-1].select(F.inline("onward")).groupBy("node", "shard").agg(F.min("entry").alias("entry"))
@@ -117,16 +139,17 @@ def _range_search(nodes: DataFrame, graph: DataFrame, settings: GraphSettings, m
         queries = materialize(queries.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), "queries")
         served = graph.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         sides = _by_shard(queries, "part"), _by_shard(served, "part")
-        passes.append(materialize(map_cogroups(*sides, ["shard", "part"], partial(_search, **options), FINDINGS), "found"))
+        passes.append(materialize(map_cogroups(*sides, ["shard", "part"], search, FINDINGS), "found"))
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], audited: Broadcast, min_cosine: float) -> Iterator[Columns]:
-    for batch in batches:
+    for batch in sliced(batches, AUDITED_ROWS_AT_ONCE):
         for shard in audited.value.keys() & set(batch["shard"].unique().to_pylist()):
-            (asking, queries), rows = audited.value[shard], pa.table(batch.filter(pc.equal(batch["shard"], shard)))
-            for part in (rows.slice(start, AUDITED_ROWS_AT_ONCE) for start in range(0, len(rows), AUDITED_ROWS_AT_ONCE)):
-                linked = (queries @ unit_vectors(part["vector"]).T >= min_cosine) & (asking[:, None] != part["node"].to_numpy())
-                yield {"links": [int(linked.sum(axis=0) @ part["copies"].to_numpy())]}
+            asking, queries = audited.value[shard]
+            rows = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
+            linked = queries @ unit_vectors(rows["vector"]).T >= min_cosine
+            linked &= asking[:, None] != rows["node"].to_numpy()
+            yield {"links": [int(linked.sum(axis=0) @ rows["copies"].to_numpy())]}
 
 
 def _audit(nodes: DataFrame, counts: DataFrame, min_cosine: float, audit_size: int) -> float:
@@ -145,6 +168,14 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _digested(rows: DataFrame) -> DataFrame:
+    """Rows of ``id``, ``vector`` and ``label`` with their first ``shard`` and, if they can link, a digest."""
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _is_usable(F.col("vector"))
+    rows = rows.withColumns({"usable": usable, "shard": F.to_json(F.struct("label", F.size("vector").alias("length")))})
+    digests = (F.when(F.col("usable"), F.xxhash64(F.lit(seed), "shard", "vector")) for seed in range(len(DIGEST)))
+    return rows.withColumns(dict(zip(DIGEST, digests)))
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
@@ -171,12 +202,8 @@ def near_duplicate_vectors(
     """
     if max_shard_rows < 16 or attempts < 1:
         raise ValueError("max_shard_rows must be at least 16 and attempts at least 1")
-    group = F.col(label) if label else F.lit(0)
-    rows = embeddings.select(F.col(key).cast("long"), F.col(vector).cast("array<double>"), group).toDF("id", "vector", "label")
-    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _is_usable(F.col("vector"))
-    shard = F.to_json(F.struct("label", F.size("vector").alias("length")))
-    digests = {name: F.when(F.col("usable"), F.xxhash64(F.lit(seed), "shard", "vector")) for seed, name in enumerate(DIGEST)}
-    rows = rows.withColumns({"usable": usable, "shard": shard}).withColumns(digests)
+    chosen = F.col(key).cast("long"), F.col(vector).cast("array<double>"), F.col(label) if label else F.lit(0)
+    rows = _digested(embeddings.select(*chosen).toDF("id", "vector", "label"))
     nodes = rows.where("usable").groupBy(*DIGEST, "shard")
     nodes = nodes.agg(F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
@@ -184,7 +211,8 @@ def near_duplicate_vectors(
     members = overlapping_shards(nodes, max_shard_rows)
     for _ in range(attempts):
         graph = materialize(_union_graph(nodes, members, settings), "graph")
-        findings = _range_search(nodes, graph, settings, min_cosine, max_shard_rows)
+        search = partial(_search, settings=settings, min_cosine=min_cosine)
+        findings = _range_search(nodes, graph, search, max_shard_rows)
         counts = findings.select(F.inline("visits")).groupBy("node").agg(F.sum("found").alias("found"))
         if (recall := _audit(nodes, counts, min_cosine, audit_size)) >= min_recall:
             break

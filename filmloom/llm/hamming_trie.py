@@ -109,7 +109,7 @@ def _rotated(fingerprint: Column, places: int) -> Column:
 
 
 def _placed(rows: DataFrame, depth: int) -> DataFrame:
-    """The rows with their node pair: their own prefix of ``depth`` bits, and that with the ``differing`` bits flipped."""
+    """The rows with their node pair: their prefix of ``depth`` bits, and that with the ``differing`` bits flipped."""
     prefix = F.col("bits").bitwiseAND(F.lit(-1 << (BITS - depth)).cast("long"))
     low = F.least(prefix, prefix.bitwiseXOR(F.col("differing")))
     return rows.withColumns({"depth": F.lit(depth), "low_prefix": low, "in_low": prefix == low})

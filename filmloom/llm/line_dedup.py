@@ -43,7 +43,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     lines = F.filter(F.transform(F.split("text", "\n"), _content), lambda line: line != "")
     described = docs.select(*DOCUMENT, F.transform(lines, describe).alias("lines")).distinct()
-    return described.select(*DOCUMENT, F.posexplode_outer("lines").alias("index", "line")).select(*DOCUMENT, "index", "line.*")
+    numbered = described.select(*DOCUMENT, F.posexplode_outer("lines").alias("index", "line"))
+    return numbered.select(*DOCUMENT, "index", "line.*")
 
 
 def _sequences(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
@@ -53,12 +54,13 @@ def _sequences(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     rows = lookup(lines, materialize(ids.drop("count"), "line-ids"), DIGEST).drop(*DIGEST)
 
     in_document = Window.partitionBy(DOCUMENT).orderBy("index")
-    large_enough = (F.when(F.sum("bytes").over(in_document.rowsBetween(0, n - 1)) >= min_bytes, n) for n in range(1, min_lines))
+    run_bytes = {n: F.sum("bytes").over(in_document.rowsBetween(0, n - 1)) for n in range(1, min_lines)}
+    large_enough = (F.when(size >= min_bytes, n) for n, size in run_bytes.items())
     sequence = F.col("index") - F.row_number().over(in_document)
     rows = rows.withColumns({"needed": F.coalesce(*large_enough, F.lit(min_lines)), "sequence": sequence})
     length = F.max("index").over(Window.partitionBy(*DOCUMENT, "sequence")) - F.col("index") + 1
-    ordered = rows.select(*DOCUMENT, "index", "needed", "rank", length.alias("length")).sortWithinPartitions(*DOCUMENT, "index")
-    return ordered.withColumn("pos", F.monotonically_increasing_id())
+    symbols = rows.select(*DOCUMENT, "index", "needed", "rank", length.alias("length"))
+    return symbols.sortWithinPartitions(*DOCUMENT, "index").withColumn("pos", F.monotonically_increasing_id())
 
 
 def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
@@ -72,8 +74,10 @@ def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
     suffixes = materialize(suffixes.drop("pos"), "suffixes")
     firsts = suffixes.groupBy("rank").agg(F.min("place").alias("first"))
     members = materialize(array.lcp_intervals(min_lines).join(firsts, "rank"), "intervals")
-    runs = members.groupBy("interval").agg(F.min("first").alias("first"), F.min("shared").alias("run"), F.sum("copies").alias("n"))
-    runs = runs.where(F.col("n") > 1).drop("n")
+    runs = members.groupBy("interval").agg(
+        F.min("first").alias("first"), F.min("shared").alias("run"), F.sum("copies").alias("copies")
+    )
+    runs = runs.where(F.col("copies") > 1).drop("copies")
     by_rank = salted_join(members.select("interval", "rank"), runs, "interval", hot=hot_keys(members, "interval"))
     occurrences = salted_join(suffixes, by_rank.drop("interval").distinct(), "rank", hot=hot_keys(suffixes, "rank"))
     later = occurrences.where((F.col("place") > F.col("first")) & (F.col("run") >= F.col("needed")))
@@ -127,7 +131,8 @@ def delete_repeated_runs(
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     *identity, spans, result = (unused_name(docs, name) for name in (*DOCUMENT, "spans", "result"))
-    keyed = docs.withColumns(dict(zip(identity, [F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)), F.xxhash64(text)])))
+    place_in_corpus = F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)), F.xxhash64(text)
+    keyed = docs.withColumns(dict(zip(identity, place_in_corpus)))
     lines = materialize(_lines(keyed.select(*identity, text).toDF(*DOCUMENT, "text")), "lines")
     symbols = materialize(_sequences(lines, min_lines, min_bytes), "line-sequences")
     deleted = materialize(_merged(_later_copies(symbols, min_lines)).toDF(*identity, spans), "deleted-runs")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm import storage
 from filmloom.llm.context_mixing import MAX_BLOCK_BYTES, Layout, Learner, Model
-from filmloom.llm.tasks import Columns, gathered, map_partitions, with_text_columns
+from filmloom.llm.tasks import Columns, gathered, map_partitions, sliced, with_text_columns
 from filmloom.llm.texts import Texts, binary_array, pieces
 from filmloom.llm.unigrams import fit_unigrams
 from filmloom.sources import files
@@ -59,8 +59,7 @@ def _train(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Column
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    portions = (batch[start : start + ROWS_AT_ONCE] for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
-    for rows in gathered(portions, ROWS_AT_ONCE, "stretch", "branch"):
+    for rows in gathered(sliced(batches, ROWS_AT_ONCE), ROWS_AT_ONCE, "stretch", "branch"):
         keys = np.array([rows["stretch"].to_numpy(), rows["branch"].to_numpy()])
         keys, targets = np.unique(keys, axis=1, return_inverse=True)
         totals = np.zeros((keys.shape[1], STRETCH_CELLS))
@@ -69,7 +68,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _summed(sums: DataFrame) -> DataFrame:
-    return map_partitions(sums.repartition("stretch", "branch").sortWithinPartitions("stretch", "branch"), _add_up, SUMS)
+    together = sums.repartition("stretch", "branch").sortWithinPartitions("stretch", "branch")
+    return map_partitions(together, _add_up, SUMS)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class LanguageModel:
         return {"score": -bits * math.log10(2), "bits": bits, "bits_per_byte": bits / (texts.sizes + 1)}
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with the log10 probability ``score`` of each whole text, the same in ``bits``, and ``bits_per_byte``.
+        """``docs`` with each whole text's log10 probability ``score``, the same in ``bits``, and ``bits_per_byte``.
 
         A-Z is lower-cased. The end of a text is predicted too, and counts as a byte.
         """
@@ -92,7 +92,9 @@ class LanguageModel:
         return with_text_columns(docs, self._score, schema, text, piece_bytes=MAX_BLOCK_BYTES)
 
 
-def train_language_model(docs: DataFrame, folder: str, *, text: str = "text", layout: Layout = Layout()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, folder: str, *, text: str = "text", layout: Layout = Layout()
+) -> LanguageModel:
     """Train on every byte of every text, and store the model in a new or empty folder.
 
     The size of the model is fixed by its ``layout``. Its counts are the same however the rows are
@@ -121,7 +123,8 @@ def score_corpus(
     Repeated rows count and are returned each time, whatever their key. Without training rows, every byte
     takes 8 bits. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(key, F.col(text).cast("string"), ~F.coalesce(held_out, F.lit(True))).toDF("id", "text", "training")
+    training = ~F.coalesce(held_out, F.lit(True))
+    rows = docs.select(key, F.col(text).cast("string"), training).toDF("id", "text", "training")
     baseline = fit_unigrams(rows)
     model = train_language_model(rows.where("training"), new_table_folder(docs.sparkSession, "model"), layout=layout)
     return baseline.score(model.score(rows)).select(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from filmloom.llm.arrays import bounds_of, owners, ranges, sigmoid, slices_within
+from filmloom.llm.arrays import owners, ranges, sigmoid, slices_within
 
 FEATURE_BITS = 22
 # Chance gives about one feature in 10,000 a higher G statistic.
@@ -33,10 +33,6 @@ class FeatureSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    @classmethod
-    def joined(cls, parts: Sequence["FeatureSets"]) -> "FeatureSets":
-        return cls(bounds_of(np.concatenate([part.sizes for part in parts])), np.concatenate([part.features for part in parts]))
-
     def pairs(self, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each place in ``rows`` with each place in ``wanted`` whose feature that row's set has."""
         place_of = np.full(1 << FEATURE_BITS, -1, np.int16)

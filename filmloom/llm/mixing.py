@@ -69,10 +69,9 @@ def _shared_out(children: DataFrame) -> DataFrame:
     The siblings run out in order of capacity per weight. Assuming that just the first few do gives a
     level that is too low or right, so the highest of these levels is the one.
     """
-    siblings = Window.partitionBy("parent")
-    in_turn = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
-    exhausted = F.sum("capacity").over(in_turn) - F.col("capacity")
-    remaining_weight = F.sum("weight").over(siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("node")))
+    siblings, lasts_until = Window.partitionBy("parent"), F.col("capacity") / F.col("weight")
+    exhausted = F.sum("capacity").over(siblings.orderBy(lasts_until, "node")) - F.col("capacity")
+    remaining_weight = F.sum("weight").over(siblings.orderBy(F.desc(lasts_until), F.desc("node")))
     levels = children.withColumn("level", (F.col("parent_budget") - exhausted) / remaining_weight)
     share = F.least(F.col("capacity").cast("double"), F.max("level").over(siblings) * F.col("weight"))
     return levels.select("node", F.round(share).cast("long").alias("budget"))

@@ -85,13 +85,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and give the place and checksum of each as read back through the index."""
-    docs = read_table(spark, data_dir, "documents")
-    store = write_token_store(docs, out_dir or new_folder(spark, "tokens"), recipe.tokenizer_file(), end_id=recipe.END_ID)
+    docs, folder = read_table(spark, data_dir, "documents"), out_dir or new_folder(spark, "tokens")
+    store = write_token_store(docs, folder, recipe.tokenizer_file(), end_id=recipe.END_ID)
     return store.fetch(docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in a passage of a benchmark item, and name those items by a digest."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")

@@ -21,12 +21,12 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 
 # Sources by domain. Any other source is part of the general web.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3", "src4"),
+    "books": ("src1", "src2", "src3", "src4"),
     "news": ("src5", "src6", "src7", "src8", "src9"),
 }
 OTHER_DOMAIN = "web"
 MIXTURE = (
-    Level("domain", {"web": 0.5, "news": 0.25, "reference": 0.25}),
+    Level("domain", {"web": 0.5, "news": 0.25, "books": 0.25}),
     Level("lang", {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, default=0.01),
     Level("source"),
 )

@@ -74,7 +74,8 @@ def _rank_histories(symbols: DataFrame, chunk_bits: int) -> DataFrame:
 
 def _advanced(pairs: DataFrame) -> DataFrame:
     """``lcp`` raised by the widest power of two at which the two rank histories agree."""
-    agreeing = F.size(F.filter(F.zip_with("own_ranks", "other_ranks", lambda own, other: own == other), lambda same: same))
+    by_pass = F.zip_with("own_ranks", "other_ranks", lambda own, other: own == other)
+    agreeing = F.size(F.filter(by_pass, lambda same: same))
     step = F.when(F.col("agreeing") > 0, F.expr("shiftleft(1L, agreeing - 1)")).otherwise(0)
     raised = pairs.withColumn("agreeing", F.coalesce(agreeing, F.lit(0)))
     raised = raised.withColumn("lcp", F.least(F.col("lcp") + step, "limit"))

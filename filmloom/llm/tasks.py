@@ -91,7 +91,12 @@ def map_cogroups(
 
 
 def with_text_columns(
-    df: DataFrame, function: Callable[..., Columns], schema: str, text: str, *more: Column, piece_bytes: int = PIECE_BYTES
+    df: DataFrame,
+    function: Callable[..., Columns],
+    schema: str,
+    text: str,
+    *more: Column,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """``df`` with the columns that ``function(texts, *more)`` computes row by row. They replace their namesakes.
 
@@ -111,6 +116,11 @@ def with_text_columns(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into ones of at most ``max_rows``."""
+    return (batch.slice(start, max_rows) for batch in batches for start in range(0, len(batch), max_rows))
+
+
 def gathered(batches: Iterable[pa.RecordBatch], min_rows: int, *keys: str) -> Iterator[pa.Table]:
     """The batches joined into tables of about ``min_rows``. Consecutive rows with equal ``keys`` stay together."""
     waiting, count = [], 0

@@ -102,8 +102,9 @@ class TokenStore:
                 yield {"key": batch["key"][rows], "start": shard_starts[shard] + offset, "n_tokens": length, "ids": ids}
 
     def _read(self, places: DataFrame, key: str) -> DataFrame:
+        stretch = F.floor(F.col("offset") / IDS_AT_ONCE)
         # Places are far smaller than their ids, so their size must not decide the number of tasks.
-        dealt = places.repartition(shuffle_partitions(places.sparkSession), "shard", F.floor(F.col("offset") / IDS_AT_ONCE))
+        dealt = places.repartition(shuffle_partitions(places.sparkSession), "shard", stretch)
         schema = "key long, start long, n_tokens long, ids binary"
         records = map_partitions(dealt.sortWithinPartitions("shard", "offset"), self._read_batches, schema)
         return records.withColumnRenamed("key", key)
@@ -156,7 +157,8 @@ def _write_bucket(entries: pa.Table, folder: str) -> Columns:
 def _write_index(records: DataFrame, folder: str, buckets: int) -> list[str | None]:
     firsts = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct(*PLACE)).alias("place"))
     entries = firsts.select(_bucket(F.col("key"), buckets).alias("bucket"), "key", "place.*")
-    names = dict(map_groups(entries, "bucket", partial(_write_bucket, folder=folder), "bucket long, name string").collect())
+    written = map_groups(entries, "bucket", partial(_write_bucket, folder=folder), "bucket long, name string")
+    names = dict(written.collect())
     return [names.get(bucket) for bucket in range(buckets)]
 
 

@@ -24,6 +24,7 @@ from filmloom.operators.reshape import unused_name
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import build_side
 
+SCORES = "n_tokens long, n_known long, base_score double"
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 LONGEST_BROADCAST_WORD = 64
@@ -88,7 +89,7 @@ class UnigramModel:
         """``docs`` with ``n_tokens``, ``n_known`` and the log10 probability ``base_score`` in place of the text."""
         rare, row, extra = (unused_name(docs, name) for name in ("rare", "row", "extra"))
         frequent = partial(_score_frequent, frequent=self.frequent, end_count=self.end_count, rare=rare)
-        rows = with_text_columns(docs, frequent, f"n_tokens long, n_known long, base_score double, {rare} array<binary>", text)
+        rows = with_text_columns(docs, frequent, f"{SCORES}, {rare} array<binary>", text)
         rows = materialize(rows.drop(text).withColumn(row, F.monotonically_increasing_id()), "frequent-scores")
         known = self.counts.where(F.col("count") > 0).select("word", "count")
         tokens = rows.select(row, F.explode(rare).alias("word")).join(build_side(known), "word")
@@ -123,4 +124,5 @@ def fit_unigrams(docs: DataFrame, max_broadcast_words: int = 400_000) -> Unigram
     chosen = counts.where(magnitude.isin([row.magnitude for row, fits in zip(summary, fitting) if fits]))
     frequent = chosen.where(F.length("word") <= LONGEST_BROADCAST_WORD).select("word", "count").toArrow()
     broadcast = docs.sparkSession.sparkContext.broadcast(dict(zip(*frequent.to_pydict().values())))
-    return UnigramModel(counts, broadcast, *(sum(row[name] for row in summary) for name in ("ends", "tokens", "distinct")))
+    totals = (sum(row[name] for row in summary) for name in ("ends", "tokens", "distinct"))
+    return UnigramModel(counts, broadcast, *totals)

@@ -70,7 +70,9 @@ def _edges(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return source, graph[source, place]
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
+) -> np.ndarray:
     """Whether each query's search expands each node. It always expands the nearest open one of its ``beam`` best."""
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, NO_NODE] = True
@@ -80,7 +82,8 @@ def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
     while len(active):
         offered = np.where(seen[active[:, None], offered], NO_NODE, offered)
         seen[active[:, None], offered] = True
-        offered_distances = np.where(offered == NO_NODE, np.inf, 1 - (points[offered] @ queries[active, :, None])[..., 0])
+        offered_distances = 1 - (points[offered] @ queries[active, :, None])[..., 0]
+        offered_distances[offered == NO_NODE] = np.inf
         nodes, distances = np.hstack([nodes, offered]), np.hstack([distances, offered_distances])
         best = np.arange(len(active))[:, None], np.argsort(distances, axis=1)[:, :beam]
         nodes, distances = nodes[best], distances[best]
@@ -99,7 +102,8 @@ def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha:
     for nodes in _batches(len(points)):
         offered, rows = candidates[nodes], np.arange(len(nodes))
         vectors, alive = points[offered], offered != NO_NODE
-        covered = alpha**2 * (1 - vectors @ vectors.transpose(0, 2, 1)) <= 1 - points[nodes, None] @ vectors.transpose(0, 2, 1)
+        from_each_other, from_node = 1 - vectors @ vectors.mT, 1 - points[nodes, None] @ vectors.mT
+        covered = alpha**2 * from_each_other <= from_node
         for place in range(degree):
             nearest = alive.argmax(axis=1)
             graph[nodes, place] = np.where(alive[rows, nearest], offered[rows, nearest], NO_NODE)
@@ -139,10 +143,14 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray
 class RangeSearch:
     """Finds the nodes of a graph whose cosine with a query, in double precision, is at least ``min_cosine``."""
 
-    def __init__(self, points: np.ndarray, source: np.ndarray, target: np.ndarray, settings: GraphSettings, min_cosine: float):
-        self._points, self._rough, self._beam, self._min_cosine = points, points.astype(np.float32), settings.beam, min_cosine
+    def __init__(
+        self, points: np.ndarray, source: np.ndarray, target: np.ndarray, settings: GraphSettings, min_cosine: float
+    ):
+        self._points, self._rough = points, points.astype(np.float32)
+        self._beam, self._min_cosine = settings.beam, min_cosine
         self._graph = nearest_lists(self._rough, source, target, 2 * settings.degree)
-        ends, self._adjacent = np.divmod(sorted_unique(np.append(source, target) * len(points) + np.append(target, source)), len(points))
+        both_ways = sorted_unique(np.append(source, target) * len(points) + np.append(target, source))
+        ends, self._adjacent = np.divmod(both_ways, len(points))
         self._degrees = np.bincount(ends, minlength=len(points))
         self._bounds = bounds_of(self._degrees)
 
@@ -165,5 +173,6 @@ class RangeSearch:
     def __call__(self, queries: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of query numbers, each with whether every node is in range: greedy search, then range expansion."""
         for batch in _batches(len(queries)):
-            reached = greedy_search(self._rough, self._graph, queries[batch].astype(np.float32), starts[batch], self._beam)
+            rough = queries[batch].astype(np.float32)
+            reached = greedy_search(self._rough, self._graph, rough, starts[batch], self._beam)
             yield batch, self._expand(queries[batch], reached)

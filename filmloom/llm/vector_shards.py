@@ -15,6 +15,7 @@ from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 
 MEMBERS = "shard string, node long, vector array<double>, is_home boolean"
+CENTROIDS = "shard string, parts long, centroids binary"
 OVERLAP = 2
 MIN_CHILDREN, MAX_CHILDREN = 8, 256
 ROWS_PER_PART = 20_000
@@ -47,6 +48,16 @@ def _assign(rows: pa.Table, fitted: pa.Table, level: int) -> Columns:
     return {"shard": shards, "node": copies["node"], "vector": copies["vector"], "is_home": is_home.ravel()}
 
 
+def _split(members: DataFrame, level: int, max_rows: int, sample_rows: int) -> DataFrame:
+    """The members of the children of shards with ``count`` rows. A shard is assigned in parts, by many tasks."""
+    draw = F.xxhash64("node", F.lit(level))
+    rows = members.withColumn("parts", F.ceil(F.col("count") / ROWS_PER_PART)).withColumn("part", F.pmod(draw, "parts"))
+    sample = rows.where(F.pmod(draw, "count") < sample_rows)
+    fitted = map_groups(sample, "shard", partial(_fit_centroids, max_rows=max_rows), CENTROIDS)
+    fitted = materialize(fitted, "centroids").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return map_cogroups(rows, fitted, ["shard", "part"], partial(_assign, level=level), MEMBERS)
+
+
 def overlapping_shards(vectors: DataFrame, max_rows: int, sample_rows: int = 10_000) -> DataFrame:
     """The ``MEMBERS`` of shards of at most ``max_rows``, from a stored table of ``shard``, ``node`` and ``vector``.
 
@@ -54,14 +65,11 @@ def overlapping_shards(vectors: DataFrame, max_rows: int, sample_rows: int = 10_
     two nearest clusters. A vector's home is the one shard that it reaches by always taking the nearest.
     """
     members, fitting = vectors.select("shard", "node", "vector", F.lit(True).alias("is_home")), []
-    while not (crowded := materialize(members.groupBy("shard").count().where(F.col("count") > max_rows), "crowded")).isEmpty():
-        counted, level = lookup(members, crowded, "shard", "left"), len(fitting)
+    while True:
+        crowded = materialize(members.groupBy("shard").count().where(F.col("count") > max_rows), "crowded")
+        if crowded.isEmpty():
+            return union_all([*fitting, members])
+        counted = lookup(members, crowded, "shard", "left")
+        children = _split(counted.where(F.col("count").isNotNull()), len(fitting), max_rows, sample_rows)
         fitting.append(counted.where(F.col("count").isNull()).drop("count"))
-        rows = counted.where(F.col("count").isNotNull()).withColumn("parts", F.ceil(F.col("count") / ROWS_PER_PART))
-        draw = F.xxhash64("node", F.lit(level))
-        sample = rows.where(F.pmod(draw, "count") < sample_rows)
-        fitted = map_groups(sample, "shard", partial(_fit_centroids, max_rows=max_rows), "shard string, parts long, centroids binary")
-        fitted = materialize(fitted, "centroids").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        children = map_cogroups(rows.withColumn("part", F.pmod(draw, "parts")), fitted, ["shard", "part"], partial(_assign, level=level), MEMBERS)
         members = materialize(children, "shards")
-    return union_all([*fitting, members])

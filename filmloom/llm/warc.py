@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from filmloom.llm import storage
 from filmloom.llm.frames import first_per_key
 from filmloom.llm.seekable import SeekableReader, SeekableWriter
-from filmloom.llm.tasks import Columns, map_partitions
+from filmloom.llm.tasks import Columns, map_partitions, sliced
 from filmloom.llm.warc_records import info_record, page_record, parse_page_record, record_id
 from filmloom.operators.joins import lookup
 from filmloom.sources import files
@@ -35,9 +35,7 @@ FRAMES_PER_READ = 8
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
+    return (row for batch in sliced(batches, ROWS_AT_ONCE) for row in batch.to_pylist())
 
 
 def _columns(rows: list[dict]) -> Columns:
@@ -112,7 +110,7 @@ class Archive:
         return map_partitions(places, reader, f"{HEADERS}, payload binary" if payloads else HEADERS)
 
     def fetch(self, wanted: DataFrame, by: str = "record_id") -> DataFrame:
-        """The records whose ``record_id``, or ``page_id``, is in that column of ``wanted``. Unknown ones give no row."""
+        """The records whose ``record_id``, or ``page_id``, is in that column of ``wanted``, as far as they exist."""
         return self.read(self.index.join(wanted.select(by).distinct(), by, "left_semi"))
 
     def pages(self, *, payloads: bool = True) -> DataFrame:

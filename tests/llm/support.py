@@ -17,7 +17,9 @@ VOCABULARY = ["".join(parts) for parts in product(["ba", "de", "ki", "lo", "mu",
 FREQUENCIES = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 ODD_TEXTS = [None, "", " \t\n\r", "x", "Two WORDS", "ÀÉ İß ǅ 日本語 😀", "nul\0in\x1fside\xa0kept\x0bapart\x0c"]
 # Names that operators use for their own working columns.
-CLASHING = ["id", "node", "count", "rank", "key", "shard", "_salt", "_place", "_computed", "_leaf", "_id", "_spans", "a.b"]
+CLASHING = [
+    "id", "node", "count", "rank", "key", "shard", "_salt", "_place", "_computed", "_leaf", "_id", "_spans", "a.b"
+]
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -30,7 +32,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def with_clashing_columns(df: DataFrame, *more: str) -> DataFrame:
-    return df.withColumns({name: F.lit("theirs") for name in (*CLASHING, *more)} | {"tags": F.create_map(F.lit(1), F.lit(2))})
+    return df.withColumns(
+        {name: F.lit("theirs") for name in (*CLASHING, *more)} | {"tags": F.create_map(F.lit(1), F.lit(2))}
+    )
 
 
 def assert_clashing_columns_kept(df: DataFrame) -> None:

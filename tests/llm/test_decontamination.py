@@ -39,13 +39,20 @@ def brute_force(text, containment):
 def test_findings_match_brute_force(spark, containment, block_bytes):
     item = ITEMS[11][1].split()
     texts = [f"{prose(n, n)} {text}, {prose(n + 1, 9)}" for n, (_, text) in enumerate(ITEMS)]
-    texts += [" ".join(item[:9]), " ".join(item[9:18]), "_\n".join(item[2:12]).title(), " ".join([*item[:5], "other", *item[6:12]])]
+    texts += [
+        " ".join(item[:9]),
+        " ".join(item[9:18]),
+        "_\n".join(item[2:12]).title(),
+        " ".join([*item[:5], "other", *item[6:12]]),
+    ]
     texts += ["two", "wörds ZED zed", "TWO WÖRDS", "la " * 40, f"{ITEMS[10][1]} {ITEMS[2][1]}", *ODD_TEXTS]
     docs = table(spark, "doc_id long, text string", list(enumerate(texts))).coalesce(1)
     found = find_contamination(docs, table(spark, BENCHMARK, ITEMS), containment=containment, block_bytes=block_bytes)
     for row, text in zip(records(found), texts, strict=True):
         hit = [at for span in row["hit_spans"] for at in range(span["start"], span["stop"])]
-        assert (row["n_words"], row["n_hit"], hit, row["item_ids"], row["contaminated"]) == brute_force(text, containment)
+        assert (
+            row["n_words"], row["n_hit"], hit, row["item_ids"], row["contaminated"]
+        ) == brute_force(text, containment)
 
 
 def test_only_the_rarest_shingles_are_indexed():
@@ -58,7 +65,9 @@ def test_only_the_rarest_shingles_are_indexed():
 
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, [(None, "zed"), (1, "a zed"), (1, "a zed"), (2, "la " * 1_000_000)])
-    found = find_contamination(with_clashing_columns(docs, "n_hit"), with_clashing_columns(table(spark, BENCHMARK, ITEMS), "block"))
+    found = find_contamination(
+        with_clashing_columns(docs, "n_hit"), with_clashing_columns(table(spark, BENCHMARK, ITEMS), "block")
+    )
     assert_clashing_columns_kept(found)
     assert rows(found.select("doc_id", "n_hit")) == [(None, 1), (1, 1), (1, 1), (2, 1_000_000)]
     assert rows(find_contamination(documents(spark, []), table(spark, BENCHMARK, ITEMS))) == []

@@ -44,7 +44,9 @@ def test_links_match_brute_force_across_shards(spark):
     expected = smallest_in_group(range(len(vectors)), np.argwhere(linked).tolist())
 
     embeddings = table(spark, EMBEDDINGS, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())))
-    found = sorted(records(near_duplicate_vectors(embeddings, max_shard_rows=200, audit_size=2_000)), key=lambda row: row["vec_id"])
+    found = sorted(
+        records(near_duplicate_vectors(embeddings, max_shard_rows=200, audit_size=2_000)), key=lambda row: row["vec_id"]
+    )
     n_links = np.array([row["n_links"] for row in found])
     assert (n_links <= linked.sum(axis=1)).all() and (n_links == linked.sum(axis=1)).mean() > 0.98
     assert all(expected[row["component_id"]] == expected[row["vec_id"]] for row in found)
@@ -53,7 +55,9 @@ def test_links_match_brute_force_across_shards(spark):
 
 
 def test_vectors_of_one_direction_are_split_all_the_same(spark):
-    vectors = spark.range(1, 301).select(F.lit("s").alias("shard"), F.col("id").alias("node"), F.array(F.col("id") * 1.0, F.lit(0.0)).alias("vector"))
+    vectors = spark.range(1, 301).select(
+        F.lit("s").alias("shard"), F.col("id").alias("node"), F.array(F.col("id") * 1.0, F.lit(0.0)).alias("vector")
+    )
     members = overlapping_shards(vectors, max_rows=150)
     assert max(count for _, count in rows(members.groupBy("shard").count())) <= 150
     assert set(rows(members.groupBy("node").agg(F.count("*"), F.count_if("is_home")).drop("node"))) == {(2, 1)}
@@ -63,11 +67,19 @@ def test_odd_rows(large_scale):
     step = math.acos(0.98)
     chain = [(n, vector, 0) for n, vector in enumerate(at_angles(0, step - 1e-9, 2 * step - 2e-9, 3 * step))]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
-    alone = [*((n, vector, 0) for n, vector in enumerate(unusable * 2, 10)), (30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]
+    alone = [
+        *((n, vector, 0) for n, vector in enumerate(unusable * 2, 10)), (30, [1.0, 0.0], None), (31, [1.0, 0.0], None)
+    ]
     alone += [(32, [1.0, 0.0, 0.0], 0), (33, [1.0, 0.0], 5), (None, [1.0, 0.0], 0)]
     scaled = [(40, [1e300, 1e300], 1), (41, [1e-300, 1e-300], 1), (41, [1e-300, 1e-300], 1)]
-    found = rows(near_duplicate_vectors(with_clashing_columns(table(large_scale, EMBEDDINGS, chain + alone + scaled), "kept")).drop("audit_recall"))
-    assert [row for row in found if row[1]] == [(0, 1, 0, True), (1, 2, 0, False), (2, 1, 0, False), (40, 2, 40, True), *[(41, 2, 40, False)] * 2]
+    found = rows(
+        near_duplicate_vectors(
+            with_clashing_columns(table(large_scale, EMBEDDINGS, chain + alone + scaled), "kept")
+        ).drop("audit_recall")
+    )
+    assert [row for row in found if row[1]] == [
+        (0, 1, 0, True), (1, 2, 0, False), (2, 1, 0, False), (40, 2, 40, True), *[(41, 2, 40, False)] * 2
+    ]
     assert {row for row in found if not row[1]} == {(n, 0, n, True) for n, *_ in [chain[-1], *alone]}
 
 

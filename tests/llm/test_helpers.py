@@ -40,11 +40,15 @@ def test_gathering_keeps_the_rows_of_a_key_together():
 @pytest.mark.parametrize("remote", [False, True])
 def test_arrays_come_back_mapped(tmp_path, monkeypatch, remote):
     if remote:
-        monkeypatch.setattr(storage, "_resolve", lambda path: (fs.SubTreeFileSystem("/", fs.LocalFileSystem()), path[1:]))
+        monkeypatch.setattr(
+            storage, "_resolve", lambda path: (fs.SubTreeFileSystem("/", fs.LocalFileSystem()), path[1:])
+        )
     arrays = {"grid": np.arange(6, dtype="<u2").reshape(2, 3).T, "none": np.zeros(0), "flags": np.array([True, False])}
     storage.save_arrays(str(tmp_path / "some.arrays"), **arrays)
     for name, mapped in storage.map_arrays(str(tmp_path / "some.arrays")).items():
-        assert np.array_equal(mapped, arrays[name]) and mapped.dtype == arrays[name].dtype and not mapped.flags.writeable
+        assert np.array_equal(
+            mapped, arrays[name]
+        ) and mapped.dtype == arrays[name].dtype and not mapped.flags.writeable
 
 
 def test_a_folder_with_content_is_not_reused(spark, tmp_path):

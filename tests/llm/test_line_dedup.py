@@ -46,7 +46,9 @@ def test_deletions_match_brute_force(request, scale, min_lines, min_bytes):
     ]
     texts += [texts[3]] * 40 + ["z\n" * 9 + "z"]
     docs = documents(request.getfixturevalue(scale), enumerate(texts, -5))
-    found = sorted(rows(delete_repeated_runs(docs, min_lines=min_lines, min_bytes=min_bytes), "doc_id", "text", "n_lines_removed"))
+    found = sorted(
+        rows(delete_repeated_runs(docs, min_lines=min_lines, min_bytes=min_bytes), "doc_id", "text", "n_lines_removed")
+    )
     assert [row[1:] for row in found] == brute_force(texts, min_lines, min_bytes)
 
 

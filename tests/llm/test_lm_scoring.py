@@ -38,13 +38,17 @@ def model():
 def test_every_byte_and_end_is_predicted_from_its_own_text(order):
     values = ["", "abcdefghij", "", "é"]
     padded = [bytes([BOUNDARY] * order) + value.encode() + bytes([BOUNDARY]) for value in values]
-    expected = [int.from_bytes(text[at : at + order + 1], "little") for text in padded for at in range(len(text) - order)]
+    expected = [
+        int.from_bytes(text[at : at + order + 1], "little") for text in padded for at in range(len(text) - order)
+    ]
     assert Layout((0, order)).grams(texts_of(*values)).tolist() == expected
 
 
 @pytest.mark.parametrize("context", [b"ba d", b"????"])
 def test_the_probabilities_of_the_next_byte_sum_to_one(model, context):
-    margins = model._margins(np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64))
+    margins = model._margins(
+        np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
+    )
     for weights in (context_mixing.FINAL_WEIGHTS, [0.7, -0.1, 0.2]):
         assert (1 / (1 + np.exp(-margins.astype(float) @ weights))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
@@ -89,7 +93,9 @@ def test_the_baseline_is_exact_however_few_words_are_broadcast(large_scale, max_
     for row in records(fit_unigrams(docs, max_broadcast_words).score(docs)):
         own = [counts[token] for token in tokens(texts[row["doc_id"]])]
         assert (row["n_tokens"], row["n_known"]) == (len(own), np.count_nonzero(own))
-        assert row["base_score"] == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own))
+        assert row["base_score"] == pytest.approx(
+            sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own)
+        )
 
 
 def test_held_out_prose_scores_better_than_noise(spark):
@@ -101,8 +107,12 @@ def test_held_out_prose_scores_better_than_noise(spark):
     scores = records(score_corpus(docs, recipe.is_held_out(F.col("doc_id")), layout=SMALL))
     held_out = {n for n, _ in corpus if n is None or zlib.crc32(str(n).encode()) % 7 == 2}
     assert len(scores) == len(corpus) and {row["doc_id"] for row in scores if row["held_out"]} == held_out
-    assert {row["train_tokens"] for row in scores} == {sum(len(tokens(text)) for n, text in corpus if n not in held_out)}
-    assert all(-math.inf < row["score"] < 0 and row["score"] == pytest.approx(-row["bits"] * math.log10(2)) for row in scores)
+    assert {row["train_tokens"] for row in scores} == {
+        sum(len(tokens(text)) for n, text in corpus if n not in held_out)
+    }
+    assert all(
+        -math.inf < row["score"] < 0 and row["score"] == pytest.approx(-row["bits"] * math.log10(2)) for row in scores
+    )
     rates = {row["doc_id"]: row["bits_per_byte"] for row in scores}
     assert max(rates[n] for n in held_out & set(range(200))) < 1.5 and rates[None] > 5
 

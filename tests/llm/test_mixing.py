@@ -13,8 +13,15 @@ SUPPLY = {"web/en/a": 1000, "web/en/b": 50, "web/de/c": 1000, "books/en/d": 40,
 
 def budgets(spark, total, levels=TREE, max_epochs=1, **changes):
     supply = {path: changes.get(path[-1], tokens) for path, tokens in SUPPLY.items()}
-    leaves = table(spark, "path array<string>, tokens long", [(path.split("/"), tokens) for path, tokens in supply.items()])
-    return [budget for _, budget in sorted((row.path[-1], row.budget) for row in plan_budgets(leaves, levels, total, max_epochs).collect())]
+    leaves = table(
+        spark, "path array<string>, tokens long", [(path.split("/"), tokens) for path, tokens in supply.items()]
+    )
+    return [
+        budget
+        for _, budget in sorted(
+            (row.path[-1], row.budget) for row in plan_budgets(leaves, levels, total, max_epochs).collect()
+        )
+    ]
 
 
 def test_siblings_make_up_a_shortage_before_anyone_else(spark):
@@ -36,7 +43,10 @@ def test_epochs_bound_the_supply_and_weight_zero_excludes(spark):
 
 def test_each_leaf_supplies_the_longest_prefix_of_its_epochs(large_scale):
     choose = random.Random(0)
-    corpus = [(n, prose(n, choose.randint(1, 30)), choose.choice("eeeed"), choose.choice(["hot"] * 8 + ["b", None])) for n in range(6000)]
+    corpus = [
+        (n, prose(n, choose.randint(1, 30)), choose.choice("eeeed"), choose.choice(["hot"] * 8 + ["b", None]))
+        for n in range(6000)
+    ]
     docs, levels = documents(large_scale, corpus), [Level("lang", {"e": 2}), Level("source")]
     mixture = mix(docs, levels, max_epochs=3, seed=7)
     everything = records(mix(docs, levels, total_tokens=10**9, max_epochs=3, seed=7).documents.drop("text"))
@@ -52,12 +62,16 @@ def test_each_leaf_supplies_the_longest_prefix_of_its_epochs(large_scale):
 
 
 def test_odd_rows(large_scale):
-    corpus = [(1, None), (2, ""), (3, " \n"), (None, "a b"), (4, "a\tb c"), (4, "a\tb c"), (5, prose(0, 300_000), "x", '"]')]
+    corpus = [
+        (1, None), (2, ""), (3, " \n"), (None, "a b"), (4, "a\tb c"), (4, "a\tb c"), (5, prose(0, 300_000), "x", '"]')
+    ]
     docs = with_clashing_columns(documents(large_scale, corpus), "epoch", "n_tokens", "leaf")
     selected = mix(docs, TREE[1:], total_tokens=10**9).documents
     assert_clashing_columns_kept(selected)
     expected = [(None, 2), (4, 3), (4, 3), (5, 300_000)]
-    assert rows(selected.select("epoch", "doc_id", "n_tokens")) == [(epoch, *row) for epoch in (0, 1) for row in expected]
+    assert rows(selected.select("epoch", "doc_id", "n_tokens")) == [
+        (epoch, *row) for epoch in (0, 1) for row in expected
+    ]
 
 
 def test_given_token_counts_and_an_empty_table(spark):

@@ -66,4 +66,6 @@ def test_line_deletion_and_mixing_run_no_python_and_no_cross_join(spark, folder,
         result = query(spark, folder)
     plans = [plan_of(df) for df in (*written, result)]
     assert len(plans) > 5
-    assert not [plan for plan in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in plan]
+    assert not [
+        plan for plan in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in plan
+    ]

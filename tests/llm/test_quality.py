@@ -33,7 +33,9 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     alone, taught = (co_train(docs, labels, ["quality"], rounds=rounds, confidence=0.9) for rounds in (0, 2))
     before, after = (model.score(docs.where("doc_id = 5000")).first()["quality_content"] for model in (alone, taught))
     assert before > 0.2 and after < 0.05
-    assert min(taught.classifiers["quality"].pseudo_labels.values()) > 0 == max(alone.classifiers["quality"].pseudo_labels.values())
+    assert min(
+        taught.classifiers["quality"].pseudo_labels.values()
+    ) > 0 == max(alone.classifiers["quality"].pseudo_labels.values())
 
 
 def test_odd_rows_and_labels(large_scale):
@@ -52,5 +54,7 @@ def test_odd_rows_and_labels(large_scale):
 
 @pytest.mark.parametrize("n_docs", [0, 5])
 def test_without_labels_everything_stays(spark, n_docs):
-    judged = judge_quality(documents(spark, [(n, prose(n, 9)) for n in range(n_docs)]), table(spark, LABELS, []), rounds=1)
+    judged = judge_quality(
+        documents(spark, [(n, prose(n, 9)) for n in range(n_docs)]), table(spark, LABELS, []), rounds=1
+    )
     assert rows(judged, "keep", "quality_score", "toxic_score") == [(True, 0.5, 0.5)] * n_docs

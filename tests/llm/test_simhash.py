@@ -27,7 +27,9 @@ def fingerprint(text):
 
 
 def close_pairs(prints, distance):
-    return {(a, b) for (a, left), (b, right) in combinations(enumerate(prints), 2) if (left ^ right).bit_count() <= distance}
+    return {
+        (a, b) for (a, left), (b, right) in combinations(enumerate(prints), 2) if (left ^ right).bit_count() <= distance
+    }
 
 
 def clustered_prints(distance):
@@ -57,7 +59,9 @@ def test_the_rotated_tries_find_exactly_the_close_pairs(distance, monkeypatch):
 
 def test_splitting_crowded_nodes_loses_no_link(spark):
     prints = clustered_prints(3)
-    stored = table(spark, "node long, fingerprint long", list(enumerate(np.array(prints, np.uint64).view(np.int64).tolist())))
+    stored = table(
+        spark, "node long, fingerprint long", list(enumerate(np.array(prints, np.uint64).view(np.int64).tolist()))
+    )
     links = rows(hamming_trie.hamming_links(stored, 3, max_task_rows=100))
     assert smallest_in_group(range(len(prints)), links) == smallest_in_group(range(len(prints)), close_pairs(prints, 3))
 
@@ -66,16 +70,22 @@ def test_the_query_matches_brute_force(large_scale, tmp_path):
     variants = [f"{prose(seed, 900)} {prose(n, n)}" for seed in range(5) for n in range(0, 24, 2)]
     texts = [*variants, *["A copy  of\nthis", "a COPY of this"] * 40, *ODD_TEXTS, "a b c d", prose(9, 400_000)]
     random.Random(0).shuffle(texts)
-    with_clashing_columns(documents(large_scale, enumerate(texts)), "fingerprint").write.parquet(f"{tmp_path}/documents.parquet")
+    with_clashing_columns(
+        documents(large_scale, enumerate(texts)), "fingerprint"
+    ).write.parquet(f"{tmp_path}/documents.parquet")
     prints = [fingerprint(text) for text in texts]
     groups = smallest_in_group(range(len(texts)), close_pairs(prints, 3))
     assert any((prints[n] ^ prints[first]).bit_count() > 3 for n, first in groups.items())
-    assert sorted(rows(simhash_groups(large_scale, str(tmp_path)))) == [(n, f"{prints[n]:016x}", groups[n]) for n in groups]
+    assert sorted(rows(simhash_groups(large_scale, str(tmp_path)))) == [
+        (n, f"{prints[n]:016x}", groups[n]) for n in groups
+    ]
 
 
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [(2, "a b"), (2, "a b"), (3, "A B"), (None, "a b"), (5, None), (4, " "), (6, "other")])
-    assert rows(near_duplicate_groups(docs), "doc_id", "component_id") == [(None, None), *[(2, 2)] * 2, (3, 2), (4, 4), (5, 4), (6, 6)]
+    assert rows(near_duplicate_groups(docs), "doc_id", "component_id") == [
+        (None, None), *[(2, 2)] * 2, (3, 2), (4, 4), (5, 4), (6, 6)
+    ]
     kept = drop_near_duplicates(with_clashing_columns(docs, "component_id"))
     assert_clashing_columns_kept(kept)
     assert rows(kept.select("doc_id")) == [(None,), (2,), (4,), (6,)]

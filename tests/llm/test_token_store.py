@@ -69,7 +69,9 @@ def test_shards_are_raw_ids_and_keys_lead_into_them(spark, out, encode):
     for key in range(-200, 500):
         assert store.get(key).tolist() == encode(texts[key], 70_000) if key in texts else store.get(key) is None
     scanned = sorted(rows(store.scan(session), "start", "doc_id", "ids"))
-    assert [key for _, key, _ in scanned] == [key for key, _ in ordered] and b"".join(row[2] for row in scanned) == stream.tobytes()
+    assert [
+        key for _, key, _ in scanned
+    ] == [key for key, _ in ordered] and b"".join(row[2] for row in scanned) == stream.tobytes()
     fetched = store.fetch(documents(session, [(0,), (0,), (1,), (None,)]))
     assert rows(fetched, "start", "doc_id", "ids") == [next(row for row in scanned if row[1] == 0)]
 

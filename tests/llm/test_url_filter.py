@@ -42,15 +42,21 @@ def test_many_rules_match_brute_force_even_when_digests_collide(spark, out, dige
     choose = random.Random(1)
 
     def place():
-        return ".".join(choose.choices("abcd", k=choose.randint(1, 4))), "/" + "".join(choose.choices("xy/", k=choose.randint(0, 3)))
+        return ".".join(
+            choose.choices("abcd", k=choose.randint(1, 4))
+        ), "/" + "".join(choose.choices("xy/", k=choose.randint(0, 3)))
 
     rules = [(*place(), choose.choice(["allow", "block"])) for _ in range(150)]
     places = {place() for _ in range(400)}
     compile_rules(table(spark, RULES, rules), out, rules_per_shard=30, digest_bits=digest_bits)
-    judged = judge_urls(urls(spark, [f"http://{host}{path}" for host, path in places]), RuleIndex.open(spark, out), default="block")
+    judged = judge_urls(
+        urls(spark, [f"http://{host}{path}" for host, path in places]), RuleIndex.open(spark, out), default="block"
+    )
 
     def winner(host, path):
-        fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         return max(fitting, default=(0, 0, None, "block"))[2:]
 
     assert set(rows(judged.drop("url"))) == {(*found, *winner(*found)) for found in places}
@@ -58,7 +64,9 @@ def test_many_rules_match_brute_force_even_when_digests_collide(spark, out, dige
 
 def test_odd_rules(spark, out, tmp_path):
     odd = [(None, "/", "block"), ("", "/", "block"), ("b/c", "/", "block"), ("b", "c", "block"), ("A", None, "block")]
-    judged = judge_urls(urls(spark, ["x://a", "x://b/c/", "x://bc", "x:///"]), compile_rules(table(spark, RULES, odd), out))
+    judged = judge_urls(
+        urls(spark, ["x://a", "x://b/c/", "x://bc", "x:///"]), compile_rules(table(spark, RULES, odd), out)
+    )
     assert rows(judged.where("verdict = 'block'"), "url", "rule") == [("x://a", "a")]
     nothing = compile_rules(table(spark, RULES, []), str(tmp_path / "none"))
     assert rows(judge_urls(urls(spark, ["x://a/", None]), nothing), "verdict") == [("allow",)] * 2
