@@ -92,21 +92,10 @@ def attach(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return lookup(rows if is_tiny(other) else materialize(rows, "rows"), other, on, how)
 
 
-def merge_on(key: str, required: Sequence[DataFrame], optional: Sequence[DataFrame] = ()) -> DataFrame:
-    """One row per non-null ``key`` that all ``required`` tables have, with the columns of all tables.
-
-    Stacking the tables and aggregating them removes repeats and joins in a single shuffle, before which
-    every task combines its rows of a hot key. Where a key's rows differ, a column gets its largest value.
-    """
-    marked = [df.withColumn("_found_in", F.lit(1 << number)) for number, df in enumerate(required)]
-    stacked = union_all([*marked, *optional]).where(F.col(key).isNotNull())
-    values = [F.max(name).alias(name) for name in stacked.columns if name not in (key, "_found_in")]
-    return (
-        stacked.groupBy(key)
-        .agg(F.bit_or("_found_in").alias("_found_in"), *values)
-        .where(F.bit_count("_found_in") == len(required))
-        .drop("_found_in")
-    )
+def among(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """The ``rows``, of which each ``key`` has only a few, whose key is in the one-column table ``known``."""
+    known = known.toDF(key)
+    return rows.join(F.broadcast(known) if is_small(known) else known.distinct(), key, "left_semi")
 
 
 def missing_ids(known: DataFrame, referring: Sequence[DataFrame]) -> DataFrame:

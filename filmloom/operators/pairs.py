@@ -60,11 +60,14 @@ def _crowded_meetings(members: DataFrame, strata: Sequence[str], ordinary: DataF
     regulars = dealt.repartition(shuffle_partitions(members.sparkSession), *keys).join(copied.drop("ways"), keys)
 
     # A member who is no regular has few crowded items, so each pair starts from such a member.
-    acquainted, others = ordinary.select(*SIDES, *strata).distinct(), []
-    for side, rows, partner, partners in (("left", left, "right", right), ("right", right, "left", left.where("left_regular"))):
-        occasional, hot = rows.where(~F.col(f"{side}_regular")).drop("ways"), hot_keys(_side(members, side), side)
-        others.append(salted_join(acquainted, occasional, [side, *strata], hot=hot).join(partners, ["item", partner, *strata]))
-    return union_all([regulars, *others]).select(*ordinary.columns)
+    def visits_of_acquainted(rows: DataFrame, side: str) -> DataFrame:
+        acquainted, occasional = ordinary.select(*SIDES, *strata).distinct(), rows.where(~F.col(f"{side}_regular"))
+        hot = hot_keys(_side(members, side), side)
+        return salted_join(acquainted, occasional.drop("ways"), [side, *strata], hot=hot)
+
+    from_left = visits_of_acquainted(left, "left").join(right, ["item", "right", *strata])
+    from_right = visits_of_acquainted(right, "right").join(left.where("left_regular"), ["item", "left", *strata])
+    return union_all([regulars, from_left, from_right]).select(*ordinary.columns)
 
 
 def meetings(members: DataFrame, strata: Sequence[str], min_joint: int, crowd_limit: int = CROWD_LIMIT) -> DataFrame:

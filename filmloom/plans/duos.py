@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating, decade, near_median, percent_where
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
+from filmloom.operators.joins import among
 from filmloom.operators.pairs import recurring_pairs
 from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
-from filmloom.sources.sizes import is_small
 from filmloom.sources.tables import CREDITS, PEOPLE
 
 MIN_VOTES = 1_000
@@ -49,11 +49,8 @@ def _as_members(credits: DataFrame) -> DataFrame:
 
 
 def _known(catalog: Catalog, totals: DataFrame) -> DataFrame:
-    """The members whom the catalogue lists. Each has only a few rows here, so the join has no hot key."""
-    if catalog.is_clean(CREDITS):
-        return totals
-    known = catalog.rows(PEOPLE).select(F.col("nconst").alias("member"))
-    return totals.join(F.broadcast(known) if is_small(known) else known.distinct(), "member", "left_semi")
+    """The members whom the catalogue lists."""
+    return totals if catalog.is_clean(CREDITS) else among(totals, "member", catalog.rows(PEOPLE).select("nconst"))
 
 
 def career_duos(

@@ -15,6 +15,7 @@ from filmloom.plans.pages import answer_lookups, reach_pages
 from filmloom.plans.selection import select_films, select_people
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.sources.scratch import materialize
+from filmloom.sources.sizes import build_side
 from filmloom.sources.tables import ARTICLE_LINKS, PAGES, PEOPLE
 
 # Why a film or person has no text.
@@ -50,8 +51,9 @@ def look_up_texts(reached: DataFrame, pages: DataFrame, extract: Callable[[str],
 
     Names are resolved without reading any text, so that only the bodies of the pages reached are cut up.
     """
+    # Size estimates take every text for short, so the bodies are never the side that is held in memory.
     bodies = pages.select("fetch_id", "body", "retrieved_at")
-    found = lookup(reached, bodies, "fetch_id").withColumn("page_text", extract("body"))
+    found = bodies.join(build_side(reached), "fetch_id").withColumn("page_text", extract("body"))
     records = union_all([found, reached.where(F.col("fetch_id").isNull())])
     return records.select("article", "page_text", "source_url", "retrieved_at")
 

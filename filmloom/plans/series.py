@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating, tenths
-from filmloom.operators.joins import attach, merge_on
+from filmloom.operators.joins import among, attach
 from filmloom.plans.catalog import Catalog
 from filmloom.plans.workspace import Workspace
+from filmloom.sources.scratch import sized
+from filmloom.sources.sizes import build_side
 from filmloom.sources.tables import EPISODES, RATINGS, TITLES
 
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
@@ -25,11 +27,11 @@ EPISODE_COLUMNS = {
 
 def numbered_episodes(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     """One row per listed episode with a season. Its rating and ``score`` are null without ``min_votes`` votes."""
-    required = [catalog.rows(EPISODES, F.col("season_number").isNotNull())]
+    episodes = catalog.rows(EPISODES, F.col("season_number").isNotNull())
     if not catalog.is_clean(EPISODES):
-        required.append(catalog.rows(TITLES).select("tconst"))
-    ratings = catalog.rows(RATINGS, F.col("num_votes") >= min_votes)
-    return merge_on("tconst", required, optional=[ratings]).withColumn("score", tenths("average_rating"))
+        episodes = among(episodes.distinct(), "tconst", catalog.rows(TITLES).select("tconst"))
+    ratings = sized(catalog.unique(RATINGS, F.col("num_votes") >= min_votes), "ratings")
+    return episodes.join(build_side(ratings), "tconst", "left").withColumn("score", tenths("average_rating"))
 
 
 def _first_rated_episode(score_order: Column) -> Column:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import attach, hot_keys, keep_known, lookup, merge_on, missing_ids, salted_join
+from filmloom.operators.joins import among, attach, hot_keys, keep_known, lookup, missing_ids, salted_join
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import estimated_bytes
 from tests.support import plan_of, rows, session_with_limit, table
@@ -79,11 +79,10 @@ def test_attach_stores_computed_rows_only_for_a_large_partner(spark, large_scale
         assert rows(joined) == rows(facts.groupBy("key").count().join(other, "key"))
 
 
-def test_merge_needs_all_required_tables_and_collapses_repeats(spark):
-    first = table(spark, "key string, a string", [("both", None)] * 2 + [("all", "x"), ("one", "y"), (None, "z")])
-    second = table(spark, "key string, b int", [("both", 1), ("both", 2), ("all", None), (None, 3)])
-    extra = table(spark, "key string, c int", [("all", 4), ("one", 5), ("extra", 6)])
-    assert rows(merge_on("key", [first, second], [extra])) == [("all", "x", None, 4), ("both", None, 2, None)]
+def test_rows_among_known_keys_are_not_multiplied_by_repeats(any_scale):
+    few = table(any_scale, "key string, n int", [("a", 1), ("a", 2), ("lost", 3), (None, 4)])
+    known = table(any_scale, "parent string", [("a",), ("a",), ("b",), (None,)])
+    assert rows(among(few, "key", known)) == [("a", 1), ("a", 2)]
 
 
 def test_missing_ids_name_the_references_that_use_them(spark):
