@@ -19,8 +19,7 @@ def build_session(name: str = "filmloom", settings: dict[str, str] | None = None
 
 def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
     """A further session that is set like ``spark`` except for the given settings. ``spark`` itself is untouched."""
-    session = spark.newSession()
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in (dict(changed) | settings).items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         session.conf.set(key, str(value))
     return session

@@ -83,7 +83,8 @@ def stream_broker_consume(
     log = MatchLog(folder)
     matching = log.writer(source.read_stream(spark), ws.result_of(entity_dictionary))
     matches = log.read_stream(state_session(spark, state_partitions))
-    windows, output = edit_windows(matches, Windowing(window, slide, lateness, min_matches)), _windows(folder, window_mode)
+    windows = edit_windows(matches, Windowing(window, slide, lateness, min_matches))
+    output = _windows(folder, window_mode)
     if console:
         readers = [Output(folder, "printed_matches").console_writer(matches), output.console_writer(windows)]
     else:

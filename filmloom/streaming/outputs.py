@@ -74,7 +74,9 @@ def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSes
     """The session for a stream with state. Its first run fixes the number of state partitions for good: the
     given one, or else that of the caller's shuffles.
     """
-    return spark if state_partitions is None else session_with(spark, {"spark.sql.shuffle.partitions": state_partitions})
+    if state_partitions is None:
+        return spark
+    return session_with(spark, {"spark.sql.shuffle.partitions": state_partitions})
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
@@ -94,7 +96,7 @@ def run_streams(
     With ``trigger_seconds`` they run until one ends. Without, they run until each in turn has worked
     through its source, so a stream may read what an earlier one writes.
     """
-    queries = []
+    queries, interval = [], f"{round((trigger_seconds or 0) * 1000)} milliseconds"
 
     def stop_all() -> None:
         for query in queries:
@@ -103,7 +105,7 @@ def run_streams(
     alarm = threading.Timer(timeout, stop_all)
     try:
         for writer in writers:
-            queries.append(writer.trigger(processingTime=f"{round((trigger_seconds or 0) * 1000)} milliseconds").start())
+            queries.append(writer.trigger(processingTime=interval).start())
         alarm.start()
         if trigger_seconds is None:
             for query in queries:

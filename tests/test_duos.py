@@ -47,7 +47,9 @@ def test_each_partner_needs_two_films_apart(spark, inputs):
 def test_unlikely_people_are_dropped_first_and_the_duos_are_stored_once(large_scale, inputs, out):
     with written_tables(large_scale) as written:
         duos.duo_lift(large_scale, duo_inputs(inputs, [8.0] * 3, [5.0] * 2, [7.0]), out)
-    assert [set(rows(df, "member", "is_left")) for df in written if {"item", "total"} <= set(df.columns)] == [{("dir", True)}]
+    assert [
+        set(rows(df, "member", "is_left")) for df in written if {"item", "total"} <= set(df.columns)
+    ] == [{("dir", True)}]
     stored_and_published = [df for df in written if {"left", "director"} & set(df.columns)]
     assert len(stored_and_published) == 2
 

@@ -145,7 +145,9 @@ def test_one_giant_item_is_not_expanded(spark):
 
 def test_no_number_of_crowded_items_is_expanded(large_scale):
     """Each of 1,200 items has 11 members a side. Only one of each side is on any other."""
-    seats = large_scale.range(1_200 * 22).selectExpr("id div 22 AS item", "id % 2 = 0 AS is_left", "id % 22 < 2 AS stays", "id")
+    seats = large_scale.range(1_200 * 22).selectExpr(
+        "id div 22 AS item", "id % 2 = 0 AS is_left", "id % 22 < 2 AS stays", "id"
+    )
     members = materialize(seats.selectExpr("item", "if(stays, -1, id) AS member", "is_left"), "members")
     assert rows(meetings(members, [], 2, crowd_limit=100).groupBy("left", "right").count()) == [(-1, -1, 1_200)]
 

@@ -22,12 +22,16 @@ def test_a_director_can_be_on_the_strict_list_only(spark, inputs, out):
         title_crew=[made[:2] for made in films],
     )
     assert rows(directors.one_hit_sensitivity(spark, data, out)) == [(2, 1, 1, 2, 1)]
-    assert rows(directors.one_hit_histogram(spark, data, out)) == [(1, "2", 1), (2, "3-4", 1), (3, "5-9", 0), (4, "10+", 0)]
+    assert rows(directors.one_hit_histogram(spark, data, out)) == [
+        (1, "2", 1), (2, "3-4", 1), (3, "5-9", 0), (4, "10+", 0)
+    ]
 
 
 def test_leading_genres_do_not_win_a_tie(spark, inputs, out):
     films = [(1990, genre, 6.1, 30) for genre in "ABCD"]
-    films += [(2001, "E", 8.0, 50), (2001, "B", 8.0, 20), (2001, "C", 8.0, 20), (2001, "A", 4.0, 5), (2001, "D", 6.0, 5)]
+    films += [
+        (2001, "E", 8.0, 50), (2001, "B", 8.0, 20), (2001, "C", 8.0, 20), (2001, "A", 4.0, 5), (2001, "D", 6.0, 5)
+    ]
     data = inputs(
         title_basics=[film(f"tt{n}", year, genres=genre) for n, (year, genre, *_) in enumerate(films)],
         title_ratings=[(f"tt{n}", *rated[2:]) for n, rated in enumerate(films)],
@@ -64,8 +68,12 @@ def test_a_film_can_be_too_long_for_one_genre_and_too_short_for_another(spark, i
 def test_a_cohort_needs_thirty_duos_and_equal_lifts_go_by_id(spark, inputs, out):
     """Two troupes, of 29 and 30 actors, each make five films with their director. Everything else is rated 6."""
     troupes = {"a": (29, 1995, 8.0), "b": (30, 2005, 5.0)}
-    films = {f"{name}{n}": (year, rating if n < 5 else 6.0) for name, (_, year, rating) in troupes.items() for n in range(9)}
-    acted = {f"{name}-{n}": [f"{name}{k}" for k in range(7)] for name, (size, *_) in troupes.items() for n in range(size)}
+    films = {
+        f"{name}{n}": (year, rating if n < 5 else 6.0) for name, (_, year, rating) in troupes.items() for n in range(9)
+    }
+    acted = {
+        f"{name}-{n}": [f"{name}{k}" for k in range(7)] for name, (size, *_) in troupes.items() for n in range(size)
+    }
     data = inputs(
         title_basics=[film(tconst, year) for tconst, (year, _) in films.items()],
         title_ratings=[(tconst, rating, 1000) for tconst, (_, rating) in films.items()],
@@ -79,7 +87,9 @@ def test_a_cohort_needs_thirty_duos_and_equal_lifts_go_by_id(spark, inputs, out)
         *[("highest", 1, "a-0", 2.0), ("highest", 2, "a-1", 2.0), ("highest", 3, "a-10", 2.0)],
         *[("lowest", 1, "b-0", -1.0), ("lowest", 2, "b-1", -1.0), ("lowest", 3, "b-10", -1.0)],
     ]
-    assert rows(duo_statistics.directors_with_most_duos(spark, data, out)) == [(1, "b", None, 30), (2, "a", "Name a", 29)]
+    assert rows(
+        duo_statistics.directors_with_most_duos(spark, data, out)
+    ) == [(1, "b", None, 30), (2, "a", "Name a", 29)]
     overview = duo_statistics.duo_lift_significance(spark, data, out)
     assert rows(overview, "n_duos", "n_directors", "n_actors", "n_better", "n_worse") == [(59, 2, 59, 29, 30)]
 
@@ -106,19 +116,27 @@ def test_coverage_counts_films_and_people_once_per_group(spark, inputs, out):
     data = inputs(
         title_basics=films,
         title_ratings=[(tconst, 7.0, 10) for tconst, *_ in films],
-        title_principals=cast({"ada": ["ok", "bare"], "cy": ["ok"]}) + cast({"ada": ["none"], "bo": ["none"]}, "director"),
+        title_principals=cast({"ada": ["ok", "bare"], "cy": ["ok"]}) + cast(
+            {"ada": ["none"], "bo": ["none"]}, "director"
+        ),
         name_basics=[person(nconst) for nconst in ("ada", "bo", "cy")],
         article_links=[(n, *link) for n, link in enumerate(links)],
-        wiki_pages=[page(1, "Story", "Lead\n== Plot ==\none two\xa0three"), page(2, "Stub", "x"), page(3, "Ada", "w " * 11)],
+        wiki_pages=[
+            page(1, "Story", "Lead\n== Plot ==\none two\xa0three"), page(2, "Stub", "x"), page(3, "Ada", "w " * 11)
+        ],
     )
     assert rows(coverage.enrichment_coverage(spark, data, out)) == [
         *[("film", NO_PLOT, 1), ("film", NO_ARTICLE, 1), ("film", NOT_LOOKED_UP, 1), ("film", "ok", 2)],
         *[("person", NOT_LOOKED_UP, 1), ("person", "ok", 2)],
     ]
-    assert rows(coverage.coverage_by_decade(spark, data, out)) == [(1990, 2, 1, 2, 1), (2000, 1, 0, 2, 2), (2010, 1, 0, 0, 0)]
+    assert rows(coverage.coverage_by_decade(spark, data, out)) == [
+        (1990, 2, 1, 2, 1), (2000, 1, 0, 2, 2), (2010, 1, 0, 0, 0)
+    ]
     assert rows(coverage.coverage_by_genre(spark, data, out)) == [("Drama", 1, 1, 1, 1), ("War", 1, 0, 0, 0)]
     assert rows(coverage.coverage_by_role(spark, data, out)) == [("actor", 2, 1), ("director", 2, 2)]
-    assert rows(coverage.text_length_stats(spark, data, out)) == [("biography", 2, 6, 2, 10, 11), ("synopsis", 1, 3, 3, 3, 3)]
+    assert rows(coverage.text_length_stats(spark, data, out)) == [
+        ("biography", 2, 6, 2, 10, 11), ("synopsis", 1, 3, 3, 3, 3)
+    ]
     assert rows(coverage.lineage_completeness(spark, data, out)) == [(25.0, 100.0)]
 
 
@@ -150,7 +168,9 @@ def test_language_summaries(spark, inputs, out):
     shares = [("akas", 1, 12.5), ("multilingual", 1, 12.5), ("unknown", 2, 25.0), ("wikidata", 4, 50.0)]
     assert rows(languages.language_coverage(spark, data, out)) == shares
     assert rows(languages.films_per_language(spark, data, out)) == [(None, 3), ("de", 1), ("en", 2), ("fr", 2)]
-    assert rows(languages.actors_by_language_count(spark, data, out)) == [(2, 3, 2, pytest.approx(200 / 3)), (3, 1, 1, 100.0)]
+    assert rows(
+        languages.actors_by_language_count(spark, data, out)
+    ) == [(2, 3, 2, pytest.approx(200 / 3)), (3, 1, 1, 100.0)]
     assert rows(languages.top_language_pairs(spark, data, out)) == [(1, "en,fr", 2), (2, "de,fr", 1)]
 
 
@@ -181,7 +201,9 @@ def test_the_medians_of_two_early_peaks_lie_between_them(spark, inputs, out):
     data = inputs(
         title_basics=[film(tconst, year) for tconst, (year, _) in films.items()],
         title_ratings=[(tconst, rating, 100) for tconst, (_, rating) in films.items()],
-        title_principals=cast({who: [tconst for tconst in films if tconst.startswith(who)] for who in careers_by_actor}),
+        title_principals=cast(
+            {who: [tconst for tconst in films if tconst.startswith(who)] for who in careers_by_actor}
+        ),
         name_basics=list(map(person, careers_by_actor)),
     )
     assert rows(careers.early_peak_summary(spark, data, out)) == [(15.5, 22.5, 1.5, 1)]

@@ -177,7 +177,9 @@ def test_versioned_table_keeps_the_last_version_through_a_failure(spark, tmp_pat
 
 
 def test_a_merged_table_rewrites_its_base_only_now_and_then(spark, tmp_path):
-    counts = MergedTable(spark, str(tmp_path), "id long, n long", lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    counts = MergedTable(
+        spark, str(tmp_path), "id long, n long", lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), 2
+    )
     bases = []
     for batch in range(7):
         for _ in range(2):

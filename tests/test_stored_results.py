@@ -19,7 +19,10 @@ TWO_FILMS = {
 
 
 def test_films_that_the_language_table_lacks_are_looked_up(spark, inputs, out):
-    known = {"language_claims": [claim(1, "tt1", "en"), claim(2, "tt2", "fr")], "title_principals": cast({"nm1": ["tt1", "tt2"]})}
+    known = {
+        "language_claims": [claim(1, "tt1", "en"), claim(2, "tt2", "fr")],
+        "title_principals": cast({"nm1": ["tt1", "tt2"]}),
+    }
     data = inputs(**TWO_FILMS | known)
     assert rows(claims.language_table(spark, data, out, min_votes=100_000), "tconst") == [("tt1",)]
     resolved = rows(languages.original_language(spark, data, out), "original_language", "language_source")
@@ -37,7 +40,9 @@ def test_a_wider_selection_rebuilds_its_people_with_their_options(spark, inputs,
     assert rows(coverage.coverage_by_role(spark, data, out)) == [("actor", 2 * per_film, 0)]
     written = sorted(Path(out, "tables").rglob("part-*"))
     scope = dict(rows(coverage.enrichment_scope(spark, data, out)))
-    assert (scope["film x person rows"], scope["films with fewer than 3 principals"]) == (2 * per_film, 2 * (per_film < 3))
+    assert (
+        scope["film x person rows"], scope["films with fewer than 3 principals"]
+    ) == (2 * per_film, 2 * (per_film < 3))
     assert sorted(Path(out, "tables").rglob("part-*")) == written
 
 

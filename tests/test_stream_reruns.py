@@ -30,7 +30,9 @@ FILES = [
 
 def growing_run(spark, job, folder: Path) -> pa.Table:
     """The job's result after each file and once more, beside what a fresh output folder gives at that point."""
-    data = Path(write_inputs(folder / "data", title_basics=[film("tt1", title="Drift")], title_ratings=[("tt1", 7.0, 5000)]))
+    data = Path(
+        write_inputs(folder / "data", title_basics=[film("tt1", title="Drift")], title_ratings=[("tt1", 7.0, 5000)])
+    )
     for log in (data / f"{name}.parquet" for name in FILES[0]):
         log.unlink()
         log.mkdir()

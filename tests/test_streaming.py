@@ -31,7 +31,9 @@ def payloads(spark, values):
 @contextmanager
 def scala_console(spark):
     """Collects what streams that are started meanwhile print."""
-    console, printed = getattr(spark._jvm.scala, "Console$").__getattr__("MODULE$"), spark._jvm.java.io.ByteArrayOutputStream()
+    console, printed = getattr(
+        spark._jvm.scala, "Console$"
+    ).__getattr__("MODULE$"), spark._jvm.java.io.ByteArrayOutputStream()
     usual = console.out()
     console.setOutDirect(spark._jvm.java.io.PrintStream(printed, True))
     try:
@@ -77,7 +79,16 @@ def test_every_message_of_the_feed_has_one_outcome(spark, inputs):
 
 def test_a_missing_type_or_time_is_not_called_unreadable(spark, inputs):
     # Deliberately incomplete and damaged payloads, made up for the test.
-    sent = ["{}", change("A", type=None), "null", "[]", "7", '"text"', change("A", timestamp=None), change("A", timestamp=10**15)]
+    sent = [
+        "{}",
+        change("A", type=None),
+        "null",
+        "[]",
+        "7",
+        '"text"',
+        change("A", timestamp=None),
+        change("A", timestamp=10**15),
+    ]
     data = inputs(change_feed=feed(sent))
     expected = {"no type": 2, "unreadable": 4, "published, no timestamp": 1, "published, timestamp out of range": 1}
     assert dict(rows(feed_health.feed_outcomes(spark, data), "outcome", "n_messages")) == expected
@@ -93,7 +104,9 @@ def test_the_outcomes_and_delays_of_the_sample_add_up(spark):
 
 def test_a_hot_page_is_spread_and_a_large_dictionary_is_filtered_where_it_is_read(large_scale):
     session = session_with(large_scale, {"spark.sql.adaptive.enabled": "false"})
-    names = session.range(5000).selectExpr("'title' AS kind", "string(id) AS entity_id", "concat('page ', id) AS match_key")
+    names = session.range(5000).selectExpr(
+        "'title' AS kind", "string(id) AS entity_id", "concat('page ', id) AS match_key"
+    )
     messages = from_text(session.range(12_000).select(F.lit(change("Page 7")).alias("value")))
     matches = match_edits(edits(messages), names.withColumn("entity_name", F.lit("Name")))
     per_task = [count for _, count in rows(matches.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
@@ -220,7 +233,9 @@ def test_without_a_broker_the_monitor_reads_the_published_feed(spark, inputs, ou
     assert dict(rows(live.stream_live_summary(spark, data, out)))["windows_written"] == 6
 
 
-@pytest.mark.parametrize("options, batches", [({}, [2_000, 10_000]), ({"max_per_trigger": 5_000}, [2_000, 5_000, 5_000])])
+@pytest.mark.parametrize(
+    "options, batches", [({}, [2_000, 10_000]), ({"max_per_trigger": 5_000}, [2_000, 5_000, 5_000])]
+)
 def test_the_folder_topic_is_read_in_bounded_batches(spark, inputs, out, options, batches):
     data = inputs(**WATCHED, change_feed=feed([change("Drift", n / 100) for n in range(12_000)]))
     matches = live.stream_broker_consume(spark, data, out, window_mode="update", **options)
@@ -256,9 +271,13 @@ def test_the_console_shows_matches_and_windows(spark, inputs, out):
 
 
 @pytest.mark.parametrize("options, width", [({}, 8), ({"state_partitions": 3}, 3)])
-def test_the_width_of_the_state_is_a_choice_that_leaves_the_session_alone(spark, inputs, out, monkeypatch, options, width):
+def test_the_width_of_the_state_is_a_choice_that_leaves_the_session_alone(
+    spark, inputs, out, monkeypatch, options, width
+):
     changed, settings = [], type(spark.conf)
-    monkeypatch.setattr(settings, "set", lambda conf, *pair, usual=settings.set: (changed.append(conf), usual(conf, *pair)))
+    monkeypatch.setattr(
+        settings, "set", lambda conf, *pair, usual=settings.set: (changed.append(conf), usual(conf, *pair))
+    )
     jobs.stream_burst_windows(spark, inputs(**WATCHED, change_feed=feed([change("Drift")])), out, **options)
     state = spark.read.format("state-metadata").load(f"{out}/streams/sliding/checkpoints/windows")
     assert state.first().numPartitions == width and spark.conf not in changed
