@@ -3,18 +3,19 @@
 import json
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from filmloom.llm.arrays import bounds_of, sorted_unique
 from filmloom.llm.texts import Texts, binary_array, byte_class
 
 CACHED_WORDS = 700_000
 LONGEST_CACHED_WORD = 48
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 400
 
 SPACE_OR_NEWLINE = byte_class(rb"[ \n]")
 VISIBLE_ASCII = byte_class(rb"[\x21-\x7E]")
@@ -27,22 +28,35 @@ PERIOD_OR_COMMA = byte_class(rb"[.,]")
 def _splits_at_word_ends(definition: dict) -> bool:
     """Whether the tokenizer starts afresh at each of the ``_word_ends``, as plain byte-level ones do."""
     splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+    added, model = definition["added_tokens"], definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+        and not any(re.search(r"[^!-~]|[.,]", token["content"]) for token in added)
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
     )
 
 
+def _ends_visible(texts: Texts) -> np.ndarray:
+    """Whether each byte is the last of a character that is surely no white space."""
+    visible = texts.mask(VISIBLE_ASCII).copy()
+    visible[1:] |= texts.mask(TWO_BYTE_START)[:-1]
+    return visible
+
+
+def _is_plain_word(words: Texts) -> np.ndarray:
+    """Whether each word, put next to others of its kind, lies between two ``_word_ends``."""
+    return words.mask(SPACE_OR_NEWLINE)[words.bounds[:-1]] & _ends_visible(words)[words.bounds[1:] - 1]
+
+
 def _word_ends(texts: Texts) -> np.ndarray:
     """Where white space follows something else, or a period or comma follows a letter."""
-    after_visible = texts.mask(VISIBLE_ASCII)[:-1].copy()
-    after_visible[1:] |= texts.mask(TWO_BYTE_START)[:-2]
-    spaces = after_visible & texts.mask(SPACE_OR_NEWLINE)[1:]
+    spaces = _ends_visible(texts)[:-1] & texts.mask(SPACE_OR_NEWLINE)[1:]
     return np.flatnonzero(spaces | (texts.mask(ASCII_LETTER)[:-1] & texts.mask(PERIOD_OR_COMMA)[1:])) + 1
 
 
@@ -54,34 +68,46 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_word_ends(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        packed = np.fromiter(chain.from_iterable(ids), self._id_type, bounds[-1]).tobytes()
-        cuts = (bounds * self._id_type.itemsize).tolist()
-        return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
-
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
-        packed = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), WORDS_AT_ONCE):
-            portion = missing[start : start + WORDS_AT_ONCE]
-            for at, ids in zip(portion, self._tokenize([words[at] for at in portion])):
-                packed[at] = ids
-                if len(words[at]) <= LONGEST_CACHED_WORD:
-                    self._cache[words[at]] = ids
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level vocabulary spells each byte of a token as one character.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._cache: dict[bytes, bytes] = {}
+
+    def _tokenize(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
+
+    def _tokenize_words(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word. One call for words in a row takes half the time of one call for each."""
+        joined = Texts(b"".join(words), bounds_of(np.fromiter(map(len, words), np.int64, len(words))))
+        if self._by_word and np.isin(joined.bounds[1:-1], _word_ends(joined)).all():
+            ids = self._tokenize(joined.data)
+            covered = bounds_of(self._token_bytes[ids])
+            if covered[-1] == len(joined.data):
+                packed, cuts = ids.tobytes(), (np.searchsorted(covered, joined.bounds) * ids.itemsize).tolist()
+                return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
+        return [self._tokenize(word).tobytes() for word in words]
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        # Frequent words tend to be met first, so the latest entries are the ones to give up.
+        for _ in range(len(self._cache) - CACHED_WORDS):
+            self._cache.popitem()
+        words = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._cache.get, words), object, len(words))
+        missing, plain = np.equal(packed, None), _is_plain_word(Texts.of(distinct))
+        for alike in (np.flatnonzero(missing & plain), np.flatnonzero(missing & ~plain)):
+            for start in range(0, len(alike), WORDS_AT_ONCE):
+                portion = alike[start : start + WORDS_AT_ONCE]
+                packed[portion] = np.fromiter(self._tokenize_words(words[portion].tolist()), object, len(portion))
+        worth_keeping = missing & (pc.binary_length(distinct).to_numpy() <= LONGEST_CACHED_WORD)
+        self._cache.update(zip(words[worth_keeping], packed[worth_keeping]))
         return pa.array(packed, pa.large_binary())
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         cuts = sorted_unique(np.append(texts.bounds, _word_ends(texts)) if self._by_word else texts.bounds)
         words = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = [word.decode(errors="replace") for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        packed = Texts.of(self._packed_ids(distinct).take(words.indices))
+        packed = Texts.of(self._packed_ids(words.dictionary).take(words.indices))
         bounds = packed.bounds[np.searchsorted(cuts, texts.bounds)] // self._id_type.itemsize
         return np.insert(np.frombuffer(packed.data, self._id_type), bounds[1:], end_id), np.diff(bounds) + 1
 
