@@ -159,7 +159,7 @@ def write_archive(
     payload = F.coalesce(F.col(content).cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col(key).cast("long").alias("page_id"),
-        F.col(url).cast("string").alias("url"),
+        F.col(url).cast("binary").alias("url"),
         F.unhex(F.sha2(payload, 256)).alias("sha256"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         F.octet_length(payload).alias("size"),
