@@ -5,25 +5,30 @@ score every document, and each hands unlabelled documents that it is sure about
 Both are calibrated on true labels that they were not fitted to, and a last regression combines them.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmloom.llm.arrays import bounds_of, list_array, sigmoid
 from filmloom.llm.frames import first_per_key
 from filmloom.llm.logistic import FeatureSets, SparseModel, fit_dense, fit_sparse
 from filmloom.llm.quality_views import content_view, metadata_view
-from filmloom.llm.tasks import Columns, with_text_columns
+from filmloom.llm.tasks import Columns, map_partitions, with_text_columns
 from filmloom.llm.texts import Texts
+from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 
 VIEWS = ("content", "metadata")
-FOLDS = 3
+CLASSES, FOLDS = 2, 3
+FITS = "target string, classifier binary"
 # The teacher of a true label. That of a pseudo-label is a view.
 ANNOTATOR = "annotator"
 
@@ -72,59 +77,66 @@ class CoTrained:
         return with_text_columns(docs, self._score, schema, text, _hashed_fields(self.fields))
 
 
-class _Sample:
-    """The examples so far: both views of each, and its labels by target and teacher. Equal texts count once."""
-
-    def __init__(self, docs: DataFrame, key: str, text: str, fields: Sequence[str]):
-        self._pages = docs.select(key, F.col(text).cast("string"), _hashed_fields(fields)).toDF("id", "text", "fields")
-        self._views = [FeatureSets(np.zeros(1, np.int64), np.zeros(0, np.int32)) for _ in VIEWS]
-        self._labels: dict[tuple[str, str], dict[int, tuple[int, bool]]] = {}
-
-    @staticmethod
-    def _features(texts: Texts, fields: pa.ListArray) -> Columns:
-        return {name: list_array(sets.sizes, sets.features) for name, sets in zip(VIEWS, _views(texts, fields))}
-
-    def add(self, lessons: DataFrame, max_docs: int) -> None:
-        """Fetch up to ``max_docs`` of the documents named by rows of ``id``, ``target``, ``teacher`` and ``label``."""
-        chosen = lessons.groupBy("id").agg(F.collect_set(F.struct("target", "teacher", "label")).alias("lessons"))
-        chosen = materialize(chosen.orderBy(F.xxhash64("id")).limit(max_docs), "lessons")
-        pages = self._pages.join(F.broadcast(chosen), "id").withColumn("digest", F.xxhash64("text"))
-        pages = first_per_key(pages, "id", [F.col("digest"), F.col("fields")])
-        described = with_text_columns(pages, self._features, "content array<int>, metadata array<int>", "text", F.col("fields"))
-        examples = described.drop("text", "fields").toArrow().sort_by([("digest", "ascending"), ("id", "ascending")])
-        for row, example in enumerate(examples.select(["digest", "lessons"]).to_pylist(), len(self._views[0])):
-            for lesson in example["lessons"]:
-                taught = self._labels.setdefault((lesson["target"], lesson["teacher"]), {})
-                taught.setdefault(example["digest"], (row, lesson["label"]))
-        for number, name in enumerate(VIEWS):
-            parts = [(bounds_of(part.value_lengths().to_numpy()), part.flatten().to_numpy()) for part in examples[name].chunks]
-            self._views[number] = FeatureSets.joined([self._views[number], *(FeatureSets(*part) for part in parts)])
-
-    def _taught(self, target: str, teacher: str) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and labels. A copy of a text with a true label is no pseudo-labelled example: it would spoil calibration."""
-        known = {} if teacher == ANNOTATOR else self._labels.get((target, ANNOTATOR), {})
-        lessons = [lesson for digest, lesson in self._labels.get((target, teacher), {}).items() if digest not in known]
-        rows, labels = np.array(lessons, np.int64).reshape(-1, 2).T
-        return rows, labels.astype(bool)
-
-    def fit(self, target: str) -> Classifier:
-        """Fit each view to the true labels and to what the other view has taught, in folds that serve to calibrate it."""
-        rows, labels = self._taught(target, ANNOTATOR)
-        models, calibrations, calibrated, received = [], [], [], {}
-        for view, sets, teacher in zip(VIEWS, self._views, reversed(VIEWS)):
-            extra_rows, extra_labels = self._taught(target, teacher)
-            unseen_logits, fits = np.zeros(len(rows)), []
-            for fold in range(FOLDS):
-                seen = np.arange(len(rows)) % FOLDS != fold
-                fits.append(fit_sparse(sets, np.append(rows[seen], extra_rows), np.append(labels[seen], extra_labels)))
-                unseen_logits[~seen] = fits[-1].logits(sets, rows[~seen])
-            slope, bias = fit_dense(unseen_logits, labels, prior=np.array([1.0, 0.0]))
-            models.append(SparseModel.mean(fits))
-            calibrations.append((slope, bias))
-            calibrated.append(slope * unseen_logits + bias)
-            received[view] = len(extra_rows)
-        combination = fit_dense(np.transpose(calibrated), labels, prior=np.array([0.5, 0.5, 0.0]))
-        return Classifier(models, np.array(calibrations), combination, received)
+def _features(texts: Texts, fields: pa.ListArray) -> Columns:
+    return {name: list_array(sets.sizes, sets.features) for name, sets in zip(VIEWS, _views(texts, fields))}
+
+
+def _examples(pages: DataFrame, lessons: DataFrame, max_docs: int) -> DataFrame:
+    """A stored table with both views of up to ``max_docs`` pages, and the ``lessons`` that name each by its ``id``."""
+    chosen = lessons.groupBy("id").agg(F.collect_set(F.struct("target", "teacher", "label")).alias("lessons"))
+    chosen = materialize(chosen.orderBy(F.xxhash64("id")).limit(max_docs), "lessons")
+    pages = pages.join(F.broadcast(chosen), "id").withColumn("digest", F.xxhash64("text"))
+    pages = first_per_key(pages, "id", [F.col("digest"), F.col("fields")])
+    described = with_text_columns(pages, _features, "content array<int>, metadata array<int>", "text", F.col("fields"))
+    return materialize(described.drop("text", "fields"), "examples")
+
+
+def _taught(examples: pa.Table, target: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Each teacher's rows and labels. Equal texts count once, and one with a true label is never pseudo-labelled."""
+    by_teacher = {teacher: {} for teacher in (ANNOTATOR, *VIEWS)}
+    digests, ids, lessons = (examples[name].to_pylist() for name in ("digest", "id", "lessons"))
+    for digest, _, row in sorted(zip(digests, ids, range(len(examples)))):
+        for lesson in (lesson for lesson in lessons[row] if lesson["target"] == target):
+            by_teacher[lesson["teacher"]].setdefault(digest, (row, lesson["label"]))
+    for view in VIEWS:
+        by_teacher[view] = {key: pair for key, pair in by_teacher[view].items() if key not in by_teacher[ANNOTATOR]}
+    pairs = {teacher: np.array(list(own.values()), np.int64).reshape(-1, 2) for teacher, own in by_teacher.items()}
+    return {teacher: (own[:, 0], own[:, 1].astype(bool)) for teacher, own in pairs.items()}
+
+
+def _fit_classifier(examples: pa.Table, target: str) -> Classifier:
+    """Fit each view to the true labels and to what the other view has taught, in folds that serve to calibrate it."""
+    taught = _taught(examples, target)
+    rows, labels = taught[ANNOTATOR]
+    models, calibrations, calibrated, received = [], [], [], {}
+    for view, teacher in zip(VIEWS, reversed(VIEWS)):
+        sizes, features = pc.list_value_length(examples[view]), pc.list_flatten(examples[view])
+        sets, (extra_rows, extra_labels) = FeatureSets(bounds_of(sizes.to_numpy()), features.to_numpy()), taught[teacher]
+        unseen_logits, fits = np.zeros(len(rows)), []
+        for fold in range(FOLDS):
+            seen = np.arange(len(rows)) % FOLDS != fold
+            fits.append(fit_sparse(sets, np.append(rows[seen], extra_rows), np.append(labels[seen], extra_labels)))
+            unseen_logits[~seen] = fits[-1].logits(sets, rows[~seen])
+        slope, bias = fit_dense(unseen_logits, labels, prior=np.array([1.0, 0.0]))
+        models.append(SparseModel.mean(fits))
+        calibrations.append((slope, bias))
+        calibrated.append(slope * unseen_logits + bias)
+        received[view] = len(extra_rows)
+    combination = fit_dense(np.transpose(calibrated), labels, prior=np.array([0.5, 0.5, 0.0]))
+    return Classifier(models, np.array(calibrations), combination, received)
+
+
+def _fit(examples: DataFrame, targets: Sequence[str], fields: Sequence[str]) -> CoTrained:
+    """One task per target fits to the bounded sample, and only the fitted weights come back."""
+    schema = to_arrow_schema(examples.schema)
+
+    def fit(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[Columns]:
+        received = list(batches)
+        sample = pa.Table.from_batches(received) if received else schema.empty_table()
+        yield {"target": [target], "classifier": [pickle.dumps(_fit_classifier(sample, target))]}
+
+    fits = (map_partitions(examples.coalesce(1), partial(fit, target=target), FITS) for target in targets)
+    return CoTrained({target: pickle.loads(fitted) for target, fitted in union_all(fits).collect()}, fields)
 
 
 def _lesson(target: str, teacher: str, label: Column) -> Column:
@@ -183,15 +195,16 @@ def co_train(
     """
     true_lessons = _true_lessons(labels, key, targets).where(F.col("label").isNotNull())
     present = true_lessons.join(docs.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
-    sample = _Sample(docs, key, text, fields)
-    sample.add(_thinned(present, max_labelled, ["target"], seed=0), max_labelled)
-    model = CoTrained({target: sample.fit(target) for target in targets}, fields)
+    pages = docs.select(key, F.col(text).cast("string"), _hashed_fields(fields)).toDF("id", "text", "fields")
+    examples = _examples(pages, _thinned(present, max_labelled, ["target"], seed=0), max_labelled)
+    model = _fit(examples, targets, fields)
     for number in range(1, rounds + 1):
         confident = _confident_lessons(model.score(docs, text), key, targets, confidence).distinct()
         unlabelled = confident.join(true_lessons, ["id", "target"], "left_anti")
-        expected = pseudo_labels * math.prod((len(targets), len(VIEWS), 2))
-        sample.add(_thinned(unlabelled, pseudo_labels, ["target", "teacher", "label"], seed=number), 2 * expected)
-        model = CoTrained({target: sample.fit(target) for target in targets}, fields)
+        lessons = _thinned(unlabelled, pseudo_labels, ["target", "teacher", "label"], seed=number)
+        expected = pseudo_labels * len(targets) * len(VIEWS) * CLASSES
+        examples = examples.unionByName(_examples(pages, lessons, 2 * expected))
+        model = _fit(examples, targets, fields)
     return model
 
 
