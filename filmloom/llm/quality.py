@@ -23,12 +23,10 @@ from filmloom.llm.logistic import FeatureSets, SparseModel, fit_dense, fit_spars
 from filmloom.llm.quality_views import content_view, metadata_view
 from filmloom.llm.tasks import Columns, map_partitions, with_text_columns
 from filmloom.llm.texts import Texts
-from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 
 VIEWS = ("content", "metadata")
 CLASSES, FOLDS = 2, 3
-FITS = "target string, classifier binary"
 # The teacher of a true label. That of a pseudo-label is a view.
 ANNOTATOR = "annotator"
 
@@ -72,7 +70,7 @@ class CoTrained:
         return dict(zip(self._names(), np.vstack([each.probabilities(views) for each in self.classifiers.values()])))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` with the probability of each target: ``TARGET_content``, ``TARGET_metadata`` and ``TARGET_score``."""
+        """``docs`` with each target's probability: ``TARGET_content``, ``TARGET_metadata`` and ``TARGET_score``."""
         schema = ", ".join(f"{name} double" for name in self._names())
         return with_text_columns(docs, self._score, schema, text, _hashed_fields(self.fields))
 
@@ -111,7 +109,8 @@ def _fit_classifier(examples: pa.Table, target: str) -> Classifier:
     models, calibrations, calibrated, received = [], [], [], {}
     for view, teacher in zip(VIEWS, reversed(VIEWS)):
         sizes, features = pc.list_value_length(examples[view]), pc.list_flatten(examples[view])
-        sets, (extra_rows, extra_labels) = FeatureSets(bounds_of(sizes.to_numpy()), features.to_numpy()), taught[teacher]
+        sets = FeatureSets(bounds_of(sizes.to_numpy()), features.to_numpy())
+        extra_rows, extra_labels = taught[teacher]
         unseen_logits, fits = np.zeros(len(rows)), []
         for fold in range(FOLDS):
             seen = np.arange(len(rows)) % FOLDS != fold
@@ -127,16 +126,16 @@ def _fit_classifier(examples: pa.Table, target: str) -> Classifier:
 
 
 def _fit(examples: DataFrame, targets: Sequence[str], fields: Sequence[str]) -> CoTrained:
-    """One task per target fits to the bounded sample, and only the fitted weights come back."""
+    """A task fits to the sample, whose size is bounded, and only the fitted weights come back."""
     schema = to_arrow_schema(examples.schema)
 
-    def fit(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[Columns]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         received = list(batches)
         sample = pa.Table.from_batches(received) if received else schema.empty_table()
-        yield {"target": [target], "classifier": [pickle.dumps(_fit_classifier(sample, target))]}
+        yield {"classifiers": [pickle.dumps({target: _fit_classifier(sample, target) for target in targets})]}
 
-    fits = (map_partitions(examples.coalesce(1), partial(fit, target=target), FITS) for target in targets)
-    return CoTrained({target: pickle.loads(fitted) for target, fitted in union_all(fits).collect()}, fields)
+    (fitted,) = map_partitions(examples.coalesce(1), fit, "classifiers binary").collect()
+    return CoTrained(pickle.loads(fitted.classifiers), fields)
 
 
 def _lesson(target: str, teacher: str, label: Column) -> Column:
