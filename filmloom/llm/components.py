@@ -58,4 +58,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while not (unsettled := materialize(_unsettled(state.table), "unsettled")).isEmpty():
         jumped = lookup(state.table, unsettled, "parent", "left")
         state.update(_merged(jumped.select("node", F.coalesce("above", "parent").alias("parent"))))
-    return state.table.withColumnRenamed("parent", "component")
+    # Several tasks may have found the same parent for a node.
+    return state.table.groupBy("node").agg(F.min("parent").alias("component"))

@@ -63,11 +63,17 @@ def test_sums_run_on_across_chunks(spark):
     assert dict(rows(summed, "id", "before")) == {n: sum(range(n % 2, n, 2)) for n in range(40)}
 
 
-def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
+CHAIN = random.Random(0).sample(range(-200, 200), 400)
+GRAPHS = {
+    "chain and hub": [*zip(CHAIN, CHAIN[1:]), *((1500, leaf) for leaf in range(1000, 1400)), (500, 501), (501, 500)],
+    "two hubs that every task joins": [(leaf, hub) for leaf in range(10, 100) for hub in (1, 2)],
+}
+
+
+@pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
+def test_components_over_many_tasks(spark, links):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    chain = random.Random(0).sample(range(-200, 200), 400)
-    links = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1400)), (5000, 5001), (5001, 5000)]
     expected = smallest_in_group({node for link in links for node in link}, links)
     found = rows(smallest_reachable(table(session, POINTERS, links)))
     assert sorted(found) == sorted((node, smallest) for node, smallest in expected.items() if node != smallest)
