@@ -141,7 +141,8 @@ def delete_repeated_runs(
         return _once(_line_numbers(all_lines, F.col(spans)), lambda removed: _cut(all_lines, removed))
 
     # Lists of spans compress so well that their stored size says nothing of what a broadcast would take.
-    joined = salted_join(keyed, deleted.hint("shuffle_hash"), identity, "left", hot=hot_keys(keyed, identity[0]))
+    # Only the repeats of one row can skew this join, and adaptive execution splits those.
+    joined = keyed.join(deleted.hint("shuffle_hash"), identity, "left")
     joined = joined.withColumn(result, F.when(F.col(spans).isNotNull(), _once(F.split(text, "\n"), shortened)))
     removed = F.coalesce(F.col(result).removed, F.array())
     return joined.withColumns(
