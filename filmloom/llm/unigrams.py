@@ -5,6 +5,7 @@ bounded number, are broadcast. They take care of most tokens and of every hot ke
 are joined with the table.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from filmloom.sources.sizes import build_side
 SCORES = "n_tokens long, n_known long, base_score double"
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
+# A longer word is broadcast as a space and its SHA-256, which no word can equal.
 LONGEST_BROADCAST_WORD = 64
 COUNTS_AT_ONCE = 1_000_000
 NOT_FREQUENT = -1
@@ -60,6 +63,8 @@ def _score_frequent(texts: Texts, frequent: Broadcast, end_count: int, rare: str
     column = words.array()
     encoded = column.dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    for at in np.flatnonzero(pc.binary_length(encoded.dictionary).to_numpy() > LONGEST_BROADCAST_WORD):
+        distinct[at] = b" " + hashlib.sha256(distinct[at]).digest()
     counts = np.fromiter(map(frequent.value.get, distinct, repeat(NOT_FREQUENT)), np.int64, len(distinct))
     numbers = encoded.indices.to_numpy()
 
@@ -122,7 +127,8 @@ def fit_unigrams(docs: DataFrame, max_broadcast_words: int = 400_000) -> Unigram
     summary = sorted(summary.collect(), reverse=True)
     fitting = np.cumsum([row.words for row in summary]) <= max_broadcast_words
     chosen = counts.where(magnitude.isin([row.magnitude for row, fits in zip(summary, fitting) if fits]))
-    frequent = chosen.where(F.length("word") <= LONGEST_BROADCAST_WORD).select("word", "count").toArrow()
+    shortened = F.when(F.length("word") > LONGEST_BROADCAST_WORD, F.concat(F.lit(b" "), F.unhex(F.sha2("word", 256))))
+    frequent = chosen.select(F.coalesce(shortened, "word").alias("word"), "count").toArrow()
     broadcast = docs.sparkSession.sparkContext.broadcast(dict(zip(*frequent.to_pydict().values())))
     totals = (sum(row[name] for row in summary) for name in ("ends", "tokens", "distinct"))
     return UnigramModel(counts, broadcast, *totals)

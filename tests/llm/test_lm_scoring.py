@@ -88,6 +88,7 @@ def test_tasks_merge_into_the_counts_of_the_whole_corpus(spark, out):
 @pytest.mark.parametrize("max_broadcast_words", [0, 40])
 def test_the_baseline_is_exact_however_few_words_are_broadcast(large_scale, max_broadcast_words):
     texts = [*(prose(seed, seed) for seed in range(60)), *ODD_TEXTS, "unseen " * 500, "w" * 100_000]
+    texts += [("long" * 20 + " ") * 90] * 2
     docs = documents(large_scale, enumerate(texts)).withColumn("training", F.col("doc_id") % 2 == 0)
     counts = Counter(token for text in texts[::2] for token in tokens(text))
     for row in records(fit_unigrams(docs, max_broadcast_words).score(docs)):
