@@ -19,8 +19,8 @@ from filmloom.operators.joins import lookup
 from filmloom.operators.reshape import unused_name
 from filmloom.sources.scratch import materialize
 
-# The cut is narrowed down by the first 12 bits of the documents' draws, then by 24, then by all.
-NARROWING_SHIFTS = (52, 40, 0)
+# The cut is narrowed down by the first 8, 16 and 24 bits of the documents' draws, and then by all.
+NARROWING_SHIFTS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
