@@ -6,9 +6,11 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,9 +24,12 @@ from filmloom.sources import files
 from filmloom.sources.scratch import shared_folder
 
 Columns = dict[str, np.ndarray | pa.Array | list]
+T = TypeVar("T")
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
+# In a worker process: the stage that it last served, with what that stage's tasks share.
+_kept_by_stage: dict[int, dict] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -49,6 +54,23 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _enter_stage() -> dict:
+    """Workers are reused, so on its first task of a stage each gives back the memory that earlier stages left it."""
+    stage = TaskContext.get().stageId()
+    if stage not in _kept_by_stage:
+        _kept_by_stage.clear()
+        pa.default_memory_pool().release_unused()
+    return _kept_by_stage.setdefault(stage, {})
+
+
+def kept_for_stage(create: Callable[..., T], *arguments) -> T:
+    """``create(*arguments)``, made once for all the tasks of the current stage that this worker runs."""
+    kept = _enter_stage()
+    if (create, arguments) not in kept:
+        kept[create, arguments] = create(*arguments)
+    return kept[create, arguments]
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, data_type: pa.DataType) -> pa.Array:
         if isinstance(values, pa.ChunkedArray):
@@ -69,7 +91,12 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     fields, arrow = _prepare(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: (_record_batch(columns, arrow) for columns in function(batches)), fields)
+
+    def apply(batches):
+        _enter_stage()
+        return (_record_batch(columns, arrow) for columns in function(batches))
+
+    return df.mapInArrow(apply, fields)
 
 
 def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -105,6 +132,7 @@ def with_text_columns(
     fields, arrow = _prepare(df.sparkSession, schema)
 
     def apply(texts, *others):
+        _enter_stage()
         done = [
             _record_batch(function(Texts.of(texts[rows]), *(other[rows] for other in others)), arrow)
             for rows in piece_slices(texts, piece_bytes)

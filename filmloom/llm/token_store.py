@@ -28,9 +28,9 @@ from filmloom.llm import storage
 from filmloom.llm.arrays import bounds_of, mix64, run_starts, slices_within
 from filmloom.llm.digest_array import SPARK_SEED
 from filmloom.llm.perfect_hash import NO_SLOT, PerfectHash
-from filmloom.llm.tasks import Columns, map_groups, map_partitions
+from filmloom.llm.tasks import Columns, kept_for_stage, map_groups, map_partitions
 from filmloom.llm.texts import binary_array, pieces
-from filmloom.llm.tokenizing import shared_encoder
+from filmloom.llm.tokenizing import Encoder
 from filmloom.sources import files
 from filmloom.sources.sizes import shuffle_partitions
 
@@ -130,7 +130,8 @@ def _write_shard(
     if (first := next(batches, None)) is None:
         return
     shard, written = TaskContext.get().partitionId(), 0
-    name, encoder = storage.attempt_name(f"tokens-{shard:06d}", ".bin"), shared_encoder(definition.value, id_type)
+    name = storage.attempt_name(f"tokens-{shard:06d}", ".bin")
+    encoder = kept_for_stage(Encoder, definition.value, id_type)
     with storage.create(files.join(folder, "shards", name)) as file:
         for batch in chain([first], batches):
             lengths = []

@@ -2,7 +2,6 @@
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,9 +109,3 @@ class Encoder:
         packed = Texts.of(self._packed_ids(words.dictionary).take(words.indices))
         bounds = packed.bounds[np.searchsorted(cuts, texts.bounds)] // self._id_type.itemsize
         return np.insert(np.frombuffer(packed.data, self._id_type), bounds[1:], end_id), np.diff(bounds) + 1
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str, id_type: str) -> Encoder:
-    """The encoder of this worker process, whose cache serves one task after the other."""
-    return Encoder(definition, id_type)
