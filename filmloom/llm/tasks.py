@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filmloom.llm import storage
 from filmloom.llm.arrays import run_starts
 from filmloom.llm.texts import PIECE_BYTES, Texts, piece_slices
 from filmloom.operators.reshape import unused_name
@@ -44,13 +43,13 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in root.rglob("*.py"):
                     archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-            path = storage.qualified(spark, files.join(shared_folder(spark), f"{root.name}-{uuid.uuid4().hex}.zip"))
+            path = files.join(shared_folder(spark), f"{root.name}-{uuid.uuid4().hex}.zip")
             system, location = files.locate(spark, path)
             stream = system.create(location)
             stream.write(content.getvalue())
             stream.close()
             system.deleteOnExit(location)
-            context.addPyFile(path)
+            context.addPyFile(system.makeQualified(location).toUri().toString())
         _shipped_to.add(context.applicationId)
 
 
