@@ -87,7 +87,8 @@ def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write all documents as token ids, and give the place and checksum of each as read back through the index."""
     docs, folder = read_table(spark, data_dir, "documents"), out_dir or new_folder(spark, "tokens")
     store = write_token_store(docs, folder, recipe.tokenizer_file(), end_id=recipe.END_ID)
-    return store.fetch(docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    records = store.fetch(docs).unionByName(store.unindexed(spark))
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.shiftrightunsigned(F.xxhash64(key), 1), F.lit(buckets))
 
 
+def _first_places(records: DataFrame) -> DataFrame:
+    firsts = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct(*PLACE)).alias("place"))
+    return firsts.select("key", "place.*")
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A store that ``write_token_store`` has finished. ``shard_starts`` counts the ids before each shard."""
@@ -101,6 +106,9 @@ class TokenStore:
                 ids = binary_array(self._ids(shard, offset, length).astype("<u4"), 4 * bounds_of(length))
                 yield {"key": batch["key"][rows], "start": shard_starts[shard] + offset, "n_tokens": length, "ids": ids}
 
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(PLACES).parquet(files.join(self.folder, "records"))
+
     def _read(self, places: DataFrame, key: str) -> DataFrame:
         stretch = F.floor(F.col("offset") / IDS_AT_ONCE)
         # Places are far smaller than their ids, so their size must not decide the number of tasks.
@@ -121,7 +129,12 @@ class TokenStore:
 
     def scan(self, spark: SparkSession, key: str = "doc_id") -> DataFrame:
         """The columns of ``fetch`` for every stored record, those with a repeated or null key included."""
-        return self._read(spark.read.schema(PLACES).parquet(files.join(self.folder, "records")), key)
+        return self._read(self._records(spark), key)
+
+    def unindexed(self, spark: SparkSession, key: str = "doc_id") -> DataFrame:
+        """The records that ``fetch`` cannot give: those without a key, and all but the first of a repeated one."""
+        records = self._records(spark)
+        return self._read(records.join(_first_places(records), ["shard", "offset"], "left_anti"), key)
 
 
 def _write_shard(
@@ -156,8 +169,7 @@ def _write_bucket(entries: pa.Table, folder: str) -> Columns:
 
 
 def _write_index(records: DataFrame, folder: str, buckets: int) -> list[str | None]:
-    firsts = records.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(F.struct(*PLACE)).alias("place"))
-    entries = firsts.select(_bucket(F.col("key"), buckets).alias("bucket"), "key", "place.*")
+    entries = _first_places(records).withColumn("bucket", _bucket(F.col("key"), buckets))
     written = map_groups(entries, "bucket", partial(_write_bucket, folder=folder), "bucket long, name string")
     names = dict(written.collect())
     return [names.get(bucket) for bucket in range(buckets)]

@@ -74,6 +74,7 @@ def test_shards_are_raw_ids_and_keys_lead_into_them(spark, out, encode):
     ] == [key for key, _ in ordered] and b"".join(row[2] for row in scanned) == stream.tobytes()
     fetched = store.fetch(documents(session, [(0,), (0,), (1,), (None,)]))
     assert rows(fetched, "start", "doc_id", "ids") == [next(row for row in scanned if row[1] == 0)]
+    assert rows(store.unindexed(session), "doc_id") == [(None,), (0,)]
 
 
 def test_an_empty_store(spark, out):
