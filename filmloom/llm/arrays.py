@@ -50,6 +50,11 @@ def sorted_unique(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def true_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a boolean matrix, which is several times quicker in one dimension."""
+    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
+
+
 def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value, where its run starts in the sorted ``table`` and how long that run is."""
     first = np.searchsorted(table, values, "left")

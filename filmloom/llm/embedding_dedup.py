@@ -20,17 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.arrays import bounds_of, list_array, owners, ranges
+from filmloom.llm.arrays import bounds_of, list_array, owners, ranges, true_cells
 from filmloom.llm.components import smallest_reachable, spanning_stars
 from filmloom.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, sliced
 from filmloom.llm.vamana import NO_NODE, GraphSettings, RangeSearch, build_graph, starting_points
-from filmloom.llm.vector_shards import overlapping_shards, unit_vectors
+from filmloom.llm.vector_shards import overlapping_shards, packed_units, unit_vectors
 from filmloom.operators.joins import lookup
 from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import shuffle_partitions
 
 DIGEST = ["digest", "second_digest"]
+NODES = "node long, digest long, second_digest long, shard string, vector binary, first long, copies long"
 ADJACENCY = "shard string, node long, is_home boolean, is_medoid boolean, neighbours array<long>"
 FINDINGS = (
     "shard string, visits array<struct<node: long, found: long>>, stars array<struct<node: long, parent: long>>, "
@@ -110,7 +111,7 @@ def _search(queries: pa.Table, shard: pa.Table, settings: GraphSettings, min_cos
     for batch, in_range in search(unit_vectors(queries["vector"]), starts):
         in_range &= asking[batch, None] != nodes
         found[batch] = in_range @ weights
-        row, member = np.nonzero(in_range)
+        row, member = true_cells(in_range)
         stars.append(list(spanning_stars(query_keys[batch[row]], member_keys[member]).values()))
         referrals.add(batch[row], member)
     return {
@@ -146,7 +147,7 @@ def _brute_force(batches: Iterator[pa.RecordBatch], audited: Broadcast, min_cosi
     for batch in sliced(batches, AUDITED_ROWS_AT_ONCE):
         for shard in audited.value.keys() & set(batch["shard"].unique().to_pylist()):
             asking, queries = audited.value[shard]
-            rows = pa.table(batch.filter(pc.equal(batch["shard"], shard)))
+            rows = batch.filter(pc.equal(batch["shard"], shard))
             linked = queries @ unit_vectors(rows["vector"]).T >= min_cosine
             linked &= asking[:, None] != rows["node"].to_numpy()
             yield {"links": [int(linked.sum(axis=0) @ rows["copies"].to_numpy())]}
@@ -176,6 +177,18 @@ def _digested(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(DIGEST, digests)))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield dict(zip(batch.column_names, batch.columns)) | {"vector": packed_units(batch["vector"])}
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """The ``NODES``: each distinct usable vector of a label, with its ``first`` id and its number of ``copies``."""
+    equal = rows.where("usable").groupBy(*DIGEST, "shard")
+    nodes = equal.agg(F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies"))
+    return map_partitions(nodes.withColumn("node", F.monotonically_increasing_id()), _pack, NODES)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
@@ -204,9 +217,7 @@ def near_duplicate_vectors(
         raise ValueError("max_shard_rows must be at least 16 and attempts at least 1")
     chosen = F.col(key).cast("long"), F.col(vector).cast("array<double>"), F.col(label) if label else F.lit(0)
     rows = _digested(embeddings.select(*chosen).toDF("id", "vector", "label"))
-    nodes = rows.where("usable").groupBy(*DIGEST, "shard")
-    nodes = nodes.agg(F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    nodes = materialize(_nodes(rows), "vectors")
 
     members = overlapping_shards(nodes, max_shard_rows)
     for _ in range(attempts):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from filmloom.llm.arrays import bounds_of, ranges, slices_within, sorted_unique
+from filmloom.llm.arrays import bounds_of, ranges, slices_within, sorted_unique, true_cells
 
 NO_NODE = -1
 NODES_AT_ONCE = 256
@@ -50,7 +50,7 @@ def cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_ro
     """The cosine of each listed pair of rows, in the precision of the vectors."""
     found = np.zeros(len(left_rows), left.dtype)
     for pairs in _batches(len(left_rows), PAIRS_AT_ONCE):
-        found[pairs] = np.einsum("pd,pd->p", left[left_rows[pairs]], right[right_rows[pairs]])
+        found[pairs] = np.einsum("pd,pd->p", left.take(left_rows[pairs], 0), right.take(right_rows[pairs], 0))
     return found
 
 
@@ -73,27 +73,30 @@ def _edges(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Whether each query's search expands each node. It always expands the nearest open one of its ``beam`` best."""
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, NO_NODE] = True
-    expanded = seen.copy()
-    nodes, distances = np.full((len(queries), beam), NO_NODE), np.full((len(queries), beam), np.inf, np.float32)
-    active, offered = np.arange(len(queries)), starts
-    while len(active):
-        offered = np.where(seen[active[:, None], offered], NO_NODE, offered)
-        seen[active[:, None], offered] = True
-        offered_distances = 1 - (points[offered] @ queries[active, :, None])[..., 0]
-        offered_distances[offered == NO_NODE] = np.inf
-        nodes, distances = np.hstack([nodes, offered]), np.hstack([distances, offered_distances])
-        best = np.arange(len(active))[:, None], np.argsort(distances, axis=1)[:, :beam]
-        nodes, distances = nodes[best], distances[best]
-        is_open = ~expanded[active[:, None], nodes]
-        going = is_open.any(axis=1)
-        nearest = nodes[np.arange(len(active)), is_open.argmax(axis=1)][going]
-        active, nodes, distances = active[going], nodes[going], distances[going]
-        expanded[active, nearest] = True
-        offered = graph[nearest]
-    return expanded[:, :-1]
+    """Whether each query's search expands each node. It always expands the nearest open one of its ``beam`` best.
+
+    Points and queries are in single precision.
+    """
+    # Each query has one flag per node, after a first one that stands for ``NO_NODE``.
+    seen = np.zeros((len(queries), 1 + len(points)), bool)
+    seen[:, 0] = True
+    expanded, first_flag = seen.copy(), np.arange(len(queries))[:, None] * seen.shape[1] + 1
+    best, offered = np.zeros((len(queries), 0), np.int64), starts
+    while len(queries):
+        offered = np.where(seen.take(first_flag + offered), NO_NODE, offered)
+        seen.put(first_flag + offered, True)
+        distances = np.abs(1 - (points.take(offered, axis=0) @ queries[:, :, None])[..., 0])
+        distances[offered == NO_NODE] = np.inf
+        # The bits of a distance sort as it does, so one integer holds both a node and its order.
+        best = np.sort(np.hstack([best, distances.view(np.int32).astype(np.int64) << 32 | (offered + 1)]))[:, :beam]
+        nodes = (best & 0xFFFFFFFF) - 1
+        is_open = ~expanded.take(first_flag + nodes)
+        going = np.flatnonzero(is_open.any(axis=1))
+        nearest = nodes[going, is_open.argmax(axis=1)[going]]
+        queries, first_flag, best = queries[going], first_flag[going], best[going]
+        expanded.put(first_flag[:, 0] + nearest, True)
+        offered = graph.take(nearest, axis=0)
+    return expanded[:, 1:]
 
 
 def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
@@ -101,9 +104,9 @@ def robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, alpha:
     graph = np.full((len(points), degree), NO_NODE)
     for nodes in _batches(len(points)):
         offered, rows = candidates[nodes], np.arange(len(nodes))
-        vectors, alive = points[offered], offered != NO_NODE
-        from_each_other, from_node = 1 - vectors @ vectors.mT, 1 - points[nodes, None] @ vectors.mT
-        covered = alpha**2 * from_each_other <= from_node
+        vectors, alive = points.take(offered, axis=0), offered != NO_NODE
+        columns = np.ascontiguousarray(vectors.mT)
+        covered = vectors @ columns >= 1 - (1 - points[nodes, None] @ columns) / alpha**2
         for place in range(degree):
             nearest = alive.argmax(axis=1)
             graph[nodes, place] = np.where(alive[rows, nearest], offered[rows, nearest], NO_NODE)
@@ -132,7 +135,7 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray
         edges = [_edges(graph)]
         for nodes in _batches(count):
             on_the_way = greedy_search(points, graph, points[nodes], starting_points(medoids, nodes), settings.beam)
-            query, visited = np.nonzero(on_the_way)
+            query, visited = true_cells(on_the_way)
             edges.append((nodes[query], visited))
         graph = robust_prune(points, nearest_lists(points, *np.hstack(edges), width), settings.degree, alpha)
         both_ways = np.hstack([_edges(graph), _edges(graph)[::-1]])
@@ -158,7 +161,7 @@ class RangeSearch:
         """Verify the reached nodes, and go on along the edges of all that are in range, however many there are."""
         in_range, fresh = np.zeros_like(reached), reached.copy()
         while fresh.any():
-            query, node = np.nonzero(fresh)
+            query, node = true_cells(fresh)
             verified = cosines(queries, query, self._points, node) >= self._min_cosine
             query, node = query[verified], node[verified]
             in_range[query, node] = True

@@ -7,25 +7,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.arrays import mix64
+from filmloom.llm.arrays import bounds_of, mix64
 from filmloom.llm.tasks import Columns, map_cogroups, map_groups
+from filmloom.llm.texts import Texts, binary_array
 from filmloom.llm.vamana import k_means
 from filmloom.operators.joins import lookup
 from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize
 
-MEMBERS = "shard string, node long, vector array<double>, is_home boolean"
+MEMBERS = "shard string, node long, vector binary, is_home boolean"
 CENTROIDS = "shard string, parts long, centroids binary"
 OVERLAP = 2
 MIN_CHILDREN, MAX_CHILDREN = 8, 256
 ROWS_PER_PART = 20_000
 
 
-def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as rows of length one, scaled first so that no square overflows."""
-    vectors = column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def packed_units(vectors: pa.ListArray) -> pa.Array:
+    """Non-zero vectors scaled to length one, as the bytes of their doubles. Spark moves these far faster than lists."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    bounds = bounds_of(lengths)
+    # Scaling by a power of two comes first, so that no square overflows.
+    values = np.ldexp(values, -np.repeat(np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))[1], lengths))
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, bounds[:-1])), lengths)
+    return binary_array(values, bounds * values.itemsize)
+
+
+def unit_vectors(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """``packed_units`` of equal length as the rows of a matrix."""
+    return np.frombuffer(Texts.of(packed).data).reshape(len(packed), -1)
 
 
 def _fit_centroids(sample: pa.Table, max_rows: int) -> Columns:
@@ -61,8 +70,8 @@ def _split(members: DataFrame, level: int, max_rows: int, sample_rows: int) -> D
 def overlapping_shards(vectors: DataFrame, max_rows: int, sample_rows: int = 10_000) -> DataFrame:
     """The ``MEMBERS`` of shards of at most ``max_rows``, from a stored table of ``shard``, ``node`` and ``vector``.
 
-    A larger shard is clustered on a sample of about ``sample_rows``, and each of its vectors goes to the
-    two nearest clusters. A vector's home is the one shard that it reaches by always taking the nearest.
+    Vectors are ``packed_units``. A larger shard is clustered on a sample of about ``sample_rows``, and each of
+    its vectors goes to the two nearest clusters. Its home is the shard that it reaches by always taking the nearest.
     """
     members, fitting = vectors.select("shard", "node", "vector", F.lit(True).alias("is_home")), []
     while True:

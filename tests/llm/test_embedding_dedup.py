@@ -1,12 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from filmloom.llm.embedding_dedup import near_duplicate_vectors
 from filmloom.llm.vamana import NO_NODE, GraphSettings, build_graph, greedy_search, robust_prune
-from filmloom.llm.vector_shards import overlapping_shards
+from filmloom.llm.vector_shards import overlapping_shards, packed_units
 from tests.llm.support import smallest_in_group, with_clashing_columns
 from tests.support import records, rows, table
 
@@ -55,9 +56,8 @@ def test_links_match_brute_force_across_shards(spark):
 
 
 def test_vectors_of_one_direction_are_split_all_the_same(spark):
-    vectors = spark.range(1, 301).select(
-        F.lit("s").alias("shard"), F.col("id").alias("node"), F.array(F.col("id") * 1.0, F.lit(0.0)).alias("vector")
-    )
+    packed = packed_units(pa.array([[length, 0.0] for length in range(1, 301)])).to_pylist()
+    vectors = table(spark, "node long, vector binary", list(enumerate(packed))).withColumn("shard", F.lit("s"))
     members = overlapping_shards(vectors, max_rows=150)
     assert max(count for _, count in rows(members.groupBy("shard").count())) <= 150
     assert set(rows(members.groupBy("node").agg(F.count("*"), F.count_if("is_home")).drop("node"))) == {(2, 1)}
