@@ -2,8 +2,20 @@
 
 import pytest
 
-from filmloom.plans import careers, cleaning, coverage, directors, duo_statistics, duos, genres, languages, roles
-from filmloom.plans import runtimes, selection, series
+from filmloom.plans import (
+    careers,
+    cleaning,
+    coverage,
+    directors,
+    duo_statistics,
+    duos,
+    genres,
+    languages,
+    roles,
+    runtimes,
+    selection,
+    series,
+)
 from filmloom.plans.enrichment import NO_ARTICLE, NO_PLOT, NOT_LOOKED_UP
 from tests.builders import cast, claim, film, page, person
 from tests.support import read_result, rows
