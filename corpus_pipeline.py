@@ -1,8 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of ``documents``; other columns are dropped. What a stage does with
-nulls, repeated rows and empty input is stated here in short, and in full by its operator.
+All but the last return the columns of ``documents``; other columns are dropped, whatever their names.
+Texts of any length are taken whole, and no documents give no rows. What a stage does with nulls and
+repeated rows is stated here in short, and in full by its operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
