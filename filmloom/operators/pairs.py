@@ -81,6 +81,22 @@ def meetings(members: DataFrame, strata: Sequence[str], min_joint: int, crowd_li
     return ordinary.unionByName(_crowded_meetings(marked, strata, ordinary, min_joint))
 
 
+def _joint_totals(met: DataFrame, pair: Sequence[str], with_debut: bool) -> DataFrame:
+    """The meetings summed per pair. Telling the first period's apart takes a further aggregate."""
+    periods = F.min("period").alias("first_period"), F.max("period").alias("last_period")
+    sums = F.count("*").alias("n_joint"), F.sum("score").alias("joint_total")
+    if not with_debut:
+        return met.groupBy(*pair).agg(*sums, *periods)
+    per_period = met.groupBy(*pair, "period").agg(*sums)
+    return per_period.groupBy(*pair).agg(
+        F.sum("n_joint").alias("n_joint"),
+        F.sum("joint_total").alias("joint_total"),
+        *periods,
+        F.min_by("n_joint", "period").alias("n_debut"),
+        F.min_by("joint_total", "period").alias("debut_total"),
+    )
+
+
 def recurring_pairs(
     members: DataFrame,
     min_joint: int,
@@ -90,6 +106,7 @@ def recurring_pairs(
     *,
     min_apart: int = 0,
     admit: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    with_debut: bool = False,
 ) -> DataFrame:
     """Per stratum, the pairs with at least ``min_joint`` shared items, and ``min_apart`` other items each.
 
@@ -97,7 +114,8 @@ def recurring_pairs(
     ``admit`` filters a table with one row per ``member``, side and stratum down to those that may pair.
     Returns the strata with ``left``, ``right``, ``n_joint``, ``joint_total``, ``first_period`` and
     ``last_period``, and for each side ``SIDE_n_apart`` and ``SIDE_total_apart``: the member's other items
-    in the stratum, which follow by subtraction from their totals.
+    in the stratum, which follow by subtraction from their totals. ``with_debut`` adds ``n_debut`` and
+    ``debut_total``, for the shared items of the first period.
     """
     strata = dict(strata or {})
     person = ["member", "is_left", *strata]
@@ -107,12 +125,7 @@ def recurring_pairs(
     met = meetings(materialize(lookup(rows, totals, person), "likely-members"), list(strata), min_joint, crowd_limit)
     if not allow_self:
         met = met.where(F.col("left") != F.col("right"))
-    pairs = met.groupBy(*strata, *SIDES, *TOTALS).agg(
-        F.count("*").alias("n_joint"),
-        F.sum("score").alias("joint_total"),
-        F.min("period").alias("first_period"),
-        F.max("period").alias("last_period"),
-    )
+    pairs = _joint_totals(met, [*strata, *SIDES, *TOTALS], with_debut)
     apart = {f"{side}_n_apart": F.col(f"{side}_n") - F.col("n_joint") for side in SIDES}
     apart |= {f"{side}_total_apart": F.col(f"{side}_total") - F.col("joint_total") for side in SIDES}
     enough = (F.col("n_joint") >= min_joint) & (F.least("left_n_apart", "right_n_apart") >= min_apart)

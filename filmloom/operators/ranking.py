@@ -44,8 +44,8 @@ def latest(df: DataFrame, key: str | Sequence[str], position: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(row).alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
-def rank_and_share(df: DataFrame, group: str, measure: str, tie_break: str) -> DataFrame:
+def rank_and_share(df: DataFrame, group: str | Sequence[str], measure: str, tie_break: str) -> DataFrame:
     """Add to aggregated rows their ``rank`` by falling ``measure`` and their group's ``group_total``."""
-    ordered = Window.partitionBy(group).orderBy(F.desc(measure), tie_break)
+    ordered = Window.partitionBy(*as_list(group)).orderBy(F.desc(measure), tie_break)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns({"rank": F.row_number().over(ordered), "group_total": F.sum(measure).over(whole)})

@@ -6,13 +6,13 @@ The *effect* is taken within a decade or genre and pools the partners' other fil
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import MeanRating, decade, near_median, percent_where
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
-from filmloom.operators.joins import among
+from filmloom.operators.joins import among, lookup
 from filmloom.operators.pairs import recurring_pairs
 from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
@@ -53,21 +53,29 @@ def _known(catalog: Catalog, totals: DataFrame) -> DataFrame:
     return totals if catalog.is_clean(CREDITS) else among(totals, "member", catalog.rows(PEOPLE).select("nconst"))
 
 
-def career_duos(
-    catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = MIN_VOTES, named: bool = False
-) -> DataFrame:
-    """The lift of each crew-listed director and different actor with ``min_films`` joint feature films."""
+def _career_members(catalog: Catalog, min_votes: int) -> DataFrame:
+    """The crew-listed directors and the actors of the feature films with ``min_votes`` votes."""
     films = catalog.rated_films(min_votes, details=["start_year"])
     films = sized(films.select("tconst", "score", "start_year"), "films")
-    members = _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
+    return _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
 
+
+def _career_pairs(catalog: Catalog, members: DataFrame, min_films: int, with_debut: bool = False) -> DataFrame:
     def admit(totals: DataFrame) -> DataFrame:
         """Cleaning removes the credits of unknown people but leaves them in the crew lists."""
         return totals.where("is_left").unionByName(_known(catalog, totals.where("NOT is_left")))
 
+    return recurring_pairs(members, min_films, min_apart=MIN_APART, admit=admit, with_debut=with_debut)
+
+
+def career_duos(
+    catalog: Catalog, min_films: int = MIN_FILMS, min_votes: int = MIN_VOTES, named: bool = False
+) -> DataFrame:
+    """The lift of each crew-listed director and different actor with ``min_films`` joint feature films."""
+    members = _career_members(catalog, min_votes)
     together, director, actor = _mean_ratings()
     baseline = director.midpoint(actor)
-    duos = recurring_pairs(members, min_films, min_apart=MIN_APART, admit=admit).select(
+    duos = _career_pairs(catalog, members, min_films).select(
         *_duo_columns(),
         F.col("first_period").alias("first_year"),
         F.col("last_period").alias("last_year"),
@@ -139,6 +147,58 @@ def duo_lift_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def _career_so_far(members: DataFrame) -> DataFrame:
+    """For each year in which a member has a film on a side: the films and summed scores before and after that year."""
+    years = members.groupBy("member", "is_left", "period").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    so_far = Window.partitionBy("member", "is_left").orderBy("period")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("n", "total")}
+    later = {f"{name}_later": F.sum(name).over(whole) - F.sum(name).over(so_far) for name in ("n", "total")}
+    return years.withColumns(before | later).drop("n", "total")
+
+
+def duo_before_after(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_films: int = MIN_FILMS,
+    min_votes: int = MIN_VOTES,
+    min_runtime: int = MIN_RUNTIME,
+) -> DataFrame:
+    """Compare each partner's ratings before and after a duo's first film, to see if the career was rising anyway.
+
+    Every duo of ``duo_lift`` has a row for its director and one for its actor. The year of the first joint film
+    counts on neither side, and the films after it are those without the other partner.
+    """
+    catalog = Workspace(spark, data_dir, out_dir, min_runtime=min_runtime).catalog
+    members = _career_members(catalog, min_votes)
+    is_left = F.col("is_left")
+    partners = (
+        _career_pairs(catalog, members, min_films, with_debut=True)
+        .withColumn("is_left", F.explode(F.lit([True, False])))
+        .withColumn("member", F.when(is_left, F.col("left")).otherwise(F.col("right")))
+        .withColumnRenamed("first_period", "period")
+    )
+    placed = lookup(materialize(partners, "partners"), _career_so_far(members), ["member", "is_left", "period"])
+    n_after = F.col("n_later") - (F.col("n_joint") - F.col("n_debut"))
+    after = MeanRating.of(F.col("total_later") - (F.col("joint_total") - F.col("debut_total")), n_after)
+    together, before = MeanRating.of("joint_total", "n_joint"), MeanRating.of("total_before", "n_before")
+    return placed.select(
+        F.col("left").alias("director"),
+        F.col("right").alias("actor"),
+        F.when(is_left, "director").otherwise("actor").alias("side"),
+        F.col("period").alias("first_year"),
+        together.value().alias("duo_avg"),
+        "n_before",
+        before.value().alias("avg_before"),
+        n_after.alias("n_after"),
+        after.value().alias("avg_after"),
+        together.minus(before).value().alias("change_together"),
+        after.minus(before).value().alias("change_apart"),
+    )
+
+
 def stratum_duos(
     catalog: Catalog, stratum: str, min_joint: int = MIN_JOINT, min_apart: int = MIN_APART, min_votes: int = MIN_VOTES
 ) -> DataFrame:

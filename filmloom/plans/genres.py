@@ -3,18 +3,23 @@
 A film counts fully in each of its genres, so its votes enter a year's total once per genre.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmloom.functions.numbers import decade, percent, ratio
+from filmloom.functions.numbers import MeanRating, decade, percent, ratio
 from filmloom.functions.text import entries
 from filmloom.operators.ranking import rank_and_share
+from filmloom.operators.reshape import union_all
 from filmloom.plans.catalog import MIN_RUNTIME
 from filmloom.plans.workspace import Workspace
 
 FIRST_YEAR, LAST_YEAR = 1980, 2025
 LEADERS = 3
 TOP, REST = f"top{LEADERS}", "rest"
+# The runtime that a feature film must exceed.
+USUAL_LIMIT = MIN_RUNTIME - 1
 
 
 def genre_popularity(films: DataFrame) -> DataFrame:
@@ -211,3 +216,79 @@ def top_vs_rest_wins(spark: SparkSession, data_dir: str, out_dir: str | None = N
         (F.avg("top_movies") / LEADERS).alias("movies_per_top_genre"),
         ratio(F.sum("rest_movies"), F.sum("rest_genres")).alias("movies_per_other_genre"),
     )
+
+
+def _popularity_by_limit(films: DataFrame, limits: list[int]) -> DataFrame:
+    """The genres' totals and ranks among the films longer than each ``min_runtime``, from one pass over the films.
+
+    A film adds to ``n_films`` in its first genre only, so that these add up to distinct films.
+    """
+    exceeded = F.filter(F.lit(limits), lambda limit: F.col("runtime_minutes") > limit)
+    totals = (
+        films.select("*", F.posexplode(entries("genres")).alias("place", "genre"))
+        .withColumn("min_runtime", F.explode(exceeded))
+        .groupBy("min_runtime", "start_year", "genre")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("n_films"),
+            F.sum("num_votes").alias("total_votes"),
+            F.sum(F.col("num_votes").cast("long") * F.col("score")).alias("weighted_score"),
+        )
+    )
+    return rank_and_share(totals, ["min_runtime", "start_year"], "total_votes", tie_break="genre")
+
+
+def _yearly_findings(popularity: DataFrame, leaders: list[int]) -> DataFrame:
+    """Per runtime limit, number of leaders and year: who leads, with which share, and whether they are rated higher."""
+    leads = F.col("rank") <= F.col("n_leaders")
+
+    def rating(members: Column) -> MeanRating:
+        return MeanRating.of(*(F.sum(F.when(members, F.col(name))) for name in ("weighted_score", "total_votes")))
+
+    return (
+        popularity.withColumn("n_leaders", F.explode(F.lit(leaders)))
+        .groupBy("min_runtime", "n_leaders", "start_year")
+        .agg(
+            F.sum("n_films").alias("n_films"),
+            F.sort_array(F.collect_list(F.when(leads, F.col("genre")))).alias("leaders"),
+            percent(F.sum(F.when(leads, F.col("total_votes"))), F.sum("total_votes")).alias("vote_share_pct"),
+            (rating(leads).minus(rating(~leads)).value() > 0).alias("rating_higher"),
+        )
+    )
+
+
+def genre_leader_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_runtimes: Sequence[int] = (0, USUAL_LIMIT, 80),
+    leaders: Sequence[int] = (1, LEADERS, 5),
+) -> DataFrame:
+    """Show how far the findings on leading genres depend on what counts as a feature film and as a leader.
+
+    There is a row for each of the ``min_runtimes``, which a film must exceed, with each number of ``leaders``, even
+    if no film is left. ``years_same_leaders`` compares with as many leaders among films of over 40 minutes.
+    """
+    if not min_runtimes or not leaders or min(leaders) < 1:
+        raise ValueError("give at least one runtime and one number of leaders, which must be positive")
+    asked, sizes, limits = sorted(set(min_runtimes)), sorted(set(leaders)), sorted({*min_runtimes, USUAL_LIMIT})
+    catalog = Workspace(spark, data_dir, out_dir, min_runtime=limits[0] + 1).catalog
+    films = catalog.rated_films(years=(FIRST_YEAR, LAST_YEAR), details=["start_year", "runtime_minutes", "genres"])
+    usual = F.max(F.when(F.col("min_runtime") == USUAL_LIMIT, F.col("leaders")))
+    years = (
+        _yearly_findings(_popularity_by_limit(films, limits), sizes)
+        .withColumn("same_leaders", F.col("leaders") == usual.over(Window.partitionBy("n_leaders", "start_year")))
+        .where(F.col("min_runtime").isin(asked))
+    )
+    settings = spark.range(1, numPartitions=1).select(F.explode(F.lit(asked)).alias("min_runtime"))
+    return (
+        union_all([years, settings.withColumn("n_leaders", F.explode(F.lit(sizes)))])
+        .groupBy("min_runtime", "n_leaders")
+        .agg(
+            F.coalesce(F.sum("n_films"), F.lit(0)).alias("n_films"),
+            F.count("start_year").alias("n_years"),
+            F.count_if("same_leaders").alias("years_same_leaders"),
+            F.avg("vote_share_pct").alias("mean_vote_share_pct"),
+            F.count_if("rating_higher").alias("years_rating_higher"),
+        )
+    )
