@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.cleaning import clean, repair
@@ -47,12 +47,16 @@ def clean_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_clean(Workspace(spark, data_dir, out_dir), CREDITS)
 
 
+def null_cells(table: Table) -> Column:
+    """Aggregate: the number of nulls in all the columns of a table."""
+    return F.count("*") * len(table.columns) - sum(map(F.count, table.columns))
+
+
 def cleaning_account(ws: Workspace) -> DataFrame:
     """Per table: the rows before and after cleaning, and the nulls that the clean layer holds."""
     counts = []
     for table in CATALOG.values():
-        name = F.lit(table.name).alias("table_name")
-        nulls = F.expr(f"count(*) * {len(table.columns)} - " + " - ".join(f"count({c})" for c in table.columns))
+        name, nulls = F.lit(table.name).alias("table_name"), null_cells(table)
         counts.append(ws.source(table).agg(name, F.count("*").alias("rows_before")))
         counts.append(ws.stored_clean(table).agg(name, F.count("*").alias("rows_after"), nulls.alias("null_cells")))
     before, after = F.max("rows_before"), F.max("rows_after")

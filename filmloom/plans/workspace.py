@@ -23,6 +23,8 @@ Job = Callable[..., DataFrame]
 T = TypeVar("T")
 MAX_CONCURRENT_STEPS = 8
 SOURCES, CLEAN, TABLES = "sources", "clean", "tables"
+# In the note of a cleaned table, this names the last merge of a delivery into it.
+LAST_MERGE = "last_merge"
 
 
 class Workspace:
@@ -82,6 +84,8 @@ class Workspace:
         if kind == SOURCES:
             layer = self._source_layer(name)
             return layer and layer.version(self.spark, name)
+        if kind == LAST_MERGE:
+            return self.layer(CLEAN).note(self.spark, name).get(LAST_MERGE, "") if self._out_dir else ""
         return self.layer(kind).note(self.spark, name).get("version")
 
     def _current_note(self, kind: str, name: str) -> dict | None:
@@ -113,6 +117,8 @@ class Workspace:
     def store(self, name: str, df: DataFrame, kind: str = TABLES) -> DataFrame:
         """Replace the stored table ``name`` and return it as written."""
         ancestors = {key: version for key, version in self._versions_used.copy().items() if key != f"{kind}/{name}"}
+        if kind == CLEAN:
+            ancestors = {key: version for key, version in ancestors.items() if key.startswith(SOURCES)}
         note = {"version": uuid.uuid4().hex, "options": self.options, "derived_from": ancestors}
         written = self.layer(kind).write(df, name, note)
         self._record_use(kind, name, note)
@@ -120,6 +126,8 @@ class Workspace:
 
     def stored_clean(self, table: Table) -> DataFrame | None:
         """The table from the clean layer; None if its present input has not been cleaned yet."""
+        key = f"{LAST_MERGE}/{table.name}"
+        self._versions_used[key] = self._version(key)
         return self.stored(table.name, CLEAN, table.schema)
 
     @cached_property

@@ -54,18 +54,31 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return body.hint("rebalance") if unsplittable else body
 
 
+def _cells(lines: DataFrame, table: Table, *keep: str) -> DataFrame:
+    cut = F.split("value", "\t", len(table.columns) + 1)
+    split = lines.where(~is_blank("value")).select(*keep, cut.alias("cells"))
+    cells = {name: F.get("cells", place) for place, name in enumerate(table.columns)}
+    return split.select(*keep, *(F.when(~cell.isin(*NULL_CELLS), cell).alias(name) for name, cell in cells.items()))
+
+
+def _typed(cells: DataFrame, table: Table) -> DataFrame:
+    return cells.withColumns({name: parse_cell(name, data_type) for name, data_type in table.columns.items()})
+
+
 def read_cells(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """The declared columns of a dump as text. Empty and missing cells are null; blank lines are skipped."""
-    lines = read_lines(spark, paths) if paths else files.empty_table(spark, "value string")
-    split = lines.where(~is_blank("value")).select(F.split("value", "\t", len(table.columns) + 1).alias("cells"))
-    cells = {name: F.get("cells", place) for place, name in enumerate(table.columns)}
-    return split.select(*(F.when(~cell.isin(*NULL_CELLS), cell).alias(name) for name, cell in cells.items()))
+    return _cells(read_lines(spark, paths) if paths else files.empty_table(spark, "value string"), table)
 
 
 def read_dump(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
     """Typed rows of a dump. A bad, empty or missing cell is null and costs the line nothing else."""
-    values = [parse_cell(name, data_type).alias(name) for name, data_type in table.columns.items()]
-    return read_cells(spark, paths, table).select(*values)
+    return _typed(read_cells(spark, paths, table), table)
+
+
+def parse_logged_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """What ``read_dump`` gives for a table's part of a log of delivered lines, with each row's ``line_id``."""
+    body = lines.where((F.col("table_name") == table.name) & (F.col("line_no") != 1))
+    return _typed(_cells(body.withColumnRenamed("line_text", "value"), table, "line_id"), table)
 
 
 def land_lines(lines: DataFrame, tables: Iterable[Table], folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
