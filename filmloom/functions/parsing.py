@@ -3,13 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.text import ColumnOrName, column
+from filmloom.functions.text import ColumnOrName, column, empty_to_null
 
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
+# An ISO 8601 calendar date, optionally with hour, minute, second and offset, and what a missing part stands for.
+ISO_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+ISO_DEFAULTS = ("", "", "", "00", "00", "00", "Z")
 
 
 def parse_cell(cell: ColumnOrName, data_type: str) -> Column:
@@ -45,3 +51,12 @@ def parse_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
     seconds = column(seconds)
     return F.timestamp_seconds(F.when(seconds.between(*EPOCH_SECONDS_RANGE), seconds))
+
+
+def parse_iso_seconds(text: ColumnOrName) -> Column:
+    """An ISO 8601 time as epoch seconds, rounded down. Without an offset it is UTC, whatever the session's zone."""
+    parts = (
+        F.coalesce(empty_to_null(F.regexp_extract(F.trim(text), ISO_TIME, group)), F.lit(default))
+        for group, default in enumerate(ISO_DEFAULTS, 1)
+    )
+    return F.unix_seconds(F.format_string("%s-%s-%sT%s:%s:%s%s", *parts).try_cast("timestamp_ltz"))

@@ -81,14 +81,18 @@ def resolve_names(rows: DataFrame, known_names: DataFrame) -> DataFrame:
     )
 
 
-def resolve_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tie every looked-up title and person to its current page, through at most two aliases."""
-    ws = Workspace(spark, data_dir, out_dir)
+def linked_pages(ws: Workspace) -> DataFrame:
+    """Every ``entity_id`` that was looked up, with its current ``article`` and the columns of ``resolve_names``."""
     links, known_names = ws.together(
         lambda: sized(current_links(ws.source(ARTICLE_LINKS)), "links"),
         lambda: destinations(ws.source(PAGES)),
     )
-    return resolve_names(links, known_names).drop("fetch_id")
+    return resolve_names(links, known_names)
+
+
+def resolve_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tie every looked-up title and person to its current page, through at most two aliases."""
+    return linked_pages(Workspace(spark, data_dir, out_dir)).drop("fetch_id")
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, join(folder, COMMIT_MARKER))

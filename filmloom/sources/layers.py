@@ -50,10 +50,11 @@ class ParquetLayer:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(self._location(spark, table))
 
-    def read_stream(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, table: str, schema: str, **options) -> DataFrame:
         """The table as a stream of its files."""
         # As a pattern, the path may name one file; a plain path would have to be a folder.
-        return spark.readStream.schema(schema).parquet(files.join(self.folder, f"{{{table}.parquet}}"))
+        pattern = files.join(self.folder, f"{{{table}.parquet}}")
+        return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
     def write(self, df: DataFrame, table: str, note: dict | None = None) -> DataFrame:
         """Replace the table and return it as written. Its predecessor stays as the spare until the next write."""

@@ -6,6 +6,8 @@ which joins decide whether to broadcast them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _write(df, new_table_folder(df.sparkSession, label))
 
 
+@contextmanager
+def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running stream leaves nothing behind per batch."""
+    folder = new_table_folder(df.sparkSession, label)
+    try:
+        yield _write(df, folder)
+    finally:
+        _remove(df.sparkSession, folder)
+
+
 def sized(df: DataFrame, label: str) -> DataFrame:
     """``df`` with a size that joins can rely on: as it is if its inputs prove it small, else materialized."""
     return df if is_small(df) else materialize(df, label)

@@ -73,6 +73,10 @@ class MergedTable:
         merged = self._base.version()
         return {n: slot for n, slot in _marked_slots(self.spark, files.join(self.folder, "deltas")) if n > merged}
 
+    def version(self) -> int:
+        """The number of the last batch that the table has; -1 before the first."""
+        return max(self._deltas(), default=self._base.version())
+
     def read(self) -> DataFrame:
         """The current rows."""
         base, deltas = self._base.read(), self._deltas().values()
@@ -80,9 +84,9 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Merge the rows of a batch, unless the table has that batch already. Batch numbers must ascend."""
-        deltas = self._deltas()
-        if batch <= max(deltas, default=self._base.version()):
+        if batch <= self.version():
             return
+        deltas = self._deltas()
         if len(deltas) < self.max_deltas:
             _fill_slot(self.merge(rows), files.join(self.folder, "deltas", str(len(deltas))), batch)
         else:

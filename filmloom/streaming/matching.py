@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,17 +45,25 @@ def _join_dictionary(keyed: DataFrame, dictionary: DataFrame) -> DataFrame:
     return salted_join(numbered, dictionary, ["key_hash", "match_key"], hot=hot)
 
 
-def match_edits(edits: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One ``MATCH`` per edit of a batch and entity of the stored dictionary with its name and a fitting kind."""
-    keyed = edits.select("event_time", "wiki", "title", "user", "bot", "url").withColumns(
-        {"match_key": match_key("title"), "qualifier": qualifier("title")}
-    )
+def with_match_keys(pages: DataFrame) -> DataFrame:
+    """The rows with the ``match_key`` and the ``qualifier`` of their ``title``."""
+    return pages.withColumns({"match_key": match_key("title"), "qualifier": qualifier("title")})
+
+
+def kind_fits() -> Column:
+    """Whether a page with this ``qualifier`` can be about an entity of this ``kind``."""
     fits = F.col("qualifier") == ""
     for kind, words in KIND_QUALIFIERS.items():
         fits |= (F.col("kind") == kind) & mentions("qualifier", words)
+    return fits
+
+
+def match_edits(edits: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One ``MATCH`` per edit of a batch and entity of the stored dictionary with its name and a fitting kind."""
+    keyed = with_match_keys(edits.select("event_time", "wiki", "title", "user", "bot", "url"))
     return (
         _join_dictionary(keyed, dictionary)
-        .where(fits)
+        .where(kind_fits())
         .select(
             "event_time",
             "wiki",

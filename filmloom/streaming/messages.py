@@ -50,6 +50,11 @@ def is_published(wikis: Sequence[str] | None = WIKIS, namespaces: Sequence[int]
     return reduce(and_, requirements(wikis, namespaces).values())
 
 
+def dated_edits(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``parse_payloads`` for the changes that are published by default and have a ``timestamp``."""
+    return parse_payloads(feed, keep).where(is_published() & F.col("timestamp").isNotNull())
+
+
 def encode_changes(
     feed: DataFrame,
     wikis: Sequence[str] | None = WIKIS,
