@@ -24,6 +24,7 @@ from filmloom.plans import (
     ingestion,
     languages,
     linking,
+    merging,
     pages,
     pipeline,
     report,
@@ -36,14 +37,14 @@ from filmloom.plans import (
 from filmloom.plans.workspace import Job, Workspace
 from filmloom.session import build_session
 from filmloom.sources.scratch import clear_scratch
-from filmloom.streaming import feed_health, jobs, live, upsert
+from filmloom.streaming import feed_health, jobs, live, match_audit, staleness, upsert
 
-PREPARATION = (ingestion, validation, cleaning, exports)
+PREPARATION = (ingestion, validation, cleaning, merging, exports)
 QUESTIONS = (runtimes, genres, directors, series, claims, languages, careers, roles)
 COLLABORATION = (duos, duo_statistics, effects)
 ENRICHMENT = (selection, pages, linking, enrichment, coverage)
 REPORTING = (report, pipeline)
-STREAMING = (jobs, live, upsert, feed_health)
+STREAMING = (jobs, live, upsert, staleness, feed_health, match_audit)
 JOB_MODULES = PREPARATION + QUESTIONS + COLLABORATION + ENRICHMENT + REPORTING + STREAMING
 JOB_PARAMETERS = ["spark", "data_dir", "out_dir"]
 

@@ -53,6 +53,11 @@ AT_SCALE = [
     "link_method_agreement",
     "enrich_films",
     "enrich_people",
+    "merge_dump_delivery",
+    "genre_leader_sensitivity",
+    "duo_before_after",
+    "edit_match_audit",
+    "stream_stale_articles",
 ]
 # These jobs have a third plan for when the tables are too large to broadcast but what they derive is not.
 IN_BETWEEN = ["clean_credits", "duo_lift", "early_peak_actors", "multi_role_people", "series_decline", "enrich_people"]
