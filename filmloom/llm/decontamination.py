@@ -111,13 +111,15 @@ def find_contamination(
     build = partial(_write_windows, folder=folder, window_words=window_words, shingle_words=shingle_words)
     windows = materialize(map_groups(items, "block", build, BLOCK_FILES), "benchmark-blocks")
     window_paths = dict(windows.collect())
+    storage.distribute(spark, window_paths.values())
 
     texts = docs.select(F.col(text).cast("string").alias("text"))
     counts = map_partitions(texts, partial(_count_shingles, paths=window_paths), "block long, shingle long, count long")
     counts = counts.groupBy("block", "shingle").agg(F.sum("count").alias("count"))
     choose = partial(_write_prefixes, folder=folder, containment=containment)
-    prefix_paths = map_cogroups(windows, counts, ["block"], choose, BLOCK_FILES).collect()
+    prefix_paths = dict(map_cogroups(windows, counts, ["block"], choose, BLOCK_FILES).collect())
+    storage.distribute(spark, prefix_paths.values())
 
-    blocks = [(window_paths[block], path) for block, path in prefix_paths]
+    blocks = [(window_paths[block], path) for block, path in prefix_paths.items()]
     found = with_text_columns(docs, partial(_find, blocks=blocks), FINDINGS, text)
     return found.withColumn("contaminated", F.col("n_hit") > 0)

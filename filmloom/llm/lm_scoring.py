@@ -88,6 +88,7 @@ class LanguageModel:
 
         A-Z is lower-cased. The end of a text is predicted too, and counts as a byte.
         """
+        storage.distribute(docs.sparkSession, [self.path])
         schema = "score double, bits double, bits_per_byte double"
         return with_text_columns(docs, self._score, schema, text, piece_bytes=MAX_BLOCK_BYTES)
 

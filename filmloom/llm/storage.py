@@ -6,15 +6,16 @@ a committed table count, so a failed or duplicated attempt can never damage a re
 
 import json
 import mmap
-import shutil
+import os
 import struct
-import tempfile
 import uuid
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import SparkSession
 
 from filmloom.sources import files
@@ -22,6 +23,7 @@ from filmloom.sources import files
 ARRAYS_MAGIC = b"FLARRAY1"
 ARRAYS_HEADER = struct.Struct("<8sQ")
 ALIGNMENT = 64
+MAPPED_FILES, LOADED_FILES = 256, 4
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -44,8 +46,12 @@ def attempt_name(stem: str, suffix: str) -> str:
     return f"{stem}-{uuid.uuid4().hex[:16]}{suffix}"
 
 
+def _is_mounted(path: str) -> bool:
+    return path.startswith(("file:", "/"))
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("file:", "/")):
+    if _is_mounted(path):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
@@ -82,26 +88,45 @@ def save_arrays(path: str, **arrays: np.ndarray) -> None:
             file.write(_padding(array.nbytes))
 
 
-def _map(path: str) -> mmap.mmap:
-    system, location = _resolve(path)
-    if isinstance(system, fs.LocalFileSystem):
-        with open(location, "rb") as file:
-            return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-    # A remote file cannot be mapped. Its copy has no name, and vanishes with the mapping.
-    with system.open_input_file(location) as remote, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ)
-
-
-@lru_cache(maxsize=256)
-def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """The arrays of ``save_arrays``, memory-mapped: pages are read when touched and shared between processes."""
-    mapped = _map(path)
-    magic, table_size = ARRAYS_HEADER.unpack_from(mapped)
+def _views(content: mmap.mmap | bytes, path: str) -> dict[str, np.ndarray]:
+    magic, table_size = ARRAYS_HEADER.unpack_from(content)
     if magic != ARRAYS_MAGIC:
         raise ValueError(f"{path} is not an array file")
     header_size = ARRAYS_HEADER.size + table_size
     start = header_size + len(_padding(header_size))
-    contents = json.loads(mapped[ARRAYS_HEADER.size : header_size])
-    return {name: np.ndarray(shape, dtype, mapped, start + at) for name, (dtype, shape, at) in contents.items()}
+    contents = json.loads(content[ARRAYS_HEADER.size : header_size])
+    return {name: np.ndarray(shape, dtype, content, start + at) for name, (dtype, shape, at) in contents.items()}
+
+
+@lru_cache(maxsize=MAPPED_FILES)
+def _mapped(location: str) -> dict[str, np.ndarray]:
+    with open(location, "rb") as file:
+        return _views(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), location)
+
+
+@lru_cache(maxsize=LOADED_FILES)
+def _loaded(path: str) -> dict[str, np.ndarray]:
+    with open_file(path) as file:
+        return _views(file.read(), path)
+
+
+def distribute(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Prepare files that every task will map. They must have an ``attempt_name``.
+
+    A remote file cannot be mapped, so Spark fetches it once for each executor, including any that replaces a lost one.
+    """
+    for path in paths:
+        if not _is_mounted(path):
+            spark.sparkContext.addFile(files.locate(spark, path)[1].toUri().toString())
+
+
+def map_arrays(path: str) -> dict[str, np.ndarray]:
+    """The arrays of ``save_arrays``, memory-mapped: pages are read when touched and shared between processes.
+
+    A remote file that was not passed to ``distribute`` is read into memory instead, and only the last few are kept.
+    """
+    if _is_mounted(path):
+        return _mapped(_resolve(path)[1])
+    if TaskContext.get() and os.path.exists(fetched := SparkFiles.get(files.base_name(path))):
+        return _mapped(fetched)
+    return _loaded(path)

@@ -125,7 +125,7 @@ class TokenStore:
         """
         keys = wanted.select(F.col(key).cast("long").alias("key")).dropna().distinct()
         keys = keys.withColumn("bucket", _bucket(F.col("key"), len(self.buckets))).repartition("bucket")
-        return self._read(map_partitions(keys, self._locate_batches, PLACES), key)
+        return self._read(map_partitions(keys.sortWithinPartitions("bucket"), self._locate_batches, PLACES), key)
 
     def scan(self, spark: SparkSession, key: str = "doc_id") -> DataFrame:
         """The columns of ``fetch`` for every stored record, those with a repeated or null key included."""

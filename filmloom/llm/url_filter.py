@@ -53,6 +53,7 @@ class RuleIndex:
         with storage.open_file(files.join(folder, MANIFEST)) as file:
             about = json.loads(file.read())
         paths = [name and files.join(folder, name) for name in about["shards"]]
+        storage.distribute(spark, filter(None, paths))
         return cls(DigestArray(paths, about["digest_bits"]), about["longest_host"], about["path_lengths"])
 
     def _domains(self, host: bytes) -> Iterator[bytes]:

@@ -1,3 +1,4 @@
+import mmap
 import random
 import re
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from filmloom.llm import storage
 from filmloom.llm.components import POINTERS, smallest_reachable
 from filmloom.llm.frames import sum_before
-from filmloom.llm.tasks import gathered
+from filmloom.llm.tasks import gathered, map_partitions
 from filmloom.llm.texts import NOT_SPACE, Texts, pieces
 from tests.llm.support import smallest_in_group
 from tests.support import rows, table
@@ -38,17 +39,31 @@ def test_gathering_keeps_the_rows_of_a_key_together():
 
 
 @pytest.mark.parametrize("remote", [False, True])
-def test_arrays_come_back_mapped(tmp_path, monkeypatch, remote):
+def test_arrays_come_back_read_only(tmp_path, monkeypatch, remote):
+    path = location = str(tmp_path / "some.arrays")
     if remote:
-        monkeypatch.setattr(
-            storage, "_resolve", lambda path: (fs.SubTreeFileSystem("/", fs.LocalFileSystem()), path[1:])
-        )
+        path = f"s3://made-up-bucket{location}"
+        monkeypatch.setattr(storage, "_resolve", lambda _: (fs.LocalFileSystem(), location))
     arrays = {"grid": np.arange(6, dtype="<u2").reshape(2, 3).T, "none": np.zeros(0), "flags": np.array([True, False])}
-    storage.save_arrays(str(tmp_path / "some.arrays"), **arrays)
-    for name, mapped in storage.map_arrays(str(tmp_path / "some.arrays")).items():
-        assert np.array_equal(
-            mapped, arrays[name]
-        ) and mapped.dtype == arrays[name].dtype and not mapped.flags.writeable
+    storage.save_arrays(path, **arrays)
+    found = storage.map_arrays(path)
+    for name, array in arrays.items():
+        assert np.array_equal(found[name], array) and found[name].dtype == array.dtype
+        assert not found[name].flags.writeable
+
+
+def test_tasks_map_a_distributed_file_that_only_spark_can_fetch(spark, tmp_path):
+    name = storage.attempt_name("some", ".arrays")
+    storage.save_arrays(str(tmp_path / name), values=np.arange(3))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.arrays.link./shared", tmp_path.as_uri())
+    path = f"viewfs://arrays/shared/{name}"
+    storage.distribute(spark, [path])
+
+    def read(_):
+        values = storage.map_arrays(path)["values"]
+        yield {"total": [int(values.sum())], "mapped": [isinstance(values.base, mmap.mmap)]}
+
+    assert rows(map_partitions(spark.range(2, numPartitions=2), read, "total long, mapped boolean")) == [(3, True)] * 2
 
 
 def test_a_folder_with_content_is_not_reused(spark, tmp_path):
