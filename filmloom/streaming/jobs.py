@@ -18,7 +18,7 @@ from filmloom.sources.tables import CHANGE_FEED
 from filmloom.streaming.matching import MatchLog
 from filmloom.streaming.messages import NAMESPACES, WIKIS, decode_messages, encode_changes
 from filmloom.streaming.outputs import Output, pin_settings, run_streams, state_session
-from filmloom.streaming.replay import DELIVERY, Deliveries, utc_day
+from filmloom.streaming.replay import ANY_AGE, DELIVERY, Deliveries, utc_day
 from filmloom.streaming.summary import hourly_activity, publish_summary, top_pages
 from filmloom.streaming.topics import TOPIC_NAME, FolderTopic, KafkaTopic
 from filmloom.streaming.windows import BURST, WINDOW, Windowing, edit_windows, entity_bursts
@@ -42,7 +42,7 @@ def publish(
     namespaces: Sequence[int] | None = NAMESPACES,
 ) -> None:
     """Publish the feed's files that the checkpoint of ``output`` has not seen."""
-    feed = ws.inputs.read_stream(ws.spark, CHANGE_FEED.name, CHANGE_FEED.schema)
+    feed = ws.inputs.read_stream(ws.spark, CHANGE_FEED.name, CHANGE_FEED.schema, **ANY_AGE)
     run_streams([output.checkpointed(topic.writer(encode_changes(feed, wikis, namespaces)))])
 
 

@@ -78,4 +78,4 @@ class MessageFiles:
     folder: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_text(spark.readStream.text(self.folder))
+        return from_text(spark.readStream.options(**ANY_AGE).text(self.folder))

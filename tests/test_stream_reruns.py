@@ -1,5 +1,6 @@
 """A stream that is run again in the same folder takes in exactly what is new in its input."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,3 +68,14 @@ def test_a_rewritten_log_delivers_only_its_new_rows(spark, inputs, out):
     for log in ([(1, "a", "Old")], [(1, "a", "Old"), (2, "a", "New")]):
         merged = upsert.article_cache_upsert(spark, inputs(article_links=log), out, deliveries=1)
     assert rows(merged) == [("a", "New", 2, 2)]
+
+
+def test_a_feed_file_that_arrives_with_an_old_date_is_published(spark, out, tmp_path):
+    log = tmp_path / "data" / "change_feed.parquet"
+    log.mkdir(parents=True)
+    content = Path(write_inputs(tmp_path / "staged", change_feed=FEED), log.name).read_bytes()
+    (log / "recent.parquet").write_bytes(content)
+    jobs.stream_publish_changes(spark, str(log.parent), out)
+    (log / "restored.parquet").write_bytes(content)
+    os.utime(log / "restored.parquet", (10**9, 10**9))
+    assert jobs.stream_publish_changes(spark, str(log.parent), out).count() == 2 * len(FEED)
