@@ -71,8 +71,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its later copies of repeated runs of lines, and the spans that were deleted."""
-    shortened = delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without its later copies of repeated runs of lines, however short, and the deleted spans."""
+    shortened = delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=1)
     return shortened.select("doc_id", "text", "n_lines_removed", "removed_runs")
 
 

@@ -4,6 +4,7 @@ from os.path import commonprefix
 import pytest
 
 from filmloom.llm.line_dedup import delete_repeated_runs
+from filmloom.llm.queries import deduplicated_lines
 from filmloom.llm.suffix_array import build_suffix_array
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import rows, table
@@ -52,6 +53,14 @@ def test_deletions_match_brute_force(request, scale, min_lines, min_bytes):
     assert [row[1:] for row in found] == brute_force(texts, min_lines, min_bytes)
 
 
+def test_the_query_leaves_no_later_copy_however_short_or_rare(spark, tmp_path):
+    texts = [*(f"menu\nbody {n}" for n in range(12)), "a\nb", "a\nb", "c\nd\nc"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(rows(deduplicated_lines(spark, str(tmp_path)), "doc_id", "text", "n_lines_removed"))
+    bodies = [(f"body {n}", 1) for n in range(1, 12)]
+    assert [row[1:] for row in found] == [("menu\nbody 0", 0), *bodies, ("a\nb", 0), ("", 2), ("c\nd", 1)]
+
+
 def test_odd_rows(large_scale):
     passage, long = prose(1, 51), "\n".join(f"line {n}" for n in range(100_000))
     cases = [
