@@ -13,6 +13,7 @@ for unseen text. Steps 1 to 3 depend on nothing but the last few bytes, and are
 n-gram of a block. What a task has learnt is a vector of sums, so the models of all tasks merge by addition.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,14 +42,16 @@ FINAL_RATE, FINAL_MAX_STEP, FINAL_STEP_BYTES = 0.0003, 0.05, 256
 
 FIRST_BLOCK_BYTES, BLOCK_GROWTH, MAX_BLOCK_BYTES = 256, 0.5, 4 << 20
 GRAMS_AT_ONCE, TEXTS_AT_ONCE = 2048, 48
+# Slots have no check bits, so the share of them in use is the chance that a context meets another's counts.
+SLOTS_PER_CONTEXT = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The context lengths in bytes, and the binary logarithm of the number of slots in the table of each."""
+    """The context lengths in bytes, and the binary logarithm of the slots per table: one for all, or one each."""
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4)
-    table_bits: int = 22
+    table_bits: int | tuple[int, ...] = 22
 
     def __post_init__(self):
         if len(self.orders) < 2 or list(self.orders) != sorted(set(self.orders) & set(range(8))):
@@ -57,7 +60,12 @@ class Layout:
     @cached_property
     def table_bounds(self) -> np.ndarray:
         """Short contexts are few, and get no more slots than they can use."""
-        return bounds_of(np.array([1 << min(self.table_bits, 8 + 10 * order) for order in self.orders]))
+        return bounds_of(1 << np.minimum(self.table_bits, 8 + 10 * np.array(self.orders)))
+
+    def grown_for(self, contexts: Iterable[int]) -> "Layout":
+        """This layout with room in each table for its number of distinct ``contexts`` of decisions."""
+        needed = [(SLOTS_PER_CONTEXT * count - 1).bit_length() for count in contexts]
+        return Layout(self.orders, tuple(np.maximum(self.table_bits, needed).tolist()))
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:

@@ -1,7 +1,8 @@
 """Scoring documents with a context-mixing language model that is trained on the corpus itself.
 
-Every task trains a model online on its partition (see ``context_mixing``). Their sums are added up in a
-tree, stretch by stretch, and the result is a file that the scoring tasks map into memory.
+A first pass counts the corpus's contexts, to size the model's tables. Then every task trains a model online
+on its partition (see ``context_mixing``). Their sums are added up in a tree, stretch by stretch, and the
+result is a file that the scoring tasks map into memory.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm import storage
+from filmloom.llm.arrays import sorted_unique
 from filmloom.llm.context_mixing import MAX_BLOCK_BYTES, Layout, Learner, Model
 from filmloom.llm.tasks import Columns, gathered, map_partitions, sliced, with_text_columns
 from filmloom.llm.texts import Texts, binary_array, pieces
@@ -28,6 +30,28 @@ CELL = np.dtype([("offset", "<u2"), ("value", "<f4")])
 STRETCH_CELLS = 1 << 14
 TASKS_PER_BRANCH = 512
 ROWS_AT_ONCE = 256
+DISTINCT_GRAMS_AT_ONCE = 1_000_000
+
+
+def _distinct_grams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        for texts in pieces(batch["text"]):
+            seen = sorted_unique(np.append(seen, layout.grams(texts.lower()).view(np.int64)))
+            if len(seen) >= DISTINCT_GRAMS_AT_ONCE:
+                yield {"gram": seen}
+                seen = seen[:0]
+    yield {"gram": seen}
+
+
+def count_contexts(docs: DataFrame, layout: Layout, text: str = "text") -> list[int]:
+    """For each context length, the number of distinct contexts of decisions in all texts, give or take 5%."""
+    texts, longest = docs.select(F.col(text).cast("string").alias("text")), layout.orders[-1]
+    grams = map_partitions(texts, partial(_distinct_grams, layout=layout), "gram long").distinct()
+    marked = F.shiftrightunsigned("gram", 8 * longest) + 256
+    decisions = grams.withColumn("partial", F.explode(F.array(*(F.shiftright(marked, n) for n in range(1, 9)))))
+    contexts = (F.shiftrightunsigned("gram", 8 * (longest - n)).bitwiseAND(2 ** (8 * n) - 1) for n in layout.orders)
+    return list(decisions.agg(*(F.approx_count_distinct(F.xxhash64(own, "partial")) for own in contexts)).first())
 
 
 def _packed(values: np.ndarray, stretches: np.ndarray, branches: np.ndarray) -> Columns:
@@ -94,14 +118,16 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, *, text: str = "text", layout: Layout = Layout()
+    docs: DataFrame, folder: str, *, text: str = "text", layout: Layout | None = None
 ) -> LanguageModel:
     """Train on every byte of every text, and store the model in a new or empty folder.
 
-    The size of the model is fixed by its ``layout``. Its counts are the same however the rows are
-    partitioned; its mixing weights, being learnt online, vary slightly with that.
+    The tables grow with the number of distinct contexts in the texts, unless a ``layout`` fixes their size.
+    The counts are the same however the rows are partitioned; the mixing weights, being learnt online, vary
+    slightly with that.
     """
     folder = storage.create_folder(docs.sparkSession, folder)
+    layout = layout or Layout().grown_for(count_contexts(docs, Layout(), text))
     learnt = map_partitions(docs.select(F.col(text).cast("string").alias("text")), partial(_train, layout=layout), SUMS)
     merged = _summed(_summed(learnt).withColumn("branch", F.lit(0).cast("long"))).toArrow()
     sums = np.zeros((math.ceil(layout.size / STRETCH_CELLS), STRETCH_CELLS), np.float32)
@@ -112,7 +138,7 @@ def train_language_model(
 
 
 def score_corpus(
-    docs: DataFrame, held_out: Column, *, key: str = "doc_id", text: str = "text", layout: Layout = Layout()
+    docs: DataFrame, held_out: Column, *, key: str = "doc_id", text: str = "text", layout: Layout | None = None
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score all rows with both the model and a unigram baseline.
 

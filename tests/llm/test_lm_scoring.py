@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm import context_mixing, recipe, storage
 from filmloom.llm.context_mixing import BOUNDARY, Layout, Learner, Model
-from filmloom.llm.lm_scoring import score_corpus, train_language_model
+from filmloom.llm.lm_scoring import count_contexts, score_corpus, train_language_model
 from filmloom.llm.texts import Texts
 from filmloom.llm.unigrams import fit_unigrams
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -85,6 +85,20 @@ def test_tasks_merge_into_the_counts_of_the_whole_corpus(spark, out):
     assert np.array_equal(Model(SMALL, storage.map_arrays(trained.path)["sums"]).counts, alone.counts)
 
 
+def test_the_tables_grow_with_the_contexts_of_the_corpus(spark, out):
+    # Random characters, made up for the test: nearly every context of four bytes is new.
+    texts = ["".join(map(chr, random.Random(seed).choices(range(32, 127), k=75_000))) for seed in range(2)]
+    docs = documents(spark, enumerate(texts), 2)
+    trained = train_language_model(docs, out)
+    counts = Model(trained.layout, storage.map_arrays(trained.path)["sums"]).counts.sum(axis=1)
+    for slots in np.split(counts, trained.layout.table_bounds[1:-1])[1:]:
+        assert slots.sum() == 8 * sum(len(text) + 1 for text in texts)
+        assert np.count_nonzero(slots) <= len(slots) / 8
+    roomy = Layout(table_bits=40)
+    exact = [len(np.unique(slots)) for slots in roomy.slots(roomy.grams(texts_of(*texts).lower()))]
+    assert count_contexts(docs, roomy) == pytest.approx(exact, rel=0.15)
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 40])
 def test_the_baseline_is_exact_however_few_words_are_broadcast(large_scale, max_broadcast_words):
     texts = [*(prose(seed, seed) for seed in range(60)), *ODD_TEXTS, "unseen " * 500, "w" * 100_000]
