@@ -37,7 +37,9 @@ FINDINGS = (
     "shard string, visits array<struct<node: long, found: long>>, stars array<struct<node: long, parent: long>>, "
     "onward array<struct<node: long, shard: string, entry: long>>"
 )
-AUDITED_ROWS_AT_ONCE = 2_000
+AUDITED_ROWS_AT_ONCE, AUDITED_QUERIES_AT_ONCE = 2_000, 1_000
+# What the audit adds to its sample is broadcast, so a large sample takes several passes.
+MAX_AUDIT_STEP = 16_000
 
 
 def _records(**columns) -> pa.ListArray:
@@ -144,24 +146,45 @@ def _range_search(nodes: DataFrame, graph: DataFrame, search: Callable[..., Colu
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], audited: Broadcast, min_cosine: float) -> Iterator[Columns]:
+    links = {shard: np.zeros(len(asking), np.int64) for shard, (asking, _) in audited.value.items()}
     for batch in sliced(batches, AUDITED_ROWS_AT_ONCE):
         for shard in audited.value.keys() & set(batch["shard"].unique().to_pylist()):
             asking, queries = audited.value[shard]
             rows = batch.filter(pc.equal(batch["shard"], shard))
-            linked = queries @ unit_vectors(rows["vector"]).T >= min_cosine
-            linked &= asking[:, None] != rows["node"].to_numpy()
-            yield {"links": [int(linked.sum(axis=0) @ rows["copies"].to_numpy())]}
-
-
-def _audit(nodes: DataFrame, counts: DataFrame, min_cosine: float, audit_size: int) -> float:
-    """The share of the true links of a seeded sample of nodes, other than to exact copies, that were found."""
-    sample = nodes.where(F.pmod(F.xxhash64(*DIGEST), F.lit(max(1, nodes.count()))) < audit_size).limit(2 * audit_size)
-    sample = sample.join(counts, "node").toArrow()
+            vectors, nodes, copies = unit_vectors(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
+            for start in range(0, len(asking), AUDITED_QUERIES_AT_ONCE):
+                part = slice(start, start + AUDITED_QUERIES_AT_ONCE)
+                linked = (queries[part] @ vectors.T >= min_cosine) & (asking[part, None] != nodes)
+                links[shard][part] += linked @ copies
+    for shard, (asking, _) in audited.value.items():
+        if (has_links := links[shard] > 0).any():
+            yield {"node": asking[has_links], "links": links[shard][has_links]}
+
+
+def _true_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> DataFrame:
+    """Each ``node`` of the sample that has links other than to exact copies, with the number of these ``links``."""
     groups = {shard: sample.filter(pc.equal(sample["shard"], shard)) for shard in sample["shard"].unique().to_pylist()}
     audited = {shard: (rows["node"].to_numpy(), unit_vectors(rows["vector"])) for shard, rows in groups.items()}
     compare = partial(_brute_force, audited=nodes.sparkSession.sparkContext.broadcast(audited), min_cosine=min_cosine)
-    true_links = map_partitions(nodes, compare, "links long").agg(F.sum("links")).first()[0]
-    return pc.sum(sample["found"]).as_py() / true_links if true_links else 1.0
+    return map_partitions(nodes, compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _audit_sample(nodes: DataFrame, min_cosine: float, audit_size: int, audit_linked: int) -> DataFrame:
+    """The true links of a seeded sample, which grows until ``audit_linked`` of its nodes have any or it holds all."""
+    total = max(1, nodes.count())
+    place = F.pmod(F.xxhash64(*DIGEST), F.lit(total))
+    passes, start, linked = [], 0, 0
+    while linked < audit_linked and start < total:
+        stop = start + max(audit_size, min(start, MAX_AUDIT_STEP))
+        sample = nodes.where(place.between(start, stop - 1)).select("node", "shard", "vector").toArrow()
+        passes.append(materialize(_true_links(nodes, sample, min_cosine), "true-links"))
+        start, linked = stop, linked + passes[-1].count()
+    return union_all(passes)
+
+
+def _recall(sample: DataFrame, counts: DataFrame) -> float | None:
+    """The mean share of a sampled node's true links that were found, or None if there is no link to test."""
+    return sample.join(counts, "node").agg(F.avg(F.col("found") / F.col("links"))).first()[0]
 
 
 def _is_usable(vector: Column) -> Column:
@@ -199,6 +222,7 @@ def near_duplicate_vectors(
     settings: GraphSettings = GraphSettings(),
     max_shard_rows: int = 4_096,
     audit_size: int = 1_000,
+    audit_linked: int = 100,
     min_recall: float = 0.9,
     attempts: int = 3,
 ) -> DataFrame:
@@ -206,30 +230,36 @@ def near_duplicate_vectors(
 
     Vectors of the same length and ``label`` (None: any) are linked if the search finds them and their cosine
     in double precision is at least ``min_cosine``. A component is named by its smallest key, which is kept.
-    About ``audit_size`` vectors are compared with all others. If under ``min_recall`` of their links were
-    found, the graph is rebuilt twice as wide, and after so many ``attempts`` a ``RuntimeError`` is raised.
+
+    About ``audit_size`` distinct vectors are compared with all others, and more until ``audit_linked`` of them
+    have a true link or none is left. The recall is the share of its links that each of these found, averaged
+    per vector, and null if the table has no links but those of exact copies. If it is under ``min_recall``,
+    the graph is rebuilt twice as wide, and after so many ``attempts`` a ``RuntimeError`` is raised.
 
     A row links with nothing if its key, label or vector is null, or if the vector is empty, zero or has a null
     or non-finite component. Repeated rows are all returned and count as links of each other. Rows that share
     a key may have their components joined. Other columns are ignored, and an empty table gives no rows.
     """
-    if max_shard_rows < 16 or attempts < 1:
-        raise ValueError("max_shard_rows must be at least 16 and attempts at least 1")
+    if max_shard_rows < 16 or min(attempts, audit_size, audit_linked) < 1:
+        raise ValueError("max_shard_rows must be at least 16, and attempts, audit_size and audit_linked at least 1")
     chosen = F.col(key).cast("long"), F.col(vector).cast("array<double>"), F.col(label) if label else F.lit(0)
     rows = _digested(embeddings.select(*chosen).toDF("id", "vector", "label"))
     nodes = materialize(_nodes(rows), "vectors")
 
     members = overlapping_shards(nodes, max_shard_rows)
+    sample = _audit_sample(nodes, min_cosine, audit_size, audit_linked)
     for _ in range(attempts):
         graph = materialize(_union_graph(nodes, members, settings), "graph")
         search = partial(_search, settings=settings, min_cosine=min_cosine)
         findings = _range_search(nodes, graph, search, max_shard_rows)
         counts = findings.select(F.inline("visits")).groupBy("node").agg(F.sum("found").alias("found"))
-        if (recall := _audit(nodes, counts, min_cosine, audit_size)) >= min_recall:
+        recall = _recall(sample, counts)
+        # Without a recall, all nodes were audited and there was no link to miss.
+        if (reached := 1.0 if recall is None else recall) >= min_recall:
             break
         settings = settings.widened()
     else:
-        raise RuntimeError(f"the audited recall is {recall:.3f}, below {min_recall}")
+        raise RuntimeError(f"the audited recall is {reached:.3f}, below {min_recall}")
 
     components = smallest_reachable(findings.select(F.inline("stars"))).withColumnRenamed("node", "first")
     links, component = F.col("found") + F.col("copies") - 1, F.coalesce("component", "first")
@@ -240,5 +270,5 @@ def near_duplicate_vectors(
         F.coalesce("links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom.llm import embedding_dedup
 from filmloom.llm.embedding_dedup import near_duplicate_vectors
 from filmloom.llm.vamana import NO_NODE, GraphSettings, build_graph, greedy_search, robust_prune
 from filmloom.llm.vector_shards import overlapping_shards, packed_units
@@ -55,6 +56,29 @@ def test_links_match_brute_force_across_shards(spark):
     assert found[0]["audit_recall"] == pytest.approx(n_links.sum() / linked.sum(), abs=0.001)
 
 
+@pytest.mark.parametrize("group, pairs, alone, audit_size, recall", [(100, 50, 100, 1_000, 0.5), (0, 1, 62, 8, 0)])
+def test_the_audit_sees_missed_pairs_beside_a_large_group_or_when_rare(
+    spark, monkeypatch, group, pairs, alone, audit_size, recall
+):
+    random, search = np.random.default_rng(2), embedding_dedup._range_search
+    sizes = [group, *[2] * pairs, *[1] * alone]
+    vectors = np.vstack([unit(random.normal(size=32)) + random.normal(size=(n, 32)) * 0.005 for n in sizes])
+
+    def missing_pairs(*arguments):
+        visits = F.transform("visits", lambda own: own.withField("found", own.found * (own.found > 1).cast("long")))
+        return search(*arguments).withColumn("visits", visits)
+
+    monkeypatch.setattr(embedding_dedup, "_range_search", missing_pairs)
+    embeddings = table(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    with pytest.raises(RuntimeError, match=f"recall is {recall:.3f}"):
+        near_duplicate_vectors(embeddings, audit_size=audit_size, attempts=1)
+
+
+def test_the_recall_is_null_without_a_link_to_test(spark):
+    found = near_duplicate_vectors(table(spark, EMBEDDINGS, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]))
+    assert rows(found, "audit_recall") == [(None,)] * 2 and dict(found.dtypes)["audit_recall"] == "double"
+
+
 def test_vectors_of_one_direction_are_split_all_the_same(spark):
     packed = packed_units(pa.array([[length, 0.0] for length in range(1, 301)])).to_pylist()
     vectors = table(spark, "node long, vector binary", list(enumerate(packed))).withColumn("shard", F.lit("s"))
