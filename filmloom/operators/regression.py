@@ -1,6 +1,7 @@
 """Ridge regression on categorical factors, with the coefficients in a table and never on one machine."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import reduce
 from operator import add, mul
 
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import recode
-from filmloom.operators.joins import hot_keys, lookup, salted_join
+from filmloom.operators.joins import JoinSide, hot_keys, lookup, salted_join
 from filmloom.operators.reshape import union_all
-from filmloom.sources.scratch import IterationState, materialize
+from filmloom.sources.scratch import IterationState, materialize, materialized
 from filmloom.sources.sizes import build_side
 
 MAX_ITERATIONS = 1_000
@@ -28,10 +29,14 @@ class _Design:
     ``terms`` numbers the levels, and ``slots`` has a row for each term of a block. The term occurs in
     ``weight`` of the block's observations. Their mean prediction is the term's own effect plus the
     block's mean effect of each other factor, so X'X times a vector takes two passes over the slots.
+
+    The terms of the factor with the fewest levels are *coarse*. Their residuals grow with the data, and would
+    call for more steps the more data there is. They are therefore solved exactly for any effects of the other,
+    *fine* terms, and only the equations that then remain (the Schur complement) are iterated on.
     """
 
-    def __init__(self, blocks: DataFrame, factors: Sequence[str]):
-        self._factors = factors
+    def __init__(self, blocks: DataFrame, factors: Sequence[str], penalty: float):
+        self._factors, self._penalty = factors, penalty
         self.terms = _numbered(blocks.select("level", "factor").distinct(), "term")
         levels = [F.count_if(F.col("factor") == name).alias(name) for name in factors]
         observations = reduce(mul, map(F.col, factors))
@@ -49,23 +54,58 @@ class _Design:
             (F.col("sign") * observations / self._of_own_factor()).alias("weight"),
         )
         self.slots = materialize(slots, "design")
-        self._hot_terms, self._hot_blocks = hot_keys(self.slots, "term"), hot_keys(self.slots, "block_no")
+        n_levels = dict(self.terms.groupBy("factor").count().collect())
+        self.is_coarse = F.col("factor_no") == min(range(len(factors)), key=lambda n: n_levels.get(factors[n], 0))
+        self._coarse_slots = self.slots.where(self.is_coarse)
+        self._hot_coarse_terms = hot_keys(self._coarse_slots, "term")
+        self._fine_by_term = JoinSide(self.slots.where(~self.is_coarse).drop("response", "weight"), "term")
+        self._by_block = JoinSide(self.slots.drop("response", "peers"), "block_no")
+
+    def close(self) -> None:
+        self._fine_by_term.close()
+        self._by_block.close()
 
     def _of_own_factor(self) -> Column:
         """Of the columns named after the factors, the one of the row's own factor."""
         return F.coalesce(*(F.when(F.col("factor_no") == n, F.col(name)) for n, name in enumerate(self._factors)))
 
-    def off_diagonal(self, vector: DataFrame) -> DataFrame:
-        """Rows of ``term`` and ``coupled`` that sum to X'X, without its diagonal, times the column ``u``."""
+    def _shares(self, slots: DataFrame) -> DataFrame:
+        """What each slot's ``u`` adds to its block's mean effect of each factor."""
         share = F.col("u") / F.col("peers")
-        means = (
-            salted_join(self.slots, build_side(vector), "term", hot=self._hot_terms)
-            .groupBy("block_no")
-            .agg(*(F.sum(F.when(F.col("factor_no") == n, share)).alias(name) for n, name in enumerate(self._factors)))
-        )
+        own = (F.when(F.col("factor_no") == n, share).otherwise(0.0) for n in range(len(self._factors)))
+        return slots.select("block_no", *own).toDF("block_no", *self._factors)
+
+    def _means(self, *shares: DataFrame) -> DataFrame:
+        return union_all(shares).groupBy("block_no").agg(*(F.sum(name).alias(name) for name in self._factors))
+
+    def _coupled(self, means: DataFrame, wanted: Column) -> DataFrame:
+        """Per ``term`` of the wanted slots: its ``diagonal``, and the rest of X'X times the effects, ``coupled``."""
         of_other_factors = reduce(add, map(F.col, self._factors)) - self._of_own_factor()
-        with_means = salted_join(self.slots, build_side(means, like=self._blocks), "block_no", hot=self._hot_blocks)
-        return with_means.select("term", (F.col("weight") * of_other_factors).alias("coupled"))
+        coupled, diagonal = F.sum(F.col("weight") * of_other_factors), F.sum("weight") + self._penalty
+        slots = self._by_block.join(means).where(wanted)
+        return slots.groupBy("term").agg(coupled.alias("coupled"), diagonal.alias("diagonal"))
+
+    def fine_means(self, fine: DataFrame) -> DataFrame:
+        """Each block's mean effects, given the effect ``u`` of each fine ``term``."""
+        return self._means(self._shares(self._fine_by_term.join(fine)))
+
+    def on_coarse(self, fine_means: DataFrame) -> DataFrame:
+        """Each coarse ``term`` with the change ``u`` of its best effect that the fine effects cause."""
+        return self._coupled(fine_means, self.is_coarse).selectExpr("term", "-coupled / diagonal AS u")
+
+    def on_fine(self, coarse: DataFrame, *fine_means: DataFrame) -> DataFrame:
+        """Each fine ``term`` with what is ``coupled`` to it, of the stored coarse effects ``u`` and any fine ones."""
+        slots = salted_join(self._coarse_slots, build_side(coarse), "term", hot=self._hot_coarse_terms)
+        return self._coupled(self._means(self._shares(slots), *fine_means), ~self.is_coarse).drop("diagonal")
+
+    @contextmanager
+    def with_product(self, vectors: DataFrame, u: Column) -> Iterator[DataFrame]:
+        """The fine terms' ``vectors`` with ``coupled``: their matrix, less the column ``diagonal``, times ``u``."""
+        with (
+            materialized(self.fine_means(vectors.select("term", u.alias("u"))), "means") as means,
+            materialized(self.on_coarse(means), "coarse") as coarse,
+        ):
+            yield vectors.join(self.on_fine(coarse, means), "term")
 
 
 def _conjugate_gradients(
@@ -82,25 +122,23 @@ def _conjugate_gradients(
     # u: the preconditioned residual; w: the matrix times u.
     u, w = r / F.col("diagonal"), r + F.col("coupled")
 
-    def with_product(vectors: DataFrame) -> DataFrame:
-        parts = union_all([vectors, design.off_diagonal(vectors.select("term", u.alias("u")))])
-        return parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in parts.columns if name != "term"))
-
-    start = equations.withColumns({"r": F.col("b")} | dict.fromkeys("xps", F.lit(0.0)))
-    state = IterationState(with_product(start), "effects")
-    step = previous_progress = None
+    start = equations.select("term", "diagonal", F.col("b").alias("r")).withColumns(dict.fromkeys("xps", F.lit(0.0)))
+    with design.with_product(start, u) as vectors:
+        state = IterationState(vectors, "effects")
+    loss, step, previous_progress = loss_at_zero, None, None
     for _ in range(MAX_ITERATIONS):
-        sums = state.table.agg(F.sum(r * u), F.sum(w * u), F.sum(r * r), F.sum(x * (F.col("b") + r))).first()
-        progress, curvature, squared_residual, explained = (value or 0.0 for value in sums)
+        sums = state.table.agg(F.sum(r * u), F.sum(w * u), F.sum(r * r)).first()
+        progress, curvature, squared_residual = (value or 0.0 for value in sums)
         largest_excess = squared_residual / penalty
-        lowest_loss = loss_at_zero - explained - largest_excess
+        lowest_loss = loss - largest_excess
         if largest_excess <= max(tolerance * lowest_loss, NEGLIGIBLE_LOSS):
             return state.table
         carry = 0.0 if previous_progress is None else progress / previous_progress
         step = progress / (curvature - (carry * progress / step if carry else 0.0))
-        previous_progress = progress
+        loss, previous_progress = loss - step * progress, progress
         turned = state.table.withColumns({"p": u + p * carry, "s": w + s * carry}).drop("coupled")
-        state.update(with_product(turned.withColumns({"x": x + p * step, "r": r - s * step})))
+        with design.with_product(turned.withColumns({"x": x + p * step, "r": r - s * step}), u) as vectors:
+            state.update(vectors)
     raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
 
 
@@ -114,7 +152,11 @@ def fit_additive_effects(
     response; a block with sign -1 takes such observations away again. Returns ``factor``, ``level``,
     ``n_observations`` and ``effect``, with a loss within ``tolerance`` of the lowest possible.
     """
-    design = _Design(blocks, factors)
+    with closing(_Design(blocks, factors, penalty)) as design:
+        return _fit(design, penalty, tolerance)
+
+
+def _fit(design: _Design, penalty: float, tolerance: float) -> DataFrame:
     weight, response = F.col("weight"), F.col("response")
     n, total, squares = (
         design.slots.where(F.col("factor_no") == 0)
@@ -124,12 +166,19 @@ def fit_additive_effects(
     mean = total / n if n else 0.0
     loss_at_zero = squares - n * mean**2 if n else 0.0
 
-    equations = design.slots.groupBy("term").agg(
+    equations = design.slots.groupBy("term", design.is_coarse.alias("coarse")).agg(
         F.sum(weight).cast("long").alias("n_observations"),
         (F.sum(weight) + penalty).alias("diagonal"),
         F.sum(weight * (response - mean)).alias("b"),
     )
     equations = materialize(equations, "equations")
-    solved = _conjugate_gradients(design, equations, penalty, loss_at_zero, tolerance)
-    observed = solved.where(F.col("n_observations") > 0).join(design.terms, "term")
-    return observed.select("factor", "level", "n_observations", F.col("x").alias("effect"))
+    b, x = F.col("b"), F.col("x")
+    coarse = equations.where("coarse").select("term", "b", (b / F.col("diagonal")).alias("u"))
+    loss_at_zero -= coarse.agg(F.sum(b * F.col("u"))).first()[0] or 0.0
+    remaining = equations.join(design.on_fine(coarse), "term").withColumn("b", b - F.col("coupled"))
+    remaining = materialize(remaining.select("term", "diagonal", "b"), "equations")
+    fine = _conjugate_gradients(design, remaining, penalty, loss_at_zero, tolerance).select("term", x.alias("u"))
+    parts = [equations.select("term", "n_observations"), fine, coarse, design.on_coarse(design.fine_means(fine))]
+    sums = F.sum("n_observations").alias("n_observations"), F.sum("u").alias("effect")
+    observed = materialize(union_all(parts).groupBy("term").agg(*sums).where(F.col("n_observations") > 0), "effects")
+    return observed.join(design.terms, "term").select("factor", "level", "n_observations", "effect")

@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import closing
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators import ranking
+from filmloom.operators import ranking, regression
 from filmloom.operators.cleaning import without_repeats
 from filmloom.operators.distributions import Bin, histogram, interpolated_quantile, quantile_bin, ranked_values
 from filmloom.operators.graphs import chain_ends, connected_components, follow_pointers, undirected_links
+from filmloom.operators.joins import JoinSide
 from filmloom.operators.outliers import flag_outliers, group_statistics
 from filmloom.operators.pairs import meetings, recurring_pairs
 from filmloom.operators.quality import key_groups
@@ -213,6 +215,27 @@ def test_ridge_reaches_the_exact_solution(large_scale):
     assert [effect for _, effect in rows(fit, "level", "effect")] == pytest.approx(exact, abs=1e-5)
 
 
+def test_ridge_needs_few_steps_although_some_levels_hold_most_observations(spark, monkeypatch):
+    rng, slots = random.Random(0), []
+    for block in range(4_000):
+        era = min(rng.randrange(8), rng.randrange(8))
+        levels = {"first": [rng.randrange(1_500)], "second": rng.sample(range(8_000), 5), "era": [era]}
+        response = rng.gauss(6 + era / 4, 1)
+        slots += [(str(block), factor, str(level), response, 1) for factor, own in levels.items() for level in own]
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 10)
+    fit = fit_additive_effects(materialize(table(spark, BLOCKS, slots), "blocks"), ["first", "second", "era"])
+    assert set(rows(fit, "factor", "level")) == {(factor, level) for _, factor, level, *_ in slots}
+
+
+def test_a_side_that_is_joined_repeatedly_is_shuffled_only_once(large_scale):
+    pairs = [(0 if n % 2 else n % 50, n) for n in range(400)] + [(None, 400)]
+    other = table(large_scale, "key int, label int", [(key, -key) for key in range(40)])
+    with closing(JoinSide(materialize(table(large_scale, "key int, n int", pairs), "rows"), "key")) as side:
+        joined = side.join(other)
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert sorted(rows(joined, "n", "label")) == [(n, -key) for key, n in pairs[:-1] if key < 40]
+
+
 def test_ridge_without_variation_or_rows(spark):
     constant = table(spark, BLOCKS, [("p", "first", "a", 7.1, 1), ("p", "second", "x", 7.1, 1)])
     assert rows(fit_additive_effects(constant, ["first", "second"]), "effect") == [(0.0,), (0.0,)]
