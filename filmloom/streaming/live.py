@@ -77,11 +77,13 @@ def stream_broker_consume(
         source = FolderTopic(files.join(folder, "topic"), limit)
         trigger_seconds = None if timeout is None else trigger_seconds
     pin_settings(spark, folder, fixed)
+    backlog = None
     if isinstance(source, FolderTopic):
         publish(ws, source, Output(folder, "topic"))
+        backlog = source.read(spark)
 
     log = MatchLog(folder)
-    matching = log.writer(source.read_stream(spark), ws.result_of(entity_dictionary))
+    matching = log.writer(source.read_stream(spark), ws.result_of(entity_dictionary), backlog)
     matches = log.read_stream(state_session(spark, state_partitions))
     windows = edit_windows(matches, Windowing(window, slide, lateness, min_matches))
     output = _windows(folder, window_mode)

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from filmloom.functions.text import match_key, mentions, qualifier
 from filmloom.operators.joins import salted_join
 from filmloom.sources import files
-from filmloom.sources.sizes import is_small, shuffle_partitions
+from filmloom.sources.scratch import new_table_folder
+from filmloom.sources.sizes import is_small, is_tiny, shuffle_partitions
 from filmloom.streaming import messages
 from filmloom.streaming.outputs import Output
 from filmloom.streaming.replay import ANY_AGE
@@ -78,6 +80,39 @@ def match_edits(edits: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _edits_by_file(records: DataFrame) -> DataFrame:
+    return messages.edits(records.withColumn("file_id", F.sha2("_metadata.file_name", 256)), ["file_id"])
+
+
+@dataclass(frozen=True)
+class _Excerpts:
+    """For each file of a backlog, the entries of the dictionary under the keys that occur in it.
+
+    Batches and dictionary both grow with the data. One join sorts the entries by file when the first batch
+    asks for them, so that no batch has to read more of the dictionary than it can use.
+    """
+
+    backlog: DataFrame
+    dictionary: DataFrame
+
+    @cached_property
+    def _folder(self) -> str:
+        folder = new_table_folder(self.backlog.sparkSession, "excerpts")
+        keys = _edits_by_file(self.backlog).select("file_id", match_key("title").alias("wanted")).distinct()
+        # The unknown keys of a file become one empty entry, so a file without any known key has an excerpt too.
+        entries = keys.join(self.dictionary, F.col("wanted") == F.col("match_key"), "left").drop("wanted")
+        entries.repartition("file_id").distinct().write.partitionBy("file_id").parquet(folder)
+        return folder
+
+    def for_batch(self, edits: DataFrame) -> DataFrame:
+        """The excerpt for the edits of one file. A file that came after the backlog gets the whole dictionary."""
+        spark, first = edits.sparkSession, edits.select("file_id").first()
+        if first is None:
+            return self.dictionary.limit(0)
+        path = files.join(self._folder, f"file_id={first.file_id}")
+        return spark.read.schema(self.dictionary.schema).parquet(path) if files.exists(spark, path) else self.dictionary
+
+
 @dataclass(frozen=True)
 class MatchLog:
     """The matches of a stream, stored once under ``FOLDER/matches`` for all the streams that count them.
@@ -91,17 +126,23 @@ class MatchLog:
     def _output(self) -> Output:
         return Output(self.folder, "matches")
 
-    def writer(self, records: DataFrame, dictionary: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that matches the edits among the streaming ``records`` and stores the result."""
+    def writer(self, records: DataFrame, dictionary: DataFrame, backlog: DataFrame | None = None) -> DataStreamWriter:
+        """A writer, not yet started, that matches the edits among the streaming ``records`` and stores the result.
+
+        If the stream takes one file per batch, ``backlog`` may be a scan of the files that are there already. The
+        dictionary, whose rows must then be distinct, is read once for all of them and not once for each.
+        """
+        excerpts = None if backlog is None or is_tiny(dictionary) else _Excerpts(backlog, dictionary)
+        edits = _edits_by_file(records) if excerpts else messages.edits(records)
 
         def store(batch: DataFrame, number: int) -> None:
             final = files.join(self._output.path, f"batch-{number:08d}")
             if not files.exists(batch.sparkSession, final):
                 draft = files.join(self.folder, "drafts", uuid.uuid4().hex)
-                match_edits(batch, dictionary).write.parquet(draft)
+                match_edits(batch, excerpts.for_batch(batch) if excerpts else dictionary).write.parquet(draft)
                 files.move(batch.sparkSession, draft, final)
 
-        return self._output.checkpointed(messages.edits(records).writeStream.foreachBatch(store))
+        return self._output.checkpointed(edits.writeStream.foreachBatch(store))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self._output.path)

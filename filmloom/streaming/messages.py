@@ -94,12 +94,12 @@ def from_text(texts: DataFrame) -> DataFrame:
     return fields.select(F.col("title").alias("key"), F.struct("*").alias("value"))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Each record's ``key`` and the fields of its message, as columns."""
-    return records.select("key", "value.*")
+def decode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each record's ``key``, the fields of its message and its ``keep`` columns."""
+    return records.select("key", "value.*", *keep)
 
 
-def edits(records: DataFrame) -> DataFrame:
-    """The messages that have a title and a time, with ``event_time`` as a timestamp."""
-    timed = decode_messages(records).withColumn("event_time", parse_epoch_seconds("timestamp"))
+def edits(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The messages that have a title and a time, with ``event_time`` as a timestamp and the ``keep`` columns."""
+    timed = decode_messages(records, keep).withColumn("event_time", parse_epoch_seconds("timestamp"))
     return timed.where(F.col("title").isNotNull() & F.col("event_time").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmloom.session import session_with
 from filmloom.sources.tables import ARTICLE_LINKS
-from filmloom.streaming import feed_health, jobs, live, upsert
+from filmloom.streaming import feed_health, jobs, live, matching, upsert
 from filmloom.streaming.matching import match_edits
 from filmloom.streaming.messages import MESSAGE, decode_messages, edits, encode_changes, from_text, to_text
 from filmloom.streaming.outputs import Output, run_streams
@@ -245,6 +245,25 @@ def test_the_folder_topic_is_read_in_bounded_batches(spark, inputs, out, options
     assert sum(int(window["matches"]) for window in read_result(out, "stream_windows")) == 6 * 12_000
 
 
+def test_a_batch_of_a_backlog_reads_only_its_own_part_of_the_dictionary(large_scale, inputs, out, monkeypatch):
+    names = ["Drift", "Drift", "Ember", "Never edited"]
+    data = inputs(
+        title_basics=[{"tconst": f"t{n}", "title_type": "movie", "primary_title": v} for n, v in enumerate(names)],
+        title_ratings=[(f"t{n}", 7.0, 9_000) for n in range(len(names))],
+        change_feed=feed([change(title) for title in ("Drift", "DRIFT (film)", "Other", "Another", "Ember")]),
+    )
+    offered = []
+
+    def recorded(batch, dictionary):
+        offered.append(sorted(row.entity_id for row in dictionary.collect() if row.entity_id))
+        return match_edits(batch, dictionary)
+
+    monkeypatch.setattr(matching, "match_edits", recorded)
+    matches = live.stream_broker_consume(large_scale, data, out, max_per_trigger=2)
+    assert sorted(offered) == [[], ["t0", "t1"], ["t2"]]
+    assert sorted(row.entity_id for row in matches.collect()) == ["t0", "t0", "t1", "t1", "t2"]
+
+
 def test_the_monitor_can_change_its_source(spark, inputs, out, tmp_path):
     data, dropped = inputs(**WATCHED, change_feed=feed([change("Drift")] * 2)), tmp_path / "dropped"
     dropped.mkdir()
