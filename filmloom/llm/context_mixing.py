@@ -39,6 +39,9 @@ MAP_IDENTITY = sigmoid(np.linspace(-MAX_LOGIT, MAX_LOGIT, MAP_POINTS))
 # The last mixer starts afresh for each text, and takes one step per so many bytes.
 FINAL_WEIGHTS = np.array([0.25, 0.25, 0.5], np.float32)
 FINAL_RATE, FINAL_MAX_STEP, FINAL_STEP_BYTES = 0.0003, 0.05, 256
+EACH_DECISION = np.eye(8, dtype=np.float32)[:, None]
+# In the precision of the decisions, so that an even one costs exactly one bit.
+NATS_PER_BIT = float(np.log(np.float32(2)))
 
 FIRST_BLOCK_BYTES, BLOCK_GROWTH, MAX_BLOCK_BYTES = 256, 0.5, 4 << 20
 GRAMS_AT_ONCE, TEXTS_AT_ONCE = 2048, 48
@@ -67,6 +70,10 @@ class Layout:
         needed = [(SLOTS_PER_CONTEXT * count - 1).bit_length() for count in contexts]
         return Layout(self.orders, tuple(np.maximum(self.table_bits, needed).tolist()))
 
+    def at_most(self, table_bits: int) -> "Layout":
+        """This layout with no table larger than ``table_bits``."""
+        return Layout(self.orders, tuple(np.minimum(self.table_bits, [table_bits] * len(self.orders)).tolist()))
+
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
         slots, sets = int(self.table_bounds[-1]), (GATES, SETS_PER_GATE)
@@ -174,10 +181,15 @@ def _read_adaptively(margins: np.ndarray, numbers: np.ndarray, starts: np.ndarra
         active, steps = np.count_nonzero(lengths > done), np.arange(done, done + FINAL_STEP_BYTES)
         inside = steps < lengths[:active, None]
         stretch = np.where(inside, numbers.take(starts[:active, None] + steps, mode="clip"), len(margins) - 1)
-        inputs = margins.take(stretch, axis=0).reshape(active, -1, len(FINAL_WEIGHTS))
-        inverse = 1 + np.exp(np.minimum(inputs @ -weights[:active], 60))
-        bits[:active] += np.log2(inverse).sum(axis=(1, 2), dtype=float) - 8 * (FINAL_STEP_BYTES - inside.sum(axis=1))
-        gradient = inputs.transpose(0, 2, 1) @ (1 - 1 / inverse)
+        inputs = margins.take(stretch, axis=0).reshape(active, FINAL_STEP_BYTES, -1)
+        # With a copy of the weights per decision of a byte, this is a product of matrices, which is far quicker.
+        per_decision = (EACH_DECISION * -weights[:active, None]).reshape(active, -1, 8)
+        against = (inputs @ per_decision).reshape(active, -1, 1)
+        against[against > 60] = 60
+        inverse = 1 + np.exp(against, out=against)
+        nats = np.log(inverse).sum(axis=(1, 2), dtype=float)
+        bits[:active] += nats / NATS_PER_BIT - 8 * (FINAL_STEP_BYTES - inside.sum(axis=1))
+        gradient = inputs.reshape(active, -1, len(FINAL_WEIGHTS)).transpose(0, 2, 1) @ (1 - 1 / inverse)
         weights[:active] += np.clip(FINAL_RATE * gradient, -FINAL_MAX_STEP, FINAL_MAX_STEP)
     return bits
 
@@ -229,6 +241,15 @@ class Learner(Model):
             self._learn_block(grams[:size])
             grams = grams[size:]
 
+    def load(self) -> float:
+        """The share of slots in use in the table of the longest contexts."""
+        zeros, ones = self.counts[self.layout.table_bounds[-2] :].T
+        return np.count_nonzero(np.logical_or(zeros, ones)) / len(ones)
+
+    def forget_counts(self) -> None:
+        """Go on with empty tables, keeping the mixers and the probability map."""
+        self.counts[:], self._bytes_seen = 0, 0
+
     def sums(self) -> np.ndarray:
         """All that has been learnt. Added to that of other learners, it averages each set of weights by its use."""
         self.weighted[:] = self.weights * self.use

@@ -1,8 +1,9 @@
 """Scoring documents with a context-mixing language model that is trained on the corpus itself.
 
-A first pass counts the corpus's contexts, to size the model's tables. Then every task trains a model online
-on its partition (see ``context_mixing``). Their sums are added up in a tree, stretch by stretch, and the
-result is a file that the scoring tasks map into memory.
+The predictors' tables grow with the corpus, so no process builds them whole. A first pass counts the corpus's
+n-grams, which give both the size of the tables and their counts. Then every task trains the mixers online on
+its partition (see ``context_mixing``), with working tables of its own. All sums are added up in a tree, stretch
+by stretch, and the result is a file that the scoring tasks map into memory.
 """
 
 import math
@@ -17,69 +18,118 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm import storage
-from filmloom.llm.arrays import sorted_unique
-from filmloom.llm.context_mixing import MAX_BLOCK_BYTES, Layout, Learner, Model
+from filmloom.llm.arrays import run_starts
+from filmloom.llm.context_mixing import BYTE_BITS, MAX_BLOCK_BYTES, Layout, Learner, Model
 from filmloom.llm.tasks import Columns, gathered, map_partitions, sliced, with_text_columns
 from filmloom.llm.texts import Texts, binary_array, pieces
 from filmloom.llm.unigrams import fit_unigrams
 from filmloom.sources import files
-from filmloom.sources.scratch import new_table_folder
+from filmloom.sources.scratch import materialize, new_table_folder
 
 SUMS = "stretch long, branch long, cells binary"
 CELL = np.dtype([("offset", "<u2"), ("value", "<f4")])
 STRETCH_CELLS = 1 << 14
 TASKS_PER_BRANCH = 512
 ROWS_AT_ONCE = 256
-DISTINCT_GRAMS_AT_ONCE = 1_000_000
+DISTINCT_GRAMS_AT_ONCE = 500_000
+SLOTTED_GRAMS_AT_ONCE = 16_384
+# A task's working tables hold only what it has read itself, and are emptied before they get crowded.
+WORKING_TABLE_BITS, MAX_WORKING_LOAD = 22, 0.25
 
 
-def _distinct_grams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
-    seen = np.empty(0, np.int64)
+def _totals(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's amounts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.add.reduceat(amounts[order], firsts)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
+    seen = repeats = np.empty(0, np.int64)
     for batch in batches:
         for texts in pieces(batch["text"]):
-            seen = sorted_unique(np.append(seen, layout.grams(texts.lower()).view(np.int64)))
+            grams = layout.grams(texts.lower()).view(np.int64)
+            grams.sort()
+            firsts = np.flatnonzero(run_starts(grams))
+            lengths = np.diff(firsts, append=len(grams))
+            seen, repeats = _totals(np.append(seen, grams[firsts]), np.append(repeats, lengths))
             if len(seen) >= DISTINCT_GRAMS_AT_ONCE:
-                yield {"gram": seen}
-                seen = seen[:0]
-    yield {"gram": seen}
+                yield {"gram": seen, "repeats": repeats}
+                seen = repeats = np.empty(0, np.int64)
+    yield {"gram": seen, "repeats": repeats}
+
+
+def _texts(docs: DataFrame, text: str) -> DataFrame:
+    return docs.select(F.col(text).cast("string").alias("text"))
+
+
+def _gram_counts(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Each distinct ``gram`` of the texts with its number of ``repeats``."""
+    counts = map_partitions(texts, partial(_count_grams, layout=layout), "gram long, repeats long")
+    return counts.groupBy("gram").agg(F.sum("repeats").alias("repeats"))
 
 
 def count_contexts(docs: DataFrame, layout: Layout, text: str = "text") -> list[int]:
     """For each context length, the number of distinct contexts of decisions in all texts, give or take 5%."""
-    texts, longest = docs.select(F.col(text).cast("string").alias("text")), layout.orders[-1]
-    grams = map_partitions(texts, partial(_distinct_grams, layout=layout), "gram long").distinct()
+    return _contexts_of(_gram_counts(_texts(docs, text), layout), layout)
+
+
+def _contexts_of(grams: DataFrame, layout: Layout) -> list[int]:
+    longest = layout.orders[-1]
     marked = F.shiftrightunsigned("gram", 8 * longest) + 256
     decisions = grams.withColumn("partial", F.explode(F.array(*(F.shiftright(marked, n) for n in range(1, 9)))))
     contexts = (F.shiftrightunsigned("gram", 8 * (longest - n)).bitwiseAND(2 ** (8 * n) - 1) for n in layout.orders)
     return list(decisions.agg(*(F.approx_count_distinct(F.xxhash64(own, "partial")) for own in contexts)).first())
 
 
+def _packed_cells(rows: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct ones of the ascending ``rows``, and the cells of each as one binary value."""
+    cells = np.empty(len(rows), CELL)
+    cells["offset"], cells["value"] = offsets, values
+    starts = np.flatnonzero(run_starts(rows))
+    return rows[starts], binary_array(cells.view(np.uint8), np.append(starts, len(rows)) * CELL.itemsize)
+
+
 def _packed(values: np.ndarray, stretches: np.ndarray, branches: np.ndarray) -> Columns:
     """One row for each stretch, given as a row of ``values``, with its cells that are not zero."""
     rows, offsets = np.nonzero(values)
-    cells = np.empty(len(rows), CELL)
-    cells["offset"], cells["value"] = offsets, values[rows, offsets]
-    used, starts = np.unique(rows, return_index=True)
-    packed = binary_array(cells.view(np.uint8), np.append(starts, len(rows)) * CELL.itemsize)
+    used, packed = _packed_cells(rows, offsets, values[rows, offsets])
     return {"stretch": stretches[used], "branch": branches[used], "cells": packed}
 
 
+def _contribution(positions: np.ndarray, values: np.ndarray) -> Columns:
+    """This task's rows for the values at ascending ``positions`` of the vector of sums."""
+    stretches, packed = _packed_cells(*np.divmod(positions, STRETCH_CELLS), values)
+    branch = TaskContext.get().partitionId() // TASKS_PER_BRANCH
+    return {"stretch": stretches, "branch": np.full(len(stretches), branch), "cells": packed}
+
+
 def _add_cells(totals: np.ndarray, targets: np.ndarray, packed: pa.ChunkedArray) -> None:
     for target, content in zip(targets, packed):
         cells = np.frombuffer(content.as_buffer(), CELL)
         totals[target, cells["offset"]] += cells["value"]
 
 
+def _count_bits(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
+    for batch in sliced(batches, SLOTTED_GRAMS_AT_ONCE):
+        grams = batch["gram"].to_numpy().view(np.uint64)
+        positions = 2 * layout.slots(grams) + BYTE_BITS[layout.symbols(grams)].ravel()
+        amounts = np.tile(np.repeat(batch["repeats"].to_numpy(), 8), len(layout.orders))
+        yield _contribution(*_totals(positions.ravel(), amounts))
+
+
 def _train(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
-    learner = Learner(layout)
+    working = layout.at_most(WORKING_TABLE_BITS)
+    learner = Learner(working)
     for batch in batches:
         for texts in pieces(batch["text"], MAX_BLOCK_BYTES):
+            if working.size < layout.size and learner.load() > MAX_WORKING_LOAD:
+                learner.forget_counts()
             learner.learn(texts.lower())
-    sums, branch = learner.sums(), TaskContext.get().partitionId() // TASKS_PER_BRANCH
-    for start in range(0, len(sums), ROWS_AT_ONCE * STRETCH_CELLS):
-        part = sums[start : start + ROWS_AT_ONCE * STRETCH_CELLS]
-        part = np.pad(part, (0, -len(part) % STRETCH_CELLS)).reshape(-1, STRETCH_CELLS)
-        yield _packed(part, start // STRETCH_CELLS + np.arange(len(part)), np.full(len(part), branch))
+    mixing = learner.sums()[learner.counts.size :]
+    used = np.flatnonzero(mixing)
+    yield _contribution(layout.size - len(mixing) + used, mixing[used])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,6 +146,19 @@ def _summed(sums: DataFrame) -> DataFrame:
     return map_partitions(together, _add_up, SUMS)
 
 
+def _stretches(sums: DataFrame, size: int) -> Iterator[np.ndarray]:
+    """The vector of merged ``sums``, one stretch after the other."""
+    rows = sums.orderBy("stretch").toLocalIterator()
+    row = next(rows, None)
+    for number, start in enumerate(range(0, size, STRETCH_CELLS)):
+        values = np.zeros(min(STRETCH_CELLS, size - start), CELL["value"])
+        if row is not None and row.stretch == number:
+            cells = np.frombuffer(row.cells, CELL)
+            values[cells["offset"]] = cells["value"]
+            row = next(rows, None)
+        yield values
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: its layout, and the file with its sums."""
@@ -127,13 +190,14 @@ def train_language_model(
     slightly with that.
     """
     folder = storage.create_folder(docs.sparkSession, folder)
-    layout = layout or Layout().grown_for(count_contexts(docs, Layout(), text))
-    learnt = map_partitions(docs.select(F.col(text).cast("string").alias("text")), partial(_train, layout=layout), SUMS)
-    merged = _summed(_summed(learnt).withColumn("branch", F.lit(0).cast("long"))).toArrow()
-    sums = np.zeros((math.ceil(layout.size / STRETCH_CELLS), STRETCH_CELLS), np.float32)
-    _add_cells(sums, merged["stretch"].to_numpy(), merged["cells"])
+    texts = _texts(docs, text)
+    grams = materialize(_gram_counts(texts, layout or Layout()), "grams")
+    layout = layout or Layout().grown_for(_contexts_of(grams, Layout()))
+    counted = map_partitions(grams, partial(_count_bits, layout=layout), SUMS)
+    learnt = map_partitions(texts, partial(_train, layout=layout), SUMS)
+    merged = _summed(_summed(learnt.unionByName(counted)).withColumn("branch", F.lit(0).cast("long")))
     path = files.join(folder, storage.attempt_name("model", ".arrays"))
-    storage.save_arrays(path, sums=sums.ravel()[: layout.size])
+    storage.save_vector(path, "sums", CELL["value"], layout.size, _stretches(materialize(merged, "sums"), layout.size))
     return LanguageModel(layout, path)
 
 

@@ -73,21 +73,33 @@ def _padding(size: int) -> bytes:
     return bytes(-size % ALIGNMENT)
 
 
+def _header(contents: dict[str, tuple]) -> bytes:
+    table = json.dumps(contents).encode()
+    header = ARRAYS_HEADER.pack(ARRAYS_MAGIC, len(table)) + table
+    return header + _padding(len(header))
+
+
 def save_arrays(path: str, **arrays: np.ndarray) -> None:
     """Write named arrays uncompressed and aligned, after a JSON table of their types, shapes and positions."""
     contents, position = {}, 0
     for name, array in arrays.items():
         contents[name] = (array.dtype.str, array.shape, position)
         position += array.nbytes + len(_padding(array.nbytes))
-    table = json.dumps(contents).encode()
     with create(path) as file:
-        header = ARRAYS_HEADER.pack(ARRAYS_MAGIC, len(table)) + table
-        file.write(header + _padding(len(header)))
+        file.write(_header(contents))
         for array in arrays.values():
             file.write(np.ascontiguousarray(array).reshape(-1).view(np.uint8))
             file.write(_padding(array.nbytes))
 
 
+def save_vector(path: str, name: str, dtype: np.dtype, length: int, parts: Iterable[np.ndarray]) -> None:
+    """``save_arrays`` for one vector that comes in consecutive ``parts`` and need not fit in memory."""
+    with create(path) as file:
+        file.write(_header({name: (dtype.str, (length,), 0)}))
+        for part in parts:
+            file.write(np.ascontiguousarray(part, dtype).view(np.uint8))
+
+
 def _views(content: mmap.mmap | bytes, path: str) -> dict[str, np.ndarray]:
     magic, table_size = ARRAYS_HEADER.unpack_from(content)
     if magic != ARRAYS_MAGIC:

@@ -1,14 +1,16 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.llm import context_mixing, recipe, storage
+from filmloom.llm import context_mixing, lm_scoring, recipe, storage
 from filmloom.llm.context_mixing import BOUNDARY, Layout, Learner, Model
 from filmloom.llm.lm_scoring import count_contexts, score_corpus, train_language_model
 from filmloom.llm.texts import Texts
@@ -99,6 +101,40 @@ def test_the_tables_grow_with_the_contexts_of_the_corpus(spark, out):
     assert count_contexts(docs, roomy) == pytest.approx(exact, rel=0.15)
 
 
+def peak_bytes(step):
+    tracemalloc.start()
+    try:
+        step()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture
+def training_task(monkeypatch):
+    monkeypatch.setattr(lm_scoring.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    return lambda texts, layout: list(lm_scoring._train((pa.record_batch({"text": [t]}) for t in texts), layout))
+
+
+def test_neither_a_training_task_nor_the_caller_holds_the_whole_model(spark, out, training_task):
+    large, text = Layout(table_bits=(22, 22, 22, 22, 25)), prose(0, 200)
+    model_bytes = 4 * large.size
+    assert peak_bytes(lambda: training_task([text], large)) < model_bytes / 2
+    docs = documents(spark, [(0, text)], 1)
+    assert peak_bytes(lambda: train_language_model(docs, out, layout=large)) < model_bytes / 10
+
+
+def test_crowded_working_tables_are_emptied_and_every_bit_still_trains_the_mixers(training_task, monkeypatch):
+    texts, forget, loads = [prose(seed, 200) for seed in range(5)], Learner.forget_counts, []
+    monkeypatch.setattr(lm_scoring, "WORKING_TABLE_BITS", 8)
+    monkeypatch.setattr(Learner, "forget_counts", lambda learner: forget(learner) or loads.append(learner.load()))
+    (learnt,) = training_task(texts, SMALL)
+    sums = np.zeros((SMALL.size // lm_scoring.STRETCH_CELLS + 1, lm_scoring.STRETCH_CELLS))
+    lm_scoring._add_cells(sums, learnt["stretch"], learnt["cells"])
+    assert loads == [0] * 4
+    assert Model(SMALL, sums.ravel()).use[0].sum() == 8 * sum(len(text.encode()) + 1 for text in texts)
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, 40])
 def test_the_baseline_is_exact_however_few_words_are_broadcast(large_scale, max_broadcast_words):
     texts = [*(prose(seed, seed) for seed in range(60)), *ODD_TEXTS, "unseen " * 500, "w" * 100_000]
