@@ -85,7 +85,7 @@ def career_duos(
         baseline.value().alias("baseline"),
         together.minus(baseline).value().alias("lift"),
     )
-    return with_both_names(catalog, duos, members.select("member")) if named else duos
+    return with_both_names(catalog, duos) if named else duos
 
 
 def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
@@ -98,14 +98,11 @@ def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
     return ws.stored_or("duo_lift", derive).drop("director_name", "actor_name")
 
 
-def with_both_names(catalog: Catalog, duos: DataFrame, people: DataFrame | None = None) -> DataFrame:
-    """The duos, led by both ids and both names. Unknown people get a null name.
-
-    ``people`` is a stored column with the ids that the duos were formed from, which spares storing the duos.
-    """
+def with_both_names(catalog: Catalog, duos: DataFrame) -> DataFrame:
+    """The duos, led by both ids and both names. Unknown people get a null name."""
     named = duos
     for role in ("director", "actor"):
-        named = catalog.with_names(named, role, f"{role}_name", source=None if people is None else people.toDF(role))
+        named = catalog.with_names(named, role, f"{role}_name")
     return named.select("director", "actor", "director_name", "actor_name", *duos.drop("director", "actor").columns)
 
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import among, attach, hot_keys, keep_known, lookup, missing_ids, salted_join
+from filmloom.operators.joins import among, attach, hot_keys, keep_known, lookup, missing_ids, salted_join, sift
+from filmloom.plans.catalog import on_titles
 from filmloom.sources.scratch import materialize
 from filmloom.sources.sizes import estimated_bytes
 from tests.support import plan_of, rows, session_with_limit, table
@@ -94,3 +95,27 @@ def test_keep_known_drops_unknown_and_null_keys(any_scale):
     children = table(any_scale, "id int, key string", [(1, "a"), (2, "a"), (3, "lost"), (4, None), (5, "b")])
     known = table(any_scale, "parent string", [("a",), ("a",), ("b",), (None,)])
     assert rows(keep_known(children, "key", known, source=children)) == [(1, "a"), (2, "a"), (5, "b")]
+
+
+@pytest.fixture(scope="module")
+def credits_and_titles(spark):
+    """40,000 rows and every tenth of their ids, in a session that can broadcast only half of these ids."""
+    ids = spark.range(40_000).withColumn("tconst", F.md5(F.col("id").cast("string")))
+    stored = materialize(ids, "credits"), materialize(ids.where("id % 10 = 0").select("tconst"), "titles")
+    return reread(session_with_limit(spark, estimated_bytes(stored[1]) // 2), *stored)
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(credits_and_titles):
+    kept = {number for number, _ in rows(sift(*credits_and_titles))}
+    assert set(range(0, 40_000, 10)) <= kept and len(kept) < 5_000
+
+
+def test_keys_of_another_type_are_not_sifted_out(spark):
+    numbers = spark.range(100)
+    assert sift(numbers, numbers.select(F.col("id").cast("int"))).count() == 100
+
+
+def test_credits_are_sifted_before_they_are_shuffled_to_many_titles(credits_and_titles):
+    joined = on_titles(*credits_and_titles)
+    assert "LeftSemi" in plan_of(joined).partition("Exchange hashpartitioning(tconst")[2]
+    assert sorted(rows(joined, "id")) == [(number,) for number in range(0, 40_000, 10)]
