@@ -3,9 +3,9 @@
 The input is a stored table with one row per ``item``, ``member`` and side (``is_left``). Its other columns
 describe the item: a whole-number ``score``, a ``period`` and whatever the strata are derived from.
 
-Members with too few items are sifted out first, without a shuffle of their rows, and only the few pairs that
-recur are joined to their members' totals. Only opposite sides of one item ever meet, and an item with too
-many combinations is not expanded into them.
+Members with too few items are dropped first, and the others carry their totals into the pairing. Where a sieve
+can spare their rows that shuffle, the few pairs that recur are joined to the totals instead. Pairs are never stored
+on the way. Only opposite sides of one item ever meet, and an item with too many combinations is not expanded into them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from filmloom.operators.joins import can_sift, hot_keys, lookup, salted_join, sift
 from filmloom.operators.reshape import union_all
 from filmloom.sources.scratch import materialize, sized
-from filmloom.sources.sizes import build_side, shuffle_partitions
+from filmloom.sources.sizes import build_side, is_small, shuffle_partitions
 
 # An item with more left-right combinations than this is crowded.
 CROWD_LIMIT = 10_000
 SIDES = ("left", "right")
+TOTALS = tuple(f"{side}_{measure}" for side in SIDES for measure in ("n", "total"))
 
 
 def _side(members: DataFrame, side: str) -> DataFrame:
@@ -122,15 +123,17 @@ def recurring_pairs(
     totals = rows.groupBy(person).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     totals = sized(admit(totals.where(F.col("n") >= min_joint + min_apart)), "member-totals")
     admitted = totals.select(person)
-    likely = sift(rows, admitted) if can_sift(rows, admitted) else lookup(rows, admitted, person, "left_semi")
-    met = meetings(materialize(likely, "likely-members"), list(strata), min_joint, crowd_limit)
+    sifted = not is_small(totals) and can_sift(rows, admitted)
+    likely = materialize(sift(rows, admitted) if sifted else lookup(rows, totals, person), "likely-members")
+    met = meetings(likely, list(strata), min_joint, crowd_limit)
     if not allow_self:
         met = met.where(F.col("left") != F.col("right"))
-    joint = _joint_totals(met, [*strata, *SIDES], with_debut)
-    pairs = recurring = materialize(joint.where(F.col("n_joint") >= min_joint), "pairs")
-    for side in SIDES:
-        pairs = lookup(pairs, _side(totals, side), [side, *strata], source=recurring)
+    joint = _joint_totals(met, [*strata, *SIDES, *(() if sifted else TOTALS)], with_debut)
+    pairs = joint.where(F.col("n_joint") >= min_joint)
+    if sifted:
+        for side in SIDES:
+            pairs = lookup(pairs, _side(totals, side), [side, *strata], source=_side(likely, side))
     apart = {f"{side}_n_apart": F.col(f"{side}_n") - F.col("n_joint") for side in SIDES}
     apart |= {f"{side}_total_apart": F.col(f"{side}_total") - F.col("joint_total") for side in SIDES}
     enough = F.least("left_n_apart", "right_n_apart") >= min_apart
-    return pairs.withColumns(apart).select(*recurring.columns, *apart).where(enough)
+    return pairs.withColumns(apart).select(*joint.drop(*TOTALS).columns, *apart).where(enough)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from filmloom.functions.numbers import MeanRating, decade, near_median, percent_where
 from filmloom.functions.text import entries
 from filmloom.operators.graphs import connected_components, undirected_links
-from filmloom.operators.joins import among, lookup
+from filmloom.operators.joins import among, hot_keys, lookup
 from filmloom.operators.pairs import recurring_pairs
 from filmloom.plans.catalog import ACTING, ACTING_OR_DIRECTING, MIN_RUNTIME, Catalog
 from filmloom.plans.workspace import Workspace
 from filmloom.sources.scratch import materialize, sized
-from filmloom.sources.tables import CREDITS, PEOPLE
+from filmloom.sources.tables import CREDITS, CREW, PEOPLE
 
 MIN_VOTES = 1_000
 MIN_FILMS = 3
@@ -41,9 +41,17 @@ def _duo_columns() -> list[Column]:
     return [F.col("left").alias("director"), F.col("right").alias("actor"), F.col("n_joint").alias("n_films")]
 
 
-def _as_members(credits: DataFrame) -> DataFrame:
-    """Credits as the stored input of ``recurring_pairs``: directors on the left, each once per film."""
-    sides = credits.withColumn("is_left", F.col("category") == "director").drop("category").distinct()
+def _as_members(credits: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Credits as the stored input of ``recurring_pairs``: directors on the left, each once per film.
+
+    Each film's rows stay together, so that what they share is compressed in shuffles and files. They are spread
+    only if a title is hot in the stored tables ``sources`` that they derive from.
+    """
+    sides = credits.withColumn("is_left", F.col("category") == "director").drop("category")
+    if any(hot_keys(source, "tconst") for source in sources):
+        sides = sides.distinct()
+    else:
+        sides = sides.repartition("tconst").distinct().sortWithinPartitions("tconst")
     members = sides.withColumnsRenamed({"tconst": "item", "nconst": "member", "start_year": "period"})
     return materialize(members, "members")
 
@@ -57,7 +65,8 @@ def _career_members(catalog: Catalog, min_votes: int) -> DataFrame:
     """The crew-listed directors and the actors of the feature films with ``min_votes`` votes."""
     films = catalog.rated_films(min_votes, details=["start_year"])
     films = sized(films.select("tconst", "score", "start_year"), "films")
-    return _as_members(catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category")))
+    credits = catalog.crew(films, ["director"]).unionByName(catalog.credits(films, ACTING, "category"))
+    return _as_members(credits, catalog.rows(CREDITS), catalog.rows(CREW))
 
 
 def _career_pairs(catalog: Catalog, members: DataFrame, min_films: int, with_debut: bool = False) -> DataFrame:
@@ -85,7 +94,7 @@ def career_duos(
         baseline.value().alias("baseline"),
         together.minus(baseline).value().alias("lift"),
     )
-    return with_both_names(catalog, duos) if named else duos
+    return with_both_names(catalog, duos, members.select("member")) if named else duos
 
 
 def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
@@ -98,11 +107,14 @@ def stored_duos(ws: Workspace, reread: bool = False) -> DataFrame:
     return ws.stored_or("duo_lift", derive).drop("director_name", "actor_name")
 
 
-def with_both_names(catalog: Catalog, duos: DataFrame) -> DataFrame:
-    """The duos, led by both ids and both names. Unknown people get a null name."""
+def with_both_names(catalog: Catalog, duos: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """The duos, led by both ids and both names. Unknown people get a null name.
+
+    ``people`` is a stored column with the ids that the duos were formed from, which spares storing the duos.
+    """
     named = duos
     for role in ("director", "actor"):
-        named = catalog.with_names(named, role, f"{role}_name")
+        named = catalog.with_names(named, role, f"{role}_name", source=None if people is None else people.toDF(role))
     return named.select("director", "actor", "director_name", "actor_name", *duos.drop("director", "actor").columns)
 
 
@@ -208,7 +220,7 @@ def stratum_duos(
     details = ["genres"] if stratum == "genre" else []
     movies = catalog.rated_movies(min_votes, details=["start_year", *details])
     movies = sized(movies.select("tconst", "score", "start_year", *details), "films")
-    members = _as_members(catalog.credits(movies, ACTING_OR_DIRECTING, "category"))
+    members = _as_members(catalog.credits(movies, ACTING_OR_DIRECTING, "category"), catalog.rows(CREDITS))
     pairs = (
         recurring_pairs(members, min_joint, {stratum: strata[stratum]}, allow_self=True, admit=partial(_known, catalog))
         .withColumn("n_apart", F.col("left_n_apart") + F.col("right_n_apart"))

@@ -1,8 +1,12 @@
+from itertools import groupby
+
 import numpy as np
 import pytest
 
+from filmloom.operators import pairs
 from filmloom.plans import duo_statistics, duos
 from filmloom.plans.effects import person_rating_effects
+from filmloom.plans.workspace import Workspace
 from tests.builders import cast, film, person
 from tests.support import read_result, records, rows, sample_dir, stated, written_tables
 
@@ -40,6 +44,17 @@ def test_no_difference_is_exactly_zero(spark, inputs, out):
     assert rows(duo_statistics.duo_lift_significance(spark, data, out), "n_zero", "sign_z") == [(1, None)]
 
 
+def test_the_members_of_a_film_are_stored_together_and_once(spark, inputs):
+    titles = [f"t{n}" for n in range(20)]
+    data = inputs(
+        title_basics=[film(tconst, 1990) for tconst in titles],
+        title_ratings=[(tconst, 7.0, 1000) for tconst in titles],
+        title_principals=2 * cast({f"act{n}": titles for n in range(10)}),
+    )
+    items = [row.item for row in duos._career_members(Workspace(spark, data).catalog, 1000).collect()]
+    assert sorted((item, len(list(run))) for item, run in groupby(items)) == [(tconst, 10) for tconst in sorted(titles)]
+
+
 def test_each_partner_needs_two_films_apart(spark, inputs):
     assert duos.duo_lift(spark, duo_inputs(inputs, [8.0] * 3, [5.0], [7.0] * 6)).count() == 0
 
@@ -54,6 +69,16 @@ def test_unlikely_people_are_dropped_first_and_the_duos_are_stored_once(large_sc
     assert len(stored_and_published) == 2
 
 
+def test_sifted_people_give_the_same_duos_which_are_stored_once(spark, out, monkeypatch):
+    data = sample_dir("sf0.01")
+    expected = sorted(rows(duos.duo_lift(spark, data)))
+    monkeypatch.setattr(pairs, "is_small", lambda totals: False)
+    with written_tables(spark) as written:
+        assert expected and sorted(rows(duos.duo_lift(spark, data, out))) == expected
+    assert not [df for df in written if {"item", "total"} <= set(df.columns)]
+    assert len([df for df in written if {"left", "director"} & set(df.columns)]) == 2
+
+
 def test_effect_pools_the_films_apart_within_a_stratum(spark, inputs, out):
     films = {"t1": (1995, "Drama", 8.0), "t2": (1999, "Drama,Comedy", 8.0), "t3": (1997, "Drama", 6.0)}
     films |= {"t4": (1998, "Comedy", 5.0), "t5": (2000, "War", 1.0)}
